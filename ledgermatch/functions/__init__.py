@@ -9,3 +9,8 @@ from pyspark.sql import functions as F
 def as_column(value: Column | str) -> Column:
     """Accept a column or its name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def exact_column(name: str) -> Column:
+    """The column with exactly this name, which may hold dots or other punctuation."""
+    return F.col("`" + name.replace("`", "``") + "`")

@@ -1,4 +1,8 @@
-"""Combining tables. The joins are shaped so that Spark can split their hot keys at run time."""
+"""Combining tables, with joins that never leave a hot key to one task.
+
+`salted_join` measures its input first and suits stored tables, whose keys are cheap to read twice.
+`lookup` leaves the splitting to adaptive execution and suits inputs that are costly to compute.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +12,36 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermatch.functions import exact_column
+from ledgermatch.operators.skew import hot_key_test
+from ledgermatch.session import shuffle_partitions
+
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 LARGEST_BROADCAST_BYTES = 256 * 2**20
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", sized_like: DataFrame | None = None
+) -> DataFrame:
+    """Attach to `rows` the columns of `table`, which has one or a few rows for each `key`.
+
+    The columns of `rows` keep their order, and null matches nothing. Unless `rows` has a hot key
+    this is a plain join, which reuses the partitioning of an aggregated `table`. Otherwise the
+    rows of the hot keys are spread by their source partition, and only their partners are copied.
+    `sized_like` can name a table with the same hot keys that is cheaper to measure than `rows`.
+    """
+    columns = [*rows.columns, *table.drop(key).columns]
+    is_hot = hot_key_test(rows if sized_like is None else sized_like, [key])
+    if is_hot is None:
+        return rows.join(table, key, how).select(*map(exact_column, columns))
+    salts = shuffle_partitions(rows.sparkSession)
+    spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    copied = table.withColumn(key, F.col(key).cast(rows.schema[key].dataType)).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    )
+    return spread.join(copied, [key, "_salt"], how).select(*map(exact_column, columns))
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Attach to `rows` the columns of `table`, which has one or a few rows for each key.
 

@@ -16,16 +16,10 @@ from pyspark.sql import functions as F
 
 from ledgermatch.functions.money import or_zero
 from ledgermatch.operators.joins import lookup
+from ledgermatch.operators.skew import hot_key_test
 from ledgermatch.session import shuffle_partitions
 from ledgermatch.sources.scratch import materialize
 
-# Groups of at most this many rows are never worth slicing.
-SMALL_GROUP_SETTING = "spark.ledgermatch.smallGroupRows"
-SMALL_GROUP_ROWS = 10_000
-
-FEWEST_BUCKETS = 1024
-BUCKETS_PER_PARTITION = 4
-
 # Part files are numbered with five digits; a sixth would break their name order.
 MOST_ORDERED_FILES = 100_000
 
@@ -87,13 +81,13 @@ def scan(
     """
     if not by:
         return _scan_in_slices(rows.withColumn("_table", F.lit(0)), ["_table"], order, measures).drop("_table")
-    is_large = _large_group_test(rows if sized_like is None else sized_like, by)
+    is_hot = hot_key_test(rows if sized_like is None else sized_like, by)
     window = Window.partitionBy(*by).orderBy(*order)
     in_one_task = {name: measure.within(window) for name, measure in measures.items()}
-    if is_large is None:
+    if is_hot is None:
         return rows.withColumns(in_one_task)
-    small_groups = rows.where(~is_large).withColumns(in_one_task)
-    return small_groups.unionByName(_scan_in_slices(rows.where(is_large), by, order, measures))
+    small_groups = rows.where(~is_hot).withColumns(in_one_task)
+    return small_groups.unionByName(_scan_in_slices(rows.where(is_hot), by, order, measures))
 
 
 def sort_for_writing(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -116,23 +110,6 @@ def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _large_group_test(rows: DataFrame, by: Sequence[str]) -> Column | None:
-    """A condition met by every group above a task's share of the rows; None if there is none.
-
-    Rows are counted by hash bucket and not by group, so the counts that are shuffled and fetched
-    are bounded by the session's settings. Small groups that share a bucket with a large one are
-    sliced along with it, which is harmless.
-    """
-    spark = rows.sparkSession
-    partitions = shuffle_partitions(spark)
-    bucket = F.pmod(F.xxhash64(*by), F.lit(max(FEWEST_BUCKETS, BUCKETS_PER_PARTITION * partitions)))
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    small = int(spark.conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
-    share = max(small, sum(sizes.values()) / partitions)
-    large = [number for number, size in sizes.items() if size > share]
-    return bucket.isin(large) if large else None
-
-
 def _scan_in_slices(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], measures: Mapping[str, Measure]
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType
 
 from ledgermatch.functions.money import or_zero
 from ledgermatch.functions.variance import status_of
-from ledgermatch.operators.joins import lookup
+from ledgermatch.operators.joins import salted_join
 from ledgermatch.schemas import MONEY_TOTAL, require_columns
 
 
@@ -51,9 +51,10 @@ def attach_sums(claims: DataFrame, invoices: DataFrame, key: str = "claim_id", /
     """`claims` with the named aggregates of their invoices, each 0 where there is nothing to sum.
 
     Invoices are aggregated before the join, and partly before the shuffle, so a claim with a
-    third of all invoices costs one row for each input partition.
+    third of all invoices costs one row for each input partition. A claim id that is repeated on
+    very many claim rows is salted.
     """
-    joined = lookup(claims.drop(*sums), _sums_per_key(invoices, key, sums), [key])
+    joined = salted_join(claims.drop(*sums), _sums_per_key(invoices, key, sums), key)
     return joined.withColumns({name: or_zero(name) for name in sums})
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgermatch.functions.money import total
 from ledgermatch.operators.choose import earliest, latest
 from ledgermatch.operators.feeds import CHANGES, POSTINGS
-from ledgermatch.operators.joins import lookup, stack
+from ledgermatch.operators.joins import salted_join, stack
 from ledgermatch.operators.ordered import last_known, next_row, previous_row, running_sum, scan
 from ledgermatch.sources.scratch import output_folder
 from ledgermatch.sources.tables import read_table, read_tables, write_table
@@ -83,7 +83,7 @@ def adjustments(invoices: DataFrame, postings: DataFrame) -> DataFrame:
     chained = scan(versions, ["invoice_id"], POSTINGS.version, superseded=previous_row(*taken_back))
     within_feed = chained.select(*posting, F.inline(F.array(F.struct(*added), "superseded")))
     first_postings = earliest(versions.select(*posting), ["invoice_id"], POSTINGS.version)
-    from_ledger = lookup(invoices, first_postings, ["invoice_id"], "inner").select(*posting, *taken_back)
+    from_ledger = salted_join(invoices, first_postings, "invoice_id", "inner").select(*posting, *taken_back)
     return (
         stack(within_feed, from_ledger)
         .where(F.col("amount") != 0)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermatch.functions.money import total
+from ledgermatch.functions.money import or_zero, total
 from ledgermatch.operators.feeds import CHANGES, POSTINGS
-from ledgermatch.operators.joins import stack, with_keys_in, without_keys_in
-from ledgermatch.operators.reconcile import claim_balances, reconcile
+from ledgermatch.operators.joins import lookup, stack, with_keys_in, without_keys_in
+from ledgermatch.operators.reconcile import claim_balances, compare, reconcile
 from ledgermatch.plans.changes.batches import pending_months
+from ledgermatch.plans.reconciliation.claims import net_invoices
 from ledgermatch.sources.commit_log import FIRST_BATCH, CommitLog
 from ledgermatch.sources.keyed_table import KeyedTable
 from ledgermatch.sources.merged_table import MergedTable
@@ -54,7 +55,9 @@ class StoredReconciliation:
             only_rebooked = without_keys_in(self._reconciled.read(only=rebooked), changed, ["claim_id"])
             affected = stack(claims, only_rebooked.withColumn("gone", F.lit(False)).select(*claims.columns))
             booked = with_keys_in(self.log.read("journal"), stack(changed, rebooked), ["claim_id"])
-            self._reconciled.upsert(reconcile(affected, booked), deleted=F.col("gone"))
+            totals = lookup(affected, net_invoices(booked).drop("invoice_count"), ["claim_id"])
+            renewed = compare(totals.withColumn("total_transaction_value", or_zero("total_transaction_value")))
+            self._reconciled.upsert(renewed, deleted=F.col("gone"))
 
     def read(self) -> DataFrame:
         """The reconciled claims as of the last complete batch."""

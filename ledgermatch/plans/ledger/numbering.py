@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.text import identifier, identifier_order
-from ledgermatch.operators.joins import lookup
-from ledgermatch.operators.ordered import row_number, running_sum, scan
+from ledgermatch.operators.joins import stack
+from ledgermatch.operators.ordered import last_known, running_sum, scan
 from ledgermatch.sources.tables import read_table
 
 ENTRY_COLUMNS = ("invoice_date", "invoice_id", "transaction_value")
@@ -21,16 +21,23 @@ def entry_order() -> list[Column]:
 def renumber_invoices(invoices: DataFrame) -> DataFrame:
     """Every invoice row with its `place_in_claim` and a `new_invoice_id` from 1 to the row count.
 
-    Only the claims' row counts are sorted as a whole; they give each claim its range of numbers.
+    Only the claims' row counts are sorted as a whole. They give each claim an offset, which is
+    sorted in ahead of its invoices, so the invoices themselves are shuffled once.
     """
     entries = invoices.select("claim_id", *ENTRY_COLUMNS)
     ranges = scan(entries.groupBy("claim_id").count(), [], identifier_order("claim_id"), last=running_sum("count"))
     offsets = ranges.select("claim_id", (F.col("last") - F.col("count")).alias("offset"))
-    placed = scan(entries, ["claim_id"], entry_order(), place_in_claim=row_number())
-    new_id = identifier("I", F.col("offset") + F.col("place_in_claim"), 7)
-    return lookup(placed, offsets, ["claim_id"]).select(
-        new_id.alias("new_invoice_id"), "place_in_claim", *entries.columns
+    is_entry = F.isnull("offset")
+    placed = scan(
+        stack(entries, offsets),
+        ["claim_id"],
+        [F.asc_nulls_last("offset"), *entry_order()],
+        sized_like=invoices,
+        place_in_claim=running_sum(is_entry.cast("int")),
+        claim_offset=last_known("offset"),
     )
+    new_id = identifier("I", F.col("claim_offset") + F.col("place_in_claim"), 7)
+    return placed.where(is_entry).select(new_id.alias("new_invoice_id"), "place_in_claim", *entries.columns)
 
 
 def dense_invoice_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermatch.operators.joins import lookup
+from ledgermatch.operators.joins import salted_join
 from ledgermatch.operators.ordered import last_known, row_number, running_sum, scan
 from ledgermatch.operators.reconcile import claim_balances
 from ledgermatch.plans.reconciliation.claims import reconcile_claims
@@ -22,14 +22,13 @@ def explain_overpayments(claims: DataFrame, invoices: DataFrame) -> DataFrame:
     """
     value, variance = F.col("transaction_value"), F.col("variance")
     overpaid = materialize(claim_balances(claims, invoices).where(variance > 0).select("claim_id", "variance"))
-    values = invoices.where(value > 0).groupBy("claim_id", "transaction_value").count()
     smaller = F.col("smaller_part")
-    completes = (smaller == 0) | (F.col("values") == 2) | ((smaller * 2 == variance) & (F.col("rows") >= 2))
+    completes = (smaller == 0) | ((F.col("rows") >= 2) & (F.col("both_ends") == variance))
     best = (
-        lookup(values, overpaid, ["claim_id"], "inner")
+        salted_join(invoices.where(value > 0), overpaid, "claim_id", "inner")
         .where(value <= variance)
         .groupBy("claim_id", "variance", F.least(value, variance - value).alias("smaller_part"))
-        .agg(F.count("*").alias("values"), F.sum("count").alias("rows"))
+        .agg(F.count("*").alias("rows"), (F.min(value) + F.max(value)).alias("both_ends"))
         .where(completes)
         .groupBy("claim_id")
         .agg(F.min(smaller).alias("smaller_part"))

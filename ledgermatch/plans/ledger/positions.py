@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.functions.money import total
 from ledgermatch.functions.variance import status_of
-from ledgermatch.operators.joins import lookup
+from ledgermatch.operators.joins import salted_join
 from ledgermatch.schemas import MONEY_TOTAL, OVERPAID, RECONCILIATION_STATUSES, UNDERPAID
 from ledgermatch.sources.tables import read_tables
 
@@ -58,7 +58,7 @@ def _movements(served: DataFrame, invoices: DataFrame) -> DataFrame:
         return [F.lit(sign).alias("sign"), variance.alias("variance")]
 
     before, after = movement(-1, F.col("so_far") - F.col("added")), movement(1, F.col("so_far"))
-    moved = lookup(served, invoiced, ["claim_id"], "inner").select(
+    moved = salted_join(served, invoiced, "claim_id", "inner").select(
         "insurance_company",
         F.greatest("month", "invoice_month").alias("month"),
         F.inline(F.array(F.struct(*before), F.struct(*after))),

@@ -9,6 +9,7 @@ from ledgermatch.functions.bands import signed_log
 from ledgermatch.operators.joins import lookup
 from ledgermatch.operators.ordered import row_number, scan
 from ledgermatch.operators.reconcile import attach_sums, compare
+from ledgermatch.plans.variance.patients import with_plan
 from ledgermatch.sources.scratch import materialize
 from ledgermatch.sources.tables import read_tables
 
@@ -45,9 +46,8 @@ def score_anomalies(patients: DataFrame, claims: DataFrame, invoices: DataFrame,
         refunded=F.sum(F.greatest(-F.col("transaction_value"), F.lit(0))),
         invoice_count=F.count("*"),
     )
-    plans = patients.select("patient_id", "insurance_plan").dropna()
     rows = materialize(
-        lookup(compare(totals), plans, ["patient_id"]).select(
+        with_plan(compare(totals), patients, sized_like=claims).select(
             *REPORTED,
             "insurance_company",
             "insurance_plan",

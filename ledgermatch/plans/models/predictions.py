@@ -9,22 +9,23 @@ from pyspark.sql import functions as F
 
 from ledgermatch.functions.bands import signed_log
 from ledgermatch.operators.choose import latest
-from ledgermatch.operators.joins import lookup
+from ledgermatch.operators.joins import salted_join
+from ledgermatch.operators.reconcile import reconcile
 from ledgermatch.plans.models.fitting import Examples, class_probabilities, expected_shares
-from ledgermatch.plans.reconciliation.claims import reconcile_claims
+from ledgermatch.plans.variance.patients import with_plan
 from ledgermatch.schemas import APPROVED, DENIED, MONEY, OVERDUE, PAID, RECONCILIATION_STATUSES
-from ledgermatch.sources.tables import read_table, read_tables
+from ledgermatch.sources.tables import read_tables
 
 CUTOFF = date(2024, 7, 1)
 
 
-def score_outcomes(reconciled: DataFrame, patients: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
+def score_outcomes(claims: DataFrame, invoices: DataFrame, patients: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     """The chances of each reconciliation status for the claims not served before `cutoff`.
 
     Invoices only label the earlier claims; no feature comes from them.
     """
     examples = Examples(
-        rows=_with_plan(reconciled, patients),
+        rows=with_plan(reconcile(claims, invoices), patients, sized_like=claims),
         label=F.when(F.col("date_of_service") < cutoff, _class_of("reconciliation_status", *RECONCILIATION_STATUSES)),
         features={
             "insurer": F.col("insurance_company"),
@@ -44,7 +45,7 @@ def score_denials(claims: DataFrame, patients: DataFrame, cutoff: date = CUTOFF)
     The benefit is left out, because it is set by the very decision that is being predicted.
     """
     examples = Examples(
-        rows=_with_plan(claims, patients),
+        rows=with_plan(claims, patients),
         label=F.when(F.col("date_of_service") < cutoff, _class_of("claim_status", APPROVED, DENIED)),
         features=_charge_features(),
         keep=["claim_id", "date_of_service", "claim_status"],
@@ -57,7 +58,7 @@ def estimate_benefits(claims: DataFrame, patients: DataFrame, cutoff: date = CUT
     charges, benefit = F.col("charges_amount"), F.col("benefit_amount")
     covered_share = F.least(benefit.cast("double") / charges, F.lit(1.0))
     examples = Examples(
-        rows=_with_plan(claims.where(charges > 0), patients),
+        rows=with_plan(claims.where(charges > 0), patients),
         label=F.when((F.col("date_of_service") < cutoff) & (benefit > 0), covered_share),
         features=_charge_features(),
         keep=["claim_id", "charges_amount", "benefit_amount"],
@@ -71,7 +72,7 @@ def score_overdue(invoices: DataFrame, claims: DataFrame, cutoff: date = CUTOFF)
     attributes = ["date_of_service", "insurance_company", "provider_name"]
     one_per_claim = latest(claims.select("claim_id", *attributes).dropna(subset=["claim_id"]), ["claim_id"], attributes)
     examples = Examples(
-        rows=lookup(invoices, one_per_claim, ["claim_id"]),
+        rows=salted_join(invoices, one_per_claim, "claim_id"),
         label=F.when(F.col("invoice_date") < cutoff, _class_of("payment_status", PAID, OVERDUE)),
         features={
             "method": F.col("payment_method"),
@@ -83,10 +84,6 @@ def score_overdue(invoices: DataFrame, claims: DataFrame, cutoff: date = CUTOFF)
     return _chance_of_second_class(examples, "overdue_probability")
 
 
-def _with_plan(claims: DataFrame, patients: DataFrame) -> DataFrame:
-    return lookup(claims, patients.select("patient_id", "insurance_plan").dropna(), ["patient_id"])
-
-
 def _charge_features() -> dict[str, Column]:
     return {
         "insurer": F.col("insurance_company"),
@@ -111,7 +108,7 @@ def _chance_of_second_class(examples: Examples, name: str) -> DataFrame:
 
 def predict_reconciliation_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict, before any invoice arrives, if a claim will end balanced, overpaid or underpaid."""
-    return score_outcomes(reconcile_claims(spark, data_dir), read_table(spark, data_dir, "patients"))
+    return score_outcomes(*read_tables(spark, data_dir, "claims", "invoices", "patients"))
 
 
 def predict_claim_denial(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermatch.operators.joins import lookup, stack
+from ledgermatch.operators.joins import salted_join, stack
 from ledgermatch.plans.quality.repeats import repeated_ids
 from ledgermatch.schemas import BILL_TYPES, CLAIM_STATUSES, OLDEST_AGE, PAYMENT_STATUSES, YOUNGEST_AGE
 from ledgermatch.sources.scratch import output_folder
@@ -44,7 +44,7 @@ def validate(patients: DataFrame, claims: DataFrame, invoices: DataFrame, output
 def _with_key_facts(rows: DataFrame, key: str, parents: DataFrame, parent_key: str) -> DataFrame:
     repeated = repeated_ids(rows, key).withColumn("_is_unique", F.lit(False))
     known = parents.select(parent_key).dropna().distinct().withColumn("_has_parent", F.lit(True))
-    marked = lookup(lookup(rows, repeated, [key]), known, [parent_key])
+    marked = salted_join(salted_join(rows, repeated, key), known, parent_key, sized_like=rows)
     return marked.withColumn("_is_unique", F.coalesce("_is_unique", F.col(key).isNotNull()))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgermatch.functions.bands import band
 from ledgermatch.functions.money import mean, or_zero, total
 from ledgermatch.functions.variance import discrepancy_amounts, merged_variance_totals, variance_totals
+from ledgermatch.operators.joins import salted_join
 from ledgermatch.plans.reconciliation.claims import reconcile_claims
 from ledgermatch.schemas import OLDEST_AGE, YOUNGEST_AGE
 from ledgermatch.sources.tables import read_table
@@ -20,6 +21,11 @@ from ledgermatch.sources.tables import read_table
 AGE_BANDS = {"unknown": YOUNGEST_AGE - 1, "18-34": 34, "35-49": 49, "50-64": 64, "65-90": OLDEST_AGE}
 
 
+def with_plan(claims: DataFrame, patients: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Every claim row with its patient's `insurance_plan`, null for an unknown patient."""
+    return salted_join(claims, patients.select("patient_id", "insurance_plan"), "patient_id", sized_like=sized_like)
+
+
 def patient_positions(patients: DataFrame, reconciled: DataFrame) -> DataFrame:
     """The totals of every patient id in either table; `registered` says if the register has it."""
     per_patient = reconciled.groupBy("patient_id").agg(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType, StringType, StructType
 
-FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
+FIELD = r'"([^"]*+(?:""[^"]*+)*+)"|([^",]*+)'
 WELL_FORMED_LINE = rf"\A(?:{FIELD})(?:,(?:{FIELD}))*+\z"
 
 SPELLINGS = {
@@ -39,7 +39,7 @@ def describe_headers(files: DataFrame, schema: StructType) -> DataFrame:
         .when(F.size(repeated) > 0, F.concat(F.lit("header repeats "), F.array_join(repeated, ", ")))
     )
     state = F.when(problem.isNotNull(), "unusable").when(names == needed, "standard").otherwise("rearranged")
-    return files.withColumn("_names", F.transform(_fields(text), _value)).select(
+    return files.withColumn("_names", _fields(text)).select(
         *files.columns,
         problem.alias("header_problem"),
         state.alias("header_state"),
@@ -53,13 +53,12 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
     Adds `record`, a struct of the typed values, and `reason`, which is null for a good line.
     """
-    text = _without_carriage_return(F.col("line_text"))
-    fields, positions = F.col("_fields"), F.col("positions")
-    raw = {f"_raw_{place}": _value(F.get(fields, F.get(positions, place))) for place in range(len(schema))}
-    typed = {f"_typed_{place}": _typed(F.col(f"_raw_{place}"), field.dataType) for place, field in enumerate(schema)}
+    fields = F.col("_fields")
+    texts = {name: F.get(fields, F.get("positions", place)) for place, name in enumerate(schema.names)}
+    typed = {f"_typed_{place}": _typed(texts[field.name], field.dataType) for place, field in enumerate(schema)}
     unreadable = [
-        F.when(F.isnotnull(f"_raw_{place}") & F.isnull(f"_typed_{place}"), f"bad {field.name}")
-        for place, field in enumerate(schema)
+        F.when(F.isnull(column) & (texts[field.name] != ""), f"bad {field.name}")
+        for column, field in zip(typed, schema)
         if not isinstance(field.dataType, StringType)
     ]
     miscount = F.format_string("expected %d fields, found %d", "field_count", F.size(fields))
@@ -73,8 +72,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     record = F.struct(*(F.col(column).alias(name) for column, name in zip(typed, schema.names)))
     return (
         lines.where(~F.col("line_text").isin("", "\r"))
-        .withColumn("_fields", _fields(text))
-        .withColumns(raw)
+        .withColumn("_fields", _fields(_without_carriage_return(F.col("line_text"))))
         .withColumns(typed)
         .select(*lines.columns, record.alias("record"), reason.alias("reason"))
     )
@@ -85,19 +83,19 @@ def _without_carriage_return(line: Column) -> Column:
 
 
 def _fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes; null if a quote is stray or unclosed."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(WELL_FORMED_LINE), quoted)
+    """The fields of a line without their quotes; null if a quote is stray or unclosed.
 
-
-def _value(field: Column) -> Column:
-    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inside).otherwise(field))
+    A quoted line is unquoted as a whole, with line feeds, which no line holds, between its fields.
+    Unquoting column by column makes the generated code too long for the JVM to compile.
+    """
+    bare = F.regexp_replace(F.concat(F.lit(","), line), f",(?:{FIELD})", "\n$1$2")
+    unquoted = F.split(F.replace(F.substr(bare, F.lit(2)), F.lit('""'), F.lit('"')), "\n")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(WELL_FORMED_LINE), unquoted)
 
 
 def _typed(text: Column, kind: DataType) -> Column:
     if isinstance(kind, StringType):
-        return text
+        return F.when(text != "", text)
     for family, spelling in SPELLINGS.items():
         if isinstance(kind, family):
             return F.when(text.rlike(spelling), text.try_cast(kind))

@@ -11,7 +11,7 @@ from ledgermatch.sources.csv_delivery import PARTS_SUFFIX
 from ledgermatch.sources.scratch import scratch_path
 from ledgermatch.sources.tables import read_table
 
-LINES_PER_PART = 250_000
+LINES_PER_PART = 100_000
 
 
 def archived_headers(lines: DataFrame) -> DataFrame:
