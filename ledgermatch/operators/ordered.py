@@ -21,7 +21,7 @@ from ledgermatch.session import shuffle_partitions
 from ledgermatch.sources.scratch import materialize
 
 # Part files are numbered with five digits; a sixth would break their name order.
-MOST_ORDERED_FILES = 100_000
+MOST_RANGES = 100_000
 
 
 @dataclass(frozen=True)
@@ -90,18 +90,13 @@ def scan(
     return small_groups.unionByName(_scan_in_slices(rows.where(is_hot), by, order, measures))
 
 
-def sort_for_writing(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """`rows` arranged so that their part files, joined in name order, follow `order`."""
-    too_many = shuffle_partitions(rows.sparkSession) > MOST_ORDERED_FILES
-    return _in_ranges(rows, order, *([MOST_ORDERED_FILES] if too_many else [])).sortWithinPartitions(*order)
-
-
-def _in_ranges(rows: DataFrame, order: Sequence[Column | str], *partitions: int) -> DataFrame:
-    """`rows` in partitions that are consecutive in `order`.
+def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """`rows` in partitions that follow each other in `order`, and so do the files they write.
 
     The source partition breaks ties, so even a flood of identical rows is cut up. Unlike a random
     number it is the same when a lost task is run again.
     """
+    partitions = [MOST_RANGES] if shuffle_partitions(rows.sparkSession) > MOST_RANGES else []
     marked = rows.withColumn("_source", F.spark_partition_id())
     return marked.repartitionByRange(*partitions, *order, "_source").drop("_source")
 
@@ -114,7 +109,7 @@ def _scan_in_slices(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], measures: Mapping[str, Measure]
 ) -> DataFrame:
     sliced = (
-        _in_ranges(rows, [*by, *order])
+        in_ranges(rows, [*by, *order])
         .withColumn("_slice", F.spark_partition_id())
         .repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
     )

@@ -10,24 +10,23 @@ from ledgermatch.operators.joins import lookup
 from ledgermatch.operators.ordered import row_number, scan
 from ledgermatch.operators.reconcile import attach_sums, compare
 from ledgermatch.plans.variance.patients import with_plan
+from ledgermatch.schemas import DENIED
 from ledgermatch.sources.scratch import materialize
 from ledgermatch.sources.tables import read_tables
 
 # The columns that make claims similar, and the signals that are judged among such claims.
-PEERS = {
-    ("provider_name",): ("charges", "invoice_count", "refunds", "variance"),
-    ("insurance_company", "insurance_plan"): ("coverage",),
-}
+INSURANCE = ("insurance_company", "insurance_plan")
+PEERS = {("provider_name",): ("charges", "invoice_count", "refunds", "variance"), INSURANCE: ("coverage",)}
 
 # Signals are logarithms held in whole steps of 1 / STEPS. They can take only a few thousand
 # values, so their exact percentiles need little memory however many claims a provider has.
 STEPS = 50
 
-# The 10th and 90th percentiles of a normal distribution lie this many deviations apart.
-DEVIATIONS_PER_RANGE = 2.563
+# In a normal distribution the 1st and 99th percentiles lie this many deviations from the median.
+TAIL, DEVIATIONS_TO_TAIL = 0.01, 2.326
 
-# Peers that hardly vary are treated as varying by this many steps.
-SMALLEST_DEVIATION = 2.5
+# A signal that hardly varies is treated as having its tails this many steps out.
+NEAREST_TAIL = 5.0
 
 REPORTED = ("claim_id", "patient_id", "provider_name", "charges_amount", "benefit_amount", "invoice_count", "variance")
 
@@ -35,8 +34,10 @@ REPORTED = ("claim_id", "patient_id", "provider_name", "charges_amount", "benefi
 def score_anomalies(patients: DataFrame, claims: DataFrame, invoices: DataFrame, min_peers: int = 30) -> DataFrame:
     """Every claim row with its `anomaly_rank`, `anomaly_score` and `main_signal`.
 
-    Each signal is measured in robust deviations from the median of the claim's peers, or of all
-    claims where there are fewer than `min_peers`. The score is the length of that vector.
+    Each signal is taken as its distance from the median of the claim's peers, or of all claims
+    where there are fewer than `min_peers`. The distances are scaled by their own tails, each side
+    separately, so that a signal which is mostly zero does not drown the others. The score is the
+    length of the resulting vector.
     """
     signals = _signals()
     totals = attach_sums(
@@ -46,26 +47,15 @@ def score_anomalies(patients: DataFrame, claims: DataFrame, invoices: DataFrame,
         refunded=F.sum(F.greatest(-F.col("transaction_value"), F.lit(0))),
         invoice_count=F.count("*"),
     )
-    rows = materialize(
-        with_plan(compare(totals), patients, sized_like=claims).select(
-            *REPORTED,
-            "insurance_company",
-            "insurance_plan",
-            *(F.round(signed_log(value) * STEPS).cast("int").alias(f"{name}_signal") for name, value in signals.items()),
-        )
-    )
-
-    norms = {name: F.percentile(f"{name}_signal", [0.1, 0.5, 0.9]).alias(f"{name}_norm") for name in signals}
-    compared = rows
-    for similar, names in PEERS.items():
-        peers = rows.groupBy(*similar).agg(F.count("*").alias("peers"), *(norms[name] for name in names))
-        compared = lookup(compared, materialize(peers.where(F.col("peers") >= min_peers).drop("peers")), similar)
-    overall = dict(zip(signals, rows.agg(*norms.values()).first()))
-    deviations = compared.withColumns({f"{name}_signal": _deviation(name, overall[name]) for name in signals})
-
-    score = F.sqrt(sum(F.col(f"{name}_signal") ** 2 for name in signals))
-    largest = F.greatest(*(F.struct(F.col(f"{name}_signal").alias("size"), F.lit(name).alias("name")) for name in signals))
-    scored = deviations.select(*REPORTED, score.alias("anomaly_score"), largest["name"].alias("main_signal"))
+    in_steps = [F.round(signed_log(value) * STEPS).cast("int").alias(f"{name}_signal") for name, value in signals.items()]
+    described = with_plan(compare(totals), patients, sized_like=claims)
+    centred = _less_peer_medians(materialize(described.select(*REPORTED, *INSURANCE, *in_steps)), min_peers)
+
+    tails = centred.agg(*(F.percentile(f"{name}_signal", [TAIL, 1 - TAIL]) for name in signals)).first()
+    sizes = {name: _deviations(F.col(f"{name}_signal"), *(tail or (0, 0))) for name, tail in zip(signals, tails)}
+    score = F.sqrt(sum(size**2 for size in sizes.values()))
+    largest = F.greatest(*(F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in sizes.items()))
+    scored = centred.select(*REPORTED, score.alias("anomaly_score"), largest["name"].alias("main_signal"))
     order = [F.desc("anomaly_score"), *(F.asc_nulls_last(name) for name in REPORTED)]
     return scan(scored, [], order, anomaly_rank=row_number()).select("anomaly_rank", *scored.columns)
 
@@ -78,15 +68,25 @@ def _signals() -> dict[str, Column]:
         "invoice_count": F.col("invoice_count"),
         "refunds": F.col("refunded") / size,
         "variance": F.col("variance") / size,
-        "coverage": F.try_divide("benefit_amount", charges),
+        "coverage": F.when(~F.col("claim_status").eqNullSafe(DENIED), F.try_divide("benefit_amount", charges)),
     }
 
 
-def _deviation(name: str, overall_norm: list[float] | None) -> Column:
-    """How many robust deviations a signal lies from its norm; 0 where the signal is unknown."""
-    norm = F.coalesce(f"{name}_norm", F.lit(overall_norm))
-    deviation = F.greatest((norm[2] - norm[0]) / DEVIATIONS_PER_RANGE, F.lit(SMALLEST_DEVIATION))
-    return F.coalesce(F.abs(F.col(f"{name}_signal") - norm[1]) / deviation, F.lit(0.0))
+def _less_peer_medians(rows: DataFrame, min_peers: int) -> DataFrame:
+    medians = {name: F.median(f"{name}_signal").alias(f"{name}_median") for names in PEERS.values() for name in names}
+    overall = dict(zip(medians, rows.agg(*medians.values()).first()))
+    compared = rows
+    for similar, names in PEERS.items():
+        peers = rows.groupBy(*similar).agg(F.count("*").alias("peers"), *(medians[name] for name in names))
+        compared = lookup(compared, materialize(peers.where(F.col("peers") >= min_peers).drop("peers")), similar)
+    usual = {f"{name}_signal": F.coalesce(f"{name}_median", F.lit(median)) for name, median in overall.items()}
+    return compared.withColumns({signal: F.col(signal) - median for signal, median in usual.items()})
+
+
+def _deviations(distance: Column, low_tail: float, high_tail: float) -> Column:
+    """A distance from the median in robust standard deviations; 0 where the signal is unknown."""
+    below, above = (DEVIATIONS_TO_TAIL / max(tail, NEAREST_TAIL) for tail in (-low_tail, high_tail))
+    return F.greatest(-distance * below, distance * above, F.lit(0.0))
 
 
 def claim_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

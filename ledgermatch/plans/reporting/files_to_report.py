@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType, StructType
 
 from ledgermatch.operators.reconcile import reconcile
 from ledgermatch.plans.reporting.html_report import write_report
-from ledgermatch.plans.reporting.statistics import statistics_record, summarise
+from ledgermatch.plans.reporting.statistics import headline_figures, statistics_record, summarise
 from ledgermatch.schemas import CLAIMS, INVOICES, MONEY, with_money_type
 from ledgermatch.sources.csv_delivery import read_delivery
 from ledgermatch.sources.line_archive import restored_folder
@@ -28,11 +28,16 @@ HEADLINE = """
 class ReconciliationRun:
     """What a run found, and where its report lies."""
 
-    statistics: dict[str, Any]
+    reconciled: DataFrame
+    statistics: DataFrame
     rejected_claim_lines: int
     rejected_invoice_lines: int
     report_path: str
 
+    def record(self) -> dict[str, Any]:
+        """The whole statistics record: headline figures, claim statuses, providers and insurers."""
+        return statistics_record(self.statistics)
+
 
 def reconcile_files(
     spark: SparkSession,
@@ -58,10 +63,11 @@ def reconcile_files(
     reconciled = write_table(reconcile(claims.accepted, invoices.accepted), output_dir, "reconciled")
     statistics = write_table(summarise(reconciled), output_dir, "statistics")
     return ReconciliationRun(
+        reconciled,
+        statistics,
         rejected_claim_lines=write_table(claims.rejected, output_dir, "rejected_claims").count(),
         rejected_invoice_lines=write_table(invoices.rejected, output_dir, "rejected_invoices").count(),
         report_path=write_report(reconciled, statistics, output_dir),
-        statistics=statistics_record(statistics),
     )
 
 
@@ -73,5 +79,5 @@ def reconcile_files_to_report(spark: SparkSession, data_dir: str, output_dir: st
         restored_folder(spark, data_dir, "invoice_csv_lines"),
         output_folder(spark, output_dir, "reconciliation"),
     )
-    figures, schema = {**run.statistics, **vars(run)}, StructType.fromDDL(HEADLINE)
+    figures, schema = {**headline_figures(run.statistics), **vars(run)}, StructType.fromDDL(HEADLINE)
     return constant_table(spark, [[figures[name] for name in schema.names]], schema)

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from ledgermatch.functions.text import escape_html, identifier_order, money_text
 from ledgermatch.operators.joins import lookup, stack
-from ledgermatch.operators.ordered import running_sum, scan, sort_for_writing
+from ledgermatch.operators.ordered import in_ranges, running_sum, scan
+from ledgermatch.operators.skew import hot_key_test
 from ledgermatch.plans.reconciliation.claims import reconcile_claims
 from ledgermatch.plans.reporting.rankings import TOP_PROVIDERS
 from ledgermatch.plans.reporting.statistics import summarise
 from ledgermatch.plans.reporting.summary import summary_lines
 from ledgermatch.schemas import APPROVED, BALANCED, DENIED, DETAIL_COLUMNS, OVERPAID, PENDING, UNDERPAID
 from ledgermatch.sources.csv_delivery import text_lines
+from ledgermatch.sources.folders import own_folder
 from ledgermatch.sources.scratch import materialize, output_folder
 from ledgermatch.sources.tables import constant_table
 
@@ -64,15 +66,21 @@ def write_report(reconciled: DataFrame, statistics: DataFrame, output_dir: str)
 
     `statistics` are the rows of `summarise`. The parts form the page when joined in name order.
     """
+    spark = reconciled.sparkSession
     # Even blocks hold the markup around the tables, and odd blocks hold their rows.
-    frame = constant_table(
-        reconciled.sparkSession, [(2 * place, html) for place, html in enumerate(_frame())], "block int, html string"
-    )
-    detail = reconciled.select(F.lit(2 * len(SUMMARY_TABLES) + 1).alias("block"), "claim_id", detail_row().alias("html"))
-    page = stack(frame, _summary_rows(statistics), detail)
-    path = f"{output_dir}/report"
-    ordered = sort_for_writing(page, ["block", "row_position", *identifier_order("claim_id"), "html"])
-    ordered.select("html").write.mode("overwrite").text(path, lineSep="\n")
+    frame = constant_table(spark, [(2 * place, html) for place, html in enumerate(_frame())], "block int, html string")
+    claims = reconciled.select(F.lit(2 * len(SUMMARY_TABLES) + 1).alias("block"), *DETAIL_COLUMNS)
+    page = stack(frame, _summary_rows(statistics), claims)
+
+    # Claims are rendered after the shuffle, as their markup is several times their size. Only an
+    # id that is repeated on too many rows for one task needs it earlier, to be cut by it.
+    order = ["block", "row_position", *identifier_order("claim_id")]
+    html = F.coalesce("html", detail_row())
+    is_hot = hot_key_test(reconciled, ["claim_id"])
+    spread = in_ranges(page, order if is_hot is None else [*order, F.when(is_hot, html)])
+    path = own_folder(spark, output_dir, "report")
+    lines = spread.withColumn("html", html).sortWithinPartitions(*order, "html").select("html")
+    lines.write.mode("overwrite").text(path, lineSep="\n")
     return path
 
 
@@ -139,5 +147,5 @@ def _badge(status: str) -> Column:
 def html_report_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the complete HTML report, and return its claim rows as written."""
     reconciled = materialize(reconcile_claims(spark, data_dir).select(*DETAIL_COLUMNS))
-    path = write_report(reconciled, summarise(reconciled), output_folder(spark, output_dir, "report"))
+    path = write_report(reconciled, materialize(summarise(reconciled)), output_folder(spark, output_dir, "report"))
     return read_detail_rows(spark, path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.functions.money import total
 from ledgermatch.functions.variance import discrepancy_amounts
-from ledgermatch.operators.ordered import sort_for_writing
+from ledgermatch.operators.ordered import in_ranges
 from ledgermatch.plans.reconciliation.claims import reconcile_claims
 from ledgermatch.schemas import DETAIL_COLUMNS
 from ledgermatch.sources.csv_tables import write_csv
@@ -27,7 +27,8 @@ def write_statements(reconciled: DataFrame, output_dir: str) -> DataFrame:
     listed = reconciled.where(F.col("variance") != 0).select(
         *DETAIL_COLUMNS, _folder_name(F.col("insurance_company")).alias("insurer")
     )
-    ordered = sort_for_writing(listed, ["insurer", F.asc_nulls_last("provider_name"), F.asc_nulls_last("claim_id")])
+    order = ["insurer", F.asc_nulls_last("provider_name"), F.asc_nulls_last("claim_id")]
+    ordered = in_ranges(listed, order).sortWithinPartitions(*order)
     written = write_csv(ordered, output_dir, "statements", partition_by=["insurer"], quote_empty_text=True)
     per_provider = written.groupBy("insurance_company", "provider_name").agg(
         F.count("*").alias("claim_count"), *discrepancy_amounts(), total("variance").alias("net_variance")

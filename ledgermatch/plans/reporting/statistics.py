@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,39 +46,36 @@ def summarise(reconciled: DataFrame, top_providers: int = TOP_PROVIDERS) -> Data
     )
 
 
+def headline_figures(statistics: DataFrame) -> dict[str, Any]:
+    """The nine scalars among the rows of `summarise`: claims, status counts and shares, amounts."""
+    rows = {row.label: row for row in statistics.where(F.col("section").isin("all", "reconciliation")).collect()}
+    figures = {"total_claims": rows["all"].claim_count}
+    for status in RECONCILIATION_STATUSES:
+        figures[status.lower()] = rows[status].claim_count
+        figures[f"{status.lower()}_pct"] = rows[status].pct
+    return figures | {f"total_{status.lower()}_amount": rows[status].amount for status in (OVERPAID, UNDERPAID)}
+
+
 def statistics_record(statistics: DataFrame, max_rows: int = MOST_RECORD_ROWS) -> dict[str, Any]:
     """The rows of `summarise` as nine scalars, a map of claim status counts and two ranked lists.
 
     The record holds every insurer and claim status, so it is refused beyond `max_rows` of them.
     """
-    rows = statistics.orderBy("variance_rank", "label").limit(max_rows + 1).collect()
+    rows = statistics.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         raise ValueError(f"the statistics have more than {max_rows} rows; use them as a table instead")
-    sections = defaultdict(dict)
-    for row in rows:
-        sections[row.section][row.label] = row
-    statuses = sections["reconciliation"]
-    record: dict[str, Any] = {"total_claims": sections["all"]["all"].claim_count}
-    for status in RECONCILIATION_STATUSES:
-        record[status.lower()] = statuses[status].claim_count
-        record[f"{status.lower()}_pct"] = statuses[status].pct
-    for status in (OVERPAID, UNDERPAID):
-        record[f"total_{status.lower()}_amount"] = statuses[status].amount
-    record["claim_status_counts"] = {label: row.claim_count for label, row in sections["claim_status"].items()}
-    record["top_providers"] = [
-        {"provider_name": label, "count": row.claim_count, "total_variance": row.amount}
-        for label, row in sections["provider"].items()
-    ]
-    record["insurance_stats"] = [
-        {
-            "insurance_company": label,
-            "count": row.claim_count,
-            "total_variance": row.amount,
-            "avg_variance": row.avg_variance,
-        }
-        for label, row in sections["insurer"].items()
-    ]
-    return record
+
+    def ranked(section: str, name: str, *extras: str) -> list[dict[str, Any]]:
+        return [
+            {name: row.label, "count": row.claim_count, "total_variance": row.amount, **{key: row[key] for key in extras}}
+            for row in sorted((row for row in rows if row.section == section), key=lambda row: row.variance_rank)
+        ]
+
+    return headline_figures(statistics) | {
+        "claim_status_counts": {row.label: row.claim_count for row in rows if row.section == "claim_status"},
+        "top_providers": ranked("provider", "provider_name"),
+        "insurance_stats": ranked("insurer", "insurance_company", "avg_variance"),
+    }
 
 
 def _overall_sections(groups: DataFrame) -> DataFrame:
@@ -97,5 +93,8 @@ def _overall_sections(groups: DataFrame) -> DataFrame:
 
 
 def reconciliation_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the totals, status shares, claim status counts, top providers and all insurers."""
+    """Give the totals, status shares, claim status counts, top providers and all insurers.
+
+    `statistics_record` turns the returned rows into one nested record.
+    """
     return summarise(reconcile_claims(spark, data_dir)).select(*COLUMNS)

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgermatch.sources.folders import own_folder
+
 # Spark's defaults escape quotes with a backslash and trim values as they are written.
 DIALECT = {
     "header": True,
@@ -30,7 +32,7 @@ def write_csv(
 
     Null is an empty field. So is empty text, unless `quote_empty_text` keeps the two apart.
     """
-    path = f"{output_dir}/{name}"
+    path = own_folder(rows.sparkSession, output_dir, name)
     (
         rows.write.mode("overwrite")
         .partitionBy(*partition_by)

@@ -6,6 +6,23 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+OWNERSHIP_FOLDER = "_ledgermatch"
+
+
+def own_folder(spark: SparkSession, output_dir: str, name: str) -> str:
+    """The path of the output `name` in `output_dir`, after making sure that it may be replaced.
+
+    An output is noted as this library's before it is first written. A folder of that name that
+    holds someone else's files is refused, so a mistyped `output_dir` cannot destroy data.
+    """
+    path = f"{output_dir}/{name}"
+    notes = Folder(spark, f"{output_dir}/{OWNERSHIP_FOLDER}")
+    if name not in notes.names():
+        if Folder(spark, path).exists():
+            raise FileExistsError(f"{path} exists and is not an output of an earlier run")
+        notes.publish_text(name, "")
+    return path
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk. It need not exist yet."""
@@ -19,6 +36,10 @@ class Folder:
     def _locate(self, name: str = ""):
         return self._to_path(f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        """Whether anything has this path."""
+        return self._files.exists(self._locate())
+
     def create(self) -> Folder:
         """Make this folder if it does not exist."""
         self._files.mkdirs(self._locate())
@@ -26,7 +47,7 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names in this folder, without those that Spark treats as hidden."""
-        if not self._files.exists(self._locate()):
+        if not self.exists():
             return []
         listed = (entry.getPath().getName() for entry in self._files.listStatus(self._locate()))
         return sorted(name for name in listed if not name.startswith(("_", ".")))

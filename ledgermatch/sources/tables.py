@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from ledgermatch.sources.folders import own_folder
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored as `<data_dir>/<name>.parquet`, a file or a folder.
@@ -34,6 +36,6 @@ def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: Struct
 
 def write_table(rows: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as the Parquet folder `name` in `output_dir`, and return them as read back."""
-    path = f"{output_dir}/{name}"
+    path = own_folder(rows.sparkSession, output_dir, name)
     rows.write.mode("overwrite").partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
