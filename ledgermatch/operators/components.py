@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.operators.joins import lookup
+from ledgermatch.operators.joins import lookup, salted_join
 from ledgermatch.sources.scratch import materialize
 
 
@@ -33,7 +33,7 @@ def links_within(rows: DataFrame, by: Sequence[str], node: str) -> DataFrame:
     """Links that connect all nodes of each group: one from every node to the group's smallest."""
     groups = rows.groupBy(*by).agg(F.min(node).alias("smallest"), F.count("*").alias("members"))
     shared = groups.where(F.col("members") > 1)
-    return lookup(rows, shared, by, "inner").where(F.col(node) != F.col("smallest")).select(node, "smallest")
+    return salted_join(rows, shared, by, "inner").where(F.col(node) != F.col("smallest")).select(node, "smallest")
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:

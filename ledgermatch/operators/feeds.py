@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.operators.choose import latest
-from ledgermatch.operators.joins import without_keys_in
+from ledgermatch.operators.joins import salted_join
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ class Feed:
     def apply(self, table: DataFrame, messages: DataFrame) -> DataFrame:
         """`table` with all rows of each key in `messages` replaced by its latest message."""
         current = latest(messages.select(*table.columns, *self.envelope), [self.key], self.version)
-        untouched = without_keys_in(table, messages, [self.key])
+        untouched = salted_join(table, messages.select(self.key).distinct(), [self.key], "left_anti")
         return untouched.unionByName(current.where(~self.deletes()).select(*table.columns))
 
 

@@ -1,8 +1,4 @@
-"""Combining tables, with joins that never leave a hot key to one task.
-
-`salted_join` measures its input first and suits stored tables, whose keys are cheap to read twice.
-`lookup` leaves the splitting to adaptive execution and suits inputs that are costly to compute.
-"""
+"""Combining tables, with joins that never leave a hot key to one task."""
 
 from __future__ import annotations
 
@@ -16,70 +12,77 @@ from ledgermatch.functions import exact_column
 from ledgermatch.operators.skew import hot_key_test
 from ledgermatch.session import shuffle_partitions
 
-BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+LARGEST_BROADCAST_SETTING = "spark.ledgermatch.largestBroadcastBytes"
 LARGEST_BROADCAST_BYTES = 256 * 2**20
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "left", sized_like: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", sized_like: DataFrame | None = None
 ) -> DataFrame:
-    """Attach to `rows` the columns of `table`, which has one or a few rows for each `key`.
+    """Attach to `rows` the columns of `table`, which has one or a few rows for each key.
 
-    The columns of `rows` keep their order, and null matches nothing. Unless `rows` has a hot key
-    this is a plain join, which reuses the partitioning of an aggregated `table`. Otherwise the
-    rows of the hot keys are spread by their source partition, and only their partners are copied.
-    `sized_like` can name a table with the same hot keys that is cheaper to measure than `rows`.
+    The columns of `rows` keep their order, and null matches nothing. The keys of `rows` are
+    measured first, or those of `sized_like` if that is cheaper to read. Hot keys are salted.
+    Without any, this is a plain join, which reuses an existing partitioning or bucketing.
     """
-    columns = [*rows.columns, *table.drop(key).columns]
-    is_hot = hot_key_test(rows if sized_like is None else sized_like, [key])
-    if is_hot is None:
-        return rows.join(table, key, how).select(*map(exact_column, columns))
-    salts = shuffle_partitions(rows.sparkSession)
-    spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copied = table.withColumn(key, F.col(key).cast(rows.schema[key].dataType)).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    )
-    return spread.join(copied, [key, "_salt"], how).select(*map(exact_column, columns))
-
+    columns = [*rows.columns, *table.drop(*keys).columns]
+    rows, table, keys = _salted(rows, table, keys, hot_key_test(rows if sized_like is None else sized_like, keys))
+    return rows.join(table, keys, how).select(*map(exact_column, columns))
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Attach to `rows` the columns of `table`, which has one or a few rows for each key.
 
-    The columns of `rows` keep their order. Null is a key like any other, so leave it out of
-    `table` where it must not match.
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", is_hot: Column | None = None
+) -> DataFrame:
+    """Like `salted_join`, but null is a key like any other and nothing is measured beforehand.
 
-    Adaptive execution splits a skewed join partition only if both sides come straight from a
-    shuffle. A plain equality would reuse the partitioning of an aggregated `table` and so leave a
-    hot key of `rows` in one task; the null-safe equality gives each side its own shuffle. There
-    is no broadcast hint: Spark broadcasts `table` only if it finds it small enough.
+    Keys known to be hot can be given as `is_hot` and are salted. Any others are left to adaptive
+    execution, which splits a skewed join partition only if both sides come straight from a
+    shuffle. A plain equality would reuse the partitioning of an aggregated `table` and so prevent
+    that; the null-safe equality gives each side its own shuffle.
     """
+    left, right, keys = _salted(rows, table, keys, is_hot)
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    return left.join(right.withColumnsRenamed(aliases), same_key, how).drop("_salt", *aliases.values())
 
 
-def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str], is_hot: Column | None = None) -> DataFrame:
     """The rows whose key occurs in `other`, however often."""
-    return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")
+    return lookup(rows, other.select(*keys).distinct(), keys, "left_semi", is_hot)
 
 
-def without_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+def without_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str], is_hot: Column | None = None) -> DataFrame:
     """The rows whose key does not occur in `other`."""
-    return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
+    return lookup(rows, other.select(*keys).distinct(), keys, "left_anti", is_hot)
 
 
-def broadcast_if_small(table: DataFrame, max_bytes: int = LARGEST_BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(table: DataFrame) -> DataFrame:
     """A stored `table` marked for broadcast if its measured size allows, otherwise unmarked.
 
     For joins in which shuffling the other side costs far more than Spark's own threshold assumes.
-    A session that has switched broadcasting off is respected.
     """
-    if table.sparkSession.conf.get(BROADCAST_SETTING).startswith("-"):
-        return table
+    largest = int(table.sparkSession.conf.get(LARGEST_BROADCAST_SETTING, str(LARGEST_BROADCAST_BYTES)))
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(table) if (size or 0) <= max_bytes else table
+    return F.broadcast(table) if (size or 0) <= largest else table
 
 
 def stack(*tables: DataFrame) -> DataFrame:
     """The rows of all `tables`, matched by column name; a column that one lacks is null there."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], is_hot: Column | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and their join keys, with hot rows spread out and only their partners copied.
+
+    The salt is the source partition, which unlike a random number survives the retry of a task.
+    """
+    if is_hot is None:
+        return rows, table, list(keys)
+    salts = shuffle_partitions(rows.sparkSession)
+    spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    # Hot keys are known by their hash, which differs between an int and a bigint of one value.
+    alike = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
+    copied = alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return spread, copied, [*keys, "_salt"]

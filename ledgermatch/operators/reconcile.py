@@ -54,7 +54,7 @@ def attach_sums(claims: DataFrame, invoices: DataFrame, key: str = "claim_id", /
     third of all invoices costs one row for each input partition. A claim id that is repeated on
     very many claim rows is salted.
     """
-    joined = salted_join(claims.drop(*sums), _sums_per_key(invoices, key, sums), key)
+    joined = salted_join(claims.drop(*sums), _sums_per_key(invoices, key, sums), [key])
     return joined.withColumns({name: or_zero(name) for name in sums})
 
 

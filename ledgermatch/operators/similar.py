@@ -15,8 +15,8 @@ def edit_patterns(rows: DataFrame, text: str) -> DataFrame:
 
     A gap either replaces one code point or sits between two. Two texts share a pattern exactly if
     they are equal or differ by one inserted, deleted or replaced code point, so everything with
-    one pattern is linked and can be reduced by an ordinary aggregate. A pattern is held as two
-    64-bit hashes, which keeps the rows small however long the text is.
+    one pattern is linked. The alphabet bounds how many distinct texts can share a pattern. It is
+    held as two 64-bit hashes, which keeps the rows small however long the text is.
     """
     step = F.col("_step")
     kept, skipped = F.shiftright(step, 1), step % 2

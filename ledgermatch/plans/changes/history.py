@@ -83,7 +83,7 @@ def adjustments(invoices: DataFrame, postings: DataFrame) -> DataFrame:
     chained = scan(versions, ["invoice_id"], POSTINGS.version, superseded=previous_row(*taken_back))
     within_feed = chained.select(*posting, F.inline(F.array(F.struct(*added), "superseded")))
     first_postings = earliest(versions.select(*posting), ["invoice_id"], POSTINGS.version)
-    from_ledger = salted_join(invoices, first_postings, "invoice_id", "inner").select(*posting, *taken_back)
+    from_ledger = salted_join(invoices, first_postings, ["invoice_id"], "inner").select(*posting, *taken_back)
     return (
         stack(within_feed, from_ledger)
         .where(F.col("amount") != 0)

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermatch.functions.money import or_zero
 from ledgermatch.functions.text import identifier_number
-from ledgermatch.operators.joins import lookup, stack, with_keys_in, without_keys_in
-from ledgermatch.operators.reconcile import claim_balances, distinct_claims
+from ledgermatch.operators.joins import lookup, salted_join, stack, with_keys_in
+from ledgermatch.operators.reconcile import distinct_claims
+from ledgermatch.plans.reconciliation.claims import net_invoices
 from ledgermatch.schemas import MONEY
 from ledgermatch.sources.scratch import materialize
 from ledgermatch.sources.tables import read_tables
@@ -23,6 +25,7 @@ from ledgermatch.sources.tables import read_tables
 # An invoice is only matched by amount to services in this many days before it.
 BILLING_PERIOD_DAYS = 365
 
+INVOICE_COLUMNS = ("invoice_id", "claim_id", "transaction_value", "invoice_date")
 FITS = ("open_balance", "repeated_amount", "reversed_amount")
 
 
@@ -46,24 +49,23 @@ def propose_claims(claims: DataFrame, invoices: DataFrame, billing_period_days:
     `evidence` says why `proposed_claim_id` was chosen, and `confidence` is its share of the weight
     of all explanations. All three are null where no claim fits.
     """
-    served = distinct_claims(claims, F.min("date_of_service").alias("served_on")).drop("benefit_amount")
+    served = distinct_claims(claims, F.min("date_of_service").alias("served_on"))
+    open_balance = (F.col("benefit_amount") - or_zero("total_transaction_value")).try_cast(MONEY)
     accounts = materialize(
-        claim_balances(claims, invoices, invoice_count=F.count("*"))
-        .join(served, "claim_id")
-        .select("claim_id", "served_on", "invoice_count", (-F.col("variance")).try_cast(MONEY).alias("open_balance"))
-    )
-    unkeyed = materialize(
-        without_keys_in(invoices, accounts, ["claim_id"]).select(
-            "invoice_id", "claim_id", "transaction_value", "invoice_date"
+        served.join(net_invoices(invoices), "claim_id", "left").select(
+            "claim_id", "served_on", or_zero("invoice_count").alias("invoice_count"), open_balance.alias("open_balance")
         )
     )
-    booked = materialize(_booked_amounts(invoices, accounts))
-    habits = _learn_habits(invoices, accounts, booked, billing_period_days)
+    entries = materialize(salted_join(invoices.select(*INVOICE_COLUMNS), accounts, ["claim_id"]))
+    keyed = entries.where(F.isnotnull("invoice_count"))
+    unkeyed = materialize(entries.where(F.isnull("invoice_count")).select(*INVOICE_COLUMNS))
+    booked = materialize(_booked_amounts(keyed))
+    habits = _learn_habits(keyed, accounts, booked, billing_period_days)
     by_amount = _best_offers(unkeyed, _offers(accounts, booked, habits), invoices, habits)
 
-    numbered = unkeyed.withColumn("number", identifier_number("claim_id"))
-    proposed = lookup(lookup(numbered, _by_number(accounts), ["number"]), by_amount, ["transaction_value", "invoice_date"])
-    return proposed.withColumn("proposal", F.coalesce("by_number", "by_amount")).select(*unkeyed.columns, "proposal.*")
+    numbered = salted_join(unkeyed.withColumn("number", identifier_number("claim_id")), _by_number(accounts), ["number"])
+    proposed = salted_join(numbered, by_amount, ["transaction_value", "invoice_date"], sized_like=unkeyed)
+    return proposed.withColumn("proposal", F.coalesce("by_number", "by_amount")).select(*INVOICE_COLUMNS, "proposal.*")
 
 
 def _by_number(accounts: DataFrame) -> DataFrame:
@@ -78,29 +80,38 @@ def _by_number(accounts: DataFrame) -> DataFrame:
     return by_number.dropna(subset=["number"])
 
 
-def _booked_amounts(invoices: DataFrame, accounts: DataFrame) -> DataFrame:
+def _booked_amounts(keyed: DataFrame) -> DataFrame:
     """Each distinct amount on a known claim, with its `count` and whether its opposite is there."""
-    both_signs = F.count("*").over(Window.partitionBy("claim_id", F.abs("transaction_value"))) == 2
-    amounts = invoices.dropna(subset=["transaction_value"]).groupBy("claim_id", "transaction_value").count()
-    return lookup(amounts.withColumn("has_opposite", both_signs), accounts, ["claim_id"], "inner")
+    value, account = F.col("transaction_value"), ["claim_id", "served_on", "invoice_count", "open_balance"]
+
+    def signed(sign: int, own: str, opposite: str) -> Column:
+        amount = (F.col("size") * sign).cast(MONEY).alias("transaction_value")
+        return F.struct(amount, F.col(own).alias("count"), (F.col(opposite) > 0).alias("has_opposite"))
+
+    return (
+        keyed.groupBy(*account, F.abs(value).alias("size"))
+        .agg(F.count_if(value >= 0).alias("charges"), F.count_if(value < 0).alias("refunds"))
+        .select(*account, F.inline(F.array(signed(1, "charges", "refunds"), signed(-1, "refunds", "charges"))))
+        .where(F.col("count") > 0)
+    )
 
 
-def _learn_habits(invoices: DataFrame, accounts: DataFrame, booked: DataFrame, period: int) -> BillingHabits:
+def _learn_habits(keyed: DataFrame, accounts: DataFrame, booked: DataFrame, period: int) -> BillingHabits:
     # Had an invoice gone astray, its claim would be open by just that amount if it is balanced now.
     fits = dict(zip(FITS, (F.col("open_balance").eqNullSafe(0), F.col("count") > 1, F.col("has_opposite"))))
     fits["none"] = ~F.greatest(*fits.values())
     counts = booked.agg(F.sum("count"), *(F.sum(F.col("count") * fit.cast("int")) for fit in fits.values())).first()
-    keyed, *fitting = ((count or 0) + 1 for count in counts)
+    invoice_count, *fitting = ((count or 0) + 1 for count in counts)
 
-    lags = lookup(invoices, accounts, ["claim_id"], "inner").select(F.datediff("invoice_date", "served_on").alias("lag"))
+    lags = keyed.select(F.datediff("invoice_date", "served_on").alias("lag"))
     per_lag = dict(lags.where(F.col("lag").between(0, period)).groupBy("lag").count().collect())
     smoothed = [per_lag.get(lag, 0) + 0.5 for lag in range(period + 1)]
 
     claims, days = accounts.agg(F.count("served_on"), F.count_distinct("served_on")).first()
     return BillingHabits(
-        fit_shares={name: count / keyed for name, count in zip(fits, fitting)},
+        fit_shares={name: count / invoice_count for name, count in zip(fits, fitting)},
         lag_shares=[count / sum(smoothed) for count in smoothed],
-        claims_per_day_and_invoice=claims / max(days, 1) / keyed,
+        claims_per_day_and_invoice=claims / max(days, 1) / invoice_count,
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.functions.money import total, total_where
 from ledgermatch.operators.components import component_roots, links_within
-from ledgermatch.operators.joins import lookup
+from ledgermatch.operators.joins import lookup, salted_join
 from ledgermatch.plans.reconciliation.claims import reconcile_claims
 from ledgermatch.sources.scratch import materialize
 
@@ -31,7 +31,8 @@ def find_networks(reconciled: DataFrame, min_overpaid_claims: int = 2) -> DataFr
     )
     # Patients only connect providers, so the search runs on the much smaller graph of providers.
     roots = component_roots(links_within(links, ["patient_id"], "provider_name")).toDF("provider_name", "root")
-    placed = lookup(links, roots, ["provider_name"]).withColumn("network_id", F.coalesce("root", "provider_name"))
+    network_id = F.coalesce("root", "provider_name")
+    placed = salted_join(links, roots, ["provider_name"]).withColumn("network_id", network_id)
     networks = placed.groupBy("network_id").agg(
         F.count_distinct("provider_name").alias("provider_count"),
         F.count_distinct("patient_id").alias("patient_count"),

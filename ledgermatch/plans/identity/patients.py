@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.money import or_zero
 from ledgermatch.functions.text import fold_name
 from ledgermatch.operators.components import component_roots, links_within
-from ledgermatch.operators.joins import lookup
+from ledgermatch.operators.joins import salted_join
 from ledgermatch.operators.similar import PATTERN, edit_patterns
 from ledgermatch.sources.tables import read_table
 
@@ -27,7 +27,8 @@ def group_patients(patients: DataFrame) -> DataFrame:
     age = F.col("age").cast("long")
     filed = edit_patterns(distinct, "name").withColumn("age_pair", F.explode(F.array(age, age + 1)))
     identical = links_within(usable, description, "patient_id")
-    similar = links_within(filed, ["state", "age_pair", *PATTERN], "patient_id")
+    same_file = Window.partitionBy(*PATTERN, "state", "age_pair")
+    similar = filed.select("patient_id", F.min("patient_id").over(same_file).alias("smallest"))
 
     roots = component_roots(identical.unionByName(similar)).toDF("patient_id", "person_id")
     people = (
@@ -35,7 +36,7 @@ def group_patients(patients: DataFrame) -> DataFrame:
         .join(roots, "patient_id", "left")
         .withColumn("person_id", F.coalesce("person_id", "patient_id"))
     )
-    return lookup(people, roots.groupBy("person_id").count(), ["person_id"]).select(
+    return salted_join(people, roots.groupBy("person_id").count(), ["person_id"], sized_like=roots).select(
         "patient_id", "person_id", (or_zero("count") + 1).alias("group_size")
     )
 

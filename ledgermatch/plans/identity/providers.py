@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.text import fold_name
@@ -46,27 +46,25 @@ def identify_providers(spellings: DataFrame, dominance: float = DOMINANCE) -> Da
     edit away, if that one dominates it. Two busy providers with similar names therefore stay
     apart, and a slip between them joins only one. Names that differ in their digits never merge.
     """
-    keyed = materialize(spellings.withColumn("name", F.regexp_replace(fold_name("provider_name"), NOTE, "")))
+    name = F.regexp_replace(fold_name("provider_name"), NOTE, "")
+    # A name has two patterns per character, so they carry its hash and not the name itself.
+    keyed = materialize(spellings.withColumn("name", name).withColumn("name_hash", F.md5("name")))
     names = (
         keyed.where(F.length("name") >= SHORTEST_COMPARED_NAME)
-        .groupBy("name")
+        .groupBy("name", "name_hash")
         .agg(F.sum("claim_count").alias("claims"))
-        .withColumn("digits", F.regexp_replace("name", "[^0-9]+", ""))
-    )
-    patterns, alike = edit_patterns(names, "name"), ["digits", *PATTERN]
-    most_used = (
-        patterns.groupBy(*alike)
-        .agg(F.max(F.struct("claims", "name")).alias("best"), F.count("*").alias("names"))
-        .where(F.col("names") > 1)
+        .withColumn("digits", F.xxhash64(F.regexp_replace("name", "[^0-9]+", "")))
     )
+    alike = Window.partitionBy(*PATTERN, "digits")
     corrections = (
-        lookup(patterns, most_used, alike, "inner")
+        edit_patterns(names, "name")
+        .withColumn("best", F.max(F.struct("claims", "name_hash")).over(alike))
         .where(F.col("best.claims") >= F.col("claims") * dominance)
-        .groupBy("name")
-        .agg(F.max("best")["name"].alias("meant"))
+        .groupBy("name_hash")
+        .agg(F.max("best")["name_hash"].alias("meant"))
     )
-    roots = component_roots(corrections).toDF("name", "identity")
-    return lookup(keyed, roots, ["name"]).withColumn("identity", F.coalesce("identity", "name")).drop("name")
+    identified = lookup(keyed, component_roots(corrections).toDF("name_hash", "identity"), ["name_hash"])
+    return identified.withColumn("identity", F.coalesce("identity", "name_hash")).drop("name", "name_hash")
 
 
 def rank_real_providers(reconciled: DataFrame) -> DataFrame:

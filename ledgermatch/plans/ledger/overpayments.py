@@ -25,7 +25,7 @@ def explain_overpayments(claims: DataFrame, invoices: DataFrame) -> DataFrame:
     smaller = F.col("smaller_part")
     completes = (smaller == 0) | ((F.col("rows") >= 2) & (F.col("both_ends") == variance))
     best = (
-        salted_join(invoices.where(value > 0), overpaid, "claim_id", "inner")
+        salted_join(invoices.where(value > 0), overpaid, ["claim_id"], "inner")
         .where(value <= variance)
         .groupBy("claim_id", "variance", F.least(value, variance - value).alias("smaller_part"))
         .agg(F.count("*").alias("rows"), (F.min(value) + F.max(value)).alias("both_ends"))

@@ -58,7 +58,7 @@ def _movements(served: DataFrame, invoices: DataFrame) -> DataFrame:
         return [F.lit(sign).alias("sign"), variance.alias("variance")]
 
     before, after = movement(-1, F.col("so_far") - F.col("added")), movement(1, F.col("so_far"))
-    moved = salted_join(served, invoiced, "claim_id", "inner").select(
+    moved = salted_join(served, invoiced, ["claim_id"], "inner").select(
         "insurance_company",
         F.greatest("month", "invoice_month").alias("month"),
         F.inline(F.array(F.struct(*before), F.struct(*after))),

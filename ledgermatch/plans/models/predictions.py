@@ -72,7 +72,7 @@ def score_overdue(invoices: DataFrame, claims: DataFrame, cutoff: date = CUTOFF)
     attributes = ["date_of_service", "insurance_company", "provider_name"]
     one_per_claim = latest(claims.select("claim_id", *attributes).dropna(subset=["claim_id"]), ["claim_id"], attributes)
     examples = Examples(
-        rows=salted_join(invoices, one_per_claim, "claim_id"),
+        rows=salted_join(invoices, one_per_claim, ["claim_id"]),
         label=F.when(F.col("invoice_date") < cutoff, _class_of("payment_status", PAID, OVERDUE)),
         features={
             "method": F.col("payment_method"),

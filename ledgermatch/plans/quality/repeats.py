@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgermatch.operators.joins import lookup, salted_join
+from ledgermatch.operators.joins import salted_join
 from ledgermatch.operators.ordered import previous_row, scan
 from ledgermatch.schemas import MONEY_TOTAL
 from ledgermatch.sources.tables import read_table, read_tables
@@ -18,7 +18,7 @@ def repeated_ids(rows: DataFrame, key: str) -> DataFrame:
 
 def describe_repeats(rows: DataFrame, key: str, table_name: str) -> DataFrame:
     """For each repeated id: its rows, its distinct versions and the columns in which they differ."""
-    versions = salted_join(rows, repeated_ids(rows, key), key, "left_semi").groupBy(*rows.columns).count()
+    versions = salted_join(rows, repeated_ids(rows, key), [key], "left_semi").groupBy(*rows.columns).count()
     differing = [
         F.when((F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1), name)
         for name in rows.columns
@@ -53,7 +53,7 @@ def find_double_billing(claims: DataFrame, max_gap_days: int = 3) -> DataFrame:
         .select(*service_day, "first_date")
     )
     return (
-        lookup(usable, suspect_days, service_day, "inner")
+        salted_join(usable, suspect_days, service_day, "inner")
         .groupBy(*service, "first_date")
         .agg(
             F.max("date_of_service").alias("last_date"),

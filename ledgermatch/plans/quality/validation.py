@@ -44,7 +44,7 @@ def validate(patients: DataFrame, claims: DataFrame, invoices: DataFrame, output
 def _with_key_facts(rows: DataFrame, key: str, parents: DataFrame, parent_key: str) -> DataFrame:
     repeated = repeated_ids(rows, key).withColumn("_is_unique", F.lit(False))
     known = parents.select(parent_key).dropna().distinct().withColumn("_has_parent", F.lit(True))
-    marked = salted_join(salted_join(rows, repeated, key), known, parent_key, sized_like=rows)
+    marked = salted_join(salted_join(rows, repeated, [key]), known, [parent_key], sized_like=rows)
     return marked.withColumn("_is_unique", F.coalesce("_is_unique", F.col(key).isNotNull()))
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.operators.choose import top
-from ledgermatch.operators.joins import lookup
-from ledgermatch.operators.ordered import row_number, running_sum, scan
+from ledgermatch.operators.joins import lookup, stack
+from ledgermatch.operators.ordered import last_known, row_number, running_sum, scan
+from ledgermatch.operators.skew import hot_key_test
 from ledgermatch.plans.reconciliation.claims import reconcile_claims
 from ledgermatch.sources.scratch import materialize
 
@@ -37,21 +38,25 @@ def find_outliers(reconciled: DataFrame, spreads: int = 3, min_claims: int = 20)
     The quartiles are exact. They are read off a ranking, since an exact percentile aggregate
     would hold all the values of the largest provider in one task.
     """
-    variance, size = F.col("variance"), F.col("count")
+    variance, provider = F.col("variance"), ["provider_name"]
     discrepancies = materialize(reconciled.where(variance != 0).select("claim_id", "provider_name", "variance"))
-    sizes = discrepancies.groupBy("provider_name").count().where(size >= min_claims)
-    ranked = scan(discrepancies.drop("claim_id"), ["provider_name"], ["variance"], place=row_number())
-    quartiles = (
-        lookup(ranked, sizes, ["provider_name"], "inner")
-        .groupBy("provider_name")
-        .agg(
-            F.min(F.when(F.col("place") * 4 >= size, variance)).alias("lower_quartile"),
-            F.min(F.when(F.col("place") * 4 >= size * 3, variance)).alias("upper_quartile"),
-        )
+    # Each provider's size is sorted in ahead of its discrepancies, which saves joining it to them.
+    sizes = discrepancies.groupBy(*provider).count().where(F.col("count") >= min_claims)
+    ranked = scan(
+        stack(discrepancies.drop("claim_id"), sizes),
+        provider,
+        [variance.asc_nulls_first()],
+        sized_like=discrepancies,
+        place=running_sum(variance.isNotNull().cast("int")),
+        size=last_known("count"),
+    )
+    quartiles = ranked.groupBy(*provider).agg(
+        F.min(F.when(F.col("place") * 4 >= F.col("size"), variance)).alias("lower_quartile"),
+        F.min(F.when(F.col("place") * 4 >= F.col("size") * 3, variance)).alias("upper_quartile"),
     )
     lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
     margin = (upper - lower) * spreads
-    compared = lookup(discrepancies, materialize(quartiles), ["provider_name"], "inner")
+    compared = lookup(discrepancies, materialize(quartiles), provider, "inner", hot_key_test(discrepancies, provider))
     return compared.where(~variance.between(lower - margin, upper + margin))
 
 

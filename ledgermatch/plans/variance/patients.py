@@ -23,7 +23,7 @@ AGE_BANDS = {"unknown": YOUNGEST_AGE - 1, "18-34": 34, "35-49": 49, "50-64": 64,
 
 def with_plan(claims: DataFrame, patients: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Every claim row with its patient's `insurance_plan`, null for an unknown patient."""
-    return salted_join(claims, patients.select("patient_id", "insurance_plan"), "patient_id", sized_like=sized_like)
+    return salted_join(claims, patients.select("patient_id", "insurance_plan"), ["patient_id"], sized_like=sized_like)
 
 
 def patient_positions(patients: DataFrame, reconciled: DataFrame) -> DataFrame:

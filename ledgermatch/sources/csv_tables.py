@@ -10,12 +10,13 @@ from pyspark.sql.types import StructType
 
 from ledgermatch.sources.folders import own_folder
 
-# Spark's defaults escape quotes with a backslash and trim values as they are written.
+# Spark's defaults escape quotes with a backslash, trim values, and drop NULs from quoted fields.
 DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "lineSep": "\n",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -6,12 +6,15 @@ those over the starting rows, so what a batch writes follows its own size and no
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.operators.joins import lookup, with_keys_in, without_keys_in
+from ledgermatch.operators.joins import lookup, stack, with_keys_in, without_keys_in
+from ledgermatch.operators.skew import hot_key_test
 from ledgermatch.sources.commit_log import CommitLog
 
 # With this many batches of updates, the next upsert first folds them into one.
@@ -37,7 +40,7 @@ class KeyedTable:
         A row that meets `deleted` removes its key.
         """
         if len(self._log.parts(self._updates_name)) >= MOST_UPDATE_PARTS:
-            self._log.replace(self._updates_name, self.updates())
+            self._log.replace(self._updates_name, self._newest(self.history()))
         marks = {"_batch": F.lit(len(self._log.batches)), "_deleted": F.lit(False) if deleted is None else deleted}
         return self._log.append(self._updates_name, rows.withColumns(marks)).drop(*marks)
 
@@ -45,24 +48,35 @@ class KeyedTable:
         """The upserted rows still kept, among them the newest of each key; None if there are none."""
         if not self._log.parts(self._updates_name):
             return None
-        return self._restrict(self._log.read(self._updates_name), only)
-
-    def updates(self, only: DataFrame | None = None) -> DataFrame | None:
-        """The rows of the newest upsert of each key, deletions included; None if there are none."""
-        history = self.history(only)
-        if history is None or len(self._log.parts(self._updates_name)) == 1:
-            return history
-        newest = history.groupBy(*self._keys).agg(F.max("_batch").alias("_batch"))
-        return lookup(history, newest, [*self._keys, "_batch"], "left_semi")
+        rows = self._log.read(self._updates_name)
+        return rows if only is None else with_keys_in(rows, only, self._keys, self._is_hot)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those whose key occurs in `only`."""
-        starting = self._restrict(self._log.read(self._name), only)
-        history = self.history(only)
+        starting, history = self._log.read(self._name), self.history(only)
         if history is None:
-            return starting
-        live = self.updates(only).where(~F.col("_deleted")).drop("_batch", "_deleted")
-        return without_keys_in(starting, history, self._keys).unionByName(live, allowMissingColumns=True)
+            return starting if only is None else with_keys_in(starting, only, self._keys, self._is_hot)
+        if only is None:
+            untouched = without_keys_in(starting, history, self._keys, self._is_hot)
+        else:
+            wanted = without_keys_in(only.select(*self._keys).distinct(), history, self._keys)
+            untouched = lookup(starting, wanted, self._keys, "left_semi", self._is_hot)
+        return stack(untouched, self._newest(history).where(~F.col("_deleted")).drop("_batch", "_deleted"))
+
+    def frozen(self) -> KeyedTable:
+        """A view for reading that stays as the table is now."""
+        view = copy.copy(self)
+        view._log, view._is_hot = self._log.frozen(), self._is_hot
+        return view
+
+    def _newest(self, history: DataFrame) -> DataFrame:
+        """The rows of the newest upsert of each key, deletions included."""
+        if len(self._log.parts(self._updates_name)) == 1:
+            return history
+        newest = history.groupBy(*self._keys).agg(F.max("_batch").alias("_batch"))
+        return lookup(history, newest, [*self._keys, "_batch"], "left_semi", self._is_hot)
 
-    def _restrict(self, rows: DataFrame, only: DataFrame | None) -> DataFrame:
-        return rows if only is None else with_keys_in(rows, only, self._keys)
+    @cached_property
+    def _is_hot(self) -> Column | None:
+        # The starting rows never change, so they are measured once.
+        return hot_key_test(self._log.read(self._name), self._keys)

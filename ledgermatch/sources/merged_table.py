@@ -34,7 +34,7 @@ class MergedTable(KeyedTable):
 
         Adding up these movements keeps any count or sum over the table current.
         """
-        earlier = KeyedTable(self._log.frozen(), self._name, self._keys)
+        earlier = self.frozen()
         winners = self.merge(messages)
         columns = [name for name in winners.columns if name not in self._feed.envelope]
         entered = winners.where(~self._feed.deletes()).select(*columns, F.lit(1).alias("sign"))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,22 @@ from ledgermatch.streaming.replay import replay_feeds
 LATE_AFTER_HOURS = 24
 
 
+def distinct_postings(postings: DataFrame) -> DataFrame:
+    """Each posting id once, however much later it comes again.
+
+    Streaming deduplication shuffles every row, so a flood of copies would all go to one task.
+    Copies are therefore first dropped inside each Arrow batch, before the shuffle.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch["posting_id"].to_numpy(), return_index=True)
+            yield batch.take(first_rows)
+
+    thinned = postings.mapInArrow(drop_nearby_copies, postings.schema) if postings.isStreaming else postings
+    return thinned.dropDuplicates(["posting_id"])
+
+
 class InvoiceIngest(StreamJob):
     """Stores every posting once: in `accepted`, or in `quarantined` if it cannot be reconciled."""
 
@@ -29,7 +49,7 @@ class InvoiceIngest(StreamJob):
             .when(F.isnull("transaction_value"), "no_value")
             .otherwise("accepted")
         )
-        return postings.drop("received_at").dropDuplicates(["posting_id"]).withColumn("outcome", outcome)
+        return distinct_postings(postings.drop("received_at")).withColumn("outcome", outcome)
 
     def _absorb(self, batch: DataFrame) -> None:
         is_accepted = F.col("outcome") == "accepted"
@@ -56,8 +76,7 @@ class DailyPostings(StreamJob):
         value = F.col("transaction_value")
         is_late = F.unix_micros("received_at") - F.unix_micros("posted_at") > LATE_AFTER_HOURS * MICROS_PER_HOUR
         return (
-            postings.select("posting_id", "posted_at", "received_at", "payment_method", value)
-            .dropDuplicates(["posting_id"])
+            distinct_postings(postings.select("posting_id", "posted_at", "received_at", "payment_method", value))
             .groupBy(utc_date("posted_at").alias("posting_day"), "payment_method")
             .agg(
                 F.count("*").alias("posting_count"),

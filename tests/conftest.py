@@ -21,6 +21,7 @@ from tests.support.rows import final_plan, run_sql
 # salted or sliced, and nothing is broadcast. The time zone is far from UTC on purpose.
 LARGE_DATA_SETTINGS = {
     "spark.ledgermatch.smallGroupRows": "1",
+    "spark.ledgermatch.largestBroadcastBytes": "0",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -43,11 +44,12 @@ class JobResult:
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

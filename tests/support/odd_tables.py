@@ -137,7 +137,7 @@ class OddTables:
         }
         header, *body = files["plain.csv"]
         files["copy.csv"] = files["plain.csv"]
-        files["windows.csv"] = [f"{line}\r" for line in (f"﻿{header}", *body)]
+        files["windows.csv"] = [f"{line}\r" for line in (f"\ufeff{header}", *body)]
         files["_header_only.csv"] = ['"' + header.replace(",", '","') + '"']
         files["malformed.csv"] = [f'"{header}', *body[:5]]
         files["blank_first.csv"] = ["", header, *body[:5]]

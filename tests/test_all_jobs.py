@@ -28,6 +28,11 @@ def test_job_runs_without_cross_joins_or_python(result):
     assert [step for step in UNSCALABLE_STEPS if step in result.plan] == []
 
 
+@pytest.mark.parametrize("result", [f"{name}@odd" for name in jobs()], indirect=True)
+def test_the_dirty_data_gives_every_job_something_to_find(result):
+    assert result.rows.num_rows > 0
+
+
 def test_every_job_is_documented_and_needs_only_a_data_folder():
     for name, job in jobs().items():
         assert inspect.getdoc(job), name
