@@ -22,9 +22,9 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in map(importlib.import_module, JOB_PACKAGES):
         for listed in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in vars(importlib.import_module(listed.name)).items():
-                is_own = inspect.isfunction(function) and function.__module__ == listed.name
-                if is_own and name[0] != "_" and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+            for name, function in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
+                takes_folder = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+                if takes_folder and function.__module__ == listed.name and not name.startswith("_"):
                     found[name] = function
     return found
 

@@ -74,7 +74,8 @@ def compare_runs(old: DataFrame, new: DataFrame) -> DataFrame:
     """The claims that were added, removed or changed between two results of `claim_balances`."""
     figures = {"total": "total_transaction_value", "variance": "variance", "status": "reconciliation_status"}
     state = F.struct("benefit_amount", *figures.values())
-    both = old.select("claim_id", state.alias("old")).join(new.select("claim_id", state.alias("new")), "claim_id", "full")
+    before, after = old.select("claim_id", state.alias("old")), new.select("claim_id", state.alias("new"))
+    both = before.join(after, "claim_id", "full")
     difference = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
     return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
         "claim_id",

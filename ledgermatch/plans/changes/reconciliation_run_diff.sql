@@ -4,7 +4,8 @@ new_run AS (
     SELECT * FROM ${claim_balances}
 )
 SELECT coalesce(o.claim_id, n.claim_id) AS claim_id,
-       CASE WHEN o.claim_id IS NULL THEN 'added' WHEN n.claim_id IS NULL THEN 'removed' ELSE 'changed' END AS difference,
+       CASE WHEN o.claim_id IS NULL THEN 'added' WHEN n.claim_id IS NULL THEN 'removed' ELSE 'changed' END
+           AS difference,
        o.total_transaction_value AS old_total, o.variance AS old_variance, o.reconciliation_status AS old_status,
        n.total_transaction_value AS new_total, n.variance AS new_variance, n.reconciliation_status AS new_status
 FROM old_run o

@@ -63,7 +63,8 @@ def propose_claims(claims: DataFrame, invoices: DataFrame, billing_period_days:
     habits = _learn_habits(keyed, accounts, booked, billing_period_days)
     by_amount = _best_offers(unkeyed, _offers(accounts, booked, habits), invoices, habits)
 
-    numbered = salted_join(unkeyed.withColumn("number", identifier_number("claim_id")), _by_number(accounts), ["number"])
+    number = identifier_number("claim_id")
+    numbered = salted_join(unkeyed.withColumn("number", number), _by_number(accounts), ["number"])
     proposed = salted_join(numbered, by_amount, ["transaction_value", "invoice_date"], sized_like=unkeyed)
     return proposed.withColumn("proposal", F.coalesce("by_number", "by_amount")).select(*INVOICE_COLUMNS, "proposal.*")
 

@@ -13,7 +13,8 @@ WITH positive AS (
     GROUP BY c.claim_id, variance
 )
 SELECT claim_id, variance,
-       CASE WHEN has_one THEN 'one_invoice' WHEN smaller IS NOT NULL THEN 'two_invoices' ELSE 'unexplained' END AS cause,
+       CASE WHEN has_one THEN 'one_invoice' WHEN smaller IS NOT NULL THEN 'two_invoices' ELSE 'unexplained' END
+           AS cause,
        CAST(CASE WHEN has_one THEN variance ELSE smaller END AS DECIMAL(18, 2)) AS first_value,
        CAST(CASE WHEN NOT has_one THEN variance - smaller END AS DECIMAL(18, 2)) AS second_value
 FROM searched

@@ -14,7 +14,7 @@ from ledgermatch.schemas import DENIED
 from ledgermatch.sources.scratch import materialize
 from ledgermatch.sources.tables import read_tables
 
-# The columns that make claims similar, and the signals that are judged among such claims.
+# The columns that make claims similar, and the signals that are checked among such claims.
 INSURANCE = ("insurance_company", "insurance_plan")
 PEERS = {("provider_name",): ("charges", "invoice_count", "refunds", "variance"), INSURANCE: ("coverage",)}
 
@@ -47,7 +47,9 @@ def score_anomalies(patients: DataFrame, claims: DataFrame, invoices: DataFrame,
         refunded=F.sum(F.greatest(-F.col("transaction_value"), F.lit(0))),
         invoice_count=F.count("*"),
     )
-    in_steps = [F.round(signed_log(value) * STEPS).cast("int").alias(f"{name}_signal") for name, value in signals.items()]
+    in_steps = [
+        F.round(signed_log(value) * STEPS).cast("int").alias(f"{name}_signal") for name, value in signals.items()
+    ]
     described = with_plan(compare(totals), patients, sized_like=claims)
     centred = _less_peer_medians(materialize(described.select(*REPORTED, *INSURANCE, *in_steps)), min_peers)
 

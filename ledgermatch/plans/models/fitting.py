@@ -20,7 +20,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.operators.joins import lookup, stack
+from ledgermatch.operators.joins import broadcast_if_small, lookup, stack
 from ledgermatch.sources.scratch import materialize
 from ledgermatch.sources.tables import constant_table
 
@@ -84,7 +84,7 @@ def _prepare(examples: Examples, outcomes: Sequence[Column]) -> tuple[DataFrame,
     records = _provider_records(rows.dropna(subset=["label"]), outcomes)
     numbers = records.drop("provider", "fold").columns
     hasher = FeatureHasher(numFeatures=FEATURE_SLOTS, inputCols=[*categories, *numbers], outputCol="features")
-    return lookup(rows, records, ["provider", "fold"]), hasher
+    return lookup(rows, broadcast_if_small(records), ["provider", "fold"]), hasher
 
 
 def _provider_records(training: DataFrame, outcomes: Sequence[Column]) -> DataFrame:

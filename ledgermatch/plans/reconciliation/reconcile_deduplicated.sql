@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT *, invoice_id IS NULL OR row_number() OVER (
                PARTITION BY invoice_id
                ORDER BY invoice_date DESC NULLS LAST, transaction_value DESC NULLS LAST, claim_id DESC NULLS LAST
@@ -7,7 +7,7 @@ WITH judged AS (
 ), sums AS (
     SELECT claim_id, sum(transaction_value) FILTER (is_kept) AS kept,
            sum(transaction_value) FILTER (NOT is_kept) AS removed
-    FROM judged
+    FROM checked
     GROUP BY claim_id
 )
 SELECT c.claim_id, benefit_amount, coalesce(kept, 0) AS total_transaction_value,

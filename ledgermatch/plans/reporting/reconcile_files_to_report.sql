@@ -8,7 +8,8 @@ SELECT count(*) AS total_claims,
        coalesce(underpaid / nullif(total_claims, 0) * 100, 0) AS underpaid_pct,
        coalesce(sum(variance) FILTER (variance > 0), 0) AS total_overpaid_amount,
        coalesce(sum(-variance) FILTER (variance < 0), 0) AS total_underpaid_amount,
-       (SELECT count(*) FROM ${judged_csv_lines} WHERE file_kind = 'claims' AND NOT accepted) AS rejected_claim_lines,
-       (SELECT count(*) FROM ${judged_csv_lines} WHERE file_kind = 'invoices' AND NOT accepted)
+       (SELECT count(*) FROM ${screened_csv_lines} WHERE file_kind = 'claims' AND NOT accepted)
+           AS rejected_claim_lines,
+       (SELECT count(*) FROM ${screened_csv_lines} WHERE file_kind = 'invoices' AND NOT accepted)
            AS rejected_invoice_lines
 FROM ${reconcile_claims}

@@ -67,7 +67,8 @@ def statistics_record(statistics: DataFrame, max_rows: int = MOST_RECORD_ROWS) -
 
     def ranked(section: str, name: str, *extras: str) -> list[dict[str, Any]]:
         return [
-            {name: row.label, "count": row.claim_count, "total_variance": row.amount, **{key: row[key] for key in extras}}
+            {name: row.label, "count": row.claim_count, "total_variance": row.amount}
+            | {extra: row[extra] for extra in extras}
             for row in sorted((row for row in rows if row.section == section), key=lambda row: row.variance_rank)
         ]
 

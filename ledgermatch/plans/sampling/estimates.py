@@ -66,7 +66,8 @@ def heavy_values(rows: DataFrame, column: str, share: float = 0.01) -> DataFrame
     key = F.col("key_value")
     filled = rows.select(F.col(column).alias("key_value")).dropna()
     candidates = filled.freqItems(["key_value"], share / 2).first()[0]
-    counts = filled.groupBy(F.when(key.isin(candidates), key).alias("key_value")).agg(F.count("*").alias("row_estimate"))
+    candidate = F.when(key.isin(candidates), key).alias("key_value")
+    counts = filled.groupBy(candidate).agg(F.count("*").alias("row_estimate"))
     return (
         counts.agg(F.sum("row_estimate").alias("filled_rows"), F.collect_list(F.struct("*")).alias("counts"))
         .select("filled_rows", F.inline("counts"))

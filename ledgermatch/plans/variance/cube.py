@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermatch.functions.money import total
+from ledgermatch.functions.money import or_zero, total
 from ledgermatch.functions.variance import discrepancy_amounts
 from ledgermatch.operators.joins import stack
 from ledgermatch.plans.reconciliation.claims import reconcile_claims
@@ -20,28 +19,22 @@ DIMENSIONS = ("insurance_company", "provider_name", "claim_status")
 def build_cube(reconciled: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """One row for each group of each subset of `dimensions`, with exact distinct patients.
 
-    `rollup_level` has one bit per rolled-up dimension, the first dimension highest. Groups are
-    first formed per patient, which spreads even the grand total over all tasks.
+    `rollup_level` has one bit per rolled-up dimension, the first dimension highest. Counts and
+    amounts are rolled up from the finest groups. Only the patients, who cannot be added up, are
+    taken from the claims at every level, and they need no invoices.
     """
-    per_patient_sets = [
-        [*subset, "patient_id"] for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size)
-    ]
-    per_patient = reconciled.groupingSets(per_patient_sets, "patient_id", *dimensions).agg(
-        F.grouping_id().cast("int").alias("rollup_level"), F.count("*").alias("claim_count"), *discrepancy_amounts()
-    )
-    # Grouping sets yield nothing for no claims, but the grand total must always be there.
-    grand_total = constant_table(
-        reconciled.sparkSession, [(2 ** len(dimensions) - 1, 0)], "rollup_level int, claim_count bigint"
-    )
+    level = F.grouping_id().cast("int").alias("rollup_level")
+    claim_count = or_zero(F.sum("claim_count")).alias("claim_count")
+    amounts = [total(name).alias(name) for name in ("overpaid_amount", "underpaid_amount")]
+    finest = reconciled.groupBy(*dimensions).agg(F.count("*").alias("claim_count"), *discrepancy_amounts())
+    sums = finest.cube(*dimensions).agg(level, claim_count, *amounts)
+    patients = reconciled.cube(*dimensions).agg(level, F.count_distinct("patient_id").alias("patient_count"))
+    # A cube of no claims has no rows, but the grand total must always be there.
+    grand_total = constant_table(reconciled.sparkSession, [(2 ** len(dimensions) - 1,)], "rollup_level int")
     return (
-        stack(per_patient, grand_total)
+        stack(sums, patients, grand_total)
         .groupBy("rollup_level", *dimensions)
-        .agg(
-            F.sum("claim_count").alias("claim_count"),
-            F.count("patient_id").alias("patient_count"),
-            total("overpaid_amount").alias("overpaid_amount"),
-            total("underpaid_amount").alias("underpaid_amount"),
-        )
+        .agg(claim_count, or_zero(F.sum("patient_count")).alias("patient_count"), *amounts)
         .withColumn("total_variance", F.col("overpaid_amount") - F.col("underpaid_amount"))
     )
 

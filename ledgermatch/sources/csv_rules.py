@@ -22,7 +22,7 @@ SPELLINGS = {
 
 
 def describe_headers(files: DataFrame, schema: StructType) -> DataFrame:
-    """Judge the raw `header` of each file against the columns of `schema`.
+    """Check the raw `header` of each file against the columns of `schema`.
 
     Adds `header_problem` (null if the header is usable), `header_state`, `field_count` and the
     `positions` at which the columns of `schema` are found.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.functions.money import or_zero, total
 from ledgermatch.operators.choose import earliest
-from ledgermatch.operators.joins import lookup, with_keys_in, without_keys_in
+from ledgermatch.operators.joins import lookup, without_keys_in
 from ledgermatch.operators.ordered import running_sum, scan
 from ledgermatch.operators.reconcile import claim_balances
 from ledgermatch.sources.keyed_table import KeyedTable
@@ -34,10 +34,11 @@ class OverpaymentAlerts(StreamJob):
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
         super().__init__(spark, state_dir)
         self._balances = KeyedTable(self.log, "balances", ["claim_id"])
+        self._seen = KeyedTable(self.log, "seen_invoices", ["invoice_id"])
 
     def _store_start(self, claims: DataFrame, invoices: DataFrame) -> None:
         self._balances.start(claim_balances(claims, invoices))
-        self.log.append("seen_invoices", invoices.select("invoice_id").dropna())
+        self._seen.start(invoices.select("invoice_id").dropna())
         self.log.append("alerts", constant_table(self.spark, [], ALERTS))
 
     def _prepare(self, postings: DataFrame) -> DataFrame:
@@ -47,9 +48,8 @@ class OverpaymentAlerts(StreamJob):
         return super()._receive(earliest(batch, ["invoice_id"], ARRIVAL))
 
     def _absorb(self, batch: DataFrame) -> None:
-        seen = with_keys_in(self.log.read("seen_invoices"), batch, ["invoice_id"])
-        new = materialize(without_keys_in(batch, seen, ["invoice_id"]))
-        self.log.append("seen_invoices", new.select("invoice_id"))
+        new = materialize(without_keys_in(batch, self._seen.read(only=batch), ["invoice_id"]))
+        self._seen.upsert(new.select("invoice_id"))
         self.log.append("alerts", find_crossings(new, self._balances.read(only=new)))
         invoiced = total("transaction_value").alias("total_transaction_value")
         add_to_balances(self._balances, new.groupBy("claim_id").agg(invoiced))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgermatch.functions.dates import MICROS_PER_HOUR
 from ledgermatch.functions.money import total
 from ledgermatch.operators.feeds import CHANGES
-from ledgermatch.operators.joins import stack, with_keys_in
+from ledgermatch.operators.joins import salted_join, stack, with_keys_in
 from ledgermatch.operators.ordered import last_known, running_sum, scan
 from ledgermatch.sources.keyed_table import KeyedTable
 from ledgermatch.sources.merged_table import MergedTable
@@ -69,11 +69,15 @@ class NewClaimInvoicing(StreamJob):
             postings.select("claim_id", F.unix_micros("posted_at").alias("moment"), "invoice_id"),
         ).dropna(subset=["claim_id"])
 
+    def _receive(self, batch: DataFrame) -> DataFrame:
+        return batch.distinct()
+
     def _absorb(self, batch: DataFrame) -> None:
-        self.log.append("events", batch)
+        arrived = self.log.append("events", batch)
         events = self.log.read("events")
-        touched_openings = with_keys_in(events.dropna(subset=["change_id"]), batch, ["claim_id"])
-        self._openings.upsert(match_openings(materialize(with_keys_in(events, touched_openings, ["claim_id"]))))
+        opened = events.dropna(subset=["change_id"]).select("claim_id").distinct()
+        to_match = salted_join(events, with_keys_in(opened, arrived, ["claim_id"]), ["claim_id"], "left_semi")
+        self._openings.upsert(match_openings(materialize(to_match)))
 
     def _result(self) -> DataFrame:
         return self._openings.read()

@@ -30,7 +30,8 @@ def test_generated_files_reconcile_cleanly(command, tmp_path):
 
 
 def test_a_missing_input_is_reported_without_a_traceback(command, tmp_path):
-    status, printed = command("reconcile", "--claims", tmp_path / "a", "--invoices", tmp_path / "b", "--output", tmp_path)
+    absent = tmp_path / "absent"
+    status, printed = command("reconcile", "--claims", absent, "--invoices", absent, "--output", tmp_path)
     assert status == 1 and "does not exist" in printed.err
 
 

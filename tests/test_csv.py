@@ -85,7 +85,8 @@ def test_a_file_read_in_blocks_and_a_compressed_file(session_with, tmp_path):
     path = deliver(tmp_path, large=lines)
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
     delivery = read_delivery(session_with({"spark.sql.files.maxPartitionBytes": "4k"}), path, SCHEMA)
-    assert tuples(delivery.accepted, "file_name amount") == [(f, n) for f in ("large", "packed.csv.gz") for n in range(3000)]
+    expected = [(name, n) for name in ("large", "packed.csv.gz") for n in range(3000)]
+    assert tuples(delivery.accepted, "file_name amount") == expected
     assert delivery.rejected.isEmpty()
 
 
@@ -96,14 +97,17 @@ def test_very_long_quoted_values(spark, tmp_path):
 
 def test_other_declared_types(spark, tmp_path):
     finer = with_money_type(SCHEMA, DecimalType(20, 4))
-    assert read_delivery(spark, deliver(tmp_path / "a", f=[HEADER, "a,1.005,"]), finer).accepted.first().amount == Decimal("1.005")
-    patients = read_delivery(spark, deliver(tmp_path / "b", f=[",".join(PATIENTS.names), "P1,A,40,,", "P2,B,4.5,,"]), PATIENTS)
+    amounts = read_delivery(spark, deliver(tmp_path / "a", f=[HEADER, "a,1.005,"]), finer)
+    assert amounts.accepted.first().amount == Decimal("1.005")
+    path = deliver(tmp_path / "b", f=[",".join(PATIENTS.names), "P1,A,40,,", "P2,B,4.5,,"])
+    patients = read_delivery(spark, path, PATIENTS)
     assert (tuples(patients.accepted, "age"), tuples(patients.rejected, "reason")) == ([(40,)], [("bad age",)])
 
 
 def test_a_long_archived_file_is_restored_in_parts(spark, tmp_path):
     lines = [("a b/ü.csv", n, HEADER if n == 1 else f"row,{n},") for n in range(25, 0, -1)]
-    restore_files(constant_table(spark, lines, "file_name string, line_no bigint, line_text string"), tmp_path / "in", 10)
+    archive = constant_table(spark, lines, "file_name string, line_no bigint, line_text string")
+    restore_files(archive, tmp_path / "in", lines_per_part=10)
     parts = sorted(tmp_path.glob("in/*/part=*"))
     assert [joined_parts(part).splitlines()[:2] for part in parts] == [[HEADER, f"row,{n},"] for n in (2, 11, 21)]
     delivery = read_delivery(spark, tmp_path / "in", SCHEMA)

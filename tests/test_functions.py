@@ -37,7 +37,9 @@ def test_means_are_rounded_exactly_with_ties_to_even(spark, cases):
     assert shown == [f"${Decimal(round(Fraction(cents, n))) / 100:,.2f}" for cents, n in cases]
 
 
-@pytest.mark.parametrize(("part", "whole", "text"), [(23, 80, "28.7%"), (1, 16, "6.2%"), (3, 16, "18.8%"), (0, 0, "0.0%")])
+@pytest.mark.parametrize(
+    ("part", "whole", "text"), [(23, 80, "28.7%"), (1, 16, "6.2%"), (3, 16, "18.8%"), (0, 0, "0.0%")]
+)
 def test_percentages_divide_first_and_round_ties_to_even(spark, part, whole, text):
     assert evaluate(spark, percent_text(percent(F.lit(part), F.lit(whole)))) == text
 
@@ -48,7 +50,7 @@ def test_percentages_divide_first_and_round_ties_to_even(spark, part, whole, tex
         (count_text, 1234567, "1,234,567"),
         (money_text, Decimal("-1234.5"), "$-1,234.50"),
         (escape_html, "a&lt;<b>\"'\r\n", "a&amp;lt;&lt;b&gt;&quot;'&#13;&#10;"),
-        (fold_name, " ÄRZTE\t\n Haus  ", "ärzte haus "),
+        (fold_name, " ÄRZTE\t\n Haus\xa0 ", "ärzte haus\xa0"),
         (fold_name, " \r\n", None),
         (identifier_number, " c-001 20", "120"),
         (identifier_number, "C000", None),

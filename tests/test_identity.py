@@ -26,7 +26,8 @@ def test_patients_are_grouped_through_chains_of_small_differences(spark):
         ("P8", "", 40, "TX"),
     ]
     groups = tuples(group_patients(table(spark, PATIENTS, "patient_id name age state", *patients)))
-    assert groups == [(member, "P10", 3) for member in ("P10", "P2", "P3")] + [(f"P{n}", f"P{n}", 1) for n in range(4, 9)]
+    assert groups[:3] == [(member, "P10", 3) for member in ("P10", "P2", "P3")]
+    assert groups[3:] == [(f"P{n}", f"P{n}", 1) for n in range(4, 9)]
 
 
 def test_slips_and_notes_merge_but_lookalike_providers_do_not(spark):
@@ -41,11 +42,14 @@ def test_slips_and_notes_merge_but_lookalike_providers_do_not(spark):
         "Ward 1 Surgery": (30, "Ward 1 Surgery"),
         "Ward 2 Surgery": (1, "Ward 2 Surgery"),
     }
-    claims = table(spark, CLAIMS, "provider_name", *((name,) for name, (count, _) in spellings.items() for _ in range(count)))
+    names = [(name,) for name, (count, _) in spellings.items() for _ in range(count)]
+    claims = table(spark, CLAIMS, "provider_name", *names)
     assert {name: (count, resolved) for name, resolved, count in tuples(list_aliases(claims))} == spellings
 
 
-@pytest.mark.parametrize("result", ["resolve_provider_identities@sf0.01", "resolve_provider_identities@odd"], indirect=True)
+@pytest.mark.parametrize(
+    "result", ["resolve_provider_identities@sf0.01", "resolve_provider_identities@odd"], indirect=True
+)
 def test_provider_identities_keep_every_claim_and_cent(result):
     (whole,) = result.sql("SELECT count(DISTINCT provider_name), count(*), sum(variance) FROM reconciled")
     ranks, *totals = zip(*tuples(result.rows, "variance_rank spelling_count claim_count total_variance"))
@@ -72,7 +76,8 @@ def test_each_kind_of_evidence(spark):
     claims = table(spark, CLAIMS, "claim_id benefit_amount date_of_service", *served)
     entries = [("keyed", "C0012", 31), ("mistyped", " c-12", 1), ("closing", None, 77.77), ("again", "C9", 31)]
     entries += [("undo", None, -31), ("no fit", None, 5)]
-    invoices = table(spark, INVOICES, "invoice_id claim_id transaction_value invoice_date", *((*e, "2024-03-09") for e in entries))
+    dated = [(*entry, "2024-03-09") for entry in entries]
+    invoices = table(spark, INVOICES, "invoice_id claim_id transaction_value invoice_date", *dated)
     assert tuples(propose_claims(claims, invoices), "invoice_id proposed_claim_id evidence") == [
         ("again", "C0012", "repeated_amount"),
         ("closing", "C0013", "open_balance"),
@@ -84,6 +89,8 @@ def test_each_kind_of_evidence(spark):
 
 @pytest.mark.parametrize("result", ["assign_unkeyed_invoices@odd"], indirect=True)
 def test_every_stray_invoice_is_listed_once(result):
-    stray = result.sql("SELECT invoice_id, claim_id, transaction_value FROM invoices ANTI JOIN claims USING (claim_id) ORDER BY ALL")
+    stray = result.sql(
+        "SELECT invoice_id, claim_id, transaction_value FROM invoices ANTI JOIN claims USING (claim_id) ORDER BY ALL"
+    )
     assert tuples(result.rows, "invoice_id claim_id transaction_value") == [tuple(row.values()) for row in stray]
     assert all(0 < confidence <= 1 for confidence in result.rows["confidence"].drop_null().to_pylist())

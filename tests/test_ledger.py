@@ -27,8 +27,10 @@ def test_offsets_use_up_the_oldest_claims_first(spark):
 
 def test_one_invoice_is_not_used_twice_to_explain_an_overpayment(spark):
     values = {"single": [10, 4, 6, 100], "twins": [5, 5, 100], "half": [5, 100], "two pairs": [4, 6, 1, 9, 100]}
-    claims = table(spark, CLAIMS, "claim_id benefit_amount", *((claim, sum(paid) - 10) for claim, paid in values.items()))
-    invoices = table(spark, INVOICES, "claim_id transaction_value", *((c, v) for c, paid in values.items() for v in paid))
+    benefits = [(claim, sum(paid) - 10) for claim, paid in values.items()]
+    entries = [(claim, value) for claim, paid in values.items() for value in paid]
+    claims = table(spark, CLAIMS, "claim_id benefit_amount", *benefits)
+    invoices = table(spark, INVOICES, "claim_id transaction_value", *entries)
     assert tuples(explain_overpayments(claims, invoices), "claim_id cause first_value second_value") == [
         ("half", "unexplained", None, None),
         ("single", "one_invoice", 10, None),
@@ -46,7 +48,8 @@ def test_a_refund_reopens_a_settled_claim(spark):
 
 def test_young_months_grow_as_older_ones_did(spark):
     claims = table(spark, CLAIMS, "claim_id date_of_service", ("old", "2024-11-20"), ("young", "2024-12-01"))
-    entries = [("old", 40, "2024-11-30"), ("old", 60, "2024-12-01"), ("young", 10, "2024-12-31"), ("young", 7, "2025-01-01")]
+    entries = [("old", 40, "2024-11-30"), ("old", 60, "2024-12-01")]
+    entries += [("young", 10, "2024-12-31"), ("young", 7, "2025-01-01")]
     invoices = table(spark, INVOICES, "claim_id transaction_value invoice_date", *entries)
     assert tuples(chain_ladder(claims, invoices)) == [(date(2024, 11, 1), 100, 100.0), (date(2024, 12, 1), 10, 25.0)]
 
@@ -69,6 +72,7 @@ def test_control_totals_account_for_every_cent(spark, data_dirs):
 def test_passed_and_quarantined_rows_make_up_the_input(spark, data_dirs, tmp_path):
     validate_dataset(spark, data_dirs["sf0.001"], str(tmp_path))
     for name in ("patients", "claims", "invoices"):
-        original, judged = read_table(spark, data_dirs["sf0.001"], name), spark.read.parquet(str(tmp_path / name))
-        assert tuples(judged.select(*original.columns)) == tuples(original)
-        assert tuples(judged.selectExpr("outcome", "size(broken_rules) > 0").distinct()) == [("passed", False), ("quarantined", True)]
+        original, checked = read_table(spark, data_dirs["sf0.001"], name), spark.read.parquet(str(tmp_path / name))
+        assert tuples(checked.select(*original.columns)) == tuples(original)
+        outcomes = checked.selectExpr("outcome", "size(broken_rules) > 0").distinct()
+        assert tuples(outcomes) == [("passed", False), ("quarantined", True)]

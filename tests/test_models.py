@@ -44,7 +44,8 @@ def run_on(name, *data):
 @pytest.mark.parametrize("result", [f"{name}@odd" for name in SPLITS], indirect=True)
 def test_every_row_not_learned_from_gets_a_score_in_range(result):
     source, is_training, columns = SPLITS[result.name]
-    expected = result.sql(f"SELECT {columns.replace(' ', ', ')} FROM {source} WHERE ({is_training}) IS NOT TRUE ORDER BY ALL")
+    listed = ", ".join(columns.split())
+    expected = result.sql(f"SELECT {listed} FROM {source} WHERE ({is_training}) IS NOT TRUE ORDER BY ALL")
     assert tuples(result.rows, columns) == [tuple(row.values()) for row in expected]
     rows = result.rows.to_pandas()
     scores = rows.drop(columns=columns.split()).astype(float)
@@ -73,7 +74,8 @@ def test_risk_scores_rank_held_out_rows_and_are_calibrated(result, outcomes, lea
 
 @run_on("predict_reconciliation_status", "sf0.01")
 def test_status_chances_beat_the_overall_shares(result):
-    shares = pd.DataFrame(result.sql(f"FROM reconciled WHERE {EARLY}")).reconciliation_status.value_counts(normalize=True)
+    learned_from = pd.DataFrame(result.sql(f"FROM reconciled WHERE {EARLY}"))
+    shares = learned_from.reconciliation_status.value_counts(normalize=True)
     rows = result.rows.to_pylist()
     loss = -np.log([row[f"p_{row['reconciliation_status'].lower()}"] for row in rows]).mean()
     assert loss <= 0.95 * -np.log([shares[row["reconciliation_status"]] for row in rows]).mean()
@@ -92,7 +94,8 @@ def test_denial_scores_ignore_later_outcomes_and_all_benefits(spark, data_dirs):
     claims, patients = read_tables(spark, data_dirs["sf0.001"], "claims", "patients")
     later_denied = F.when(F.col("date_of_service") < CUTOFF, F.col("claim_status")).otherwise("Denied")
     altered = claims.withColumn("claim_status", later_denied).drop("benefit_amount")
-    assert_same_rows(*(tuples(score_denials(rows, patients), "claim_id denial_probability") for rows in (claims, altered)))
+    scores = [tuples(score_denials(rows, patients), "claim_id denial_probability") for rows in (claims, altered)]
+    assert_same_rows(*scores)
 
 
 def test_without_history_every_claim_gets_even_odds(spark, data_dirs):
@@ -148,7 +151,10 @@ def test_each_distinct_behaviour_gets_a_segment_however_rare(spark, kinds):
 
 @run_on("forecast_daily_invoicing", "sf0.1")
 def test_forecast_beats_the_recent_daily_mean(result):
-    daily = result.sql("SELECT payment_method, invoice_date, sum(transaction_value) FROM invoices WHERE transaction_value > 0 GROUP BY ALL")
+    daily = result.sql(
+        """SELECT payment_method, invoice_date, sum(transaction_value)
+           FROM invoices WHERE transaction_value > 0 GROUP BY ALL"""
+    )
     amounts = {(method, day): amount for method, day, amount in map(dict.values, daily)}
     rows = tuples(result.rows)
     assert len(rows) == 28 * len({method for method, _ in amounts})
@@ -179,8 +185,10 @@ def test_planted_anomalies_rank_near_the_top_for_the_right_reason(spark, data_di
         "refunds": (1000, 750, [750, 30_000, -30_000]),
         "coverage": (1000, 4000, [4000]),
     }
-    odd_claims = table(spark, CLAIMS, "claim_id charges_amount benefit_amount", *((n, c, b) for n, (c, b, _) in planted.items()))
-    odd_invoices = table(spark, INVOICES, "claim_id transaction_value", *((n, v) for n in planted for v in planted[n][2]))
+    amounts = [(claim, charges, benefit) for claim, (charges, benefit, _) in planted.items()]
+    values = [(claim, value) for claim, (_, _, paid) in planted.items() for value in paid]
+    odd_claims = table(spark, CLAIMS, "claim_id charges_amount benefit_amount", *amounts)
+    odd_invoices = table(spark, INVOICES, "claim_id transaction_value", *values)
     scores = score_anomalies(patients, claims.union(odd_claims), invoices.union(odd_invoices))
     ranked = tuples(scores, "anomaly_rank claim_id main_signal")
     assert [row[0] for row in ranked] == list(range(1, claims.count() + len(planted) + 1))

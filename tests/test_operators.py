@@ -58,7 +58,8 @@ def test_sliced_scan_equals_a_window(sliced_spark, by):
         "before": previous_row("value"),
         "after": next_row("id"),
     }
-    scanned = scan(rows, by, order, **measures).withColumns({"before": F.col("before.value"), "after": F.col("after.id")})
+    scanned = scan(rows, by, order, **measures)
+    scanned = scanned.withColumns({"before": F.col("before.value"), "after": F.col("after.id")})
     assert tuples(scanned) == tuples(expected)
 
 
@@ -107,7 +108,8 @@ def test_broadcast_depends_on_the_measured_size(session_with):
 
 
 def test_latest_and_earliest_rank_null_lowest(spark):
-    rows = constant_table(spark, [("a", None, "x"), ("a", 1, "y"), ("a", 2, None), (None, 5, "z")], "k string, n int, v string")
+    values = [("a", None, "x"), ("a", 1, "y"), ("a", 2, None), (None, 5, "z")]
+    rows = constant_table(spark, values, "k string, n int, v string")
     assert tuples(latest(rows, ["k"], ["n"])) == [("a", 2, None), (None, 5, "z")]
     assert tuples(earliest(rows, ["k"], ["n"])) == [("a", None, "x"), (None, 5, "z")]
 

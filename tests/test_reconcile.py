@@ -29,7 +29,8 @@ def test_worked_example(example):
 
 def test_repeats_count_and_nulls_never_match(spark):
     claims = table(spark, CLAIMS, "claim_id benefit_amount", ("D1", None), ("D2", 10), ("D2", 30), (None, 5))
-    invoices = table(spark, INVOICES, "claim_id transaction_value", ("D1", 7), ("D2", 5), ("D2", 5), (None, 5), ("d2", 1))
+    entries = [("D1", 7), ("D2", 5), ("D2", 5), (None, 5), ("d2", 1)]
+    invoices = table(spark, INVOICES, "claim_id transaction_value", *entries)
     assert tuples(reconcile(claims, invoices), OUTCOME) == [
         ("D1", 7, None, "UNDERPAID"),
         ("D2", 10, -20, "UNDERPAID"),
@@ -95,7 +96,8 @@ def test_floats_mislabel_what_cents_balance(example):
 def test_float_totals_stay_close_and_are_compared_strictly(result):
     exact = result.sql("SELECT claim_id, total_transaction_value, reconciliation_status FROM reconciled ORDER BY ALL")
     assert tuples(result.rows, "claim_id exact_total exact_status") == [tuple(row.values()) for row in exact]
-    for benefit, exact_total, total, status in tuples(result.rows, "benefit_amount exact_total float_total float_status"):
+    compared = tuples(result.rows, "benefit_amount exact_total float_total float_status")
+    for benefit, exact_total, total, status in compared:
         assert total == pytest.approx(float(exact_total), abs=1e-6)
         assert (status == "BALANCED") == (benefit is not None and total == float(benefit))
         assert (status == "OVERPAID") == (benefit is not None and total > float(benefit))

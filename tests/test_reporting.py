@@ -83,7 +83,8 @@ def test_files_to_report_and_a_rerun(spark, example_files, tmp_path):
     assert statuses == [["Approved Claims", "4"], ["Pending Claims", "2"], ["Denied Claims", "2"]]
     assert providers[1] == ['A&B <Care>, "Inc"', "1", "$0.01"]
     assert insurers[1] == ["East", "3", "$-59.99", "$-20.00"]
-    assert "|".join(detail[3]) == "C000004|P0002|2024-02-29|Delta|South|$3,000.00|$2,500.00|$0.00|Approved|UNDERPAID|$-2,500.00"
+    assert detail[3][:5] == ["C000004", "P0002", "2024-02-29", "Delta", "South"]
+    assert detail[3][5:] == ["$3,000.00", "$2,500.00", "$0.00", "Approved", "UNDERPAID", "$-2,500.00"]
 
     with pytest.raises(RejectedInputError):
         reconcile_files(spark, claims_path, str(tmp_path / "faulty.csv"), str(output), strict=True)
@@ -113,7 +114,8 @@ def test_a_rerun_replaces_both_worklists(spark, example, tmp_path):
     write_worklists(reconciled, str(tmp_path))
     overpaid = tmp_path / "worklists" / "reconciliation_status=OVERPAID"
     assert tuples(spark.read.parquet(str(overpaid)), "claim_id") == [("C000002",), ("C000007",)]
-    assert tuples(write_worklists(reconciled.where("variance < -100"), str(tmp_path)), "claim_id") == [("C000003",), ("C000004",)]
+    rewritten = write_worklists(reconciled.where("variance < -100"), str(tmp_path))
+    assert tuples(rewritten, "claim_id") == [("C000003",), ("C000004",)]
     assert not overpaid.exists()
 
 

@@ -57,8 +57,8 @@ def test_identical_rows_have_the_same_chance_as_distinct_ones(spark):
 def test_patient_estimates_are_close(result):
     exact = result.sql(
         """SELECT provider_name, period, count(*), count(DISTINCT patient_id)
-           FROM (SELECT *, unnest(['all', coalesce(year(date_of_service) || '-Q' || quarter(date_of_service), 'unknown')])
-                        AS period FROM reconciled)
+           FROM (SELECT *, year(date_of_service) || '-Q' || quarter(date_of_service) AS season,
+                        unnest(['all', coalesce(season, 'unknown')]) AS period FROM reconciled)
            WHERE variance <> 0 AND patient_id IS NOT NULL GROUP BY ALL ORDER BY ALL"""
     )
     pairs = list(zip(tuples(result.rows), (tuple(row.values()) for row in exact), strict=True))
@@ -68,8 +68,8 @@ def test_patient_estimates_are_close(result):
 
 @on_real_and_dirty_data("approx_variance_quantiles")
 def test_quantile_estimates_are_real_variances_of_nearly_the_right_rank(result):
-    exact = result.sql("SELECT insurance_company, list(variance) AS v FROM reconciled WHERE variance NOTNULL GROUP BY 1")
-    variances = {row["insurance_company"]: row["v"] for row in exact}
+    exact = result.sql("SELECT insurance_company, list(variance) FROM reconciled WHERE variance NOTNULL GROUP BY 1")
+    variances = dict(map(dict.values, exact))
     assert result.rows.num_rows == 7 * len(variances)
     for insurer, level, count, estimate in tuples(result.rows):
         assert count == len(variances[insurer]) and estimate in variances[insurer]

@@ -27,8 +27,10 @@ def assert_shares(values, expected):
     if isinstance(expected, int):
         assert len(shares) == expected
         expected = dict.fromkeys(shares.index, 1 / expected)
-    four_standard_errors = {name: 4 * math.sqrt(share * (1 - share) / len(values)) for name, share in expected.items()}
-    assert shares.to_dict() == {name: pytest.approx(expected[name], abs=four_standard_errors[name]) for name in expected}
+    assert set(shares.index) == set(expected)
+    for name, share in expected.items():
+        standard_error = math.sqrt(share * (1 - share) / len(values))
+        assert shares[name] == pytest.approx(share, abs=4 * standard_error)
 
 
 def test_ids_are_gap_free_and_rise_with_their_parent(generated):
@@ -69,7 +71,8 @@ def test_invoice_distributions(generated):
     _, claims, invoices, profile = generated
     values = invoices.transaction_value.astype(float)
     dated = invoices.merge(claims, on="claim_id")
-    assert set((pd.to_datetime(dated.invoice_date) - pd.to_datetime(dated.date_of_service)).dt.days) == set(range(1, 61))
+    lags = pd.to_datetime(dated.invoice_date) - pd.to_datetime(dated.date_of_service)
+    assert set(lags.dt.days) == set(range(1, 61))
     assert set(invoices.claim_id.value_counts()) == set(range(1, 6))
     assert profile["invoices_per_claim"] == pytest.approx(3, abs=0.03)
     assert values.between(-500, 2000).all() and values.mean() == pytest.approx(712.5, abs=10)
