@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.functions.money import or_zero
 from ledgermatch.operators.joins import lookup
-from ledgermatch.operators.skew import hot_key_test
+from ledgermatch.operators.skew import hot_key_test, small_group_rows
 from ledgermatch.session import shuffle_partitions
 from ledgermatch.sources.scratch import materialize
 
@@ -75,15 +75,18 @@ def scan(
 ) -> DataFrame:
     """`rows` with one more column for each measure, taken in `order` within the groups `by`.
 
-    With no `by` the table is one group. Rows that tie in `order` are taken in any order. Group
-    sizes are measured in a pass of their own. If `rows` is costly to compute, `sized_like` can
-    name a cheaper table to measure, whose groups are at least as large.
+    Rows that tie in `order` are taken in any order. Group sizes are measured in a pass of their
+    own; if `rows` is costly to compute, `sized_like` can name a cheaper table to measure, whose
+    groups are at least as large. With no `by` the table is one group, which is sliced unless
+    `sized_like` shows it to be small.
     """
+    window = Window.partitionBy(*by).orderBy(*order)
+    in_one_task = {name: measure.within(window) for name, measure in measures.items()}
     if not by:
+        if sized_like is not None and sized_like.count() <= small_group_rows(rows.sparkSession):
+            return rows.withColumns(in_one_task)
         return _scan_in_slices(rows.withColumn("_table", F.lit(0)), ["_table"], order, measures).drop("_table")
     is_hot = hot_key_test(rows if sized_like is None else sized_like, by)
-    window = Window.partitionBy(*by).orderBy(*order)
-    in_one_task = {name: measure.within(window) for name, measure in measures.items()}
     if is_hot is None:
         return rows.withColumns(in_one_task)
     small_groups = rows.where(~is_hot).withColumns(in_one_task)

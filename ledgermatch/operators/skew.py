@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from statistics import median
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.session import shuffle_partitions
@@ -17,6 +17,11 @@ SMALL_GROUP_ROWS = 10_000
 BUCKETS = 1024
 
 
+def small_group_rows(spark: SparkSession) -> int:
+    """The number of rows that one task may always be given."""
+    return int(spark.conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition met by the keys with more than a shuffle partition's share of `rows`.
 
@@ -29,8 +34,7 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     key_hash = F.xxhash64(*keys)
     bucket = F.pmod(key_hash, F.lit(BUCKETS))
     sizes = dict(rows.groupBy(bucket).count().collect())
-    small = int(spark.conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
-    share = max(small, sum(sizes.values()) // shuffle_partitions(spark))
+    share = max(small_group_rows(spark), sum(sizes.values()) // shuffle_partitions(spark))
     usual = median(sizes.get(number, 0) for number in range(BUCKETS))
     swollen = [number for number, size in sizes.items() if size > max(share, usual + share / 2)]
     if not swollen:

@@ -11,6 +11,7 @@ from ledgermatch.operators.joins import lookup, stack, with_keys_in, without_key
 from ledgermatch.operators.reconcile import claim_balances, compare, reconcile
 from ledgermatch.plans.changes.batches import pending_months
 from ledgermatch.plans.reconciliation.claims import net_invoices
+from ledgermatch.session import side_by_side
 from ledgermatch.sources.commit_log import FIRST_BATCH, CommitLog
 from ledgermatch.sources.keyed_table import KeyedTable
 from ledgermatch.sources.merged_table import MergedTable
@@ -49,8 +50,11 @@ class StoredReconciliation:
     def apply(self, name: str, changes: DataFrame, postings: DataFrame) -> None:
         """Apply one batch of both feeds as a whole, or not at all."""
         with self.log.commit(name):
-            changed = self._changes.merge(changes)
-            rebooked = self._book(self._ledger.merge_with_movements(postings))
+            changed, rebooked = side_by_side(
+                self.log.spark,
+                lambda: self._changes.merge(changes),
+                lambda: self._book(self._ledger.merge_with_movements(postings)),
+            )
             claims = changed.withColumn("gone", CHANGES.deletes()).drop(*CHANGES.envelope)
             only_rebooked = without_keys_in(self._reconciled.read(only=rebooked), changed, ["claim_id"])
             affected = stack(claims, only_rebooked.withColumn("gone", F.lit(False)).select(*claims.columns))

@@ -78,7 +78,7 @@ def rank_real_providers(reconciled: DataFrame) -> DataFrame:
             *merged_variance_totals(),
         )
     )
-    return rank_by_variance(providers.drop("identity"), "provider_name").drop("variance_count")
+    return rank_by_variance(materialize(providers.drop("identity")), "provider_name").drop("variance_count")
 
 
 def list_aliases(claims: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 from ledgermatch.operators.joins import broadcast_if_small, lookup
 from ledgermatch.schemas import CLAIMS, INVOICES
 from ledgermatch.sources.csv_rules import describe_headers, parse_lines
-from ledgermatch.sources.line_archive import archived_data_lines
 from ledgermatch.sources.scratch import materialize
 from ledgermatch.sources.tables import read_tables
 
@@ -25,7 +24,8 @@ def audit_files(lines: DataFrame, schema: StructType, kind: str) -> DataFrame:
     headers = lines.where(F.col("line_no") == 1).select("file_name", F.col("line_text").alias("header"))
     files = materialize(describe_headers(contents.join(headers, "file_name", "left"), schema))
 
-    described = lookup(archived_data_lines(lines), broadcast_if_small(files.drop("content")), ["file_name"])
+    data_lines = lines.where(F.col("line_no") != 1)
+    described = lookup(data_lines, broadcast_if_small(files.drop("content")), ["file_name"])
     counts = (
         parse_lines(described, schema)
         .groupBy("file_name")

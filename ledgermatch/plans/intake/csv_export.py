@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgermatch.session import side_by_side
 from ledgermatch.sources.csv_tables import write_csv
 from ledgermatch.sources.scratch import output_folder
 from ledgermatch.sources.tables import read_table
@@ -15,18 +17,20 @@ class IncompleteExportError(RuntimeError):
     """An export does not read back with as many rows as its table has."""
 
 
-def export_csv(tables: Mapping[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
+def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
     """Write one CSV folder per named table, check its row count, and return each as read back."""
-    exported = {}
-    for name, rows in tables.items():
-        exported[name] = write_csv(rows, output_dir, name)
-        expected, found = rows.count(), exported[name].count()
+
+    def export(name: str, rows: DataFrame) -> DataFrame:
+        exported = write_csv(rows, output_dir, name)
+        expected, found = rows.count(), exported.count()
         if found != expected:
             raise IncompleteExportError(f"{name} has {expected} rows, but its export has {found}")
-    return exported
+        return exported
+
+    return dict(zip(tables, side_by_side(spark, *(partial(export, *table) for table in tables.items()))))
 
 
 def export_tables_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export patients, claims and invoices as lossless CSV, and return the claims as read back."""
     tables = {name: read_table(spark, data_dir, name) for name in ("patients", "claims", "invoices")}
-    return export_csv(tables, output_folder(spark, output_dir, "export"))["claims"]
+    return export_csv(spark, tables, output_folder(spark, output_dir, "export"))["claims"]

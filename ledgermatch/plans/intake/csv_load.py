@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgermatch.schemas import CLAIMS, INVOICES
+from ledgermatch.session import side_by_side
 from ledgermatch.sources.csv_delivery import read_delivery
 from ledgermatch.sources.line_archive import restored_folder
 from ledgermatch.sources.scratch import output_folder
@@ -22,9 +23,13 @@ def load_csv(spark: SparkSession, path: str, schema: StructType, output_dir: str
     delivery = read_delivery(spark, path, schema)
     if strict:
         delivery.require_clean()
-    write_table(delivery.headers, output_dir, "headers")
-    write_table(delivery.rejected, output_dir, "rejected")
-    return write_table(delivery.accepted, output_dir, "accepted")
+    accepted, *_ = side_by_side(
+        spark,
+        lambda: write_table(delivery.accepted, output_dir, "accepted"),
+        lambda: write_table(delivery.rejected, output_dir, "rejected"),
+        lambda: write_table(delivery.headers, output_dir, "headers"),
+    )
+    return accepted
 
 
 def load_claims_csv(

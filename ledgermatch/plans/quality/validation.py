@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgermatch.operators.joins import salted_join, stack
 from ledgermatch.plans.quality.repeats import repeated_ids
 from ledgermatch.schemas import BILL_TYPES, CLAIM_STATUSES, OLDEST_AGE, PAYMENT_STATUSES, YOUNGEST_AGE
+from ledgermatch.session import side_by_side
 from ledgermatch.sources.scratch import output_folder
 from ledgermatch.sources.tables import read_tables, write_table
 
@@ -34,11 +35,15 @@ def validate(patients: DataFrame, claims: DataFrame, invoices: DataFrame, output
         "invoice_type": F.col("type_of_bill").isin(*BILL_TYPES),
         "invoice_status": F.col("payment_status").isin(*PAYMENT_STATUSES),
     }
-    return stack(
-        _sort_out(patients, patient_rules, output_dir, "patients"),
-        _sort_out(_with_key_facts(claims, "claim_id", patients, "patient_id"), claim_rules, output_dir, "claims"),
-        _sort_out(_with_key_facts(invoices, "invoice_id", claims, "claim_id"), invoice_rules, output_dir, "invoices"),
+    claim_facts = _with_key_facts(claims, "claim_id", patients, "patient_id")
+    invoice_facts = _with_key_facts(invoices, "invoice_id", claims, "claim_id")
+    tallies = side_by_side(
+        claims.sparkSession,
+        lambda: _sort_out(patients, patient_rules, output_dir, "patients"),
+        lambda: _sort_out(claim_facts, claim_rules, output_dir, "claims"),
+        lambda: _sort_out(invoice_facts, invoice_rules, output_dir, "invoices"),
     )
+    return stack(*tallies)
 
 
 def _with_key_facts(rows: DataFrame, key: str, parents: DataFrame, parent_key: str) -> DataFrame:

@@ -12,6 +12,7 @@ from ledgermatch.operators.reconcile import reconcile
 from ledgermatch.plans.reporting.html_report import write_report
 from ledgermatch.plans.reporting.statistics import headline_figures, statistics_record, summarise
 from ledgermatch.schemas import CLAIMS, INVOICES, MONEY, with_money_type
+from ledgermatch.session import side_by_side
 from ledgermatch.sources.csv_delivery import read_delivery
 from ledgermatch.sources.line_archive import restored_folder
 from ledgermatch.sources.scratch import output_folder
@@ -55,29 +56,32 @@ def reconcile_files(
     header or line raises `RejectedInputError` before anything is replaced. `money` is the type in
     which amounts are read and compared.
     """
-    claims = read_delivery(spark, claims_path, with_money_type(CLAIMS, money))
-    invoices = read_delivery(spark, invoices_path, with_money_type(INVOICES, money))
+    claims, invoices = side_by_side(
+        spark,
+        lambda: read_delivery(spark, claims_path, with_money_type(CLAIMS, money)),
+        lambda: read_delivery(spark, invoices_path, with_money_type(INVOICES, money)),
+    )
     if strict:
         claims.require_clean()
         invoices.require_clean()
-    reconciled = write_table(reconcile(claims.accepted, invoices.accepted), output_dir, "reconciled")
-    statistics = write_table(summarise(reconciled), output_dir, "statistics")
-    return ReconciliationRun(
-        reconciled,
-        statistics,
-        rejected_claim_lines=write_table(claims.rejected, output_dir, "rejected_claims").count(),
-        rejected_invoice_lines=write_table(invoices.rejected, output_dir, "rejected_invoices").count(),
-        report_path=write_report(reconciled, statistics, output_dir),
+    reconciled, rejected_claims, rejected_invoices = side_by_side(
+        spark,
+        lambda: write_table(reconcile(claims.accepted, invoices.accepted), output_dir, "reconciled"),
+        lambda: write_table(claims.rejected, output_dir, "rejected_claims").count(),
+        lambda: write_table(invoices.rejected, output_dir, "rejected_invoices").count(),
     )
+    statistics = write_table(summarise(reconciled), output_dir, "statistics")
+    report_path = write_report(reconciled, statistics, output_dir)
+    return ReconciliationRun(reconciled, statistics, rejected_claims, rejected_invoices, report_path)
 
 
 def reconcile_files_to_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reconcile the archived CSV files, write the HTML report and return the headline figures."""
-    run = reconcile_files(
+    claims_path, invoices_path = side_by_side(
         spark,
-        restored_folder(spark, data_dir, "claim_csv_lines"),
-        restored_folder(spark, data_dir, "invoice_csv_lines"),
-        output_folder(spark, output_dir, "reconciliation"),
+        lambda: restored_folder(spark, data_dir, "claim_csv_lines"),
+        lambda: restored_folder(spark, data_dir, "invoice_csv_lines"),
     )
+    run = reconcile_files(spark, claims_path, invoices_path, output_folder(spark, output_dir, "reconciliation"))
     figures, schema = {**headline_figures(run.statistics), **vars(run)}, StructType.fromDDL(HEADLINE)
     return constant_table(spark, [[figures[name] for name in schema.names]], schema)

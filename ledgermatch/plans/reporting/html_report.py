@@ -103,10 +103,10 @@ def read_detail_rows(spark: SparkSession, report_path: str) -> DataFrame:
     block = ["file_path", "file_block_start"]
     lines = text_lines(spark.read, report_path).where(F.col("line_text").startswith(DETAIL_ROW_TAG))
     rows = materialize(lines.withColumn("place", F.monotonically_increasing_id()))
-    blocks = rows.groupBy(*block).agg(F.count("*").alias("size"), F.max("place").alias("last_place"))
-    blocks = materialize(scan(blocks, [], block, last_position=running_sum("size")))
+    blocks = materialize(rows.groupBy(*block).agg(F.count("*").alias("size"), F.max("place").alias("last_place")))
+    ends = materialize(scan(blocks, [], block, sized_like=blocks, last_position=running_sum("size")))
     position = F.col("last_position") - (F.col("last_place") - F.col("place"))
-    return lookup(rows, blocks, block).select(position.alias("row_position"), F.col("line_text").alias("html"))
+    return lookup(rows, ends, block).select(position.alias("row_position"), F.col("line_text").alias("html"))
 
 
 def _frame() -> Iterator[str]:

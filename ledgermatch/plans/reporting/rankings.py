@@ -10,6 +10,7 @@ from ledgermatch.functions.variance import variance_totals
 from ledgermatch.operators.choose import leaders
 from ledgermatch.operators.ordered import row_number, scan
 from ledgermatch.plans.reconciliation.claims import reconcile_claims
+from ledgermatch.sources.scratch import materialize
 
 TOP_PROVIDERS = 5
 
@@ -17,11 +18,12 @@ TOP_PROVIDERS = 5
 def rank_by_variance(groups: DataFrame, name: str, count: int | None = None) -> DataFrame:
     """Rank groups that carry the `variance_totals`; ties go to the smaller `name`.
 
-    With a `count`, only that many are kept and the others are never sorted.
+    With a `count`, only that many are kept and the others are never sorted. Without one,
+    `groups` is counted first, so it should come from a stored table.
     """
     order = [F.desc("total_variance"), F.asc_nulls_last(name)]
     if count is None:
-        ranked = scan(groups, [], order, variance_rank=row_number())
+        ranked = scan(groups, [], order, sized_like=groups, variance_rank=row_number())
     else:
         ranked = leaders(groups, order, count, "variance_rank")
     average = mean("total_variance", "variance_count").alias("avg_variance")
@@ -36,7 +38,7 @@ def rank_providers(reconciled: DataFrame, count: int = TOP_PROVIDERS) -> DataFra
 
 def rank_insurers(reconciled: DataFrame) -> DataFrame:
     """Every insurer with its rank, claim count, net variance and mean variance."""
-    insurers = reconciled.groupBy("insurance_company").agg(*variance_totals())
+    insurers = materialize(reconciled.groupBy("insurance_company").agg(*variance_totals()))
     return rank_by_variance(insurers, "insurance_company").drop("variance_count")
 
 

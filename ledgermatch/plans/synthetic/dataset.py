@@ -15,6 +15,7 @@ from ledgermatch.operators.reconcile import attach_sums
 from ledgermatch.plans.quality.profile import profile
 from ledgermatch.plans.synthetic.records import make_claims, make_invoices, make_patients
 from ledgermatch.schemas import EXPORT_DATE
+from ledgermatch.session import side_by_side
 from ledgermatch.sources.csv_tables import write_csv
 from ledgermatch.sources.scratch import output_folder
 from ledgermatch.sources.tables import read_table
@@ -38,11 +39,15 @@ def write_dataset(
     """Write the CSV folders `patients`, `claims` and `invoices` into `output_dir`."""
     patients = make_patients(spark, patient_count, seed)
     claims = make_claims(patients, seed, as_of)
-    tables = {"patients": patients, "claims": claims, "invoices": make_invoices(claims, seed)}
-    written = {name: write_csv(rows, output_dir, name) for name, rows in tables.items()}
-    sizes = profile(**written).first().asDict()
+    written = side_by_side(
+        spark,
+        lambda: write_csv(patients, output_dir, "patients"),
+        lambda: write_csv(claims, output_dir, "claims"),
+        lambda: write_csv(make_invoices(claims, seed), output_dir, "invoices"),
+    )
+    sizes = profile(*written).first().asDict()
     logger.info("Wrote a synthetic data set to %s: %s", output_dir, sizes)
-    return SyntheticDataset(**written, profile=sizes)
+    return SyntheticDataset(*written, profile=sizes)
 
 
 def patient_activity(patients: DataFrame, claims: DataFrame, invoices: DataFrame) -> DataFrame:

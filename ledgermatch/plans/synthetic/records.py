@@ -16,6 +16,7 @@ from ledgermatch.functions.text import identifier, identifier_order
 from ledgermatch.operators.ordered import running_sum, scan
 from ledgermatch.plans.synthetic import vocabulary
 from ledgermatch.schemas import BILL_TYPES, EXPORT_DATE, MONEY, OLDEST_AGE, YOUNGEST_AGE
+from ledgermatch.session import shuffle_partitions
 from ledgermatch.sources.tables import read_table
 
 # Ranges of the uniform draws, both bounds included, and the share of invoices that are zero.
@@ -94,7 +95,9 @@ def _numbered_children(parents: DataFrame, key: str, bounds: tuple[int, int], se
         raise ValueError(f"the number of records per {key} needs ascending bounds from 0 up, not {bounds}")
     counted = parents.withColumn("children", Draws(seed, key).integer(f"children of {key}", *bounds))
     ranged = scan(counted.where(F.col("children") > 0), [], identifier_order(key), last=running_sum("children"))
-    return ranged.withColumn("number", F.explode(F.sequence(F.col("last") - F.col("children") + 1, "last")))
+    # The parents are tiny next to what they grow into, so they are spread by count and not by size.
+    spread = ranged.repartitionByRange(shuffle_partitions(parents.sparkSession), "last").sortWithinPartitions("last")
+    return spread.withColumn("number", F.explode(F.sequence(F.col("last") - F.col("children") + 1, "last")))
 
 
 def generate_claims(spark: SparkSession, data_dir: str) -> DataFrame:

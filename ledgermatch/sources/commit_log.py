@@ -37,7 +37,7 @@ class CommitLog:
     def commit(self, batch: str) -> Iterator[None]:
         """Publish everything written inside the block as `batch`, or nothing if the block fails.
 
-        Reads inside the block already see its writes.
+        Reads inside the block already see its writes. Different tables may be written at once.
         """
         before = copy.deepcopy(self._tables)
         try:
@@ -50,10 +50,10 @@ class CommitLog:
             raise
         self.batches.append(batch)
 
-    def frozen(self) -> CommitLog:
-        """A view for reading that stays as the tables are now."""
+    def frozen(self, *tables: str) -> CommitLog:
+        """A view for reading in which the named tables stay as they are now."""
         view = copy.copy(self)
-        view.batches, view._tables = list(self.batches), copy.deepcopy(self._tables)
+        view._tables = {table: copy.deepcopy(self._tables[table]) for table in tables if table in self._tables}
         return view
 
     def parts(self, table: str) -> list[str]:

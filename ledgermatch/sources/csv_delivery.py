@@ -14,9 +14,8 @@ from ledgermatch.sources.csv_rules import describe_headers, parse_lines
 from ledgermatch.sources.scratch import materialize
 
 # A file too large for one writer may come as parts that each start with the header, in folders
-# named `file_name=<URL-encoded name>.parts/part=<number>`.
-PARTS_SUFFIX = ".parts"
-PART_PATH = r"/file_name=([^/]*)\.parts/part=([0-9]+)/[^/]+\z"
+# named `part_of=<URL-encoded file name>.<part number>`.
+PART_PATH = r"/part_of=([^/]*)\.([0-9]+)/[^/]+\z"
 
 
 class RejectedInputError(ValueError):

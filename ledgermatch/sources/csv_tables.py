@@ -23,7 +23,7 @@ DIALECT = {
 }
 
 # A file whose values may hold line feeds is read by one task, so files are kept to this length.
-ROWS_PER_FILE = 2_000_000
+ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(

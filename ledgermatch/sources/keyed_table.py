@@ -66,7 +66,7 @@ class KeyedTable:
     def frozen(self) -> KeyedTable:
         """A view for reading that stays as the table is now."""
         view = copy.copy(self)
-        view._log, view._is_hot = self._log.frozen(), self._is_hot
+        view._log, view._is_hot = self._log.frozen(self._name, self._updates_name), self._is_hot
         return view
 
     def _newest(self, history: DataFrame) -> DataFrame:

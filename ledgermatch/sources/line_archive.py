@@ -2,44 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.text import or_empty
-from ledgermatch.operators.joins import lookup
-from ledgermatch.sources.csv_delivery import PARTS_SUFFIX
+from ledgermatch.operators.joins import stack
 from ledgermatch.sources.scratch import scratch_path
 from ledgermatch.sources.tables import read_table
 
 LINES_PER_PART = 100_000
 
 
-def archived_headers(lines: DataFrame) -> DataFrame:
-    """`file_name` and raw `header` of every archived file; the header is null if it is absent."""
-    first_lines = lines.where(F.col("line_no") == 1).select("file_name", F.col("line_text").alias("header"))
-    return lines.select("file_name").distinct().join(first_lines, "file_name", "left")
-
-
-def archived_data_lines(lines: DataFrame) -> DataFrame:
-    """The archived lines other than the headers."""
-    return lines.where(F.col("line_no") != 1)
-
-
 def restore_files(lines: DataFrame, path: str, lines_per_part: int = LINES_PER_PART, **subfolders: Column) -> None:
     """Write the archived files under the new folder `path`, for the CSV reader to pick up.
 
     One file can only be written by one task, so a long file is restored as several parts that
     each start with its header. `subfolders` are expressions of `file_name` that group the files.
     """
+    is_header = F.col("line_no") == 1
     numbered = lines.withColumn("part", F.floor(F.abs(F.col("line_no") - 1) / lines_per_part))
-    headers = lookup(numbered.select("file_name", "part").distinct(), archived_headers(lines), ["file_name"])
-    first_lines = headers.select("file_name", "part", or_empty("header").alias("line_text"))
-    folders = [*subfolders, "file_name", "part"]
+    # A file whose header is absent is given an empty first line, which says just that.
+    headers = (
+        numbered.groupBy("file_name", "part")
+        .agg(F.get(F.collect_list(F.when(is_header, F.col("line_text"))), 0).alias("header"))
+        .withColumn("line_text", or_empty(F.max("header").over(Window.partitionBy("file_name"))))
+    )
+    folders = [*subfolders, "part_of"]
     (
-        archived_data_lines(numbered)
-        .unionByName(first_lines, allowMissingColumns=True)
-        .withColumns({**subfolders, "file_name": F.concat(F.url_encode("file_name"), F.lit(PARTS_SUFFIX))})
-        .repartition("file_name", "part")
+        stack(numbered.where(~is_header), headers)
+        .withColumns({**subfolders, "part_of": F.concat_ws(".", F.url_encode("file_name"), "part")})
+        .repartition("part_of")
         .sortWithinPartitions(*folders, F.asc_nulls_first("line_no"))
         .select(*folders, "line_text")
         .write.partitionBy(*folders)

@@ -10,6 +10,7 @@ from ledgermatch.operators.choose import earliest
 from ledgermatch.operators.joins import lookup, without_keys_in
 from ledgermatch.operators.ordered import running_sum, scan
 from ledgermatch.operators.reconcile import claim_balances
+from ledgermatch.session import side_by_side
 from ledgermatch.sources.keyed_table import KeyedTable
 from ledgermatch.sources.scratch import materialize, output_folder
 from ledgermatch.sources.tables import constant_table, read_tables
@@ -49,10 +50,14 @@ class OverpaymentAlerts(StreamJob):
 
     def _absorb(self, batch: DataFrame) -> None:
         new = materialize(without_keys_in(batch, self._seen.read(only=batch), ["invoice_id"]))
-        self._seen.upsert(new.select("invoice_id"))
-        self.log.append("alerts", find_crossings(new, self._balances.read(only=new)))
+        before = self._balances.read(only=new)
         invoiced = total("transaction_value").alias("total_transaction_value")
-        add_to_balances(self._balances, new.groupBy("claim_id").agg(invoiced))
+        side_by_side(
+            self.spark,
+            lambda: self._seen.upsert(new.select("invoice_id")),
+            lambda: self.log.append("alerts", find_crossings(new, before)),
+            lambda: add_to_balances(self._balances, new.groupBy("claim_id").agg(invoiced)),
+        )
 
     def _result(self) -> DataFrame:
         return self.log.read("alerts")

@@ -108,7 +108,7 @@ def test_a_long_archived_file_is_restored_in_parts(spark, tmp_path):
     lines = [("a b/ü.csv", n, HEADER if n == 1 else f"row,{n},") for n in range(25, 0, -1)]
     archive = constant_table(spark, lines, "file_name string, line_no bigint, line_text string")
     restore_files(archive, tmp_path / "in", lines_per_part=10)
-    parts = sorted(tmp_path.glob("in/*/part=*"))
+    parts = sorted(tmp_path.glob("in/part_of=*"))
     assert [joined_parts(part).splitlines()[:2] for part in parts] == [[HEADER, f"row,{n},"] for n in (2, 11, 21)]
     delivery = read_delivery(spark, tmp_path / "in", SCHEMA)
     assert tuples(delivery.accepted, "file_name amount") == [("a b/ü.csv", n) for n in range(2, 26)]
