@@ -1,11 +1,11 @@
-"""Combining tables, with joins that never leave a hot key to one task."""
+"""Combining tables, with joins that spread a hot key over many tasks."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.functions import exact_column
@@ -78,11 +78,10 @@ def _salted(
 
     The salt is the source partition, which unlike a random number survives the retry of a task.
     """
-    if is_hot is None:
+    # Hot keys are known by their hash, which both sides agree on only if their types do.
+    if is_hot is None or rows.select(*keys).dtypes != table.select(*keys).dtypes:
         return rows, table, list(keys)
     salts = shuffle_partitions(rows.sparkSession)
     spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    # Hot keys are known by their hash, which differs between an int and a bigint of one value.
-    alike = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
-    copied = alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return spread, copied, [*keys, "_salt"]

@@ -93,14 +93,15 @@ def scan(
     return small_groups.unionByName(_scan_in_slices(rows.where(is_hot), by, order, measures))
 
 
-def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def in_ranges(rows: DataFrame, order: Sequence[Column | str], cut_ties: Column | bool = True) -> DataFrame:
     """`rows` in partitions that follow each other in `order`, and so do the files they write.
 
-    The source partition breaks ties, so even a flood of identical rows is cut up. Unlike a random
-    number it is the same when a lost task is run again.
+    Tied rows that meet `cut_ties` may be parted, so even a flood of identical rows is spread out.
+    They are parted by their source partition, which unlike a random number is the same when a
+    lost task is run again. Other tied rows stay together and can be sorted further.
     """
     partitions = [MOST_RANGES] if shuffle_partitions(rows.sparkSession) > MOST_RANGES else []
-    marked = rows.withColumn("_source", F.spark_partition_id())
+    marked = rows.withColumn("_source", F.when(F.lit(cut_ties), F.spark_partition_id()))
     return marked.repartitionByRange(*partitions, *order, "_source").drop("_source")
 
 

@@ -77,7 +77,10 @@ def write_report(reconciled: DataFrame, statistics: DataFrame, output_dir: str)
     order = ["block", "row_position", *identifier_order("claim_id")]
     html = F.coalesce("html", detail_row())
     is_hot = hot_key_test(reconciled, ["claim_id"])
-    spread = in_ranges(page, order if is_hot is None else [*order, F.when(is_hot, html)])
+    if is_hot is None:
+        spread = in_ranges(page, order, cut_ties=False)
+    else:
+        spread = in_ranges(page, [*order, F.when(is_hot, html)], cut_ties=is_hot)
     path = own_folder(spark, output_dir, "report")
     lines = spread.withColumn("html", html).sortWithinPartitions(*order, "html").select("html")
     lines.write.mode("overwrite").text(path, lineSep="\n")

@@ -45,7 +45,10 @@ def estimate_affected_patients(reconciled: DataFrame) -> DataFrame:
 
 
 def estimate_quantiles(reconciled: DataFrame, percent_levels: Sequence[int] = PERCENT_LEVELS) -> DataFrame:
-    """For each insurer and level, a variance whose rank is very close to that percentile."""
+    """For each insurer and level, a variance whose rank is very close to that percentile.
+
+    The sketch holds doubles, so variances of more than fifteen digits come back rounded.
+    """
     estimates = F.percentile_approx("variance", [level / 100 for level in percent_levels], RANK_ACCURACY)
     by_level = F.map_from_arrays(F.lit(list(percent_levels)), "estimates")
     return (

@@ -29,6 +29,8 @@ DAYS_TO_INVOICE = (1, 60)
 TRANSACTION_VALUES = (-500, 2000)
 ZERO_VALUE_SHARE = 0.05
 
+FEWEST_RECORDS_PER_TASK = 20_000
+
 
 def make_patients(spark: SparkSession, count: int, seed: int = SEED) -> DataFrame:
     """`count` patients, numbered from 1."""
@@ -95,8 +97,10 @@ def _numbered_children(parents: DataFrame, key: str, bounds: tuple[int, int], se
         raise ValueError(f"the number of records per {key} needs ascending bounds from 0 up, not {bounds}")
     counted = parents.withColumn("children", Draws(seed, key).integer(f"children of {key}", *bounds))
     ranged = scan(counted.where(F.col("children") > 0), [], identifier_order(key), last=running_sum("children"))
-    # The parents are tiny next to what they grow into, so they are spread by count and not by size.
-    spread = ranged.repartitionByRange(shuffle_partitions(parents.sparkSession), "last").sortWithinPartitions("last")
+    # The parents are tiny next to what they grow into, so they are spread by the size of that.
+    records = ranged.agg(F.sum("children")).first()[0] or 0
+    tasks = min(records // FEWEST_RECORDS_PER_TASK + 1, shuffle_partitions(parents.sparkSession))
+    spread = ranged.repartitionByRange(tasks, "last").sortWithinPartitions("last")
     return spread.withColumn("number", F.explode(F.sequence(F.col("last") - F.col("children") + 1, "last")))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -33,7 +34,10 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         .config(map=dict(settings or {}))
         .getOrCreate()
     )
-    for name, value in PREFERRED_SETTINGS.items():
+    preferred = dict(PREFERRED_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in preferred.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -51,5 +55,5 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     Returns their results in order. All steps have ended by the time an error is raised.
     """
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in started]

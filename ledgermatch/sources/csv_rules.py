@@ -65,6 +65,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     reason = F.coalesce(
         "header_problem",
         F.when(F.col("line_text") == F.col("header"), "repeated header"),
+        F.when(~F.is_valid_utf8("line_text"), "not UTF-8"),
         F.when(fields.isNull(), "stray or unclosed quote"),
         F.when(F.size(fields) != F.col("field_count"), miscount),
         *unreadable,

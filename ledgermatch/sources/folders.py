@@ -79,9 +79,16 @@ class Folder:
         if not self._files.rename(self._locate(name), target):
             raise OSError(f"could not move {self.path}/{name} to {destination}")
 
-    def make_temporary(self, prefix: str) -> str:
-        """Make a new, uniquely named subfolder that is removed when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._locate(name))
-        self._files.deleteOnExit(self._locate(name))
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder inside `parent`. It goes when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/ledgermatch-scratch-{uuid.uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._locate())
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._files.cancelDeleteOnExit(self._locate())
+        self._files.delete(self._locate(), True)

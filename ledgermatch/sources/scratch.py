@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermatch.sources.folders import Folder
+from ledgermatch.sources.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scratch_folders: dict[str, str] = {}
+logger = logging.getLogger(__name__)
+
+_application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,22 +38,40 @@ def output_folder(spark: SparkSession, output_dir: str | None, purpose: str) ->
     """`output_dir`, or a new folder in the shared folder if the caller named none."""
     if output_dir:
         return str(output_dir).rstrip("/")
-    return f"{shared_folder(spark)}/ledgermatch-{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/ledgermatch-{purpose}-{uuid.uuid4().hex}"
+    logger.info("No output folder was given, so the results go to %s", path)
+    return path
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path inside this application's own scratch folder, which goes when it ends."""
+    """An unused path that is cleared with the enclosing `scratch_scope`, or else at exit."""
     shared = shared_folder(spark)
-    if shared not in _scratch_folders:
-        _scratch_folders[shared] = Folder(spark, shared).make_temporary("ledgermatch-scratch")
-    return f"{_scratch_folders[shared]}/{uuid.uuid4().hex}"
+    if shared not in _application_folders:
+        _application_folders[shared] = TemporaryFolder(spark, shared).path
+    return f"{_scope_folder.get() or _application_folders[shared]}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends, for long-lived applications.
+
+    DataFrames built inside the block must be written or collected there.
+    """
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    entered = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(entered)
+        folder.discard()
 
 
 def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table.
 
     This cuts the lineage and fixes the content. Unlike a cached plan, the table also has a true
-    size on disk, by which Spark decides whether it is small enough to broadcast.
+    size on disk, by which Spark decides whether it is small enough to broadcast. `read_with` names
+    another session to read it in.
     """
     path = scratch_path(rows.sparkSession)
     rows.write.parquet(path)

@@ -30,6 +30,7 @@ class OverpaymentAlerts(StreamJob):
 
     Only the first posting of an unseen invoice id is new. Micro-batches must follow the order of
     receipt, as they do when each delivery holds the postings received since the one before.
+    Initialize it with the claims and the invoices, and start it on the invoice feed.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str) -> None:

@@ -9,9 +9,10 @@ from ledgermatch.functions.money import total
 from ledgermatch.operators.choose import earliest
 from ledgermatch.operators.feeds import POSTINGS
 from ledgermatch.operators.joins import lookup, without_keys_in
-from ledgermatch.operators.reconcile import claim_balances, compare, reconcile
+from ledgermatch.operators.reconcile import claim_balances, compare
 from ledgermatch.schemas import CLAIMS, INVOICES
-from ledgermatch.sources.csv_delivery import Delivery, list_files, read_delivery, screen
+from ledgermatch.session import side_by_side
+from ledgermatch.sources.csv_delivery import list_files, read_delivery, screen
 from ledgermatch.sources.keyed_table import KeyedTable
 from ledgermatch.sources.line_archive import restored_folder
 from ledgermatch.sources.merged_table import MergedTable
@@ -20,6 +21,7 @@ from ledgermatch.sources.tables import constant_table, read_table, read_tables
 from ledgermatch.streaming.job import StreamJob
 from ledgermatch.streaming.replay import replay_feeds, replay_files
 
+CLAIM_COLUMNS = ("claim_id", "benefit_amount")
 BALANCE_COLUMNS = ("total_transaction_value", "variance", "reconciliation_status")
 
 
@@ -38,7 +40,10 @@ def add_to_balances(balances: KeyedTable, changes: DataFrame) -> None:
 
 
 class ClaimBalances(StreamJob):
-    """One balance per known claim. A correction takes back the version of the invoice it replaces."""
+    """One balance per known claim. A correction takes back the version of the invoice it replaces.
+
+    Initialize it with the claims and the invoices, and start it on the invoice feed.
+    """
 
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
         super().__init__(spark, state_dir)
@@ -55,21 +60,28 @@ class ClaimBalances(StreamJob):
         add_to_balances(self._balances, changes.agg(F.sum("sign").alias("invoice_count"), net))
 
     def _result(self) -> DataFrame:
-        return self._balances.read().select("claim_id", "benefit_amount", "invoice_count", *BALANCE_COLUMNS)
+        return self._balances.read().select(*CLAIM_COLUMNS, "invoice_count", *BALANCE_COLUMNS)
 
 
 class InvoiceFileWatcher(StreamJob):
-    """Keeps delivered claims reconciled while invoice CSV files appear. A file name counts once."""
+    """Keeps delivered claims reconciled while invoice CSV files appear. A file name counts once.
+
+    Initialize it with the path of the claim files, and start it on the `text_lines` of a folder.
+    """
 
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
         super().__init__(spark, state_dir)
         self._reconciled = KeyedTable(self.log, "reconciled", ["claim_id"])
 
-    def _store_start(self, claims: Delivery) -> None:
-        no_invoices = constant_table(self.spark, [], INVOICES)
-        self._reconciled.start(reconcile(claims.accepted.select("claim_id", "benefit_amount"), no_invoices))
-        self.log.append("rejected_claims", claims.rejected)
-        self.log.append("files", constant_table(self.spark, [], "file_name string, part bigint"))
+    def _store_start(self, claims_path: str) -> None:
+        claims = read_delivery(self.spark, claims_path, CLAIMS)
+        nothing_invoiced = F.lit(0).alias("total_transaction_value")
+        side_by_side(
+            self.spark,
+            lambda: self._reconciled.start(compare(claims.accepted.select(*CLAIM_COLUMNS, nothing_invoiced))),
+            lambda: self.log.append("rejected_claims", claims.rejected),
+            lambda: self.log.append("files", constant_table(self.spark, [], "file_name string, part bigint")),
+        )
 
     def _receive(self, batch: DataFrame) -> DataFrame:
         # Headers are found by their place in the files, so the lines are read where they lie.
@@ -80,10 +92,13 @@ class InvoiceFileWatcher(StreamJob):
         files = earliest(list_files(lines), identity, ["file_path"])
         new_files = materialize(without_keys_in(files, self.log.read("files"), identity), read_with=self.spark)
         delivery = screen(lines, new_files, INVOICES)
-        self.log.append("files", new_files.select(*identity))
-        self.log.append("rejected_invoices", delivery.rejected)
         invoiced = total("transaction_value").alias("total_transaction_value")
-        add_to_balances(self._reconciled, delivery.accepted.groupBy("claim_id").agg(invoiced))
+        side_by_side(
+            self.spark,
+            lambda: self.log.append("files", new_files.select(*identity)),
+            lambda: self.log.append("rejected_invoices", delivery.rejected),
+            lambda: add_to_balances(self._reconciled, delivery.accepted.groupBy("claim_id").agg(invoiced)),
+        )
 
     def _result(self) -> DataFrame:
         return self._reconciled.read()
@@ -99,5 +114,5 @@ def stream_claim_balances(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_invoice_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch a folder for invoice CSV files and keep the delivered claims' reconciliation current."""
     job = InvoiceFileWatcher(spark, output_folder(spark, output_dir, "invoice-files"))
-    job.initialize(read_delivery(spark, restored_folder(spark, data_dir, "claim_csv_lines"), CLAIMS))
+    job.initialize(restored_folder(spark, data_dir, "claim_csv_lines"))
     return replay_files(job, read_table(spark, data_dir, "invoice_csv_lines"))

@@ -23,7 +23,10 @@ OPENINGS = "change_id bigint, claim_id string, opened_at timestamp, invoice_coun
 
 
 class ClaimStatusCounts(StreamJob):
-    """Claims and benefit per insurer and claim status. A changed claim leaves its former group."""
+    """Claims and benefit per insurer and claim status. A changed claim leaves its former group.
+
+    Initialize it with the claims, and start it on the claim change feed.
+    """
 
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
         super().__init__(spark, state_dir)
@@ -53,7 +56,10 @@ class ClaimStatusCounts(StreamJob):
 
 
 class NewClaimInvoicing(StreamJob):
-    """Matches claim inserts with the postings that follow them, whichever arrives first."""
+    """Matches claim inserts with the postings that follow them, whichever arrives first.
+
+    Start it on the claim change feed and the invoice feed, in that order.
+    """
 
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
         super().__init__(spark, state_dir)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgermatch.sources.commit_log import FIRST_BATCH, CommitLog
-from ledgermatch.sources.scratch import materialize
+from ledgermatch.sources.scratch import materialize, scratch_scope
 
 
 def watch_feed(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
@@ -55,12 +55,13 @@ class StreamJob(ABC):
         return type(self)(self.spark, self.state_dir)._result()
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
-        # A batch that Spark replays is computed even so, since that is what advances its state.
-        rows = self._receive(batch)
         name = f"micro-batch-{batch_id}"
-        if name not in self.log.batches:
-            with self.log.commit(name):
-                self._absorb(rows)
+        with scratch_scope(self.spark):
+            # A batch that Spark replays is computed even so, since that is what advances its state.
+            rows = self._receive(batch)
+            if name not in self.log.batches:
+                with self.log.commit(name):
+                    self._absorb(rows)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming steps that come before the sink."""

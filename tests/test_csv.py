@@ -90,6 +90,12 @@ def test_a_file_read_in_blocks_and_a_compressed_file(session_with, tmp_path):
     assert delivery.rejected.isEmpty()
 
 
+def test_text_in_another_encoding_is_rejected_and_not_garbled(spark, tmp_path):
+    (tmp_path / "f").write_bytes(f"{HEADER}\nÄrzte,1,\nplain,2,".encode("latin-1"))
+    delivery = read_delivery(spark, tmp_path, SCHEMA)
+    assert (tuples(delivery.accepted, "name"), tuples(delivery.rejected, "reason")) == ([("plain",)], [("not UTF-8",)])
+
+
 def test_very_long_quoted_values(spark, tmp_path):
     path = deliver(tmp_path, f=[HEADER, '"' + 'x,""' * 100_000 + '",1,'])
     assert read_delivery(spark, path, SCHEMA).accepted.first().name == 'x,"' * 100_000

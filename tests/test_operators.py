@@ -86,6 +86,11 @@ def test_salted_join_equals_a_plain_join_and_spreads_the_hot_key(sliced_spark, h
     assert largest_partition_share(joined.where("total > 0")) < 0.5
 
 
+def test_keys_of_different_types_still_all_match(sliced_spark):
+    rows = sliced_spark.range(100, numPartitions=8).select(F.lit(7).alias("key"))
+    assert salted_join(rows, sliced_spark.range(10).toDF("key"), ["key"], "inner").count() == 100
+
+
 def test_adaptive_execution_can_split_a_lookup_against_an_aggregate(session_with):
     session = session_with(
         {

@@ -9,13 +9,13 @@ from xml.etree import ElementTree
 import pytest
 from pyspark.sql.types import DoubleType
 
-from ledgermatch import RejectedInputError, reconcile, reconcile_files, statistics_record, summarise
+from ledgermatch import CLAIMS, INVOICES, RejectedInputError, reconcile, reconcile_files, statistics_record, summarise
 from ledgermatch.catalog import sql_definition
-from ledgermatch.plans.reporting.html_report import html_report_export
+from ledgermatch.plans.reporting.html_report import html_report_export, write_report
 from ledgermatch.plans.reporting.statements import insurer_statements
 from ledgermatch.plans.reporting.worklists import write_worklists
 from tests.support.example import INVOICES_CSV
-from tests.support.rows import joined_parts, run_sql, tuples
+from tests.support.rows import joined_parts, run_sql, table, tuples
 
 EXAMPLE_RECORD = {
     "total_claims": 8,
@@ -109,6 +109,14 @@ def test_report_parts_join_into_one_page_in_order(sliced_spark, data_dirs, tmp_p
         assert [list(filter(None, row)) for row in shown] == expected
 
 
+def test_rows_of_a_repeated_id_stay_in_order_across_parts(sliced_spark, tmp_path):
+    rows = [(f"C{claim}", f"P{patient}") for claim in range(10, 30) for patient in range(10, 30)]
+    claims = table(sliced_spark, CLAIMS, "claim_id patient_id", *rows)
+    reconciled = reconcile(claims, table(sliced_spark, INVOICES, "")).repartition(7)
+    detail = page_tables(write_report(reconciled, summarise(reconciled), str(tmp_path)))[-1]
+    assert [tuple(row[:2]) for row in detail] == rows
+
+
 def test_a_rerun_replaces_both_worklists(spark, example, tmp_path):
     reconciled = reconcile(*example)
     write_worklists(reconciled, str(tmp_path))

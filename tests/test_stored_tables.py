@@ -1,6 +1,8 @@
 """Stored state: atomic batches, resuming after a stop, repeated batches and redone months."""
 
 from pathlib import Path
+from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,11 +13,12 @@ from ledgermatch.plans.changes.backfill import backfill
 from ledgermatch.plans.changes.incremental import StoredReconciliation
 from ledgermatch.plans.changes.merge import merge_feed
 from ledgermatch.schemas import CLAIM_CHANGES, INVOICE_FEED
+from ledgermatch.session import side_by_side
 from ledgermatch.sources import keyed_table
 from ledgermatch.sources.commit_log import CommitLog
 from ledgermatch.sources.keyed_table import KeyedTable
 from ledgermatch.sources.merged_table import MergedTable
-from ledgermatch.sources.scratch import materialize, shared_folder
+from ledgermatch.sources.scratch import materialize, scratch_scope, shared_folder
 from ledgermatch.sources.tables import constant_table
 from tests.support.rows import table, tuples
 from tests.support.stops import stopped_at_commit
@@ -29,6 +32,22 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = side_by_side(spark, lambda: materialize(outside))
+        files = [Path(urlparse(path).path) for path in inside.inputFiles()]
+        assert files and all(path.exists() for path in files)
+    assert not any(path.exists() for path in files)
+    assert outside.count() == 3
+
+
 def test_a_failed_batch_leaves_no_trace(spark, tmp_path):
     log = CommitLog(spark, tmp_path)
     with log.commit("first"):

@@ -2,7 +2,6 @@
 
 import pytest
 
-from ledgermatch import CLAIMS, read_delivery
 from ledgermatch.catalog import jobs, sql_definition
 from ledgermatch.sources.csv_delivery import text_lines
 from ledgermatch.streaming.balances import InvoiceFileWatcher
@@ -32,14 +31,13 @@ def test_a_stopped_stream_resumes_and_ignores_the_feed_sent_again(spark, data_di
 
 def test_watched_files_count_once_by_name(spark, example_files, tmp_path):
     inbox = tmp_path / "inbox"
-    claims = read_delivery(spark, example_files[0], CLAIMS)
 
     def catch_up(*arrivals):
         for name in arrivals:
             (inbox / name).parent.mkdir(parents=True, exist_ok=True)
             # The last line is cut short on purpose.
             (inbox / name).write_text(INVOICES_CSV + "I13,C000001\n")
-        job = InvoiceFileWatcher(spark, tmp_path / "state").initialize(claims)
+        job = InvoiceFileWatcher(spark, tmp_path / "state").initialize(example_files[0])
         job.start(text_lines(spark.readStream, inbox)).awaitTermination()
         return job
 
