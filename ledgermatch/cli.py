@@ -44,6 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     reconcile.add_argument("--output", required=True, help="the folder for the report and the tables")
     reconcile.add_argument("--strict", action="store_true", help="stop at a bad line instead of setting it aside")
     reconcile.add_argument("--float-money", action="store_true", help="compare doubles instead of exact cents")
+    reconcile.add_argument("--multi-line", action="store_true", help="let quoted values hold line feeds")
     reconcile.set_defaults(command=_reconcile)
 
     generate = commands.add_parser("generate", help="write synthetic patients, claims and invoices as CSV")
@@ -64,9 +65,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _reconcile(options: argparse.Namespace) -> None:
-    money = DoubleType() if options.float_money else MONEY
     run = reconcile_files(
-        build_session(), options.claims, options.invoices, options.output, strict=options.strict, money=money
+        build_session(),
+        options.claims,
+        options.invoices,
+        options.output,
+        strict=options.strict,
+        money=DoubleType() if options.float_money else MONEY,
+        multi_line=options.multi_line,
     )
     extras = ("rejected_claim_lines", "rejected_invoice_lines", "report_path")
     _print_json(run.record() | {name: getattr(run, name) for name in extras})

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgermatch.operators.joins import broadcast_if_small, lookup
+from ledgermatch.operators.joins import broadcast_if_small, lookup, stack
 from ledgermatch.schemas import CLAIMS, INVOICES
+from ledgermatch.session import side_by_side
 from ledgermatch.sources.csv_rules import describe_headers, parse_lines
 from ledgermatch.sources.scratch import materialize
 from ledgermatch.sources.tables import read_tables
@@ -50,4 +51,9 @@ def audit_files(lines: DataFrame, schema: StructType, kind: str) -> DataFrame:
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit each delivered file for header drift, rejected lines and being a copy of another."""
     claim_lines, invoice_lines = read_tables(spark, data_dir, "claim_csv_lines", "invoice_csv_lines")
-    return audit_files(claim_lines, CLAIMS, "claims").unionByName(audit_files(invoice_lines, INVOICES, "invoices"))
+    audits = side_by_side(
+        spark,
+        lambda: audit_files(claim_lines, CLAIMS, "claims"),
+        lambda: audit_files(invoice_lines, INVOICES, "invoices"),
+    )
+    return stack(*audits)

@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from ledgermatch.operators.joins import salted_join
 from ledgermatch.operators.ordered import previous_row, scan
 from ledgermatch.schemas import MONEY_TOTAL
+from ledgermatch.sources.scratch import materialize
 from ledgermatch.sources.tables import read_table, read_tables
 
 
 def repeated_ids(rows: DataFrame, key: str) -> DataFrame:
-    """The non-null values of `key` that are on more than one row."""
-    return rows.dropna(subset=[key]).groupBy(key).count().where(F.col("count") > 1).select(key)
+    """The non-null values of `key` that are on more than one row.
+
+    They are stored, so that when they are few, joining them back does not shuffle the wide rows.
+    """
+    return materialize(rows.dropna(subset=[key]).groupBy(key).count().where(F.col("count") > 1).select(key))
 
 
 def describe_repeats(rows: DataFrame, key: str, table_name: str) -> DataFrame:

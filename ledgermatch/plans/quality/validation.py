@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from ledgermatch.operators.joins import salted_join, stack
 from ledgermatch.plans.quality.repeats import repeated_ids
 from ledgermatch.schemas import BILL_TYPES, CLAIM_STATUSES, OLDEST_AGE, PAYMENT_STATUSES, YOUNGEST_AGE
 from ledgermatch.session import side_by_side
-from ledgermatch.sources.scratch import output_folder
+from ledgermatch.sources.scratch import materialize, output_folder
 from ledgermatch.sources.tables import read_tables, write_table
 
 
@@ -35,22 +36,27 @@ def validate(patients: DataFrame, claims: DataFrame, invoices: DataFrame, output
         "invoice_type": F.col("type_of_bill").isin(*BILL_TYPES),
         "invoice_status": F.col("payment_status").isin(*PAYMENT_STATUSES),
     }
-    claim_facts = _with_key_facts(claims, "claim_id", patients, "patient_id")
-    invoice_facts = _with_key_facts(invoices, "invoice_id", claims, "claim_id")
-    tallies = side_by_side(
-        claims.sparkSession,
-        lambda: _sort_out(patients, patient_rules, output_dir, "patients"),
-        lambda: _sort_out(claim_facts, claim_rules, output_dir, "claims"),
-        lambda: _sort_out(invoice_facts, invoice_rules, output_dir, "invoices"),
-    )
-    return stack(*tallies)
+
+    def check_claims() -> DataFrame:
+        marked = _with_key_facts(claims, "claim_id", patients, "patient_id")
+        return _sort_out(marked, claim_rules, output_dir, "claims")
+
+    def check_invoices() -> DataFrame:
+        marked = _with_key_facts(invoices, "invoice_id", claims, "claim_id")
+        return _sort_out(marked, invoice_rules, output_dir, "invoices")
+
+    check_patients = partial(_sort_out, patients, patient_rules, output_dir, "patients")
+    return stack(*side_by_side(claims.sparkSession, check_patients, check_claims, check_invoices))
 
 
 def _with_key_facts(rows: DataFrame, key: str, parents: DataFrame, parent_key: str) -> DataFrame:
+    """Only the exceptions are joined back, which are usually few enough to spare `rows` a shuffle."""
     repeated = repeated_ids(rows, key).withColumn("_is_unique", F.lit(False))
-    known = parents.select(parent_key).dropna().distinct().withColumn("_has_parent", F.lit(True))
-    marked = salted_join(salted_join(rows, repeated, [key]), known, [parent_key], sized_like=rows)
-    return marked.withColumn("_is_unique", F.coalesce("_is_unique", F.col(key).isNotNull()))
+    unknown = rows.select(parent_key).distinct().join(parents.select(parent_key).distinct(), parent_key, "left_anti")
+    orphaned = materialize(unknown).withColumn("_has_parent", F.lit(False))
+    marked = salted_join(salted_join(rows, repeated, [key]), orphaned, [parent_key], sized_like=rows)
+    facts = {"_is_unique": key, "_has_parent": parent_key}
+    return marked.withColumns({fact: F.coalesce(fact, F.isnotnull(column)) for fact, column in facts.items()})
 
 
 def _sort_out(rows: DataFrame, rules: Mapping[str, Column], output_dir: str, table: str) -> DataFrame:

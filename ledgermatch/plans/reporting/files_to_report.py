@@ -48,18 +48,19 @@ def reconcile_files(
     *,
     strict: bool = False,
     money: DataType = MONEY,
+    multi_line: bool = False,
 ) -> ReconciliationRun:
     """Reconcile the CSV files at two locations and write the results into `output_dir`.
 
     The run writes the folders `report`, `reconciled`, `statistics`, `rejected_claims` and
     `rejected_invoices`. A rerun replaces those and touches nothing else. With `strict`, a bad
     header or line raises `RejectedInputError` before anything is replaced. `money` is the type in
-    which amounts are read and compared.
+    which amounts are read and compared; `multi_line` is as in `read_delivery`.
     """
     claims, invoices = side_by_side(
         spark,
-        lambda: read_delivery(spark, claims_path, with_money_type(CLAIMS, money)),
-        lambda: read_delivery(spark, invoices_path, with_money_type(INVOICES, money)),
+        lambda: read_delivery(spark, claims_path, with_money_type(CLAIMS, money), multi_line),
+        lambda: read_delivery(spark, invoices_path, with_money_type(INVOICES, money), multi_line),
     )
     if strict:
         claims.require_clean()

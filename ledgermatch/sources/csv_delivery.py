@@ -1,4 +1,4 @@
-"""Reading delivered CSV files, one record per line, into accepted rows and rejected lines."""
+"""Reading delivered CSV files into accepted rows and rejected lines."""
 
 from __future__ import annotations
 
@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from ledgermatch.functions import exact_column
 from ledgermatch.operators.joins import broadcast_if_small, lookup
-from ledgermatch.sources.csv_rules import describe_headers, parse_lines
+from ledgermatch.schemas import require_columns
+from ledgermatch.sources.csv_rules import describe_headers, parse_lines, parse_values
+from ledgermatch.sources.csv_tables import DIALECT, read_csv
 from ledgermatch.sources.scratch import materialize
 
 # A file too large for one writer may come as parts that each start with the header, in folders
@@ -46,8 +49,15 @@ class Delivery:
         return self
 
 
-def read_delivery(spark: SparkSession, path: str, schema: StructType) -> Delivery:
-    """Screen the CSV files at `path`, which is a file, a folder or a glob, against `schema`."""
+def read_delivery(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> Delivery:
+    """Screen the CSV files at `path`, which is a file, a folder or a glob, against `schema`.
+
+    A record is one line unless `multi_line` lets quoted values hold line feeds. Each file is then
+    read by one task, and the files must be well formed, with one header and no carriage returns
+    at their line ends, as exports are.
+    """
+    if multi_line:
+        return _screen_values(read_csv(spark, path), schema)
     lines = text_lines(spark.read, path)
     return screen(lines, list_files(lines), schema)
 
@@ -101,6 +111,29 @@ def screen(lines: DataFrame, files: DataFrame, schema: StructType) -> Delivery:
     )
 
 
+def _screen_values(texts: DataFrame, schema: StructType) -> Delivery:
+    require_columns(texts, schema.names, "the CSV header")
+    is_good = F.col("reason").isNull()
+    checked = parse_values(texts, [exact_column(name) for name in schema.names], schema)
+    dialect = {option: str(value) for option, value in DIALECT.items()}
+    as_written = F.to_csv(F.struct(*map(exact_column, texts.columns)), dialect)
+    parsed = materialize(
+        checked.select(
+            _delivered_name(F.input_file_name()).alias("file_name"),
+            "reason",
+            "record",
+            F.when(~is_good, as_written).alias("line_text"),
+        )
+    )
+    state = "standard" if texts.columns == schema.names else "rearranged"
+    verdict = {"header_state": F.lit(state), "header_problem": F.lit(None).cast("string")}
+    return Delivery(
+        accepted=parsed.where(is_good).select("file_name", "record.*"),
+        rejected=parsed.where(~is_good).select("file_name", "line_text", "reason"),
+        headers=parsed.select("file_name").distinct().withColumns(verdict),
+    )
+
+
 def _delivered_name(path: Column) -> Column:
     # A folder's name was encoded for delivery, again as a partition value and again in this URI.
     folder_name = F.url_decode(F.url_decode(F.url_decode(F.regexp_extract(path, PART_PATH, 1))))

@@ -7,10 +7,14 @@ by each file's own header, and a value is either of its declared type or the lin
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType, StringType, StructType
 
+from ledgermatch.functions import exact_column
+
 FIELD = r'"([^"]*+(?:""[^"]*+)*+)"|([^",]*+)'
 WELL_FORMED_LINE = rf"\A(?:{FIELD})(?:,(?:{FIELD}))*+\z"
 
@@ -54,29 +58,32 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     Adds `record`, a struct of the typed values, and `reason`, which is null for a good line.
     """
     fields = F.col("_fields")
-    texts = {name: F.get(fields, F.get("positions", place)) for place, name in enumerate(schema.names)}
-    typed = {f"_typed_{place}": _typed(texts[field.name], field.dataType) for place, field in enumerate(schema)}
-    unreadable = [
-        F.when(F.isnull(column) & (texts[field.name] != ""), f"bad {field.name}")
-        for column, field in zip(typed, schema)
-        if not isinstance(field.dataType, StringType)
-    ]
     miscount = F.format_string("expected %d fields, found %d", "field_count", F.size(fields))
-    reason = F.coalesce(
+    fault = F.coalesce(
         "header_problem",
         F.when(F.col("line_text") == F.col("header"), "repeated header"),
         F.when(~F.is_valid_utf8("line_text"), "not UTF-8"),
         F.when(fields.isNull(), "stray or unclosed quote"),
         F.when(F.size(fields) != F.col("field_count"), miscount),
-        *unreadable,
-    )
-    record = F.struct(*(F.col(column).alias(name) for column, name in zip(typed, schema.names)))
-    return (
-        lines.where(~F.col("line_text").isin("", "\r"))
-        .withColumn("_fields", _fields(_without_carriage_return(F.col("line_text"))))
-        .withColumns(typed)
-        .select(*lines.columns, record.alias("record"), reason.alias("reason"))
     )
+    filled = lines.where(~F.col("line_text").isin("", "\r"))
+    split = filled.withColumn("_fields", _fields(_without_carriage_return(F.col("line_text"))))
+    texts = [F.get(fields, F.get("positions", place)) for place in range(len(schema))]
+    return parse_values(split, texts, schema, fault).drop("_fields")
+
+
+def parse_values(rows: DataFrame, texts: Sequence[Column], schema: StructType, *faults: Column) -> DataFrame:
+    """Add `record` and `reason` from one text per column of `schema`; other `faults` come first."""
+    typed = {f"_typed_{field.name}": _typed(text, field.dataType) for text, field in zip(texts, schema)}
+    values = [exact_column(name) for name in typed]
+    unreadable = [
+        F.when(value.isNull() & (text != ""), f"bad {field.name}")
+        for value, text, field in zip(values, texts, schema)
+        if not isinstance(field.dataType, StringType)
+    ]
+    record = F.struct(*(value.alias(name) for value, name in zip(values, schema.names)))
+    reason = F.coalesce(*faults, *unreadable)
+    return rows.withColumns(typed).withColumns({"record": record, "reason": reason}).drop(*typed)
 
 
 def _without_carriage_return(line: Column) -> Column:

@@ -43,10 +43,11 @@ def write_csv(
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read trusted CSV files whose header lists the columns of `schema` in order.
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read well-formed CSV files whose header lists the columns of `schema` in order.
 
-    Any other header, or a value of the wrong type, is an error.
+    Any other header, or a value of the wrong type, is an error. Without a schema the files must
+    share one header, and every column is text.
     """
     # Empty fields are always null. A marker that no value equals stops `""` from being null too.
     options = {**DIALECT, "nullValue": uuid.uuid4().hex}

@@ -1,6 +1,7 @@
 """Reading delivered CSV files and writing lossless ones. The faulty lines are made up for the tests."""
 
 import gzip
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -9,12 +10,14 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql.types import DateType, DecimalType, StringType
 
-from ledgermatch import PATIENTS, RejectedInputError, read_delivery
+from ledgermatch import CLAIMS, PATIENTS, MissingColumnError, RejectedInputError, read_delivery
 from ledgermatch.plans.intake.csv_export import export_tables_csv
 from ledgermatch.plans.intake.csv_load import load_csv
 from ledgermatch.schemas import MONEY, layout, with_money_type
-from ledgermatch.sources.csv_tables import read_csv, write_csv
+from ledgermatch.sources import csv_delivery
+from ledgermatch.sources.csv_tables import write_csv
 from ledgermatch.sources.line_archive import restore_files
+from ledgermatch.sources.scratch import materialize
 from ledgermatch.sources.tables import constant_table, read_table
 from tests.support.rows import joined_parts, ordered, tuples
 
@@ -96,6 +99,25 @@ def test_text_in_another_encoding_is_rejected_and_not_garbled(spark, tmp_path):
     assert (tuples(delivery.accepted, "name"), tuples(delivery.rejected, "reason")) == ([("plain",)], [("not UTF-8",)])
 
 
+def test_line_feeds_inside_quotes_on_request(spark, tmp_path):
+    path = deliver(tmp_path, f=["day,name,note,amount", ',"two', 'lines",,1.005', ', x ,,"1,000.50"'])
+    delivery = read_delivery(spark, path, SCHEMA, multi_line=True)
+    assert tuples(delivery.accepted) == [("f", "two\nlines", Decimal("1.01"), None)]
+    assert tuples(delivery.rejected) == [("f", ', x ,,"1,000.50"', "bad amount")]
+    with pytest.raises(MissingColumnError, match="patient_id, age"):
+        read_delivery(spark, path, PATIENTS, multi_line=True)
+
+
+def test_the_generated_parser_is_short_enough_for_the_jvm_to_compile(session_with, example_files, monkeypatch, capsys):
+    def explaining(rows):
+        rows.explain("codegen")
+        return materialize(rows)
+
+    monkeypatch.setattr(csv_delivery, "materialize", explaining)
+    read_delivery(session_with({"spark.sql.adaptive.enabled": "false"}), example_files[0], CLAIMS)
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_very_long_quoted_values(spark, tmp_path):
     path = deliver(tmp_path, f=[HEADER, '"' + 'x,""' * 100_000 + '",1,'])
     assert read_delivery(spark, path, SCHEMA).accepted.first().name == 'x,"' * 100_000
@@ -148,7 +170,8 @@ def test_export_is_lossless_and_replaces_only_its_own_folders(spark, data_dirs,
     for name in ("patients", "claims", "invoices"):
         original = read_table(spark, data_dirs["odd"], name)
         assert joined_parts(tmp_path / name).startswith(",".join(original.columns) + "\n")
-        assert tuples(read_csv(spark, tmp_path / name, original.schema)) == tuples(original.replace("", None))
+        reloaded = read_delivery(spark, tmp_path / name, original.schema, multi_line=True).require_clean()
+        assert tuples(reloaded.accepted.drop("file_name")) == tuples(original.replace("", None))
 
 
 def test_someone_elses_folder_is_never_overwritten(spark, data_dirs, tmp_path):
