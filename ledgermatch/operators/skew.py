@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ledgermatch.session import shuffle_partitions
 
-# A key with at most this many rows is never worth splitting.
+# A key with at most this many rows is never worth splitting. A negative number switches the
+# measuring off, for data that is known to have no hot keys.
 SMALL_GROUP_SETTING = "spark.ledgermatch.smallGroupRows"
 SMALL_GROUP_ROWS = 10_000
 
@@ -31,10 +32,13 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     decides how work is spread, never what is computed.
     """
     spark = rows.sparkSession
+    small = small_group_rows(spark)
+    if small < 0:
+        return None
     key_hash = F.xxhash64(*keys)
     bucket = F.pmod(key_hash, F.lit(BUCKETS))
     sizes = dict(rows.groupBy(bucket).count().collect())
-    share = max(small_group_rows(spark), sum(sizes.values()) // shuffle_partitions(spark))
+    share = max(small, sum(sizes.values()) // shuffle_partitions(spark))
     usual = median(sizes.get(number, 0) for number in range(BUCKETS))
     swollen = [number for number, size in sizes.items() if size > max(share, usual + share / 2)]
     if not swollen:

@@ -20,24 +20,26 @@ READABLE_FOLDER_LENGTH = 40
 def write_statements(reconciled: DataFrame, output_dir: str) -> DataFrame:
     """Write `statements`, `subtotals` and `index` into `output_dir`, and return the subtotals.
 
-    `statements` has one CSV folder per insurer, whose files in name order run by provider and
-    claim id; a large insurer is written by many tasks. `index` leads from insurer to folder. The
-    subtotals per provider are added up from the written files.
+    The first two have one CSV folder per insurer, and `index` leads from insurer to folder. A
+    statement's files, in name order, run by provider and claim id; a large insurer is written by
+    many tasks. The subtotals per provider are added up from the written files.
     """
     listed = reconciled.where(F.col("variance") != 0).select(
         *DETAIL_COLUMNS, _folder_name(F.col("insurance_company")).alias("insurer")
     )
     order = ["insurer", F.asc_nulls_last("provider_name"), F.asc_nulls_last("claim_id")]
-    ordered = in_ranges(listed, order).sortWithinPartitions(*order)
-    written = write_csv(ordered, output_dir, "statements", partition_by=["insurer"], quote_empty_text=True)
-    per_provider = written.groupBy("insurance_company", "provider_name").agg(
+    written = _write_per_insurer(in_ranges(listed, order).sortWithinPartitions(*order), output_dir, "statements")
+    per_provider = written.groupBy("insurer", "insurance_company", "provider_name").agg(
         F.count("*").alias("claim_count"), *discrepancy_amounts(), total("variance").alias("net_variance")
     )
-    subtotals = write_table(per_provider, output_dir, "subtotals")
-    folder = F.concat(F.lit("statements/insurer="), _folder_name(F.col("insurance_company")))
-    index = subtotals.select("insurance_company").distinct().withColumn("folder", folder)
-    write_csv(index, output_dir, "index", quote_empty_text=True)
-    return subtotals
+    subtotals = _write_per_insurer(per_provider.hint("rebalance", "insurer"), output_dir, "subtotals")
+    folder = F.concat(F.lit("statements/insurer="), "insurer").alias("folder")
+    write_csv(subtotals.select("insurance_company", folder).distinct(), output_dir, "index", quote_empty_text=True)
+    return subtotals.drop("insurer")
+
+
+def _write_per_insurer(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
+    return write_csv(rows, output_dir, name, partition_by=["insurer"], quote_empty_text=True)
 
 
 def _folder_name(insurer: Column) -> Column:

@@ -21,6 +21,9 @@ from ledgermatch.sources.folders import Folder
 
 FIRST_BATCH = "start"
 
+# Once a table has had this many appends, they are rewritten as one part. No row is rewritten twice.
+MOST_APPENDED_PARTS = 64
+
 
 class CommitLog:
     """The tables stored under `root`, for one writer at a time and any number of readers."""
@@ -68,10 +71,10 @@ class CommitLog:
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to `table`, and return them as stored."""
-        part = uuid.uuid4().hex
-        rows.write.parquet(f"{self.root}/{table}/{part}")
-        self._live_parts(table, rows)[part] = part
-        return self._read(table, [part])
+        appended = [part for part in self.parts(table) if part.startswith("appended-")]
+        if len(appended) >= MOST_APPENDED_PARTS:
+            self._add_part(table, self._read(table, appended), "combined", replacing=appended)
+        return self._add_part(table, rows, "appended" if self.parts(table) else "first")
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of `table`, and return them as stored."""
@@ -93,6 +96,15 @@ class CommitLog:
             if f"part={value}" in written:
                 parts[value] = f"{folder}/part={value}"
 
+    def _add_part(self, table: str, rows: DataFrame, kind: str, replacing: Iterable[str] = ()) -> DataFrame:
+        part = f"{kind}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.root}/{table}/{part}")
+        parts = self._live_parts(table, rows)
+        parts[part] = part
+        for replaced in replacing:
+            del parts[replaced]
+        return self._read(table, [part])
+
     def _live_parts(self, table: str, rows: DataFrame) -> dict[str, str]:
         return self._tables.setdefault(table, {"schema": rows.schema.jsonValue(), "parts": {}})["parts"]
 

@@ -31,11 +31,12 @@ def largest_partition_share(rows):
     return max(sizes) / sum(sizes)
 
 
-def test_only_keys_above_a_partitions_share_are_hot(spark, sliced_spark):
+def test_only_keys_above_a_partitions_share_are_hot(spark, sliced_spark, session_with):
     rows = skewed_rows(sliced_spark, 2000)
     assert tuples(rows.where(hot_key_test(rows, ["key"])).select("key").distinct()) == [("hot",), (None,)]
     assert hot_key_test(rows, ["id"]) is None
     assert hot_key_test(skewed_rows(spark, 2000), ["key"]) is None
+    assert hot_key_test(skewed_rows(session_with({"spark.ledgermatch.smallGroupRows": "-1"}), 2000), ["key"]) is None
 
 
 @pytest.mark.parametrize("by", [["key"], []])

@@ -14,7 +14,7 @@ from ledgermatch.plans.changes.incremental import StoredReconciliation
 from ledgermatch.plans.changes.merge import merge_feed
 from ledgermatch.schemas import CLAIM_CHANGES, INVOICE_FEED
 from ledgermatch.session import side_by_side
-from ledgermatch.sources import keyed_table
+from ledgermatch.sources import commit_log, keyed_table
 from ledgermatch.sources.commit_log import CommitLog
 from ledgermatch.sources.keyed_table import KeyedTable
 from ledgermatch.sources.merged_table import MergedTable
@@ -67,6 +67,16 @@ def test_a_writer_that_has_fallen_behind_is_refused(spark, tmp_path):
         pass
 
 
+def test_many_appends_are_combined_without_loss(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commit_log, "MOST_APPENDED_PARTS", 3)
+    log = CommitLog(spark, tmp_path)
+    for number in range(8):
+        with log.commit(str(number)):
+            assert tuples(log.append("numbers", spark.range(number, number + 1))) == [(number,)]
+    assert tuples(CommitLog(spark, tmp_path).read("numbers")) == [(number,) for number in range(8)]
+    assert len(log.parts("numbers")) == 4
+
+
 def test_folding_updates_keeps_values_and_deletions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "MOST_UPDATE_PARTS", 2)
     log = CommitLog(spark, tmp_path)
