@@ -1,8 +1,8 @@
 """Fitting linear models on banded features.
 
-Every feature is a category or a rounded number, so the training rows collapse into weighted
-cells whose number levels off as the data grows. MLlib iterates over those cells, and the rows
-themselves are read only to count them and to score them.
+Every feature is a category or a rounded number, so the rows collapse into weighted cells whose
+number levels off as the data grows. MLlib fits and scores those cells. The rows themselves are
+read only to count them and to look up their cell's score.
 
 Providers are too many for one coefficient each. Their record enters as a number instead, which is
 computed by an aggregate and a join and so never has to fit in the model.
@@ -56,35 +56,33 @@ class Examples:
 
 
 def class_probabilities(examples: Examples, classes: int) -> DataFrame:
-    """The rows to score, with `probabilities` for the labels 0 to `classes` - 1."""
-    indicators = [(F.col("label") == label).cast("double") for label in range(1, classes)]
-    rows, hasher = _prepare(examples, indicators)
-    cells = rows.dropna(subset=["label"]).groupBy(*hasher.getInputCols(), "label").agg(F.count("*").alias("weight"))
-    scored = _fit_and_score(LogisticRegression(), cells, range(classes), rows, hasher)
-    return scored.select(*examples.keep, vector_to_array(F.col("probability")).alias("probabilities"))
+    """The rows to score, with a `score` that lists the chances of the labels 0 to `classes` - 1."""
+    rows, features = _prepare(examples, [(F.col("label") == label).cast("double") for label in range(1, classes)])
+    cells = rows.groupBy(*features, "label").agg(F.count("*").alias("weight"))
+    scored = _fit_and_score(LogisticRegression(), cells, features, range(classes))
+    return _attach(rows, scored, features, vector_to_array(F.col("probability"))).select(*examples.keep, "score")
 
 
 def expected_shares(examples: Examples) -> DataFrame:
-    """The rows to score, with the expected `share` for a label that lies between 0 and 1."""
-    rows, hasher = _prepare(examples, [F.col("label")])
-    cells = (
-        rows.dropna(subset=["label"])
-        .groupBy(*hasher.getInputCols())
-        .agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+    """The rows to score, with a `score` that is the expected value of a label between 0 and 1."""
+    rows, features = _prepare(examples, [F.col("label")])
+    cells = rows.groupBy(*features, F.isnull("label").alias("to_score")).agg(
+        F.avg("label").alias("label"), F.count("*").alias("weight")
     )
-    scored = _fit_and_score(LinearRegression(), cells, (0, 1), rows, hasher)
-    return scored.select(*examples.keep, F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0)).alias("share"))
+    scored = _fit_and_score(LinearRegression(), cells, features, (0, 1))
+    share = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))
+    return _attach(rows, scored, features, share).select(*examples.keep, "score")
 
 
-def _prepare(examples: Examples, outcomes: Sequence[Column]) -> tuple[DataFrame, FeatureHasher]:
+def _prepare(examples: Examples, outcomes: Sequence[Column]) -> tuple[DataFrame, list[str]]:
+    """All rows with their `label` and feature columns, and the names of those columns."""
     categories = {f"category_{name}": value.cast("string") for name, value in examples.features.items()}
     fold = F.when(examples.label.isNotNull(), F.pmod(F.xxhash64(examples.keep[0]), F.lit(FOLDS))).otherwise(FOLDS)
     columns = {**categories, "label": examples.label.cast("double"), "fold": fold, "provider": F.col("provider_name")}
     rows = materialize(examples.rows.withColumns(columns).select(*examples.keep, *columns))
     records = _provider_records(rows.dropna(subset=["label"]), outcomes)
-    numbers = records.drop("provider", "fold").columns
-    hasher = FeatureHasher(numFeatures=FEATURE_SLOTS, inputCols=[*categories, *numbers], outputCol="features")
-    return lookup(rows, broadcast_if_small(records), ["provider", "fold"]), hasher
+    features = [*categories, *records.drop("provider", "fold").columns]
+    return lookup(rows, broadcast_if_small(records), ["provider", "fold"]), features
 
 
 def _provider_records(training: DataFrame, outcomes: Sequence[Column]) -> DataFrame:
@@ -111,18 +109,20 @@ def _provider_records(training: DataFrame, outcomes: Sequence[Column]) -> DataFr
 
 
 def _fit_and_score(
-    estimator: LogisticRegression | LinearRegression,
-    cells: DataFrame,
-    prior_labels: Sequence[int],
-    rows: DataFrame,
-    hasher: FeatureHasher,
+    estimator: LogisticRegression | LinearRegression, cells: DataFrame, features: list[str], labels: Sequence[int]
 ) -> DataFrame:
+    """The unlabelled cells, as scored by a model of the labelled ones."""
     # One featureless row for each label keeps the fit defined when history is short or one-sided.
-    prior = constant_table(cells.sparkSession, [(label, 1) for label in prior_labels], "label double, weight bigint")
+    prior = constant_table(cells.sparkSession, [(label, 1) for label in labels], "label double, weight bigint")
     cells = materialize(stack(cells, prior))
-    weight = cells.agg(F.sum("weight")).first()[0]
+    weight = cells.where(F.isnotnull("label")).agg(F.sum("weight")).first()[0]
     estimator.setParams(
         weightCol="weight", standardization=False, regParam=PENALTY / weight, maxIter=MOST_ITERATIONS, tol=TOLERANCE
     )
-    model = estimator.fit(hasher.transform(cells))
-    return model.transform(hasher.transform(rows.where(F.col("label").isNull())))
+    hashed = FeatureHasher(numFeatures=FEATURE_SLOTS, inputCols=features, outputCol="features").transform(cells)
+    return estimator.fit(hashed.where(F.isnotnull("label"))).transform(hashed.where(F.isnull("label")))
+
+
+def _attach(rows: DataFrame, scored_cells: DataFrame, features: list[str], score: Column) -> DataFrame:
+    scores = materialize(scored_cells.select(*features, score.alias("score")))
+    return lookup(rows.where(F.isnull("label")), broadcast_if_small(scores), features)

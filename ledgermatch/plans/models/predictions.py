@@ -35,7 +35,7 @@ def score_outcomes(claims: DataFrame, invoices: DataFrame, patients: DataFrame,
         },
         keep=["claim_id", "reconciliation_status"],
     )
-    chances = [F.get("probabilities", n).alias(f"p_{name.lower()}") for n, name in enumerate(RECONCILIATION_STATUSES)]
+    chances = [F.get("score", n).alias(f"p_{name.lower()}") for n, name in enumerate(RECONCILIATION_STATUSES)]
     return class_probabilities(examples, len(chances)).select(*examples.keep, *chances)
 
 
@@ -63,7 +63,7 @@ def estimate_benefits(claims: DataFrame, patients: DataFrame, cutoff: date = CUT
         features=_charge_features(),
         keep=["claim_id", "charges_amount", "benefit_amount"],
     )
-    expected = (charges * F.col("share").cast("decimal(7,6)")).cast(MONEY)
+    expected = (charges * F.col("score").cast("decimal(7,6)")).cast(MONEY)
     return expected_shares(examples).select(*examples.keep, expected.alias("expected_benefit"))
 
 
@@ -103,7 +103,7 @@ def _class_of(column: str, *values: str) -> Column:
 
 
 def _chance_of_second_class(examples: Examples, name: str) -> DataFrame:
-    return class_probabilities(examples, 2).select(*examples.keep, F.get("probabilities", 1).alias(name))
+    return class_probabilities(examples, 2).select(*examples.keep, F.get("score", 1).alias(name))
 
 
 def predict_reconciliation_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,8 @@ def _with_key_facts(rows: DataFrame, key: str, parents: DataFrame, parent_key: s
 
 
 def _sort_out(rows: DataFrame, rules: Mapping[str, Column], output_dir: str, table: str) -> DataFrame:
-    broken = F.array_compact(F.array(*(F.when(~holds.eqNullSafe(True), name) for name, holds in rules.items())))
+    names = F.concat_ws(",", *(F.when(~holds.eqNullSafe(True), name) for name, holds in rules.items()))
+    broken = F.when(names == "", F.array()).otherwise(F.split(names, ","))
     outcome = F.when(F.size("broken_rules") == 0, "passed").otherwise("quarantined")
     checked = rows.withColumn("broken_rules", broken).withColumn("outcome", outcome).drop("_is_unique", "_has_parent")
     written = write_table(checked, output_dir, table, partition_by=["outcome"])

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.money import float_to_money, total, total_where
 from ledgermatch.functions.variance import status_of
 from ledgermatch.operators.choose import latest
+from ledgermatch.operators.joins import salted_join, stack
 from ledgermatch.operators.reconcile import attach_sums, claim_balances, compare, reconcile
+from ledgermatch.plans.quality.repeats import repeated_ids
 from ledgermatch.schemas import PAYMENT_STATUSES, require_columns
+from ledgermatch.sources.scratch import materialize
 from ledgermatch.sources.tables import read_tables
 
 
@@ -31,13 +34,17 @@ def without_repeats(claims: DataFrame, invoices: DataFrame) -> DataFrame:
     The version kept is the latest, then the largest. Invoices without an id cannot be told from
     their repeats, so all of them stay.
     """
-    value, has_id = F.col("transaction_value"), F.col("invoice_id").isNotNull()
     preference = ["invoice_date", "transaction_value", "claim_id"]
-    kept = latest(invoices.where(has_id).select("invoice_id", *preference), ["invoice_id"], preference)
-    # Every row with an id is first booked as removed; the kept one is then moved back.
-    entries = invoices.select(
-        "claim_id", F.when(~has_id, value).alias("transaction_value"), F.when(has_id, value).alias("removed")
-    ).unionByName(kept.select("claim_id", "transaction_value", (-value).alias("removed")))
+    versions = invoices.select("invoice_id", *preference)
+    contested = materialize(salted_join(versions, repeated_ids(versions, "invoice_id"), ["invoice_id"], "left_semi"))
+    kept = latest(contested, ["invoice_id"], preference)
+
+    def removing(rows: DataFrame, amount: Column) -> DataFrame:
+        return rows.select("claim_id", (-amount).alias("transaction_value"), amount.alias("removed"))
+
+    # Only the few rows of repeated ids are compared: all are taken out, and the kept ones put back.
+    value = F.col("transaction_value")
+    entries = stack(invoices.select("claim_id", value), removing(contested, value), removing(kept, -value))
     balances = claim_balances(claims, entries, removed_value=total("removed"))
     return balances.select(*balances.drop("removed_value").columns, "removed_value")
 

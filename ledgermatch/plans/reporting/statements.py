@@ -12,7 +12,6 @@ from ledgermatch.plans.reconciliation.claims import reconcile_claims
 from ledgermatch.schemas import DETAIL_COLUMNS
 from ledgermatch.sources.csv_tables import write_csv
 from ledgermatch.sources.scratch import output_folder
-from ledgermatch.sources.tables import write_table
 
 READABLE_FOLDER_LENGTH = 40
 

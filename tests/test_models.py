@@ -98,6 +98,13 @@ def test_denial_scores_ignore_later_outcomes_and_all_benefits(spark, data_dirs):
     assert_same_rows(*scores)
 
 
+def test_nothing_is_learned_from_the_rows_that_are_scored(spark, data_dirs):
+    claims, patients = read_tables(spark, data_dirs["sf0.001"], "claims", "patients")
+    more_pending = claims.withColumns({"claim_id": F.lit("extra"), "claim_status": F.lit("Pending")})
+    crowded = score_denials(claims.union(more_pending), patients).where(~F.col("claim_id").eqNullSafe("extra"))
+    assert_same_rows(tuples(crowded), tuples(score_denials(claims, patients)))
+
+
 def test_without_history_every_claim_gets_even_odds(spark, data_dirs):
     scores = score_denials(*read_tables(spark, data_dirs["odd"], "claims", "patients"), cutoff=date(1900, 1, 1))
     assert tuples(scores.select("denial_probability").distinct()) == [(0.5,)]
