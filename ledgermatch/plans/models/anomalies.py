@@ -14,7 +14,7 @@ from ledgermatch.schemas import DENIED
 from ledgermatch.sources.scratch import materialize
 from ledgermatch.sources.tables import read_tables
 
-# The columns that make claims similar, and the signals that are checked among such claims.
+# The columns that make claims similar, and the signals that are compared among such claims.
 INSURANCE = ("insurance_company", "insurance_plan")
 PEERS = {("provider_name",): ("charges", "invoice_count", "refunds", "variance"), INSURANCE: ("coverage",)}
 
@@ -66,7 +66,8 @@ def _signals() -> dict[str, Column]:
     charges = F.col("charges_amount").cast("double")
     size = F.greatest(F.abs(charges), F.abs("benefit_amount"), F.lit(1.0))
     return {
-        "charges": charges,
+        # A credit note is measured by its size; with its sign, every one would top the list.
+        "charges": F.abs(charges),
         "invoice_count": F.col("invoice_count"),
         "refunds": F.col("refunded") / size,
         "variance": F.col("variance") / size,
