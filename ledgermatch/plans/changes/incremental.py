@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.functions.money import or_zero, total
 from ledgermatch.operators.feeds import CHANGES, POSTINGS
-from ledgermatch.operators.joins import lookup, stack, with_keys_in, without_keys_in
+from ledgermatch.operators.joins import lookup, stack, with_keys_in
 from ledgermatch.operators.reconcile import claim_balances, compare, reconcile
 from ledgermatch.plans.changes.batches import pending_months
 from ledgermatch.plans.reconciliation.claims import net_invoices
@@ -55,18 +55,22 @@ class StoredReconciliation:
                 lambda: self._changes.merge(changes),
                 lambda: self._book(self._ledger.merge_with_movements(postings)),
             )
-            claims = changed.withColumn("gone", CHANGES.deletes()).drop(*CHANGES.envelope)
-            only_rebooked = without_keys_in(self._reconciled.read(only=rebooked), changed, ["claim_id"])
-            affected = stack(claims, only_rebooked.withColumn("gone", F.lit(False)).select(*claims.columns))
-            booked = with_keys_in(self.log.read("journal"), stack(changed, rebooked), ["claim_id"])
-            totals = lookup(affected, net_invoices(booked).drop("invoice_count"), ["claim_id"])
-            renewed = compare(totals.withColumn("total_transaction_value", or_zero("total_transaction_value")))
-            self._reconciled.upsert(renewed, deleted=F.col("gone"))
+            self._reconciled.upsert(self._reconcile_anew(changed, rebooked), deleted=F.col("gone"))
 
     def read(self) -> DataFrame:
         """The reconciled claims as of the last complete batch."""
         return self._reconciled.read().drop("gone")
 
+    def _reconcile_anew(self, changed: DataFrame, rebooked: DataFrame) -> DataFrame:
+        """The rows of the claims that were changed or rebooked; a deleted claim has one that is `gone`."""
+        key = ["claim_id"]
+        claims = changed.withColumn("gone", CHANGES.deletes()).drop(*CHANGES.envelope)
+        only_rebooked = self._reconciled.read(only=rebooked.join(changed, key, "left_anti"))
+        affected = stack(claims, only_rebooked.withColumn("gone", F.lit(False)).select(*claims.columns))
+        booked = with_keys_in(self.log.read("journal"), stack(changed, rebooked), key)
+        totals = lookup(affected, net_invoices(booked).drop("invoice_count"), key, is_hot=self._reconciled.is_hot)
+        return compare(totals.withColumn("total_transaction_value", or_zero("total_transaction_value")))
+
     def _book(self, movements: DataFrame) -> DataFrame:
         """Add the net amount that ledger `movements` bring each claim to the journal."""
         net = total(F.col("sign") * F.col("transaction_value")).alias("transaction_value")

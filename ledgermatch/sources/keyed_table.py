@@ -30,6 +30,11 @@ class KeyedTable:
         self._updates_name = f"{name}_updates"
         self._keys = list(keys)
 
+    @cached_property
+    def is_hot(self) -> Column | None:
+        """The test for hot keys among the starting rows, which never change and are measured once."""
+        return hot_key_test(self._log.read(self._name), self._keys)
+
     def start(self, rows: DataFrame) -> DataFrame:
         """Store the starting rows, and return them as stored."""
         return self._log.replace(self._name, rows)
@@ -49,24 +54,24 @@ class KeyedTable:
         if not self._log.parts(self._updates_name):
             return None
         rows = self._log.read(self._updates_name)
-        return rows if only is None else with_keys_in(rows, only, self._keys, self._is_hot)
+        return rows if only is None else with_keys_in(rows, only, self._keys, self.is_hot)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those whose key occurs in `only`."""
         starting, history = self._log.read(self._name), self.history(only)
         if history is None:
-            return starting if only is None else with_keys_in(starting, only, self._keys, self._is_hot)
+            return starting if only is None else with_keys_in(starting, only, self._keys, self.is_hot)
         if only is None:
-            untouched = without_keys_in(starting, history, self._keys, self._is_hot)
+            untouched = without_keys_in(starting, history, self._keys, self.is_hot)
         else:
             wanted = without_keys_in(only.select(*self._keys).distinct(), history, self._keys)
-            untouched = lookup(starting, wanted, self._keys, "left_semi", self._is_hot)
+            untouched = lookup(starting, wanted, self._keys, "left_semi", self.is_hot)
         return stack(untouched, self._newest(history).where(~F.col("_deleted")).drop("_batch", "_deleted"))
 
     def frozen(self) -> KeyedTable:
         """A view for reading that stays as the table is now."""
         view = copy.copy(self)
-        view._log, view._is_hot = self._log.frozen(self._name, self._updates_name), self._is_hot
+        view._log, view.is_hot = self._log.frozen(self._name, self._updates_name), self.is_hot
         return view
 
     def _newest(self, history: DataFrame) -> DataFrame:
@@ -74,9 +79,4 @@ class KeyedTable:
         if len(self._log.parts(self._updates_name)) == 1:
             return history
         newest = history.groupBy(*self._keys).agg(F.max("_batch").alias("_batch"))
-        return lookup(history, newest, [*self._keys, "_batch"], "left_semi", self._is_hot)
-
-    @cached_property
-    def _is_hot(self) -> Column | None:
-        # The starting rows never change, so they are measured once.
-        return hot_key_test(self._log.read(self._name), self._keys)
+        return lookup(history, newest, [*self._keys, "_batch"], "left_semi", self.is_hot)

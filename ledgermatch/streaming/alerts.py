@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.functions.money import or_zero, total
 from ledgermatch.operators.choose import earliest
-from ledgermatch.operators.joins import lookup, without_keys_in
+from ledgermatch.operators.joins import salted_join, without_keys_in
 from ledgermatch.operators.ordered import running_sum, scan
 from ledgermatch.operators.reconcile import claim_balances
 from ledgermatch.session import side_by_side
@@ -69,7 +69,7 @@ def find_crossings(postings: DataFrame, balances: DataFrame) -> DataFrame:
     running = scan(postings, ["claim_id"], ARRIVAL, added=running_sum("transaction_value"))
     excess = F.col("variance") + F.col("added")
     return (
-        lookup(running, balances, ["claim_id"], "inner")
+        salted_join(running, balances, ["claim_id"], "inner", sized_like=postings)
         .where((excess > 0) & (excess <= or_zero("transaction_value")))
         .select(
             "posting_id",

@@ -33,7 +33,7 @@ def add_to_balances(balances: KeyedTable, changes: DataFrame) -> None:
     added = {name: f"added_{name}" for name in changes.drop("claim_id").columns}
     changes = materialize(changes.dropna(subset=["claim_id"]).withColumnsRenamed(added))
     before = balances.read(only=changes)
-    after = lookup(before, changes, ["claim_id"]).withColumns(
+    after = lookup(before, changes, ["claim_id"], is_hot=balances.is_hot).withColumns(
         {name: F.col(name) + F.col(change) for name, change in added.items()}
     )
     balances.upsert(compare(after.select(*before.columns)))
