@@ -6,23 +6,18 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from ledgermatch.operators.reconcile import reconcile
 from ledgermatch.plans.reporting.html_report import write_report
-from ledgermatch.plans.reporting.statistics import headline_figures, statistics_record, summarise
+from ledgermatch.plans.reporting.statistics import headline, statistics_record, summarise
 from ledgermatch.schemas import CLAIMS, INVOICES, MONEY, with_money_type
 from ledgermatch.session import side_by_side
 from ledgermatch.sources.csv_delivery import read_delivery
 from ledgermatch.sources.line_archive import restored_folder
 from ledgermatch.sources.scratch import output_folder
-from ledgermatch.sources.tables import constant_table, write_table
-
-HEADLINE = """
-    total_claims bigint, balanced bigint, balanced_pct double, overpaid bigint, overpaid_pct double,
-    underpaid bigint, underpaid_pct double, total_overpaid_amount decimal(38,2),
-    total_underpaid_amount decimal(38,2), rejected_claim_lines bigint, rejected_invoice_lines bigint
-"""
+from ledgermatch.sources.tables import write_table
 
 
 @dataclass(frozen=True)
@@ -84,5 +79,5 @@ def reconcile_files_to_report(spark: SparkSession, data_dir: str, output_dir: st
         lambda: restored_folder(spark, data_dir, "invoice_csv_lines"),
     )
     run = reconcile_files(spark, claims_path, invoices_path, output_folder(spark, output_dir, "reconciliation"))
-    figures, schema = {**headline_figures(run.statistics), **vars(run)}, StructType.fromDDL(HEADLINE)
-    return constant_table(spark, [[figures[name] for name in schema.names]], schema)
+    rejected = {"rejected_claim_lines": run.rejected_claim_lines, "rejected_invoice_lines": run.rejected_invoice_lines}
+    return headline(run.statistics).withColumns({name: F.lit(count).cast("long") for name, count in rejected.items()})

@@ -46,14 +46,16 @@ def summarise(reconciled: DataFrame, top_providers: int = TOP_PROVIDERS) -> Data
     )
 
 
-def headline_figures(statistics: DataFrame) -> dict[str, Any]:
-    """The nine scalars among the rows of `summarise`: claims, status counts and shares, amounts."""
-    rows = {row.label: row for row in statistics.where(F.col("section").isin("all", "reconciliation")).collect()}
-    figures = {"total_claims": rows["all"].claim_count}
+def headline(statistics: DataFrame) -> DataFrame:
+    """The nine scalars among the rows of `summarise`, as one row: counts, shares and amounts."""
+    cells = {"total_claims": ("all", "claim_count")}
     for status in RECONCILIATION_STATUSES:
-        figures[status.lower()] = rows[status].claim_count
-        figures[f"{status.lower()}_pct"] = rows[status].pct
-    return figures | {f"total_{status.lower()}_amount": rows[status].amount for status in (OVERPAID, UNDERPAID)}
+        cells[status.lower()] = (status, "claim_count")
+        cells[f"{status.lower()}_pct"] = (status, "pct")
+    cells |= {f"total_{status.lower()}_amount": (status, "amount") for status in (OVERPAID, UNDERPAID)}
+    return statistics.where(F.col("section").isin("all", "reconciliation")).agg(
+        *(F.max(F.when(F.col("label") == label, F.col(column))).alias(name) for name, (label, column) in cells.items())
+    )
 
 
 def statistics_record(statistics: DataFrame, max_rows: int = MOST_RECORD_ROWS) -> dict[str, Any]:
@@ -72,7 +74,7 @@ def statistics_record(statistics: DataFrame, max_rows: int = MOST_RECORD_ROWS) -
             for row in sorted((row for row in rows if row.section == section), key=lambda row: row.variance_rank)
         ]
 
-    return headline_figures(statistics) | {
+    return headline(statistics).first().asDict() | {
         "claim_status_counts": {row.label: row.claim_count for row in rows if row.section == "claim_status"},
         "top_providers": ranked("provider", "provider_name"),
         "insurance_stats": ranked("insurer", "insurance_company", "avg_variance"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import copy
 import json
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -42,6 +43,8 @@ class CommitLog:
 
         Reads inside the block already see its writes. Different tables may be written at once.
         """
+        if not re.fullmatch(r"[\w.+-]*", batch):
+            raise ValueError(f"a batch's name becomes a file name, so it cannot be {batch!r}")
         before = copy.deepcopy(self._tables)
         try:
             yield

@@ -59,6 +59,11 @@ def test_a_failed_batch_leaves_no_trace(spark, tmp_path):
         assert (reader.batches, tuples(reader.read("numbers"))) == (["first"], [(0,), (1,)])
 
 
+def test_a_batch_name_cannot_lead_out_of_the_log(spark, tmp_path):
+    with pytest.raises(ValueError, match="file name"), CommitLog(spark, tmp_path).commit("../2025/01"):
+        pass
+
+
 def test_a_writer_that_has_fallen_behind_is_refused(spark, tmp_path):
     one, other = CommitLog(spark, tmp_path), CommitLog(spark, tmp_path)
     with one.commit("first"):
