@@ -40,6 +40,10 @@ class Folder:
         """Whether anything has this path."""
         return self._files.exists(self._locate())
 
+    def qualified_path(self) -> str:
+        """The absolute path with its file system, which means the same on every machine."""
+        return self._files.makeQualified(self._locate()).toString()
+
     def create(self) -> Folder:
         """Make this folder if it does not exist."""
         self._files.mkdirs(self._locate())
