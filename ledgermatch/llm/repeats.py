@@ -125,7 +125,11 @@ def _runs(symbols: Ragged, windows: Windows) -> Iterator[tuple[np.ndarray, ...]]
         within_text = base + starts < after[symbols.row_at(base + starts)]
         starts, ends = starts[within_text], ends[within_text]
 
-        # Periodic text keeps one stem for ever, so such a run is cut to the length that others can have.
+        # A run whose stem occurs in it twice may repeat within itself. As two spans, its stem is seen to recur.
+        periodic = starts[anchors[starts] != anchors[ends - 1]] + 1
+        starts, ends = (np.sort(np.append(edges, periodic)) for edges in (starts, ends))
+
+        # Such a run can go on for ever, so it is also cut to the length that others can have.
         pieces = -((starts - ends) // choices)
         starts = np.repeat(starts, pieces) + choices * ranges(np.zeros_like(pieces), pieces)
         counts = np.minimum(np.repeat(ends, pieces) - starts, choices)

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermatch.functions.money import or_zero
 from ledgermatch.llm.ragged import SPANS_TYPE, Ragged, Spans
 from ledgermatch.llm.repeats import Windows, anchored_spans, repeated_ranges
 from ledgermatch.llm.tables import distil, keyed_texts, settings, unshield, with_results
@@ -75,20 +76,18 @@ class SuffixIndex:
         anchored_spans(keyed_texts(docs), self.windows).write.parquet(f"{self._folder}/{batch}/spans")
         with settings(self.spark, TRUST_STORED_ORDER), ExitStack() as tables:
             size, place = 1, f"{batch}/array"
-            self._store_array(self._read("spans", [batch]).withColumn("occurrences", F.lit(1)), place)
+            self._store_array(_entries(self._read("spans", [batch])).repartition(self._state["buckets"], *SUFFIX), place)
             new = tables.enter_context(self._array(place))
             older = [tables.enter_context(self._array(stored)) for _, stored in levels]
 
             matches = stack(new.where(F.col("occurrences") > 1), *(_merge_scan(new, level) for level in older))
             matches.drop("occurrences").write.parquet(f"{self._folder}/{batch}/matches")
 
-            merging = [new]
             while levels and levels[-1][0] == size:
                 size += levels.pop()[0]
-                merging.append(older.pop())
-            if size > 1:
-                place = f"{batch}/level"
-                self._store_array(stack(*merging), place)
+                place = f"{batch}/level-{size}"
+                self._store_array(_merge(new, older.pop()), place)
+                new = tables.enter_context(self._array(place))
 
         state = self._state | {"batches": [*self._state["batches"], batch], "levels": [*levels, (size, place)]}
         self._manifests.publish_text(f"{len(state['batches']):08d}.json", json.dumps(state))
@@ -113,14 +112,8 @@ class SuffixIndex:
         columns = "stem long, doc_id long, anchor int, earlier_doc_id long, earlier_anchor int"
         return self._read("matches", batches, columns)
 
-    def _store_array(self, suffixes: DataFrame, place: str) -> None:
-        entries = suffixes.groupBy(*SUFFIX).agg(
-            F.min("doc_id").cast("long").alias("doc_id"),
-            F.min_by("anchor", "doc_id").alias("anchor"),
-            F.sum("occurrences").alias("occurrences"),
-        )
-        buckets = self._state["buckets"]
-        writer = entries.repartition(buckets, *SUFFIX).write.bucketBy(buckets, *SUFFIX).sortBy(*SUFFIX)
+    def _store_array(self, entries: DataFrame, place: str) -> None:
+        writer = entries.write.bucketBy(self._state["buckets"], *SUFFIX).sortBy(*SUFFIX)
         with self._table_name() as name:
             writer.saveAsTable(name, "parquet", path=f"{self._folder}/{place}")
 
@@ -166,6 +159,23 @@ def remove_repeated_bytes(docs: DataFrame, windows: Windows = Windows(REPEAT_BYT
     return _cut(docs, distil(spark, build))
 
 
+def _entries(spans: DataFrame) -> DataFrame:
+    """One entry for each distinct suffix, with a place where it starts."""
+    return spans.groupBy(*SUFFIX).agg(
+        F.min("doc_id").cast("long").alias("doc_id"),
+        F.min_by("anchor", "doc_id").alias("anchor"),
+        F.count("*").alias("occurrences"),
+    )
+
+
+def _merge(newer: DataFrame, older: DataFrame) -> DataFrame:
+    """The entries of two arrays. A suffix that is in both keeps its older place."""
+    entry = F.struct("doc_id", "anchor", "occurrences")
+    new, old = newer.select(*SUFFIX, entry.alias("new")), older.select(*SUFFIX, entry.alias("old"))
+    merged = F.coalesce("old", "new").withField("occurrences", or_zero("old.occurrences") + or_zero("new.occurrences"))
+    return new.join(old.hint("merge"), list(SUFFIX), "full").withColumn("entry", merged).select(*SUFFIX, "entry.*")
+
+
 def _merge_scan(new: DataFrame, level: DataFrame) -> DataFrame:
     earlier = level.select(*SUFFIX, F.col("doc_id").alias("earlier_doc_id"), F.col("anchor").alias("earlier_anchor"))
     return new.join(earlier.hint("merge"), list(SUFFIX))
