@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.operators.joins import lookup, salted_join
+from ledgermatch.operators.skew import hot_key_test
 from ledgermatch.sources.scratch import materialize
 
 
@@ -25,7 +26,8 @@ def component_roots(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
     while not _forms_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        is_hub = hot_key_test(_ends(edges), ["node"])
+        edges = materialize(_small_star(_large_star(edges, is_hub), is_hub))
     return edges.toDF("node", "root")
 
 
@@ -37,24 +39,27 @@ def links_within(rows: DataFrame, by: Sequence[str], node: str) -> DataFrame:
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("smallest"))
+    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("smallest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, is_hub: Column | None) -> DataFrame:
     """Point the larger neighbours of every node at its smallest neighbour."""
-    onward = _smallest_neighbours(edges).withColumnRenamed("high", "low")
-    return lookup(edges, onward, ["low"]).select("high", F.coalesce("smallest", "low").alias("low")).distinct()
+    onward = lookup(edges.withColumnRenamed("low", "node"), _smallest_neighbours(edges), ["node"], is_hot=is_hub)
+    return onward.select("high", F.coalesce("smallest", "node").alias("low")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, is_hub: Column | None) -> DataFrame:
     """Point every node, and its smaller neighbours, at the smallest of them."""
-    moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    with_smallest = lookup(edges, _smallest_neighbours(edges), ["high"])
-    return with_smallest.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
+    moved = F.when(F.col("low") == F.col("smallest"), F.col("node")).otherwise(F.col("low"))
+    paired = lookup(edges.withColumnRenamed("high", "node"), _smallest_neighbours(edges), ["node"], is_hot=is_hub)
+    return paired.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
+
+
+def _ends(edges: DataFrame) -> DataFrame:
+    return edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
 
 
 def _forms_stars(edges: DataFrame) -> bool:
     """Whether every node that points at a smaller one has no other edge."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
+    degrees = _ends(edges).groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
     return degrees.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()

@@ -5,16 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.functions import exact_column
-from ledgermatch.operators.skew import hot_key_test
+from ledgermatch.operators.skew import hot_key_test, tasks_per_key
 from ledgermatch.session import shuffle_partitions
 
 LARGEST_BROADCAST_SETTING = "spark.ledgermatch.largestBroadcastBytes"
 LARGEST_BROADCAST_BYTES = 256 * 2**20
 
+# A row of a broadcast bitmap, 64 bits and their number, takes about this much with its share of the hash table.
+BITMAP_ROW_BYTES = 64
+
 
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", sized_like: DataFrame | None = None
@@ -22,11 +25,12 @@ def salted_join(
     """Attach to `rows` the columns of `table`, which has one or a few rows for each key.
 
     The columns of `rows` keep their order, and null matches nothing. The keys of `rows` are
-    measured first, or those of `sized_like` if that is cheaper to read. Hot keys are salted.
-    Without any, this is a plain join, which reuses an existing partitioning or bucketing.
+    measured first, or those of `sized_like` if that is cheaper to read. Each hot key is salted by its
+    size. Without any, this is a plain join, which reuses an existing partitioning or bucketing.
     """
     columns = [*rows.columns, *table.drop(*keys).columns]
-    rows, table, keys = _salted(rows, table, keys, hot_key_test(rows if sized_like is None else sized_like, keys))
+    rows, table, measured = _with_common_types(keys, rows, table, rows if sized_like is None else sized_like)
+    rows, table, keys = _salted(rows, table, keys, tasks_per_key(measured, keys))
     return rows.join(table, keys, how).select(*map(exact_column, columns))
 
 
@@ -40,10 +44,22 @@ def lookup(
     shuffle. A plain equality would reuse the partitioning of an aggregated `table` and so prevent
     that; the null-safe equality gives each side its own shuffle.
     """
-    left, right, keys = _salted(rows, table, keys, is_hot)
+    if is_hot is not None:
+        salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+        rows, table, keys = _salted(*_with_common_types(keys, rows, table), keys, salts)
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), same_key, how).drop("_salt", *aliases.values())
+    return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop("_salt", *aliases.values())
+
+
+def measured_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", sized_like: DataFrame | None = None
+) -> DataFrame:
+    """A `lookup` in a stored `table`, which is broadcast if its size allows. If not, hot keys are salted."""
+    marked = broadcast_if_small(table)
+    if marked is not table:
+        return lookup(rows, marked, keys, how)
+    return lookup(rows, table, keys, how, hot_key_test(rows if sized_like is None else sized_like, keys))
 
 
 def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str], is_hot: Column | None = None) -> DataFrame:
@@ -56,14 +72,37 @@ def without_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str], is_h
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti", is_hot)
 
 
+def probably_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """All rows whose `key` occurs in `other`, and a few more, found without shuffling them.
+
+    The keys are broadcast as a Bloom filter with one hash. Its size is fixed by the broadcast limit,
+    so with very many keys it lets more rows through instead of growing.
+    """
+    rows, other = _with_common_types([key], rows, other)
+    key_hash = F.xxhash64(key)
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(max(largest_broadcast(rows.sparkSession) // BITMAP_ROW_BYTES, 1)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
+    bitmap = other.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """A stored `table` marked for broadcast if its measured size allows, otherwise unmarked.
 
     For joins in which shuffling the other side costs far more than Spark's own threshold assumes.
     """
-    largest = int(table.sparkSession.conf.get(LARGEST_BROADCAST_SETTING, str(LARGEST_BROADCAST_BYTES)))
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(table) if (size or 0) <= largest else table
+    size = table.agg(measured_size()).first()[0]
+    return F.broadcast(table) if size <= largest_broadcast(table.sparkSession) else table
+
+
+def measured_size() -> Column:
+    """Aggregate: a generous estimate of the bytes that all columns take in memory."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
+
+
+def largest_broadcast(spark: SparkSession) -> int:
+    """The `measured_size` up to which a table is broadcast."""
+    return int(spark.conf.get(LARGEST_BROADCAST_SETTING, str(LARGEST_BROADCAST_BYTES)))
 
 
 def stack(*tables: DataFrame) -> DataFrame:
@@ -71,17 +110,25 @@ def stack(*tables: DataFrame) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
 
 
+def _with_common_types(keys: Sequence[str], *sides: DataFrame) -> Sequence[DataFrame]:
+    """Hot keys are known by their hash, on which the sides agree only if their types do."""
+    if len({tuple(dict(side.dtypes)[key] for key in keys) for side in sides}) == 1:
+        return sides
+    common = stack(*(side.select(*keys) for side in sides)).schema
+    return [side.withColumns({key.name: F.col(key.name).cast(key.dataType) for key in common}) for side in sides]
+
+
 def _salted(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], is_hot: Column | None
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salts: Column | None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides and their join keys, with hot rows spread out and only their partners copied.
+    """Both sides and their join keys, with each key's rows spread over its `salts` and its partners copied.
 
-    The salt is the source partition, which unlike a random number survives the retry of a task.
+    A row's salt comes from its values and its source partition. Unlike a random number, these are
+    the same when a lost task is run again.
     """
-    # Hot keys are known by their hash, which both sides agree on only if their types do.
-    if is_hot is None or rows.select(*keys).dtypes != table.select(*keys).dtypes:
+    if salts is None:
         return rows, table, list(keys)
-    salts = shuffle_partitions(rows.sparkSession)
-    spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return spread, copied, [*keys, "_salt"]
+    values = (exact_column(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    salt = F.when(salts > 1, F.pmod(F.hash(*values).cast("long") + F.spark_partition_id(), salts)).otherwise(0)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn("_salt", salt.cast("int")), copied, [*keys, "_salt"]

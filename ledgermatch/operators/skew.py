@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from statistics import median
 
@@ -26,15 +27,37 @@ def small_group_rows(spark: SparkSession) -> int:
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition met by the keys with more than a shuffle partition's share of `rows`.
 
-    Returns None if there is no such key. Rows are first counted in a fixed number of hash
-    buckets, which shuffles next to nothing; keys are then counted only in buckets that stand out.
-    There are fewer hot keys than shuffle partitions, which bounds what is fetched. The answer only
-    decides how work is spread, never what is computed.
+    Returns None if there is no such key. The answer only decides how work is spread, never what
+    is computed.
+    """
+    shares = _shares_of_hot_keys(rows, keys)
+    return F.xxhash64(*keys).isin(list(shares)) if shares else None
+
+
+def tasks_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Over how many tasks each key of `rows` should be spread; None if one is enough for all.
+
+    A hot key is cut into quarter shares, since its pieces land on top of other keys and of each other.
+    """
+    shares = _shares_of_hot_keys(rows, keys)
+    if not shares:
+        return None
+    key_hash, hashes = F.xxhash64(*keys), F.lit(list(shares)).cast("array<long>")
+    tasks = F.map_from_arrays(hashes, F.lit([math.ceil(4 * share) for share in shares.values()]))
+    return F.when(key_hash.isin(list(shares)), tasks[key_hash]).otherwise(1)
+
+
+def _shares_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The hash of each hot key, and how many partitions' shares of `rows` it has.
+
+    Rows are first counted in a fixed number of hash buckets, which shuffles next to nothing; keys
+    are then counted only in buckets that stand out. There are fewer hot keys than shuffle
+    partitions, which bounds what is fetched.
     """
     spark = rows.sparkSession
     small = small_group_rows(spark)
     if small < 0:
-        return None
+        return {}
     key_hash = F.xxhash64(*keys)
     bucket = F.pmod(key_hash, F.lit(BUCKETS))
     sizes = dict(rows.groupBy(bucket).count().collect())
@@ -42,6 +65,6 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     usual = median(sizes.get(number, 0) for number in range(BUCKETS))
     swollen = [number for number, size in sizes.items() if size > max(share, usual + share / 2)]
     if not swollen:
-        return None
+        return {}
     hot = rows.where(bucket.isin(swollen)).groupBy(key_hash).count().where(F.col("count") > share).collect()
-    return key_hash.isin([row[0] for row in hot]) if hot else None
+    return {key: count / share for key, count in hot}

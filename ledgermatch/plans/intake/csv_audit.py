@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgermatch.operators.joins import broadcast_if_small, lookup, stack
+from ledgermatch.operators.joins import lookup, measured_lookup, stack
 from ledgermatch.schemas import CLAIMS, INVOICES
 from ledgermatch.session import side_by_side
 from ledgermatch.sources.csv_rules import describe_headers, parse_lines
@@ -26,7 +26,7 @@ def audit_files(lines: DataFrame, schema: StructType, kind: str) -> DataFrame:
     files = materialize(describe_headers(contents.join(headers, "file_name", "left"), schema))
 
     data_lines = lines.where(F.col("line_no") != 1)
-    described = lookup(data_lines, broadcast_if_small(files.drop("content")), ["file_name"])
+    described = measured_lookup(data_lines, files.drop("content"), ["file_name"])
     counts = (
         parse_lines(described, schema)
         .groupBy("file_name")

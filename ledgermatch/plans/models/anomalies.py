@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.bands import signed_log
-from ledgermatch.operators.joins import broadcast_if_small, lookup
+from ledgermatch.operators.joins import measured_lookup
 from ledgermatch.operators.ordered import row_number, scan
 from ledgermatch.operators.reconcile import attach_sums, compare
 from ledgermatch.plans.variance.patients import with_plan
@@ -82,7 +82,7 @@ def _less_peer_medians(rows: DataFrame, min_peers: int) -> DataFrame:
     for similar, names in PEERS.items():
         peers = rows.groupBy(*similar).agg(F.count("*").alias("peers"), *(medians[name] for name in names))
         norms = materialize(peers.where(F.col("peers") >= min_peers).drop("peers"))
-        compared = lookup(compared, broadcast_if_small(norms), similar)
+        compared = measured_lookup(compared, norms, similar, sized_like=rows)
     usual = {f"{name}_signal": F.coalesce(f"{name}_median", F.lit(median)) for name, median in overall.items()}
     return compared.withColumns({signal: F.col(signal) - median for signal, median in usual.items()})
 
