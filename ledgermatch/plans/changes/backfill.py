@@ -10,39 +10,45 @@ from pyspark.sql import functions as F
 from ledgermatch.functions.dates import month_label
 from ledgermatch.functions.money import total
 from ledgermatch.functions.variance import status_counts
+from ledgermatch.operators.joins import probably_in
 from ledgermatch.operators.reconcile import reconcile
-from ledgermatch.plans.reconciliation.claims import net_invoices
-from ledgermatch.sources.commit_log import CommitLog
-from ledgermatch.sources.scratch import materialize, output_folder
+from ledgermatch.sources.commit_log import PARTITION, CommitLog
+from ledgermatch.sources.scratch import output_folder
 from ledgermatch.sources.tables import read_tables
 
 TABLE = "reconciled"
+UNDATED = "unknown"
 
 
-def backfill(
-    claims: DataFrame, invoices: DataFrame, state_dir: str, redo: Collection[str] = (), months_per_commit: int = 12
-) -> DataFrame:
+def backfill(claims: DataFrame, invoices: DataFrame, state_dir: str, redo: Collection[str] = ()) -> DataFrame:
     """Store the months of service that `state_dir` lacks, and those in `redo`; return all rows.
 
-    Months are written like `2024-07`; undated claims fall under `unknown`. They are recorded as
-    finished `months_per_commit` at a time: fewer lose less work in a stop, more need fewer passes
-    over the claims. The invoices are summed once for the whole run.
+    Months are written like `2024-07`; undated claims fall under `unknown`. The months that are due
+    are reconciled in one pass, which reads only their range of dates and sums only their claims'
+    invoices. Each is then recorded as finished by a commit of its own.
     """
     log = CommitLog(claims.sparkSession, state_dir)
-    service_month = F.coalesce(month_label("date_of_service"), F.lit("unknown"))
-    present = {row[0] for row in claims.select("date_of_service").distinct().select(service_month).distinct().collect()}
-    months = sorted((present - set(log.parts(TABLE))) | set(redo))
-    if log.batches and not months:
+    day = F.col("date_of_service")
+    service_month = F.coalesce(month_label(day), F.lit(UNDATED))
+    first_and_last = F.array(F.unix_date(F.min(day)), F.unix_date(F.max(day)))
+    days_of = dict(claims.select(day).distinct().groupBy(service_month).agg(first_and_last).collect())
+    due = sorted((days_of.keys() - log.partitions(TABLE).keys()) | set(redo))
+    if log.count and not due:
         return log.read(TABLE)
 
-    totals = materialize(net_invoices(invoices))
-    reconciled = reconcile(claims.withColumn("service_month", service_month), totals, amount="total_transaction_value")
-    for start in range(0, max(len(months), 1), months_per_commit):
-        group = months[start : start + months_per_commit]
-        # Rebalancing gives a month few files and still splits one that is too large for a task.
-        rows = reconciled.where(F.col("service_month").isin(group)).hint("rebalance", "service_month")
-        with log.commit("-to-".join(group[:1] + group[1:][-1:])):
-            log.replace_partitions(TABLE, rows, "service_month", group)
+    if days_of.keys() - due:
+        days = [number for month in (days_of.keys() & due) - {UNDATED} for number in days_of[month]]
+        first, last = (F.date_from_unix_date(F.lit(pick(days, default=None))) for pick in (min, max))
+        in_range = day.between(first, last) | F.lit(UNDATED in due) & day.isNull()
+        claims = claims.where(in_range & service_month.isin(due))
+        invoices = probably_in(invoices, claims, "claim_id")
+    reconciled = reconcile(claims.withColumn("service_month", service_month), invoices)
+    # Rebalancing gives a month few files and still splits one that is too large for a task.
+    staged = log.stage(TABLE, reconciled.withColumn(PARTITION, F.col("service_month")).hint("rebalance", PARTITION))
+    for month in due or [UNDATED]:
+        with log.commit(month):
+            log.retire(TABLE, [month])
+            log.adopt(staged, [month])
     return log.read(TABLE)
 
 

@@ -27,9 +27,10 @@ def pending_months(log: CommitLog, feeds: dict[Feed, DataFrame]) -> Iterator[tup
         )
     )
     months = receipts.groupBy(F.trunc(utc_date("received_at"), "month")).agg(F.sum(F.col("mark").cast("decimal(28,0)")))
+    applied = set(log.batches)
     for first_day, checksum in sorted(months.collect()):
         name = f"{first_day:%Y-%m}-{int(checksum) % 2**64:016x}"
-        if name not in log.batches:
+        if name not in applied:
             start = datetime.combine(first_day, time(), UTC)
             end = (start + timedelta(days=31)).replace(day=1)
             received = (F.col("received_at") >= start) & (F.col("received_at") < end)

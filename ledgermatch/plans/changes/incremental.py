@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from ledgermatch.functions.money import or_zero, total
 from ledgermatch.operators.feeds import CHANGES, POSTINGS
-from ledgermatch.operators.joins import lookup, stack, with_keys_in
+from ledgermatch.operators.joins import lookup, stack
 from ledgermatch.operators.reconcile import claim_balances, compare, reconcile
 from ledgermatch.plans.changes.batches import pending_months
 from ledgermatch.plans.reconciliation.claims import net_invoices
 from ledgermatch.session import side_by_side
+from ledgermatch.sources.bucketed_table import BucketedTable
 from ledgermatch.sources.commit_log import FIRST_BATCH, CommitLog
 from ledgermatch.sources.keyed_table import KeyedTable
 from ledgermatch.sources.merged_table import MergedTable
@@ -32,10 +33,11 @@ class StoredReconciliation:
         self._changes = MergedTable(self.log, "claim_changes", CHANGES)
         self._ledger = MergedTable(self.log, "ledger", POSTINGS)
         self._reconciled = KeyedTable(self.log, "reconciled", ["claim_id"])
+        self._journal = BucketedTable(self.log, "journal", ["claim_id"])
 
     def start(self, claims: DataFrame, invoices: DataFrame) -> None:
         """Store the full reconciliation of the starting tables, unless that has been done."""
-        if self.log.batches:
+        if self.log.count:
             return
         with self.log.commit(FIRST_BATCH):
             self._changes.start(claims.limit(0))
@@ -67,7 +69,7 @@ class StoredReconciliation:
         claims = changed.withColumn("gone", CHANGES.deletes()).drop(*CHANGES.envelope)
         only_rebooked = self._reconciled.read(only=rebooked.join(changed, key, "left_anti"))
         affected = stack(claims, only_rebooked.withColumn("gone", F.lit(False)).select(*claims.columns))
-        booked = with_keys_in(self.log.read("journal"), stack(changed, rebooked), key)
+        booked = self._journal.matching(self._journal.locate(stack(changed, rebooked)))
         totals = lookup(affected, net_invoices(booked).drop("invoice_count"), key, is_hot=self._reconciled.is_hot)
         return compare(totals.withColumn("total_transaction_value", or_zero("total_transaction_value")))
 
@@ -75,7 +77,7 @@ class StoredReconciliation:
         """Add the net amount that ledger `movements` bring each claim to the journal."""
         net = total(F.col("sign") * F.col("transaction_value")).alias("transaction_value")
         per_claim = movements.dropna(subset=["claim_id"]).groupBy("claim_id").agg(net)
-        return self.log.append("journal", per_claim.where(F.col("transaction_value") != 0))
+        return self._journal.append(per_claim.where(F.col("transaction_value") != 0))
 
 
 def compare_runs(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def merge_feed(starting_rows: DataFrame, messages: DataFrame, feed: Feed, state_
     """
     log = CommitLog(starting_rows.sparkSession, state_dir)
     table = MergedTable(log, "records", feed)
-    if not log.batches:
+    if not log.count:
         with log.commit(FIRST_BATCH):
             table.start(starting_rows)
     for name, (batch,) in pending_months(log, {feed: messages}):

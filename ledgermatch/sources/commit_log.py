@@ -1,41 +1,65 @@
 """All-or-nothing batches over a set of Parquet tables, for jobs that must survive a stop.
 
-A batch writes new folders and never touches old ones. It then publishes one small manifest that
-lists the live folders of every table. Readers go by the newest manifest, so a batch that stops
-halfway is invisible, and the manifests' names record which batches are complete.
+A batch writes new folders and never touches old ones. It then publishes one small, numbered manifest
+that lists the live folders of every table. Readers go by the newest manifest, so a batch that stops
+halfway is invisible.
 """
 
 from __future__ import annotations
 
 import copy
 import json
-import re
 import uuid
-from collections.abc import Iterable, Iterator
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgermatch.sources.folders import Folder
 
 FIRST_BATCH = "start"
 
+# Rows with this column are stored in one folder for each of its values, which must be plain enough to name one.
+PARTITION = "stored_in"
+
 # Once a table has had this many appends, they are rewritten as one part. No row is rewritten twice.
 MOST_APPENDED_PARTS = 64
 
 
+@dataclass(frozen=True)
+class Part:
+    """Rows that were written for a table in one go, and the partitions among them, if it has any."""
+
+    table: str
+    folder: str
+    partitions: list[str] | None
+    schema: StructType
+
+
 class CommitLog:
-    """The tables stored under `root`, for one writer at a time and any number of readers."""
+    """The tables stored under `root`, for one writer at a time and any number of readers.
+
+    `count` is the number of complete batches, and `notes` are small values that are committed with them.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._manifests = Folder(spark, f"{self.root}/commits")
-        published = self._manifests.names()
-        self.batches = [name.removesuffix(".json").partition("_")[2] for name in published]
-        self._tables: dict[str, dict] = json.loads(self._manifests.read_text(published[-1])) if published else {}
+        self.count = self._count_manifests()
+        newest = self._manifest(self.count - 1) if self.count else {"tables": {}, "notes": {}}
+        self._tables: dict[str, dict] = newest["tables"]
+        self.notes: dict[str, Any] = newest["notes"]
+
+    @property
+    def batches(self) -> list[str]:
+        """The names of all complete batches. This alone reads every manifest."""
+        return [self._manifest(number)["batch"] for number in range(self.count)]
 
     @contextmanager
     def commit(self, batch: str) -> Iterator[None]:
@@ -43,18 +67,17 @@ class CommitLog:
 
         Reads inside the block already see its writes. Different tables may be written at once.
         """
-        if not re.fullmatch(r"[\w.+-]*", batch):
-            raise ValueError(f"a batch's name becomes a file name, so it cannot be {batch!r}")
-        before = copy.deepcopy(self._tables)
+        before = copy.deepcopy((self._tables, self.notes))
         try:
             yield
-            if len(self._manifests.names()) != len(self.batches):
+            if self._manifests.exists(_manifest_name(self.count)):
                 raise RuntimeError(f"another writer has committed to {self.root}")
-            self._manifests.publish_text(f"{len(self.batches):09d}_{batch}.json", json.dumps(self._tables))
+            manifest = {"batch": batch, "tables": self._tables, "notes": self.notes}
+            self._manifests.publish_text(_manifest_name(self.count), json.dumps(manifest))
         except BaseException:
-            self._tables = before
+            self._tables, self.notes = before
             raise
-        self.batches.append(batch)
+        self.count += 1
 
     def frozen(self, *tables: str) -> CommitLog:
         """A view for reading in which the named tables stay as they are now."""
@@ -62,55 +85,88 @@ class CommitLog:
         view._tables = {table: copy.deepcopy(self._tables[table]) for table in tables if table in self._tables}
         return view
 
-    def parts(self, table: str) -> list[str]:
-        """The names of the live parts of `table`; none if it was never written."""
-        return list(self._tables.get(table, {}).get("parts", ()))
+    def parts(self, table: str) -> Mapping[str, list[str] | None]:
+        """The live folders of `table` with their live partitions; none if it was never written."""
+        return self._tables.get(table, {}).get("parts", {})
+
+    def partitions(self, table: str) -> Counter[str]:
+        """The partitions of `table`, each with the number of parts that hold some of it."""
+        return Counter(partition for held in self.parts(table).values() for partition in held)
 
-    def read(self, table: str) -> DataFrame:
-        """All rows of `table`. Later batches do not change the returned DataFrame."""
+    def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """All rows of `table`, or of some `partitions`. Later batches do not change the returned DataFrame."""
         if table not in self._tables:
             raise LookupError(f"no table {table} has been stored under {self.root}")
-        return self._read(table, self._tables[table]["parts"].values())
+        parts = self.parts(table)
+        if partitions is not None:
+            parts = {folder: sorted(set(held).intersection(partitions)) for folder, held in parts.items()}
+        return self._read(table, parts, StructType.fromJson(self._tables[table]["schema"]))
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to `table`, and return them as stored."""
-        appended = [part for part in self.parts(table) if part.startswith("appended-")]
+        appended = [folder for folder, held in self.parts(table).items() if held is None and "appended" in folder]
         if len(appended) >= MOST_APPENDED_PARTS:
-            self._add_part(table, self._read(table, appended), "combined", replacing=appended)
-        return self._add_part(table, rows, "appended" if self.parts(table) else "first")
+            self.adopt(self.stage(table, self._read(table, dict.fromkeys(appended), rows.schema), "combined"))
+            for folder in appended:
+                del self._tables[table]["parts"][folder]
+        part = self.stage(table, rows, "appended" if self.parts(table) else "first")
+        self.adopt(part)
+        return self._read(table, {part.folder: part.partitions}, part.schema)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of `table`, and return them as stored."""
         self._tables.pop(table, None)
         return self.append(table, rows)
 
-    def replace_partitions(self, table: str, rows: DataFrame, column: str, values: Iterable[str]) -> None:
-        """Replace the parts of `table` that hold the listed `values` of `column`, in one write.
-
-        The values must be plain enough to name a folder. One that has no rows loses its part.
-        """
-        folder = uuid.uuid4().hex
+    def stage(self, table: str, rows: DataFrame, kind: str = "staged") -> Part:
+        """Write `rows` for `table`. They stay invisible until a batch adopts them."""
+        folder = f"{kind}-{uuid.uuid4().hex}"
         path = f"{self.root}/{table}/{folder}"
-        rows.withColumn("part", F.col(column)).write.partitionBy("part").parquet(path)
-        written = set(Folder(self.spark, path).names())
-        parts = self._live_parts(table, rows)
-        for value in values:
-            parts.pop(value, None)
-            if f"part={value}" in written:
-                parts[value] = f"{folder}/part={value}"
-
-    def _add_part(self, table: str, rows: DataFrame, kind: str, replacing: Iterable[str] = ()) -> DataFrame:
-        part = f"{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{table}/{part}")
-        parts = self._live_parts(table, rows)
-        parts[part] = part
-        for replaced in replacing:
-            del parts[replaced]
-        return self._read(table, [part])
-
-    def _live_parts(self, table: str, rows: DataFrame) -> dict[str, str]:
-        return self._tables.setdefault(table, {"schema": rows.schema.jsonValue(), "parts": {}})["parts"]
-
-    def _read(self, table: str, folders: Iterable[str]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[table]["schema"])
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{table}/{folder}" for folder in folders))
+        if PARTITION not in rows.columns:
+            rows.write.parquet(path)
+            return Part(table, folder, None, rows.schema)
+        rows.write.partitionBy(PARTITION).parquet(path)
+        written = [name.removeprefix(f"{PARTITION}=") for name in Folder(self.spark, path).names()]
+        return Part(table, folder, written, rows.drop(PARTITION).schema)
+
+    def adopt(self, part: Part, partitions: Collection[str] | None = None) -> None:
+        """Add a staged part, or some of its `partitions`, to its table. New columns are null in older parts."""
+        table = self._tables.setdefault(part.table, {"schema": StructType().jsonValue(), "parts": {}})
+        known = {field["name"] for field in table["schema"]["fields"]}
+        table["schema"]["fields"] += [field.jsonValue() for field in part.schema if field.name not in known]
+        if part.partitions is None:
+            table["parts"][part.folder] = None
+        elif adopted := [held for held in part.partitions if partitions is None or held in partitions]:
+            table["parts"].setdefault(part.folder, []).extend(adopted)
+
+    def retire(self, table: str, partitions: Collection[str]) -> None:
+        """Take whole `partitions` out of `table`."""
+        if table in self._tables:
+            left = {folder: sorted(set(held).difference(partitions)) for folder, held in self.parts(table).items()}
+            self._tables[table]["parts"] = {folder: held for folder, held in left.items() if held}
+
+    def _read(self, table: str, parts: Mapping[str, list[str] | None], schema: StructType) -> DataFrame:
+        paths = [
+            f"{self.root}/{table}/{folder}/{below}"
+            for folder, held in parts.items()
+            for below in ([""] if held is None else (f"{PARTITION}={partition}" for partition in held))
+        ]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _manifest(self, number: int) -> dict:
+        return json.loads(self._manifests.read_text(_manifest_name(number)))
+
+    def _count_manifests(self) -> int:
+        """The numbers have no gaps, so a few probes find the first free one however long the log is."""
+
+        def is_free(number: int) -> bool:
+            return not self._manifests.exists(_manifest_name(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, key=is_free)
+
+
+def _manifest_name(number: int) -> str:
+    return f"{number:09d}.json"

@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 OWNERSHIP_FOLDER = "_ledgermatch"
 
+# Reader options that take in every file. By default a stream skips those a week older than the newest.
+ALL_FILES = {"recursiveFileLookup": True, "maxFileAge": "365000d"}
+
 
 def own_folder(spark: SparkSession, output_dir: str, name: str) -> str:
     """The path of the output `name` in `output_dir`, after making sure that it may be replaced.
@@ -36,9 +39,9 @@ class Folder:
     def _locate(self, name: str = ""):
         return self._to_path(f"{self.path}/{name}")
 
-    def exists(self) -> bool:
-        """Whether anything has this path."""
-        return self._files.exists(self._locate())
+    def exists(self, name: str = "") -> bool:
+        """Whether anything has this path, or the entry `name` in it."""
+        return self._files.exists(self._locate(name))
 
     def qualified_path(self) -> str:
         """The absolute path with its file system, which means the same on every machine."""
@@ -53,9 +56,30 @@ class Folder:
         """The sorted names in this folder, without those that Spark treats as hidden."""
         if not self.exists():
             return []
-        listed = (entry.getPath().getName() for entry in self._files.listStatus(self._locate()))
+        listed = (path.rpartition("/")[2] for path in self._paths(self._files.listStatus(self._locate())))
         return sorted(name for name in listed if not name.startswith(("_", ".")))
 
+    def walk(self) -> list[tuple[str, list[str]]]:
+        """Every file and empty folder at this path or glob, hidden or not, with the names that lead to it."""
+        levels = []
+        while paths := self._paths(self._files.globStatus(self._locate("*/" * len(levels)))):
+            levels.append(paths)
+        parents = {path.rpartition("/")[0] for paths in levels for path in paths}
+        leaves = ((path, depth) for depth, paths in enumerate(levels) for path in paths if path not in parents)
+        return [(path, path.rsplit("/", depth)[1:]) for path, depth in leaves]
+
+    def is_file(self, path: str) -> bool:
+        """Whether a path that `walk` gave is a file."""
+        return self._files.getFileStatus(self._to_path(path)).isFile()
+
+    def _paths(self, entries) -> list[str]:
+        """The paths of a Hadoop listing, fetched from the JVM in one call."""
+        if not entries:
+            return []
+        jvm = self.spark._jvm
+        paths = jvm.scala.Predef.genericWrapArray(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries))
+        return paths.mkString("\0").split("\0")
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._locate(name))

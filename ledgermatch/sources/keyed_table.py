@@ -1,7 +1,8 @@
 """Upserts by key on top of a commit log.
 
-The starting rows are written once. A batch writes only the rows that it changes, and a read lays
-those over the starting rows, so what a batch writes follows its own size and not the table's.
+A batch writes only the rows that it changes, and a read lays those over the base rows. Both are
+bucketed by key, so a batch reads only the buckets that it touches. A bucket that has gathered many
+updates is folded into its base rows alone.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.operators.joins import lookup, stack, with_keys_in, without_keys_in
+from ledgermatch.operators.joins import lookup, stack, without_keys_in
 from ledgermatch.operators.skew import hot_key_test
+from ledgermatch.sources.bucketed_table import BucketedTable, KeySet
 from ledgermatch.sources.commit_log import CommitLog
 
-# With this many batches of updates, the next upsert first folds them into one.
+# A bucket with updates from this many batches is folded before the next upsert.
 MOST_UPDATE_PARTS = 32
 
 
@@ -26,57 +28,71 @@ class KeyedTable:
 
     def __init__(self, log: CommitLog, name: str, keys: Sequence[str]) -> None:
         self._log = log
-        self._name = name
-        self._updates_name = f"{name}_updates"
+        self._base = BucketedTable(log, name, keys)
+        self._updates = BucketedTable(log, f"{name}_updates", keys)
         self._keys = list(keys)
 
     @cached_property
     def is_hot(self) -> Column | None:
-        """The test for hot keys among the starting rows, which never change and are measured once."""
-        return hot_key_test(self._log.read(self._name), self._keys)
+        """The test for hot keys among the base rows, measured once."""
+        return hot_key_test(self._base.read(), self._keys)
 
     def start(self, rows: DataFrame) -> DataFrame:
         """Store the starting rows, and return them as stored."""
-        return self._log.replace(self._name, rows)
+        return self._base.append(rows)
 
     def upsert(self, rows: DataFrame, deleted: Column | None = None) -> DataFrame:
         """Store new rows for their keys, at most once in a commit, and return them as stored.
 
         A row that meets `deleted` removes its key.
         """
-        if len(self._log.parts(self._updates_name)) >= MOST_UPDATE_PARTS:
-            self._log.replace(self._updates_name, self._newest(self.history()))
-        marks = {"_batch": F.lit(len(self._log.batches)), "_deleted": F.lit(False) if deleted is None else deleted}
-        return self._log.append(self._updates_name, rows.withColumns(marks)).drop(*marks)
-
-    def history(self, only: DataFrame | None = None) -> DataFrame | None:
-        """The upserted rows still kept, among them the newest of each key; None if there are none."""
-        if not self._log.parts(self._updates_name):
+        self._fold()
+        marks = {"_batch": F.lit(self._log.count), "_deleted": F.lit(False) if deleted is None else deleted}
+        return self._updates.append(rows.withColumns(marks)).drop(*marks)
+
+    def history(self, only: DataFrame) -> DataFrame | None:
+        """The upserted rows still kept for the keys in `only`, the newest among them; None if there are none."""
+        tables = [table for table in self._stored() if "_batch" in table.read([]).columns]
+        if not tables:
             return None
-        rows = self._log.read(self._updates_name)
-        return rows if only is None else with_keys_in(rows, only, self._keys, self.is_hot)
+        wanted = self._base.locate(only)
+        return stack(*(self._rows(table, wanted) for table in tables)).dropna(subset=["_batch"])
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those whose key occurs in `only`."""
-        starting, history = self._log.read(self._name), self.history(only)
-        if history is None:
-            return starting if only is None else with_keys_in(starting, only, self._keys, self.is_hot)
-        if only is None:
-            untouched = without_keys_in(starting, history, self._keys, self.is_hot)
-        else:
-            wanted = without_keys_in(only.select(*self._keys).distinct(), history, self._keys)
-            untouched = lookup(starting, wanted, self._keys, "left_semi", self.is_hot)
-        return stack(untouched, self._newest(history).where(~F.col("_deleted")).drop("_batch", "_deleted"))
+        wanted = None if only is None else self._base.locate(only)
+        rows = self._overlaid(*(self._rows(table, wanted) for table in self._stored()))
+        if "_deleted" in rows.columns:
+            rows = rows.where(~F.col("_deleted").eqNullSafe(True))
+        return rows.drop("_batch", "_deleted")
 
     def frozen(self) -> KeyedTable:
         """A view for reading that stays as the table is now."""
         view = copy.copy(self)
-        view._log, view.is_hot = self._log.frozen(self._name, self._updates_name), self.is_hot
+        KeyedTable.__init__(view, self._log.frozen(self._base.name, self._updates.name), self._base.name, self._keys)
+        view.is_hot = self.is_hot
         return view
 
-    def _newest(self, history: DataFrame) -> DataFrame:
-        """The rows of the newest upsert of each key, deletions included."""
-        if len(self._log.parts(self._updates_name)) == 1:
-            return history
-        newest = history.groupBy(*self._keys).agg(F.max("_batch").alias("_batch"))
-        return lookup(history, newest, [*self._keys, "_batch"], "left_semi", self.is_hot)
+    def _stored(self) -> list[BucketedTable]:
+        return [self._base, self._updates] if self._log.parts(self._updates.name) else [self._base]
+
+    def _rows(self, table: BucketedTable, wanted: KeySet | None) -> DataFrame:
+        return table.read() if wanted is None else table.matching(wanted, self.is_hot)
+
+    def _overlaid(self, base: DataFrame, updates: DataFrame | None = None) -> DataFrame:
+        """The newest rows of each key, deletions included."""
+        if updates is None:
+            return base
+        untouched = without_keys_in(base, updates, self._keys, self.is_hot)
+        if len(self._log.parts(self._updates.name)) > 1:
+            newest = updates.groupBy(*self._keys).agg(F.max("_batch").alias("_batch"))
+            updates = lookup(updates, newest, [*self._keys, "_batch"], "left_semi", self.is_hot)
+        return stack(untouched, updates)
+
+    def _fold(self) -> None:
+        due = [bucket for bucket, parts in self._log.partitions(self._updates.name).items() if parts >= MOST_UPDATE_PARTS]
+        if due:
+            folded = self._overlaid(self._base.read(due), self._updates.read(due))
+            self._log.retire(self._base.name, due)
+            self._log.retire(self._updates.name, due)
+            self._base.append(folded)

@@ -21,7 +21,7 @@ class MergedTable(KeyedTable):
     def merge(self, messages: DataFrame) -> DataFrame:
         """Store the messages that are newer than all stored ones for their key, and return them."""
         feed = self._feed
-        columns = [*self._log.read(self._name).columns, *feed.envelope]
+        columns = [*self._base.read([]).drop("_batch", "_deleted", *feed.envelope).columns, *feed.envelope]
         contenders = messages.select(*columns, F.lit(False).alias("_stored"))
         stored = self.history(only=messages)
         if stored is not None:

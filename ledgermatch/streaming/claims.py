@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ledgermatch.functions.dates import MICROS_PER_HOUR
 from ledgermatch.functions.money import total
 from ledgermatch.operators.feeds import CHANGES
-from ledgermatch.operators.joins import salted_join, stack, with_keys_in
+from ledgermatch.operators.joins import salted_join, stack
 from ledgermatch.operators.ordered import last_known, running_sum, scan
+from ledgermatch.sources.bucketed_table import BucketedTable
 from ledgermatch.sources.keyed_table import KeyedTable
 from ledgermatch.sources.merged_table import MergedTable
 from ledgermatch.sources.scratch import materialize, output_folder
@@ -64,6 +65,7 @@ class NewClaimInvoicing(StreamJob):
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
         super().__init__(spark, state_dir)
         self._openings = KeyedTable(self.log, "openings", ["change_id"])
+        self._events = BucketedTable(self.log, "events", ["claim_id"])
 
     def _store_start(self) -> None:
         self._openings.start(constant_table(self.spark, [], OPENINGS))
@@ -76,14 +78,13 @@ class NewClaimInvoicing(StreamJob):
         ).dropna(subset=["claim_id"])
 
     def _receive(self, batch: DataFrame) -> DataFrame:
-        return batch.distinct()
+        return super()._receive(batch.distinct())
 
     def _absorb(self, batch: DataFrame) -> None:
-        arrived = self.log.append("events", batch)
-        events = self.log.read("events")
+        self._events.append(batch)
+        events = materialize(self._events.matching(self._events.locate(batch)))
         opened = events.dropna(subset=["change_id"]).select("claim_id").distinct()
-        to_match = salted_join(events, with_keys_in(opened, arrived, ["claim_id"]), ["claim_id"], "left_semi")
-        self._openings.upsert(match_openings(materialize(to_match)))
+        self._openings.upsert(match_openings(materialize(salted_join(events, opened, ["claim_id"], "left_semi"))))
 
     def _result(self) -> DataFrame:
         return self._openings.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from typing import Any
 
@@ -10,12 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgermatch.sources.commit_log import FIRST_BATCH, CommitLog
+from ledgermatch.sources.folders import ALL_FILES, Folder
 from ledgermatch.sources.scratch import materialize, scratch_scope
 
 
+class LostStateError(RuntimeError):
+    """A stream's checkpoint and its tables do not belong together, so going on would lose or repeat messages."""
+
+
 def watch_feed(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     """The messages in the Parquet files that appear anywhere under `inbox`, as a stream."""
-    return spark.readStream.schema(schema).parquet(str(inbox), recursiveFileLookup=True)
+    return spark.readStream.schema(schema).options(**ALL_FILES).parquet(str(inbox))
 
 
 class StreamJob(ABC):
@@ -25,26 +31,28 @@ class StreamJob(ABC):
     Making the same calls again after a stop resumes the job.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
         self.spark = spark
         self.state_dir = str(state_dir)
         self.log = CommitLog(spark, f"{state_dir}/tables")
+        self._checkpoint = Folder(spark, f"{state_dir}/checkpoint")
 
     def initialize(self, *tables: Any) -> StreamJob:
         """Store the starting state, unless an earlier run has done so."""
-        if not self.log.batches:
+        if not self.log.count:
+            if self._stream_id():
+                raise LostStateError(f"{self.log.root} is gone, but its checkpoint would skip what it had received")
             with self.log.commit(FIRST_BATCH):
                 self._store_start(*tables)
         return self
 
     def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start the query. Unless a `trigger` is given it stops once it has caught up."""
+        if self.log.notes.get("stream_id") not in (None, self._stream_id()):
+            raise LostStateError(f"{self._checkpoint.path} is not the checkpoint with which the tables were written")
         return (
             self._prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.state_dir}/checkpoint")
+            .writeStream.option("checkpointLocation", self._checkpoint.path)
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(self._commit)
             .start()
@@ -55,13 +63,17 @@ class StreamJob(ABC):
         return type(self)(self.spark, self.state_dir)._result()
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
-        name = f"micro-batch-{batch_id}"
-        with scratch_scope(self.spark):
-            # A batch that Spark replays is computed even so, since that is what advances its state.
-            rows = self._receive(batch)
-            if name not in self.log.batches:
-                with self.log.commit(name):
-                    self._absorb(rows)
+        expected = self.log.notes.get("next_batch_id", 0)
+        if batch_id == expected:
+            with scratch_scope(self.spark), self.log.commit(f"micro-batch-{batch_id}"):
+                self._absorb(self._receive(batch))
+                self.log.notes.update(stream_id=self._stream_id(), next_batch_id=batch_id + 1)
+        # Only the last batch can come again: when the job stopped between this commit and Spark's own.
+        elif batch_id != expected - 1:
+            raise LostStateError(f"the checkpoint is at micro-batch {batch_id}, but the tables are at {expected}")
+
+    def _stream_id(self) -> str | None:
+        return json.loads(self._checkpoint.read_text("metadata"))["id"] if self._checkpoint.exists("metadata") else None
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming steps that come before the sink."""

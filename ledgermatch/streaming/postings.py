@@ -2,46 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.dates import MICROS_PER_HOUR, utc_date
 from ledgermatch.functions.money import total_where
+from ledgermatch.operators.joins import stack
 from ledgermatch.schemas import INVOICE_FEED
 from ledgermatch.sources.keyed_table import KeyedTable
-from ledgermatch.sources.scratch import output_folder
+from ledgermatch.sources.scratch import materialize, output_folder
 from ledgermatch.sources.tables import constant_table
 from ledgermatch.streaming.job import StreamJob
 from ledgermatch.streaming.replay import replay_feeds
 
 LATE_AFTER_HOURS = 24
+DAY = ("posting_day", "payment_method")
 
 
-def distinct_postings(postings: DataFrame) -> DataFrame:
-    """Each posting id once, however much later it comes again.
+class DistinctPostingsJob(StreamJob):
+    """A job on the invoice feed that absorbs each posting id once, however much later it comes again.
 
-    Streaming deduplication shuffles every row, so a flood of copies would all go to one task.
-    Copies are therefore first dropped inside each Arrow batch, before the shuffle.
+    The ids seen are a stored table, not stream state, and a batch looks only into its own range of them.
     """
 
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_rows = np.unique(batch["posting_id"].to_numpy(), return_index=True)
-            yield batch.take(first_rows)
+    def __init__(self, spark: SparkSession, state_dir: str) -> None:
+        super().__init__(spark, state_dir)
+        self._seen = KeyedTable(self.log, "posting_ids", ["posting_id"])
+
+    def _no_postings(self) -> DataFrame:
+        return constant_table(self.spark, [], INVOICE_FEED)
+
+    def _store_start(self) -> None:
+        self._seen.start(self._no_postings().select("posting_id"))
 
-    thinned = postings.mapInArrow(drop_nearby_copies, postings.schema) if postings.isStreaming else postings
-    return thinned.dropDuplicates(["posting_id"])
+    def _receive(self, batch: DataFrame) -> DataFrame:
+        distinct = super()._receive(batch.dropDuplicates(["posting_id"]))
+        new = materialize(distinct.join(self._seen.read(only=distinct), "posting_id", "left_anti"))
+        self._seen.upsert(new.select("posting_id"))
+        return new
 
 
-class InvoiceIngest(StreamJob):
+class InvoiceIngest(DistinctPostingsJob):
     """Stores every posting once: in `accepted`, or in `quarantined` if it cannot be reconciled."""
 
     def _store_start(self) -> None:
-        self._absorb(self._prepare(constant_table(self.spark, [], INVOICE_FEED)))
+        super()._store_start()
+        self._absorb(self._prepare(self._no_postings()))
 
     def _prepare(self, postings: DataFrame) -> DataFrame:
         outcome = (
@@ -49,7 +55,7 @@ class InvoiceIngest(StreamJob):
             .when(F.isnull("transaction_value"), "no_value")
             .otherwise("accepted")
         )
-        return distinct_postings(postings.drop("received_at")).withColumn("outcome", outcome)
+        return postings.drop("received_at").withColumn("outcome", outcome)
 
     def _absorb(self, batch: DataFrame) -> None:
         is_accepted = F.col("outcome") == "accepted"
@@ -60,40 +66,42 @@ class InvoiceIngest(StreamJob):
         return self.log.read("accepted").unionByName(self.log.read("quarantined"))
 
 
-class DailyPostings(StreamJob):
+class DailyPostings(DistinctPostingsJob):
     """Totals per posting day and payment method. A late posting revises the day it belongs to."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
         super().__init__(spark, state_dir)
-        self._days = KeyedTable(self.log, "days", ["posting_day", "payment_method"])
+        self._days = KeyedTable(self.log, "days", DAY)
 
     def _store_start(self) -> None:
-        self._days.start(self._prepare(constant_table(self.spark, [], INVOICE_FEED)))
+        super()._store_start()
+        self._days.start(daily_totals(self._no_postings()))
 
     def _prepare(self, postings: DataFrame) -> DataFrame:
-        value = F.col("transaction_value")
-        is_late = F.unix_micros("received_at") - F.unix_micros("posted_at") > LATE_AFTER_HOURS * MICROS_PER_HOUR
-        return (
-            distinct_postings(postings.select("posting_id", "posted_at", "received_at", "payment_method", value))
-            .groupBy(utc_date("posted_at").alias("posting_day"), "payment_method")
-            .agg(
-                F.count("*").alias("posting_count"),
-                total_where(value > 0, value).alias("positive_amount"),
-                total_where(value < 0, value).alias("negative_amount"),
-                F.count_if(is_late).alias("late_count"),
-                total_where(is_late, value).alias("late_amount"),
-            )
-        )
+        return postings.select("posting_id", "posted_at", "received_at", "payment_method", "transaction_value")
 
     def _absorb(self, batch: DataFrame) -> None:
-        self._days.upsert(batch)
+        added = daily_totals(batch)
+        sums = (F.sum(name).alias(name) for name in added.drop(*DAY).columns)
+        self._days.upsert(stack(self._days.read(only=added), added).groupBy(*DAY).agg(*sums))
 
     def _result(self) -> DataFrame:
         return self._days.read()
 
 
+def daily_totals(postings: DataFrame) -> DataFrame:
+    """The counts and amounts of distinct `postings` per UTC day and payment method."""
+    value = F.col("transaction_value")
+    is_late = F.unix_micros("received_at") - F.unix_micros("posted_at") > LATE_AFTER_HOURS * MICROS_PER_HOUR
+    return postings.groupBy(utc_date("posted_at").alias("posting_day"), "payment_method").agg(
+        F.count("*").alias("posting_count"),
+        total_where(value > 0, value).alias("positive_amount"),
+        total_where(value < 0, value).alias("negative_amount"),
+        F.count_if(is_late).alias("late_count"),
+        total_where(is_late, value).alias("late_amount"),
+    )
+
+
 def stream_invoice_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the invoice feed exactly once, setting aside the postings that cannot be reconciled."""
     job = InvoiceIngest(spark, output_folder(spark, output_dir, "ingest")).initialize()

@@ -16,7 +16,7 @@ def stopped_at_commit(state_dir: Path, number: int, published: bool = False) ->
 
     def fail(folder: Folder, name: str, text: str) -> None:
         is_log = folder.path.startswith(str(state_dir)) and folder.path.endswith("/commits")
-        is_target = is_log and int(name.partition("_")[0]) == number
+        is_target = is_log and int(name.partition(".")[0]) == number
         if published or not is_target:
             publish(folder, name, text)
         if is_target:

@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 
 from ledgermatch import CLAIMS, INVOICES
 from ledgermatch.operators.feeds import CHANGES
-from ledgermatch.plans.changes.backfill import backfill
+from ledgermatch.plans.changes.backfill import backfill, monthly_backfill
 from ledgermatch.plans.changes.incremental import StoredReconciliation
 from ledgermatch.plans.changes.merge import merge_feed
 from ledgermatch.schemas import CLAIM_CHANGES, INVOICE_FEED
 from ledgermatch.session import side_by_side
 from ledgermatch.sources import commit_log, keyed_table
 from ledgermatch.sources.commit_log import CommitLog
+from ledgermatch.sources.folders import Folder
 from ledgermatch.sources.keyed_table import KeyedTable
 from ledgermatch.sources.merged_table import MergedTable
 from ledgermatch.sources.scratch import materialize, scratch_scope, shared_folder
 from ledgermatch.sources.tables import constant_table
-from tests.support.rows import table, tuples
+from tests.support.rows import final_plan, table, tuples
 from tests.support.stops import stopped_at_commit
 
 CHANGE = "change_id change_type changed_at received_at claim_id benefit_amount"
@@ -60,8 +61,18 @@ def test_a_failed_batch_leaves_no_trace(spark, tmp_path):
 
 
 def test_a_batch_name_cannot_lead_out_of_the_log(spark, tmp_path):
-    with pytest.raises(ValueError, match="file name"), CommitLog(spark, tmp_path).commit("../2025/01"):
+    with CommitLog(spark, tmp_path / "log").commit("../../2025/01"):
         pass
+    assert list(tmp_path.rglob("*.json")) == [tmp_path / "log" / "commits" / "000000000.json"]
+
+
+def test_opening_and_committing_do_not_list_the_manifests(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Folder, "names")
+    for number in range(10):
+        log = CommitLog(spark, tmp_path)
+        assert (log.count, log.notes.get("last", -1)) == (number, number - 1)
+        with log.commit(str(number)):
+            log.notes["last"] = number
 
 
 def test_a_writer_that_has_fallen_behind_is_refused(spark, tmp_path):
@@ -92,7 +103,32 @@ def test_folding_updates_keeps_values_and_deletions(spark, tmp_path, monkeypatch
         with log.commit(str(number)):
             stored.upsert(constant_table(spark, rows, schema), deleted=F.isnull("value"))
     assert tuples(stored.read()) == [("a", 2), ("a", 3), ("c", 0), ("d", 5), (None, 4)]
-    assert len(log.parts("values_updates")) == 2
+    assert max(log.partitions("values_updates").values()) <= 2
+    assert ("a", 3) in tuples(log.read("values"), "key value")
+
+
+def test_a_stale_message_still_loses_after_its_winner_was_folded(session_with, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MOST_UPDATE_PARTS", 1)
+    spark = session_with({"spark.sql.shuffle.partitions": "1"})
+    messages = [(1, "delete", "2025-01-20", "2025-01-20", "A", None), (2, "update", "2025-02-02", "2025-02-02", "B", 4)]
+    messages += [(3, "update", "2025-01-01", "2025-03-01", "A", 9), (4, "update", "2025-01-01", "2025-03-01", "B", 9)]
+    claims = table(spark, CLAIMS, "claim_id benefit_amount", ("A", 1), ("B", 2), ("C", 3))
+    merged = merge_feed(claims, table(spark, CLAIM_CHANGES, CHANGE, *messages), CHANGES, tmp_path)
+    assert tuples(merged, "claim_id benefit_amount") == [("B", 4), ("C", 3)]
+
+
+def test_a_batch_of_one_key_reads_a_small_share_of_the_files(session_with, tmp_path):
+    spark = session_with({"spark.sql.shuffle.partitions": "20"})
+    log = CommitLog(spark, tmp_path)
+    stored = KeyedTable(log, "values", ["id"])
+    with log.commit("start"):
+        stored.start(spark.range(1000).withColumn("value", F.lit(0)))
+    with log.commit("update"):
+        stored.upsert(spark.range(500).withColumn("value", F.lit(1)))
+    one = stored.read(only=spark.range(7, 8))
+    assert tuples(one) == [(7, 1)]
+    assert (len(one.inputFiles()), len(stored.read().inputFiles())) == (2, 40)
+    assert "GreaterThanOrEqual(id,7)" in final_plan(one)
 
 
 def test_merging_survives_a_stop_a_rerun_and_a_month_that_grows(spark, tmp_path):
@@ -149,12 +185,25 @@ def test_backfill_resumes_and_redoes_single_months(spark, tmp_path):
     def totals(stored):
         return dict(tuples(stored, "service_month total_transaction_value"))
 
-    with stopped_at_commit(tmp_path, 1):
-        backfill(claims, invoices(1), tmp_path, months_per_commit=2)
+    with stopped_at_commit(tmp_path, 2):
+        backfill(claims, invoices(1), tmp_path)
     resumed = backfill(claims, invoices(2), tmp_path)
     assert totals(resumed) == {"2024-01": 1, "2024-02": 1, "2024-03": 2, "unknown": 2}
     assert set(backfill(claims, invoices(9), tmp_path).inputFiles()) == set(resumed.inputFiles())
 
     redone = backfill(claims.where("claim_id <> 'C'"), invoices(3), tmp_path, redo=["2024-02", "2024-03"])
     assert totals(redone) == {"2024-01": 1, "2024-02": 3, "unknown": 2}
-    assert [Path(path).parent.name for path in set(redone.inputFiles()) - set(resumed.inputFiles())] == ["part=2024-02"]
+    new_files = set(redone.inputFiles()) - set(resumed.inputFiles())
+    assert [Path(path).parent.name for path in new_files] == ["stored_in=2024-02"]
+
+
+def test_the_backfill_job_records_each_month_and_a_redo_reads_only_its_dates(spark, data_dirs, tmp_path, monkeypatch):
+    with stopped_at_commit(tmp_path, 1):
+        monthly_backfill(spark, data_dirs["small"], str(tmp_path))
+    resumed = tuples(monthly_backfill(spark, data_dirs["small"], str(tmp_path)))
+    assert CommitLog(spark, tmp_path).batches == ["2024-10", "2024-11", "2024-12", "unknown"]
+
+    plans, stage = [], CommitLog.stage
+    monkeypatch.setattr(CommitLog, "stage", lambda *given: plans.append(final_plan(given[2])) or stage(*given))
+    assert tuples(monthly_backfill(spark, data_dirs["small"], str(tmp_path), redo=["2024-11"])) == resumed
+    assert "GreaterThanOrEqual(date_of_service,2024-11-15)" in plans[0]

@@ -1,11 +1,21 @@
 """Streams lose and repeat nothing when they stop, restart or get everything a second time."""
 
+import os
+import shutil
+import time
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from ledgermatch.catalog import jobs, sql_definition
+from ledgermatch.schemas import INVOICE_FEED
 from ledgermatch.sources.csv_delivery import text_lines
 from ledgermatch.streaming.balances import InvoiceFileWatcher
+from ledgermatch.streaming.job import LostStateError, watch_feed
+from ledgermatch.streaming.postings import InvoiceIngest
 from tests.support.example import INVOICES_CSV
+from tests.support.odd_tables import SCHEMAS
 from tests.support.rows import run_sql, tuples
 from tests.support.stops import stopped_at_commit
 
@@ -29,14 +39,38 @@ def test_a_stopped_stream_resumes_and_ignores_the_feed_sent_again(spark, data_di
     assert tuples(job(spark, data_dir, str(tmp_path))) == tuples(run_sql(data_dir, sql_definition(name)))
 
 
-def test_watched_files_count_once_by_name(spark, example_files, tmp_path):
+def backdate(path, days):
+    os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
+def test_an_old_file_that_arrives_late_counts_and_lost_state_is_an_error(spark, tmp_path):
+    def catch_up(state):
+        job = InvoiceIngest(spark, tmp_path / state).initialize()
+        job.start(watch_feed(spark, tmp_path / "inbox", INVOICE_FEED)).awaitTermination()
+        return tuples(job.read(), "posting_id")
+
+    (tmp_path / "inbox").mkdir()
+    for number, age in enumerate((0, 45)):
+        path = tmp_path / "inbox" / f"{number}.parquet"
+        pq.write_table(pa.Table.from_pylist([{"posting_id": number}], SCHEMAS["invoice_feed"]), path)
+        backdate(path, age)
+        assert len(catch_up("state")) == number + 1
+
+    for survivor in ("tables", "checkpoint"):
+        shutil.copytree(tmp_path / "state" / survivor, tmp_path / f"only {survivor}" / survivor)
+        with pytest.raises(LostStateError):
+            catch_up(f"only {survivor}")
+
+
+def test_watched_files_count_once_by_name_however_old_they_are(spark, example_files, tmp_path):
     inbox = tmp_path / "inbox"
 
-    def catch_up(*arrivals):
+    def catch_up(*arrivals, age=0):
         for name in arrivals:
             (inbox / name).parent.mkdir(parents=True, exist_ok=True)
             # The last line is cut short on purpose.
             (inbox / name).write_text(INVOICES_CSV + "I13,C000001\n")
+            backdate(inbox / name, age)
         job = InvoiceFileWatcher(spark, tmp_path / "state").initialize(example_files[0])
         job.start(text_lines(spark.readStream, inbox)).awaitTermination()
         return job
@@ -46,7 +80,7 @@ def test_watched_files_count_once_by_name(spark, example_files, tmp_path):
 
     assert first_total(catch_up("monday.csv")) == 150
     with stopped_at_commit(tmp_path, 2):
-        catch_up("resent/monday.csv", "tuesday.csv", "resent/tuesday.csv")
+        catch_up("resent/monday.csv", "tuesday.csv", "resent/tuesday.csv", age=45)
     job = catch_up()
     assert first_total(job) == 300
     assert tuples(job.log.read("rejected_invoices"), "file_name reason") == [
