@@ -13,14 +13,16 @@ from ledgermatch.sources.scratch import output_folder
 from ledgermatch.sources.tables import write_table
 
 
-def load_csv(spark: SparkSession, path: str, schema: StructType, output_dir: str, strict: bool = False) -> DataFrame:
+def load_csv(
+    spark: SparkSession, path: str, schema: StructType, output_dir: str, strict: bool = False, multi_line: bool = False
+) -> DataFrame:
     """Load the files at `path` and return the accepted rows.
 
     Writes three tables into `output_dir`: `accepted`, `rejected` (file name, raw text and reason)
     and `headers` (the verdict on each file's header). With `strict`, any fault raises
-    `RejectedInputError` instead and nothing is written.
+    `RejectedInputError` instead and nothing is written. `multi_line` is as in `read_delivery`.
     """
-    delivery = read_delivery(spark, path, schema)
+    delivery = read_delivery(spark, path, schema, multi_line)
     if strict:
         delivery.require_clean()
     accepted, *_ = side_by_side(

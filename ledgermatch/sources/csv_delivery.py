@@ -2,38 +2,46 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from ledgermatch.functions import exact_column
-from ledgermatch.operators.joins import broadcast_if_small, lookup
-from ledgermatch.schemas import require_columns
-from ledgermatch.sources.csv_rules import describe_headers, parse_lines, parse_values
-from ledgermatch.sources.csv_tables import DIALECT, read_csv
+from ledgermatch.operators.joins import measured_lookup, stack
+from ledgermatch.operators.ordered import Measure, last_known, row_number, running_sum, scan
+from ledgermatch.sources.csv_rules import OPEN_LINE, WELL_FORMED_LINE, describe_headers, parse_lines
+from ledgermatch.sources.folders import ALL_FILES, Folder
 from ledgermatch.sources.scratch import materialize
+from ledgermatch.sources.tables import constant_table
 
-# A file too large for one writer may come as parts that each start with the header, in folders
-# named `part_of=<URL-encoded file name>.<part number>`.
-PART_PATH = r"/part_of=([^/]*)\.([0-9]+)/[^/]+\z"
+# A file too large for one writer may come as parts that each start with the header, in folders named
+# `part_of=<file name>.<part number>`. A name that no folder can have is replaced there by any other
+# label, and stands URL-encoded in the folder `part_of=<label>.name`.
+PART_PATH = r"/part_of=([^/]*)\.([0-9]+|name)/[^/]+\z"
+
+# Spark does not read names that begin with `_` or `.`. These are the ones that hold no data.
+BOOKKEEPING = re.compile(
+    r"\..*\.crc|\.DS_Store|\.spark-staging.*|_(SUCCESS|temporary|spark_metadata|ledgermatch|(started|committed)_.*)"
+)
+HIDDEN_FILE = "not read: the name begins with _ or ."
 
 
 class RejectedInputError(ValueError):
-    """A delivery that had to be clean holds an unusable header or a bad line."""
+    """A delivery that had to be clean holds an unusable header, a bad line or a file that was not read."""
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """The outcome of screening CSV files. Each data line is in exactly one of the first two."""
+    """The outcome of screening CSV files. Each data record is in exactly one of the first two."""
 
     accepted: DataFrame
     """`file_name` and the declared columns."""
 
     rejected: DataFrame
-    """`file_name`, the raw `line_text` and the `reason`."""
+    """`file_name`, the raw `line_text` and the `reason`. A file that was not read is one row without text."""
 
     headers: DataFrame
     """`file_name`, `header_state` and `header_problem` of every file."""
@@ -52,34 +60,81 @@ class Delivery:
 def read_delivery(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> Delivery:
     """Screen the CSV files at `path`, which is a file, a folder or a glob, against `schema`.
 
-    A record is one line unless `multi_line` lets quoted values hold line feeds. Each file is then
-    read by one task, and the files must be well formed, with one header and no carriage returns
-    at their line ends, as exports are.
+    Lines may end in a line feed or in a carriage return and a line feed. A record is one line, unless
+    `multi_line` lets quoted values hold line breaks, which costs a shuffle of the lines. Empty files,
+    and files with a name that Spark does not read, are reported as unusable.
     """
-    if multi_line:
-        return _screen_values(read_csv(spark, path), schema)
     lines = text_lines(spark.read, path)
-    return screen(lines, list_files(lines), schema)
+    if multi_line:
+        lines = materialize(join_quoted_lines(lines))
+    files = materialize(describe_headers(list_files(lines), schema))
+    delivery = _screen(lines, files, schema)
+
+    visible, hidden = _listing(spark, path)
+    was_read = _without_scheme(F.col("path")) == _without_scheme(_decoded(F.col("file_path")))
+    name = _base_name(F.col("path"))
+    empty = visible.join(files, was_read, "left_anti").select(name, F.lit("missing header").alias("reason"))
+    hidden = hidden.select(name, F.lit(HIDDEN_FILE).alias("reason"))
+    unusable = stack(empty, hidden).select("file_name", F.lit("unusable"), "reason")
+    return Delivery(delivery.accepted, stack(delivery.rejected, hidden), delivery.headers.union(unusable))
 
 
 def text_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The raw lines under `path`. Large files are read in blocks by many tasks."""
     return (
         reader.schema("line_text string")
-        .text(str(path), lineSep="\n", recursiveFileLookup=True)
+        .options(**ALL_FILES)
+        .text(str(path), lineSep="\n")
         .select("_metadata.file_path", "_metadata.file_block_start", "line_text")
     )
 
 
+def join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """`text_lines` with the lines of each record joined, and with its `place` in its file.
+
+    Whether a line ends inside quotes either is fixed by the line itself, or repeats or flips the state
+    before it. So the state follows from the last fixed one and a running count of flips, and no file
+    has to be read by a single task. The lines after a quote that is never properly closed stay apart,
+    so that they are judged one by one.
+    """
+    line = F.col("line_text")
+    continued = F.concat(F.lit('"'), line)
+    opens, stays_open = F.col("opens"), F.col("stays_open")
+
+    def along_files(rows: DataFrame, order: list[Column | str], **measures: Measure) -> DataFrame:
+        return scan(rows, ["file_path"], order, sized_like=lines, **measures)
+
+    marked = lines.withColumns(
+        {"read": F.monotonically_increasing_id(), "opens": line.rlike(OPEN_LINE), "stays_open": continued.rlike(OPEN_LINE)}
+    )
+    flips = running_sum((opens & ~stays_open).cast("int"))
+    counted = along_files(marked, ["file_block_start", "read"], place=row_number(), flips=flips)
+    fixed = F.when(opens == stays_open, opens.cast("int") + F.col("flips"))
+    stated = along_files(counted, ["place"], fixed=last_known(fixed))
+    ends_outside = (F.coalesce("fixed", F.lit(0)) + F.col("flips")) % 2 == 0
+    closes = F.regexp_replace(continued, r"\r\z", "").rlike(WELL_FORMED_LINE)
+    proper_end = F.when(ends_outside & closes, F.col("place")).when(ends_outside, 0)
+    ended = along_files(stated, [F.desc("place")], end=last_known(proper_end))
+    in_order = F.sort_array(F.collect_list(F.struct("place", line)))["line_text"]
+    return ended.groupBy("file_path", F.greatest("end", "place").alias("place")).agg(
+        F.min("file_block_start").alias("file_block_start"), F.array_join(in_order, "\n").alias("line_text")
+    )
+
+
 def list_files(lines: DataFrame) -> DataFrame:
     """`file_path`, `header`, `file_name` and `part` of every file that `lines` come from."""
+    path = F.col("file_path")
+    label, part = (F.regexp_extract(path, PART_PATH, group) for group in (1, 2))
+    own_name = _decoded(F.when(part == "", _base_name(path)).otherwise(label))
+    stated_name = F.max(F.when(part == "name", F.url_decode("header"))).over(Window.partitionBy(own_name))
     return (
         lines.where(F.col("file_block_start") == 0)
-        .withColumn("_place", F.monotonically_increasing_id())
+        .withColumn("_place", F.col("place") if "place" in lines.columns else F.monotonically_increasing_id())
         .groupBy("file_path")
         .agg(F.min_by("line_text", "_place").alias("header"))
-        .withColumn("file_name", _delivered_name(F.col("file_path")))
-        .withColumn("part", F.coalesce(F.regexp_extract("file_path", PART_PATH, 2).try_cast("long"), F.lit(0)))
+        .withColumn("file_name", F.coalesce(stated_name, own_name))
+        .where(part != "name")
+        .withColumn("part", F.coalesce(part.try_cast("long"), F.lit(0)))
     )
 
 
@@ -88,11 +143,14 @@ def screen(lines: DataFrame, files: DataFrame, schema: StructType) -> Delivery:
 
     The lines are not shuffled unless there are too many files to broadcast their headers.
     """
-    files = materialize(describe_headers(files, schema))
-    bindings = broadcast_if_small(files.drop("header_state", "part"))
+    return _screen(lines, materialize(describe_headers(files, schema)), schema)
+
+
+def _screen(lines: DataFrame, files: DataFrame, schema: StructType) -> Delivery:
     is_good = F.col("reason").isNull()
+    bound = measured_lookup(lines, files.drop("header_state", "part"), ["file_path"], "inner")
     parsed = materialize(
-        parse_lines(lookup(lines, bindings, ["file_path"], "inner"), schema).select(
+        parse_lines(bound, schema).select(
             "file_name",
             "reason",
             "record",
@@ -102,40 +160,32 @@ def screen(lines: DataFrame, files: DataFrame, schema: StructType) -> Delivery:
     )
     refused = parsed.where(~is_good).select("file_name", "line_text", "reason", "header_of")
     # Of the lines that read like their file's header, one is the header and not a data line.
-    like_header = refused.where(F.col("header_of").isNotNull())
-    repeated_headers = like_header.exceptAll(like_header.distinct())
+    like_header = refused.dropna(subset=["header_of"]).groupBy(*refused.columns).count().where(F.col("count") > 1)
+    repeated_headers = like_header.withColumn("count", F.explode(F.sequence(F.lit(2), "count")))
     return Delivery(
         accepted=parsed.where(is_good).select("file_name", "record.*"),
-        rejected=refused.where(F.col("header_of").isNull()).unionByName(repeated_headers).drop("header_of"),
+        rejected=stack(refused.where(F.col("header_of").isNull()), repeated_headers).drop("header_of", "count"),
         headers=files.select("file_name", "header_state", "header_problem").distinct(),
     )
 
 
-def _screen_values(texts: DataFrame, schema: StructType) -> Delivery:
-    require_columns(texts, schema.names, "the CSV header")
-    is_good = F.col("reason").isNull()
-    checked = parse_values(texts, [exact_column(name) for name in schema.names], schema)
-    dialect = {option: str(value) for option, value in DIALECT.items()}
-    as_written = F.to_csv(F.struct(*map(exact_column, texts.columns)), dialect)
-    parsed = materialize(
-        checked.select(
-            _delivered_name(F.input_file_name()).alias("file_name"),
-            "reason",
-            "record",
-            F.when(~is_good, as_written).alias("line_text"),
-        )
-    )
-    state = "standard" if texts.columns == schema.names else "rearranged"
-    verdict = {"header_state": F.lit(state), "header_problem": F.lit(None).cast("string")}
-    return Delivery(
-        accepted=parsed.where(is_good).select("file_name", "record.*"),
-        rejected=parsed.where(~is_good).select("file_name", "line_text", "reason"),
-        headers=parsed.select("file_name").distinct().withColumns(verdict),
-    )
+def _listing(spark: SparkSession, path: str) -> list[DataFrame]:
+    """The data files at `path` whose names Spark reads, and those whose names it does not."""
+    folder, visible, hidden = Folder(spark, path), [], []
+    for entry, names in folder.walk():
+        skipped = [name for name in names or [entry.rpartition("/")[2]] if re.match(r"\.|_[^=]*$", name)]
+        if not any(map(BOOKKEEPING.fullmatch, skipped)) and folder.is_file(entry):
+            (hidden if skipped else visible).append((entry,))
+    return [constant_table(spark, paths, "path string") for paths in (visible, hidden)]
+
+
+def _base_name(path: Column) -> Column:
+    return F.substring_index(path, "/", -1).alias("file_name")
+
+
+def _decoded(uri: Column) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
-def _delivered_name(path: Column) -> Column:
-    # A folder's name was encoded for delivery, again as a partition value and again in this URI.
-    folder_name = F.url_decode(F.url_decode(F.url_decode(F.regexp_extract(path, PART_PATH, 1))))
-    plain_name = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
-    return F.when(path.rlike(PART_PATH), folder_name).otherwise(plain_name)
+def _without_scheme(path: Column) -> Column:
+    return F.regexp_replace(path, r"\A[^/]*:/+", "")

@@ -7,6 +7,7 @@ by each file's own header, and a value is either of its declared type or the lin
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +16,13 @@ from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType,
 
 from ledgermatch.functions import exact_column
 
-FIELD = r'"([^"]*+(?:""[^"]*+)*+)"|([^",]*+)'
+QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+FIELD = rf'"({QUOTED_TEXT})"|([^",]*+)'
 WELL_FORMED_LINE = rf"\A(?:{FIELD})(?:,(?:{FIELD}))*+\z"
+OPEN_LINE = rf'\A(?:(?:{FIELD}),)*+"{QUOTED_TEXT}\z'
+
+# Stands between fields while a record is unquoted. It is drawn at random, so no file holds it.
+FIELD_BREAK = f"~{uuid.uuid4().hex[:16]}"
 
 SPELLINGS = {
     FractionalType: r"\A-?[0-9]{1,15}(?:\.[0-9]+)?\z",
@@ -69,10 +75,10 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     filled = lines.where(~F.col("line_text").isin("", "\r"))
     split = filled.withColumn("_fields", _fields(_without_carriage_return(F.col("line_text"))))
     texts = [F.get(fields, F.get("positions", place)) for place in range(len(schema))]
-    return parse_values(split, texts, schema, fault).drop("_fields")
+    return _parse_values(split, texts, schema, fault).drop("_fields")
 
 
-def parse_values(rows: DataFrame, texts: Sequence[Column], schema: StructType, *faults: Column) -> DataFrame:
+def _parse_values(rows: DataFrame, texts: Sequence[Column], schema: StructType, *faults: Column) -> DataFrame:
     """Add `record` and `reason` from one text per column of `schema`; other `faults` come first."""
     typed = {f"_typed_{field.name}": _typed(text, field.dataType) for text, field in zip(texts, schema)}
     values = [exact_column(name) for name in typed]
@@ -93,11 +99,11 @@ def _without_carriage_return(line: Column) -> Column:
 def _fields(line: Column) -> Column:
     """The fields of a line without their quotes; null if a quote is stray or unclosed.
 
-    A quoted line is unquoted as a whole, with line feeds, which no line holds, between its fields.
+    A quoted line is unquoted as a whole, with `FIELD_BREAK` between its fields.
     Unquoting column by column makes the generated code too long for the JVM to compile.
     """
-    bare = F.regexp_replace(F.concat(F.lit(","), line), f",(?:{FIELD})", "\n$1$2")
-    unquoted = F.split(F.replace(F.substr(bare, F.lit(2)), F.lit('""'), F.lit('"')), "\n")
+    bare = F.regexp_replace(F.concat(F.lit(","), line), f",(?:{FIELD})", f"{FIELD_BREAK}$1$2")
+    unquoted = F.split(F.replace(F.substr(bare, F.lit(len(FIELD_BREAK) + 1)), F.lit('""'), F.lit('"')), FIELD_BREAK)
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(WELL_FORMED_LINE), unquoted)
 
 

@@ -12,6 +12,9 @@ from ledgermatch.sources.tables import read_table
 
 LINES_PER_PART = 100_000
 
+# Names that any file system takes as they are. All others go by their hash.
+PLAIN_NAME = r"\A[A-Za-z0-9._-]{1,60}\z"
+
 
 def restore_files(lines: DataFrame, path: str, lines_per_part: int = LINES_PER_PART, **subfolders: Column) -> None:
     """Write the archived files under the new folder `path`, for the CSV reader to pick up.
@@ -27,10 +30,14 @@ def restore_files(lines: DataFrame, path: str, lines_per_part: int = LINES_PER_P
         .agg(F.get(F.collect_list(F.when(is_header, F.col("line_text"))), 0).alias("header"))
         .withColumn("line_text", or_empty(F.max("header").over(Window.partitionBy("file_name"))))
     )
+    is_plain = F.col("file_name").rlike(PLAIN_NAME)
+    label = F.when(is_plain, F.col("file_name")).otherwise(F.sha2("file_name", 256))
+    names = lines.where(~is_plain).select("file_name", F.url_encode("file_name").alias("line_text")).distinct()
+    part_of = F.concat_ws(".", label, F.coalesce(F.col("part").cast("string"), F.lit("name")))
     folders = [*subfolders, "part_of"]
     (
-        stack(numbered.where(~is_header), headers)
-        .withColumns({**subfolders, "part_of": F.concat_ws(".", F.url_encode("file_name"), "part")})
+        stack(numbered.where(~is_header), headers, names)
+        .withColumns({**subfolders, "part_of": part_of})
         .repartition("part_of")
         .sortWithinPartitions(*folders, F.asc_nulls_first("line_no"))
         .select(*folders, "line_text")

@@ -10,7 +10,8 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql.types import DateType, DecimalType, StringType
 
-from ledgermatch import CLAIMS, PATIENTS, MissingColumnError, RejectedInputError, read_delivery
+from ledgermatch import CLAIMS, PATIENTS, RejectedInputError, read_delivery
+from ledgermatch.catalog import jobs, sql_definition
 from ledgermatch.plans.intake.csv_export import export_tables_csv
 from ledgermatch.plans.intake.csv_load import load_csv
 from ledgermatch.schemas import MONEY, layout, with_money_type
@@ -19,7 +20,9 @@ from ledgermatch.sources.csv_tables import write_csv
 from ledgermatch.sources.line_archive import restore_files
 from ledgermatch.sources.scratch import materialize
 from ledgermatch.sources.tables import constant_table, read_table
-from tests.support.rows import joined_parts, ordered, tuples
+from tests.support.example import CLAIMS_CSV, INVOICES_CSV
+from tests.support.odd_tables import write_tables
+from tests.support.rows import assert_same_rows, joined_parts, ordered, run_sql, tuples
 
 SCHEMA = layout(name=StringType(), amount=MONEY, day=DateType())
 HEADER = "name,amount,day"
@@ -104,8 +107,50 @@ def test_line_feeds_inside_quotes_on_request(spark, tmp_path):
     delivery = read_delivery(spark, path, SCHEMA, multi_line=True)
     assert tuples(delivery.accepted) == [("f", "two\nlines", Decimal("1.01"), None)]
     assert tuples(delivery.rejected) == [("f", ', x ,,"1,000.50"', "bad amount")]
-    with pytest.raises(MissingColumnError, match="patient_id, age"):
-        read_delivery(spark, path, PATIENTS, multi_line=True)
+    with pytest.raises(RejectedInputError, match="header lacks patient_id, age"):
+        read_delivery(spark, path, PATIENTS, multi_line=True).require_clean()
+
+
+@pytest.mark.parametrize("line_ending", ["\n", "\r\n"])
+def test_broken_records_do_not_affect_their_neighbours(spark, sliced_spark, tmp_path, line_ending):
+    good = {f'"a\n\n""b"",\r\n{HEADER}\n",1,': f'a\n\n"b",\r\n{HEADER}\n', "plain,2,": "plain", '"c",3,': "c"}
+    bad = {
+        '"short\nrecord",1': "expected 3 fields, found 2",
+        '"long\n",1,,"\nrecord"': "expected 3 fields, found 4",
+        'st"ray,1,': "stray or unclosed quote",
+        '"unclosed,1,': "stray or unclosed quote",
+    }
+    first, *others = good
+    records = [HEADER, *(record for broken in bad for record in (first, broken, *others))]
+    (tmp_path / "f").write_bytes("".join(record + line_ending for record in records).encode())
+    delivery = read_delivery(spark if line_ending == "\n" else sliced_spark, tmp_path, SCHEMA, multi_line=True)
+    assert tuples(delivery.accepted, "name") == ordered((name,) for name in good.values() for _ in bad)
+    assert tuples(delivery.rejected) == ordered(("f", raw + line_ending[:-1], why) for raw, why in bad.items())
+
+
+def test_files_that_are_empty_or_hidden_are_reported(spark, tmp_path):
+    path = deliver(tmp_path, **{"a b": [HEADER, "a,1,"], "_b.csv": [HEADER, "b,2,"], "void": [], "_SUCCESS": []})
+    delivery = read_delivery(spark, path, SCHEMA)
+    assert tuples(delivery.rejected) == [("_b.csv", None, csv_delivery.HIDDEN_FILE)]
+    assert tuples(delivery.headers) == [
+        ("_b.csv", "unusable", csv_delivery.HIDDEN_FILE),
+        ("a b", "standard", None),
+        ("void", "unusable", "missing header"),
+    ]
+    with pytest.raises(RejectedInputError, match="_b.csv: not read"):
+        delivery.require_clean()
+
+
+@pytest.mark.parametrize(
+    "name", ["load_claims_csv", "load_invoices_csv", "reconcile_files_to_report", "stream_invoice_files"]
+)
+def test_a_very_long_file_name_in_another_script(spark, tmp_path, name):
+    archives = {
+        archive: [("請求書一覧" * 40 + ".csv", *line) for line in enumerate(text.splitlines(), 1)]
+        for archive, text in {"claim_csv_lines": CLAIMS_CSV, "invoice_csv_lines": INVOICES_CSV}.items()
+    }
+    data_dir = write_tables(tmp_path, archives)
+    assert_same_rows(tuples(jobs()[name](spark, data_dir)), tuples(run_sql(data_dir, sql_definition(name))))
 
 
 def test_the_generated_parser_is_short_enough_for_the_jvm_to_compile(session_with, example_files, monkeypatch, capsys):
@@ -136,7 +181,7 @@ def test_a_long_archived_file_is_restored_in_parts(spark, tmp_path):
     lines = [("a b/ü.csv", n, HEADER if n == 1 else f"row,{n},") for n in range(25, 0, -1)]
     archive = constant_table(spark, lines, "file_name string, line_no bigint, line_text string")
     restore_files(archive, tmp_path / "in", lines_per_part=10)
-    parts = sorted(tmp_path.glob("in/part_of=*"))
+    parts = sorted(tmp_path.glob("in/part_of=*.[0-9]"))
     assert [joined_parts(part).splitlines()[:2] for part in parts] == [[HEADER, f"row,{n},"] for n in (2, 11, 21)]
     delivery = read_delivery(spark, tmp_path / "in", SCHEMA)
     assert tuples(delivery.accepted, "file_name amount") == [("a b/ü.csv", n) for n in range(2, 26)]
