@@ -10,20 +10,24 @@ from ledgermatch.session import shuffle_partitions
 PATTERN = ("before_gap", "after_gap")
 
 
-def edit_patterns(rows: DataFrame, text: str) -> DataFrame:
+def edit_patterns(rows: DataFrame, text: str, swaps: bool = False) -> DataFrame:
     """One row for each way to put a gap into the column `text`, keyed by the `PATTERN` columns.
 
     A gap either replaces one code point or sits between two. Two texts share a pattern exactly if
     they are equal or differ by one inserted, deleted or replaced code point, so everything with
     one pattern is linked. The alphabet bounds how many distinct texts can share a pattern. It is
     held as two 64-bit hashes, which keeps the rows small however long the text is.
+
+    With `swaps`, texts that differ by the order of two neighbouring code points share a pattern too.
     """
     step = F.col("_step")
-    kept, skipped = F.shiftright(step, 1), step % 2
+    widths = 3 if swaps else 2
+    kept, skipped = F.floor(step / widths).cast("int"), step % widths
+    pair = F.when(skipped == 2, F.sort_array(F.array(*(F.substr(text, kept + place, F.lit(1)) for place in (1, 2)))))
     # Each row grows into dozens, so the work is spread by count and not by its present size.
     spread = rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
-    return spread.withColumn("_step", F.explode(F.sequence(F.lit(0), F.length(text) * 2))).select(
+    return spread.withColumn("_step", F.explode(F.sequence(F.lit(0), F.length(text) * widths))).select(
         *rows.columns,
-        F.xxhash64(F.left(text, kept)).alias(PATTERN[0]),
+        F.xxhash64(F.left(text, kept), pair).alias(PATTERN[0]),
         F.xxhash64(F.substr(text, kept + skipped + 1)).alias(PATTERN[1]),
     )

@@ -3,26 +3,28 @@
 A mistyped id that still has a known claim's number settles the matter. Otherwise each claim offers
 the amounts that would fit it: its open balance, a repeat of one of its invoices, or the reversal
 of one. An offer weighs as much as that kind of fit is common among properly keyed invoices, times
-the share of them that came that many days after the service. The heaviest offer wins.
+the share of them that came that many days after the service. No lag rules a claim out: early, late
+and undated ones only weigh less. The heaviest offer wins.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.money import or_zero
 from ledgermatch.functions.text import identifier_number
 from ledgermatch.operators.joins import lookup, salted_join, stack, with_keys_in
 from ledgermatch.operators.reconcile import distinct_claims
+from ledgermatch.operators.skew import hot_key_test
 from ledgermatch.plans.reconciliation.claims import net_invoices
 from ledgermatch.schemas import MONEY
 from ledgermatch.sources.scratch import materialize
 from ledgermatch.sources.tables import read_tables
 
-# An invoice is only matched by amount to services in this many days before it.
+# Lags of up to this many days are weighed day by day. All longer ones share a weight, as do all negative ones.
 BILLING_PERIOD_DAYS = 365
 
 INVOICE_COLUMNS = ("invoice_id", "claim_id", "transaction_value", "invoice_date")
@@ -39,6 +41,11 @@ class BillingHabits:
     lag_shares: list[float]
     """The share of invoices that come 0, 1, 2, ... days after the service."""
 
+    early_share: float
+    late_share: float
+    undated_share: float
+    """The same for any one day before the service, for one after the billing period, and if a date is missing."""
+
     claims_per_day_and_invoice: float
     """Scales how often an amount occurs into the weight of its belonging to just any claim."""
 
@@ -65,7 +72,8 @@ def propose_claims(claims: DataFrame, invoices: DataFrame, billing_period_days:
 
     number = identifier_number("claim_id")
     numbered = salted_join(unkeyed.withColumn("number", number), _by_number(accounts), ["number"])
-    proposed = salted_join(numbered, by_amount, ["transaction_value", "invoice_date"], sized_like=unkeyed)
+    amount_and_date = ["transaction_value", "invoice_date"]
+    proposed = lookup(numbered, by_amount, amount_and_date, is_hot=hot_key_test(unkeyed, amount_and_date))
     return proposed.withColumn("proposal", F.coalesce("by_number", "by_amount")).select(*INVOICE_COLUMNS, "proposal.*")
 
 
@@ -104,14 +112,18 @@ def _learn_habits(keyed: DataFrame, accounts: DataFrame, booked: DataFrame, peri
     counts = booked.agg(F.sum("count"), *(F.sum(F.col("count") * fit.cast("int")) for fit in fits.values())).first()
     invoice_count, *fitting = ((count or 0) + 1 for count in counts)
 
-    lags = keyed.select(F.datediff("invoice_date", "served_on").alias("lag"))
-    per_lag = dict(lags.where(F.col("lag").between(0, period)).groupBy("lag").count().collect())
-    smoothed = [per_lag.get(lag, 0) + 0.5 for lag in range(period + 1)]
+    lags = keyed.select(F.datediff("invoice_date", "served_on").alias("lag")).dropna()
+    per_lag = dict(lags.groupBy(F.least(F.greatest("lag", F.lit(-1)), F.lit(period + 1))).count().collect())
+    smoothed = [per_lag.get(lag, 0) + 0.5 for lag in range(-1, period + 2)]
+    early, *lag_shares, late = (count / sum(smoothed) for count in smoothed)
 
     claims, days = accounts.agg(F.count("served_on"), F.count_distinct("served_on")).first()
     return BillingHabits(
         fit_shares={name: count / invoice_count for name, count in zip(fits, fitting)},
-        lag_shares=[count / sum(smoothed) for count in smoothed],
+        lag_shares=lag_shares,
+        early_share=early / len(lag_shares),
+        late_share=late / len(lag_shares),
+        undated_share=1 / max(days, len(lag_shares)),
         claims_per_day_and_invoice=claims / max(days, 1) / invoice_count,
     )
 
@@ -135,7 +147,7 @@ def _offers(accounts: DataFrame, booked: DataFrame, habits: BillingHabits) -> Da
             )
             for fit, (rows, amount, share) in zip(FITS, sources)
         )
-    ).dropna()
+    ).dropna(subset=["transaction_value", "weight"])
 
 
 def _best_offers(unkeyed: DataFrame, offers: DataFrame, invoices: DataFrame, habits: BillingHabits) -> DataFrame:
@@ -143,12 +155,12 @@ def _best_offers(unkeyed: DataFrame, offers: DataFrame, invoices: DataFrame, hab
 
     Claims that offer one amount on one day compete on equal terms, so only the best of them and
     their joint weight go on. An invoice thus meets at most one row per day of the billing period,
-    however common its amount is.
+    however common its amount is, and one each for the earlier, later and undated claims.
     """
     period = len(habits.lag_shares)
     # Weights are added as decimals, so that the winner does not depend on the order of the rows.
     exact = "decimal(38,20)"
-    per_day = (
+    per_day = materialize(
         with_keys_in(offers, unkeyed, ["transaction_value"])
         .groupBy("transaction_value", "served_on", "claim_id")
         .agg(
@@ -157,18 +169,19 @@ def _best_offers(unkeyed: DataFrame, offers: DataFrame, invoices: DataFrame, hab
         )
         .groupBy("transaction_value", "served_on")
         .agg(F.max(F.struct("weight", "claim_id", "evidence")).alias("best"), F.sum("weight").alias("day_weight"))
-        .withColumn("period_no", F.floor(F.unix_date("served_on") / period))
     )
+    wanted = unkeyed.select("transaction_value", "invoice_date").dropna(subset=["transaction_value"]).distinct()
     own_period = F.floor(F.unix_date("invoice_date") / period)
-    wanted = (
-        unkeyed.select("transaction_value", "invoice_date")
-        .distinct()
-        .withColumn("period_no", F.explode(F.array(own_period, own_period - 1)))
-    )
-    timing = F.get(F.lit(habits.lag_shares), F.datediff("invoice_date", "served_on"))
+    in_period = lookup(
+        wanted.withColumn("period_no", F.explode(F.array(own_period, own_period - 1))),
+        per_day.withColumn("period_no", F.floor(F.unix_date("served_on") / period)),
+        ["transaction_value", "period_no"],
+        "inner",
+    ).withColumn("timing", F.get(F.lit(habits.lag_shares), F.datediff("invoice_date", "served_on")))
+    timing = F.col("timing")
     winners = (
-        lookup(wanted, per_day, ["transaction_value", "period_no"], "inner")
-        .where(timing.isNotNull())
+        stack(in_period, _outside_period(wanted, per_day, habits))
+        .dropna(subset=["best", "timing"])
         .groupBy("transaction_value", "invoice_date")
         .agg(
             F.max(F.col("best").withField("weight", F.col("best.weight") * timing)).alias("best"),
@@ -186,6 +199,34 @@ def _best_offers(unkeyed: DataFrame, offers: DataFrame, invoices: DataFrame, hab
     )
 
 
+def _outside_period(wanted: DataFrame, per_day: DataFrame, habits: BillingHabits) -> DataFrame:
+    """For each `wanted` amount and date: the best early, late and undated offer, with their joint weights.
+
+    An amount's offers and invoices are put on one timeline, which has at most two rows for each day.
+    """
+    timeline = stack(per_day, wanted).withColumn("day", F.unix_date(F.coalesce("served_on", "invoice_date")))
+    amount, day = Window.partitionBy("transaction_value"), F.col("day")
+    long_before = amount.orderBy(day).rangeBetween(Window.unboundedPreceding, -len(habits.lag_shares))
+    afterwards = amount.orderBy(day.desc()).rangeBetween(Window.unboundedPreceding, -1)
+    dated, undated = day.isNotNull(), day.isNull()
+    kinds = (
+        (dated, dated, long_before, habits.late_share),
+        (dated, dated, afterwards, habits.early_share),
+        (dated, undated, amount, habits.undated_share),
+        (undated, F.lit(True), amount, habits.undated_share),
+    )
+    offers = (
+        F.struct(
+            F.max(F.when(of_offer, F.col("best"))).over(window).alias("best"),
+            F.sum(F.when(of_offer, F.col("day_weight"))).over(window).alias("day_weight"),
+            F.when(of_invoice, share).alias("timing"),
+        )
+        for of_invoice, of_offer, window, share in kinds
+    )
+    invoices = timeline.withColumn("offers", F.array(*offers)).where(F.isnull("best"))
+    return invoices.select("transaction_value", "invoice_date", F.inline("offers"))
+
+
 def assign_unkeyed_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose the likeliest claim for every invoice whose claim id is missing or unknown."""
     return propose_claims(*read_tables(spark, data_dir, "claims", "invoices"))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.text import fold_name
 from ledgermatch.functions.variance import merged_variance_totals, variance_totals
 from ledgermatch.operators.components import component_roots
-from ledgermatch.operators.joins import lookup
+from ledgermatch.operators.joins import lookup, salted_join
 from ledgermatch.operators.similar import PATTERN, edit_patterns
 from ledgermatch.plans.reconciliation.claims import reconcile_claims
 from ledgermatch.plans.reporting.rankings import rank_by_variance
@@ -21,9 +21,6 @@ NOTE = r"(?s) [(\[].*"
 # A name is taken for a slip of a similar one only if that one has this many times its claims.
 DOMINANCE = 3
 
-# One edit says too little about names shorter than this.
-SHORTEST_COMPARED_NAME = 5
-
 
 def merge_spellings(reconciled: DataFrame) -> DataFrame:
     """Claims and net variance per provider, with names that differ in case or spacing merged."""
@@ -42,23 +39,26 @@ def merge_spellings(reconciled: DataFrame) -> DataFrame:
 def identify_providers(spellings: DataFrame, dominance: float = DOMINANCE) -> DataFrame:
     """Add an `identity` to distinct `provider_name` values that carry their `claim_count`.
 
-    Case, spacing and trailing notes are ignored. A name then joins the most used name that is one
-    edit away, if that one dominates it. Two busy providers with similar names therefore stay
-    apart, and a slip between them joins only one. Names that differ in their digits never merge.
+    Case and spacing are ignored. A name may be a slip of one that is an edit or a swap of neighbours
+    away and has the same bracketed note or none. It joins the most used of those, if that one
+    dominates it. Two busy providers or branches with similar names therefore stay apart, and a slip
+    between them joins only one. Names that differ in their digits never merge.
     """
-    name = F.regexp_replace(fold_name("provider_name"), NOTE, "")
-    # A name has two patterns per character, so they carry its hash and not the name itself.
-    keyed = materialize(spellings.withColumn("name", name).withColumn("name_hash", F.md5("name")))
+    # A name has three patterns per character, so they carry its hash and not the name itself.
+    keyed = materialize(spellings.withColumn("name", fold_name("provider_name")).withColumn("name_hash", F.md5("name")))
+    stem, no_note = F.regexp_replace("name", NOTE, ""), F.xxhash64(F.lit(""))
     names = (
-        keyed.where(F.length("name") >= SHORTEST_COMPARED_NAME)
-        .groupBy("name", "name_hash")
+        keyed.dropna(subset=["name"])
+        .groupBy(stem.alias("stem"), F.xxhash64(F.regexp_extract("name", NOTE, 0)).alias("note"), "name_hash")
         .agg(F.sum("claim_count").alias("claims"))
-        .withColumn("digits", F.xxhash64(F.regexp_replace("name", "[^0-9]+", "")))
+        .withColumn("digits", F.xxhash64(F.regexp_replace("stem", "[^0-9]+", "")))
     )
-    alike = Window.partitionBy(*PATTERN, "digits")
+    alike = [*PATTERN, "digits", "note"]
+    patterns = materialize(edit_patterns(names, "stem", swaps=True).drop("stem"))
+    most_used = patterns.groupBy(*alike).agg(F.max(F.struct("claims", "name_hash")).alias("best"))
+    sought = patterns.withColumn("note", F.explode(F.array_distinct(F.array("note", no_note))))
     corrections = (
-        edit_patterns(names, "name")
-        .withColumn("best", F.max(F.struct("claims", "name_hash")).over(alike))
+        salted_join(sought, most_used, alike, "inner")
         .where(F.col("best.claims") >= F.col("claims") * dominance)
         .groupBy("name_hash")
         .agg(F.max("best")["name_hash"].alias("meant"))

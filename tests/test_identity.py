@@ -39,6 +39,12 @@ def test_slips_and_notes_merge_but_lookalike_providers_do_not(spark):
         "Marlow Clinic (remit to\nthe annex": (1, "Marlow Clinic"),
         "Harlow Clinic": (20, "Harlow Clinic"),
         "arlow Clinic": (1, "Marlow Clinic"),
+        "Marlow Clniic": (1, "Marlow Clinic"),
+        "Mercy Clinic (North)": (50, "Mercy Clinic (North)"),
+        "Mercy Clinc (North)": (1, "Mercy Clinic (North)"),
+        "Mercy Clinic (South)": (9, "Mercy Clinic (South)"),
+        "Mayo": (90, "Mayo"),
+        "Mayoo": (1, "Mayo"),
         "Ward 1 Surgery": (30, "Ward 1 Surgery"),
         "Ward 2 Surgery": (1, "Ward 2 Surgery"),
     }
@@ -87,6 +93,16 @@ def test_each_kind_of_evidence(spark):
     ]
 
 
+def test_no_lag_rules_a_claim_out(spark):
+    served = [("late", 11, "2023-01-01"), ("early", 22, "2024-03-10"), ("undated", 33, None)]
+    served += [("usual", 44, "2024-03-01"), ("unusual", 44, "2021-01-01"), ("any", 55, "2024-03-01")]
+    claims = table(spark, CLAIMS, "claim_id benefit_amount date_of_service", *served)
+    entries = [(value, "2024-03-09") for value in (11, 22, 33, 44)] + [(55, None)]
+    proposals = propose_claims(claims, table(spark, INVOICES, "transaction_value invoice_date", *entries))
+    expected = [(11, "late"), (22, "early"), (33, "undated"), (44, "usual"), (55, "any")]
+    assert tuples(proposals, "transaction_value proposed_claim_id") == expected
+
+
 @pytest.mark.parametrize("result", ["assign_unkeyed_invoices@odd"], indirect=True)
 def test_every_stray_invoice_is_listed_once(result):
     stray = result.sql(
