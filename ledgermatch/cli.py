@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 from typing import Any
 
@@ -94,4 +94,22 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 
 def _print_json(record: dict[str, Any]) -> None:
-    print(json.dumps(record, indent=2, default=str))
+    sys.stdout.writelines(_json_pieces(record, "\n"))
+    print()
+
+
+def _json_pieces(value: Any, new_line: str) -> Iterator[str]:
+    """`value` as indented JSON, piece by piece, so that a long list is never held whole."""
+    if isinstance(value, Mapping):
+        brackets = "{}"
+        entries = ((f"{json.dumps('null' if key is None else key)}: ", item) for key, item in value.items())
+    elif isinstance(value, Sequence) and not isinstance(value, str):
+        brackets, entries = "[]", (("", item) for item in value)
+    else:
+        yield json.dumps(value, default=str)
+        return
+    yield brackets[0]
+    for place, (label, item) in enumerate(entries):
+        yield f"{',' if place else ''}{new_line}  {label}"
+        yield from _json_pieces(item, f"{new_line}  ")
+    yield new_line + brackets[1]

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.text import escape_html, identifier_order, money_text
-from ledgermatch.operators.joins import lookup, stack
-from ledgermatch.operators.ordered import in_ranges, running_sum, scan
+from ledgermatch.operators.joins import stack
+from ledgermatch.operators.ordered import in_ranges
 from ledgermatch.operators.skew import hot_key_test
 from ledgermatch.plans.reconciliation.claims import reconcile_claims
 from ledgermatch.plans.reporting.rankings import TOP_PROVIDERS
@@ -100,16 +101,18 @@ def detail_row() -> Column:
 def read_detail_rows(spark: SparkSession, report_path: str) -> DataFrame:
     """`row_position` and `html` of the claim rows in a written report.
 
-    The files are already in order, so a row's position is its place in its block of a file plus
-    the row counts of the blocks before it. Only those counts are sorted.
+    The files are already in order, so a row's position is its place in its file plus the row counts
+    of the files before it. Each file is one task's work, and there are at most `MOST_RANGES` of them.
     """
-    block = ["file_path", "file_block_start"]
     lines = text_lines(spark.read, report_path).where(F.col("line_text").startswith(DETAIL_ROW_TAG))
-    rows = materialize(lines.withColumn("place", F.monotonically_increasing_id()))
-    blocks = materialize(rows.groupBy(*block).agg(F.count("*").alias("size"), F.max("place").alias("last_place")))
-    ends = materialize(scan(blocks, [], block, sized_like=blocks, last_position=running_sum("size")))
-    position = F.col("last_position") - (F.col("last_place") - F.col("place"))
-    return lookup(rows, ends, block).select(position.alias("row_position"), F.col("line_text").alias("html"))
+    sizes = dict(sorted(lines.groupBy("file_path").count().collect()))
+    offsets = constant_table(spark, zip(sizes, accumulate(sizes.values(), initial=0)), "file_path string, before long")
+    place = F.row_number().over(Window.partitionBy("file_path").orderBy("file_block_start", "read"))
+    return (
+        lines.withColumn("read", F.monotonically_increasing_id())
+        .join(F.broadcast(offsets), "file_path")
+        .select((F.col("before") + place).alias("row_position"), F.col("line_text").alias("html"))
+    )
 
 
 def _frame() -> Iterator[str]:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import zip_longest
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.money import mean_in_cents, or_zero, total_where
@@ -16,7 +18,6 @@ from ledgermatch.schemas import OVERPAID, RECONCILIATION_STATUSES, UNDERPAID
 from ledgermatch.sources.scratch import materialize
 
 COLUMNS = ("section", "label", "variance_rank", "claim_count", "pct", "amount", "avg_variance")
-MOST_RECORD_ROWS = 100_000
 
 
 def summarise(reconciled: DataFrame, top_providers: int = TOP_PROVIDERS) -> DataFrame:
@@ -58,29 +59,68 @@ def headline(statistics: DataFrame) -> DataFrame:
     )
 
 
-def statistics_record(statistics: DataFrame, max_rows: int = MOST_RECORD_ROWS) -> dict[str, Any]:
+def statistics_record(statistics: DataFrame) -> dict[str, Any]:
     """The rows of `summarise` as nine scalars, a map of claim status counts and two ranked lists.
 
-    The record holds every insurer and claim status, so it is refused beyond `max_rows` of them.
+    The scalars and the top providers are fetched. Statuses and insurers can be any number, so those
+    two are views that read from `statistics`, a partition at a time, when they are used.
     """
-    rows = statistics.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"the statistics have more than {max_rows} rows; use them as a table instead")
-
-    def ranked(section: str, name: str, *extras: str) -> list[dict[str, Any]]:
-        return [
-            {name: row.label, "count": row.claim_count, "total_variance": row.amount}
-            | {extra: row[extra] for extra in extras}
-            for row in sorted((row for row in rows if row.section == section), key=lambda row: row.variance_rank)
-        ]
-
     return headline(statistics).first().asDict() | {
-        "claim_status_counts": {row.label: row.claim_count for row in rows if row.section == "claim_status"},
-        "top_providers": ranked("provider", "provider_name"),
-        "insurance_stats": ranked("insurer", "insurance_company", "avg_variance"),
+        "claim_status_counts": StatusCounts(statistics),
+        "top_providers": list(Ranking(statistics, "provider", "provider_name")),
+        "insurance_stats": Ranking(statistics, "insurer", "insurance_company", "avg_variance"),
     }
 
 
+class StatusCounts(Mapping):
+    """The number of claims with each claim status."""
+
+    def __init__(self, statistics: DataFrame) -> None:
+        self._rows = statistics.where(F.col("section") == "claim_status").select("label", "claim_count")
+
+    def __len__(self) -> int:
+        return self._rows.count()
+
+    def __iter__(self) -> Iterator[str | None]:
+        return (status for status, _ in self.items())
+
+    def __getitem__(self, status: str | None) -> int:
+        row = self._rows.where(F.col("label").eqNullSafe(status)).first()
+        if row is None:
+            raise KeyError(status)
+        return row.claim_count
+
+    def items(self) -> Iterator[tuple[str | None, int]]:
+        """All statuses with their counts, in one pass."""
+        return map(tuple, self._rows.toLocalIterator())
+
+
+class Ranking(Sequence):
+    """The records of a ranked section, in the order of their rank."""
+
+    def __init__(self, statistics: DataFrame, section: str, name: str, *extras: str) -> None:
+        self._rows = statistics.where(F.col("section") == section)
+        self._fields = {name: "label", "count": "claim_count", "total_variance": "amount", **dict(zip(extras, extras))}
+
+    def __len__(self) -> int:
+        return self._rows.count()
+
+    def __iter__(self) -> Iterator[dict[str, Any]]:
+        return map(self._record, self._rows.orderBy("variance_rank").toLocalIterator())
+
+    def __getitem__(self, place: int | slice) -> dict[str, Any] | list[dict[str, Any]]:
+        places = range(len(self))[place]
+        if isinstance(places, range):
+            return [self[each] for each in places]
+        return self._record(self._rows.where(F.col("variance_rank") == places + 1).first())
+
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, Sequence) and all(mine == theirs for mine, theirs in zip_longest(self, other))
+
+    def _record(self, row: Row) -> dict[str, Any]:
+        return {key: row[column] for key, column in self._fields.items()}
+
+
 def _overall_sections(groups: DataFrame) -> DataFrame:
     """The `all` row and the three status rows, which exist even when there are no claims."""
     everything = or_zero(F.sum("claim_count"))

@@ -14,6 +14,7 @@ from ledgermatch.catalog import sql_definition
 from ledgermatch.plans.reporting.html_report import html_report_export, write_report
 from ledgermatch.plans.reporting.statements import insurer_statements
 from ledgermatch.plans.reporting.worklists import write_worklists
+from ledgermatch.sources.scratch import materialize
 from tests.support.example import INVOICES_CSV
 from tests.support.rows import joined_parts, run_sql, table, tuples
 
@@ -61,9 +62,14 @@ def test_no_claims_give_a_record_of_zeros(example):
     assert list(record.values()) == [0] * 9 + [{}, [], []]
 
 
-def test_an_oversized_record_is_refused_and_not_cut(example):
-    with pytest.raises(ValueError, match="more than 10 rows"):
-        statistics_record(summarise(reconcile(*example)), max_rows=10)
+def test_the_record_serves_any_number_of_insurers_and_statuses(spark, example):
+    names = (f"string(id) AS {name}" for name in ("claim_id", "claim_status", "provider_name", "insurance_company"))
+    claims = spark.range(60_000).selectExpr(*names, "CAST(id AS decimal(18,2)) AS benefit_amount")
+    record = statistics_record(materialize(summarise(reconcile(claims, example[1]))))
+    insurers, statuses = record["insurance_stats"], record["claim_status_counts"]
+    assert (record["total_claims"], len(record["top_providers"])) == (60_000, 5)
+    assert (len(insurers), insurers[-1]["total_variance"]) == (60_000, -59_999)
+    assert (len(statuses), statuses["17"], statuses.get("Approved", 0)) == (60_000, 1, 0)
 
 
 def test_files_to_report_and_a_rerun(spark, example_files, tmp_path):
