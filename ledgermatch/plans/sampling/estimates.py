@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from ledgermatch.functions.draws import SEED
 from ledgermatch.functions.variance import percent
-from ledgermatch.operators.joins import stack
+from ledgermatch.operators.joins import measured_lookup, probably_in, stack
 from ledgermatch.operators.reconcile import reconcile
 from ledgermatch.plans.reconciliation.claims import reconcile_claims
 from ledgermatch.schemas import RECONCILIATION_STATUSES
+from ledgermatch.sources.scratch import materialize
 from ledgermatch.sources.tables import read_tables
 
 PERCENT_LEVELS = (1, 5, 25, 50, 75, 95, 99)
@@ -47,12 +48,18 @@ def estimate_affected_patients(reconciled: DataFrame) -> DataFrame:
 def estimate_quantiles(reconciled: DataFrame, percent_levels: Sequence[int] = PERCENT_LEVELS) -> DataFrame:
     """For each insurer and level, a variance whose rank is very close to that percentile.
 
-    The sketch holds doubles, so variances of more than fifteen digits come back rounded.
+    The sketch holds doubles, which round very large amounts, so a second pass picks the real
+    variance that is nearest to each of its answers.
     """
-    estimates = F.percentile_approx("variance", [level / 100 for level in percent_levels], RANK_ACCURACY)
+    variance = F.col("variance")
+    variances = materialize(reconciled.select("insurance_company", variance).dropna(subset=["variance"]))
+    rough = F.percentile_approx(variance, [level / 100 for level in percent_levels], RANK_ACCURACY)
+    sketched = materialize(variances.groupBy("insurance_company").agg(rough.alias("rough")))
+    distances = (F.abs(variance - F.col("rough")[place]) for place in range(len(percent_levels)))
+    estimates = F.array(*(F.min_by(variance, F.struct(distance, variance)) for distance in distances))
     by_level = F.map_from_arrays(F.lit(list(percent_levels)), "estimates")
     return (
-        reconciled.dropna(subset=["variance"])
+        measured_lookup(variances, sketched, ["insurance_company"])
         .groupBy("insurance_company")
         .agg(F.count("*").alias("claim_count"), estimates.alias("estimates"))
         .select("*", F.explode(by_level).alias("percent_level", "variance_estimate"))
@@ -82,8 +89,12 @@ def heavy_values(rows: DataFrame, column: str, share: float = 0.01) -> DataFrame
 def estimate_status_shares(
     claims: DataFrame, invoices: DataFrame, fraction: float = 0.1, seed: int = SEED
 ) -> DataFrame:
-    """The share of each reconciliation status in a random `fraction` of the claims."""
-    sampled = reconcile(claims.select("claim_id", "benefit_amount").sample(fraction=fraction, seed=seed), invoices)
+    """The share of each reconciliation status in a random `fraction` of the claims.
+
+    The invoices of other claims are dropped as they are read, so they are neither summed nor shuffled.
+    """
+    drawn = materialize(claims.select("claim_id", "benefit_amount").sample(fraction=fraction, seed=seed))
+    sampled = reconcile(drawn, probably_in(invoices, drawn, "claim_id"))
     counts = F.array(*(F.count_if(F.col("reconciliation_status") == name) for name in RECONCILIATION_STATUSES))
     by_status = F.map_from_arrays(F.lit(list(RECONCILIATION_STATUSES)), counts)
     return (

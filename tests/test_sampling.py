@@ -2,12 +2,17 @@
 
 import math
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgermatch import reconcile
 from ledgermatch.plans.reconciliation.claims import reconcile_claims
+from ledgermatch.plans.sampling import estimates
 from ledgermatch.plans.sampling.audit import stratified_sample
+from ledgermatch.plans.sampling.estimates import estimate_quantiles, estimate_status_shares
+from ledgermatch.sources.tables import constant_table
 from tests.support.rows import tuples
 
 
@@ -91,3 +96,17 @@ def test_sampled_shares_are_within_their_margin(result):
 @pytest.mark.parametrize("result", ["sampled_status_estimate@empty"], indirect=True)
 def test_an_empty_sample_still_lists_every_status(result):
     assert [row[1:] for row in tuples(result.rows)] == [(0, 0, 0, 0.0)] * 3
+
+
+def test_a_variance_of_seventeen_digits_comes_back_exactly(spark):
+    large = Decimal("999999999999999.99")
+    reconciled = constant_table(spark, [(None, large)], "insurance_company string, variance decimal(38,2)")
+    assert tuples(estimate_quantiles(reconciled), "variance_estimate") == [(large,)] * 7
+
+
+def test_the_status_sample_sums_about_a_tenth_of_the_invoices(spark, monkeypatch):
+    summed = []
+    monkeypatch.setattr(estimates, "reconcile", lambda *tables: summed.append(tables[1].count()) or reconcile(*tables))
+    rows = spark.range(10_000).selectExpr("string(id) AS claim_id", "1.0 AS benefit_amount", "1.0 AS transaction_value")
+    shares = tuples(estimate_status_shares(rows, rows), "reconciliation_status estimated_pct")
+    assert shares[0] == ("BALANCED", 100) and summed == [pytest.approx(1000, rel=0.15)]
