@@ -10,6 +10,7 @@ computed by an aggregate and a join and so never has to fit in the model.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.operators.joins import broadcast_if_small, lookup, stack
+from ledgermatch.operators.joins import measured_lookup, stack
 from ledgermatch.sources.scratch import materialize
 from ledgermatch.sources.tables import constant_table
 
@@ -36,10 +37,14 @@ RECORD_STEP = 0.05
 # The ridge penalty against the summed loss of all rows; it matters only for rare categories.
 PENALTY = 5.0
 
-MOST_ITERATIONS = 60
+MOST_ITERATIONS = 300
 TOLERANCE = 1e-5
 
 
+class ConvergenceWarning(RuntimeWarning):
+    """A fit used up its iterations, so its result is the best so far and not the optimum."""
+
+
 @dataclass(frozen=True)
 class Examples:
     """Rows to learn from and rows to score, in one table that has a `provider_name`."""
@@ -74,6 +79,12 @@ def expected_shares(examples: Examples) -> DataFrame:
     return _attach(rows, scored, features, share).select(*examples.keep, "score")
 
 
+def report_unconverged(method: str, iterations: int, most_iterations: int) -> None:
+    """Warn if a fit ended at its limit instead of its tolerance."""
+    if iterations >= most_iterations:
+        warnings.warn(f"{method} did not converge in {most_iterations} iterations", ConvergenceWarning, stacklevel=2)
+
+
 def _prepare(examples: Examples, outcomes: Sequence[Column]) -> tuple[DataFrame, list[str]]:
     """All rows with their `label` and feature columns, and the names of those columns."""
     categories = {f"category_{name}": value.cast("string") for name, value in examples.features.items()}
@@ -82,7 +93,7 @@ def _prepare(examples: Examples, outcomes: Sequence[Column]) -> tuple[DataFrame,
     rows = materialize(examples.rows.withColumns(columns).select(*examples.keep, *columns))
     records = _provider_records(rows.dropna(subset=["label"]), outcomes)
     features = [*categories, *records.drop("provider", "fold").columns]
-    return lookup(rows, broadcast_if_small(records), ["provider", "fold"]), features
+    return measured_lookup(rows, records, ["provider", "fold"]), features
 
 
 def _provider_records(training: DataFrame, outcomes: Sequence[Column]) -> DataFrame:
@@ -109,7 +120,11 @@ def _provider_records(training: DataFrame, outcomes: Sequence[Column]) -> DataFr
 
 
 def _fit_and_score(
-    estimator: LogisticRegression | LinearRegression, cells: DataFrame, features: list[str], labels: Sequence[int]
+    estimator: LogisticRegression | LinearRegression,
+    cells: DataFrame,
+    features: list[str],
+    labels: Sequence[int],
+    most_iterations: int = MOST_ITERATIONS,
 ) -> DataFrame:
     """The unlabelled cells, as scored by a model of the labelled ones."""
     # One featureless row for each label keeps the fit defined when history is short or one-sided.
@@ -117,12 +132,14 @@ def _fit_and_score(
     cells = materialize(stack(cells, prior))
     weight = cells.where(F.isnotnull("label")).agg(F.sum("weight")).first()[0]
     estimator.setParams(
-        weightCol="weight", standardization=False, regParam=PENALTY / weight, maxIter=MOST_ITERATIONS, tol=TOLERANCE
+        weightCol="weight", standardization=False, regParam=PENALTY / weight, maxIter=most_iterations, tol=TOLERANCE
     )
     hashed = FeatureHasher(numFeatures=FEATURE_SLOTS, inputCols=features, outputCol="features").transform(cells)
-    return estimator.fit(hashed.where(F.isnotnull("label"))).transform(hashed.where(F.isnull("label")))
+    model = estimator.fit(hashed.where(F.isnotnull("label")))
+    report_unconverged(type(estimator).__name__, model.summary.totalIterations, most_iterations)
+    return model.transform(hashed.where(F.isnull("label")))
 
 
 def _attach(rows: DataFrame, scored_cells: DataFrame, features: list[str], score: Column) -> DataFrame:
     scores = materialize(scored_cells.select(*features, score.alias("score")))
-    return lookup(rows.where(F.isnull("label")), broadcast_if_small(scores), features)
+    return measured_lookup(rows.where(F.isnull("label")), scores, features)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.draws import SEED
+from ledgermatch.plans.models.fitting import report_unconverged
 from ledgermatch.plans.reconciliation.claims import reconcile_claims
 from ledgermatch.schemas import DENIED, OVERPAID, UNDERPAID
 from ledgermatch.sources.scratch import materialize
@@ -42,6 +43,7 @@ def segment_providers(reconciled: DataFrame, segments: int = 4, min_claims: int
     search = KMeans(k=segments, initSteps=segments, maxIter=MOST_ITERATIONS, tol=1e-5)
     fits = [search.setSeed(seed + start).fit(points) for start in range(STARTS)]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    report_unconverged("KMeans", best.summary.numIter, MOST_ITERATIONS)
     centres = [tuple(centre) for centre in best.clusterCenters()]
     numbers = [sorted(centres).index(centre) + 1 for centre in centres]
     return best.transform(points).select(*providers.columns, F.get(F.lit(numbers), "prediction").alias("segment"))

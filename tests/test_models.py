@@ -5,10 +5,12 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from ledgermatch import CLAIMS, INVOICES
 from ledgermatch.plans.models.anomalies import score_anomalies
+from ledgermatch.plans.models.fitting import ConvergenceWarning, _fit_and_score
 from ledgermatch.plans.models.forecast import FIRST_DAY, forecast_invoicing
 from ledgermatch.plans.models.predictions import CUTOFF, score_denials
 from ledgermatch.plans.models.segments import segment_providers
@@ -201,3 +203,9 @@ def test_planted_anomalies_rank_near_the_top_for_the_right_reason(spark, data_di
     assert [row[0] for row in ranked] == list(range(1, claims.count() + len(planted) + 1))
     top_percent = ranked[: len(ranked) // 100]
     assert {claim: signal for _, claim, signal in top_percent if claim in planted} == {name: name for name in planted}
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(spark):
+    cells = spark.range(40).selectExpr("string(id % 7) AS kind", "double(id % 3 = 0) AS label", "id + 1 AS weight")
+    with pytest.warns(ConvergenceWarning, match="did not converge in 1 iterations"):
+        _fit_and_score(LogisticRegression(), cells, ["kind"], (0, 1), most_iterations=1)
