@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.draws import SEED
-from ledgermatch.operators.reconcile import attach_sums
 from ledgermatch.plans.quality.profile import profile
-from ledgermatch.plans.synthetic.records import make_claims, make_invoices, make_patients
+from ledgermatch.plans.synthetic.records import make_ledger, make_patients
 from ledgermatch.schemas import EXPORT_DATE
 from ledgermatch.session import side_by_side
 from ledgermatch.sources.csv_tables import write_csv
@@ -38,12 +37,12 @@ def write_dataset(
 ) -> SyntheticDataset:
     """Write the CSV folders `patients`, `claims` and `invoices` into `output_dir`."""
     patients = make_patients(spark, patient_count, seed)
-    claims = make_claims(patients, seed, as_of)
+    claims, invoices = make_ledger(spark, patient_count, seed, as_of)
     written = side_by_side(
         spark,
         lambda: write_csv(patients, output_dir, "patients"),
         lambda: write_csv(claims, output_dir, "claims"),
-        lambda: write_csv(make_invoices(claims, seed), output_dir, "invoices"),
+        lambda: write_csv(invoices, output_dir, "invoices"),
     )
     sizes = profile(*written).first().asDict()
     logger.info("Wrote a synthetic data set to %s: %s", output_dir, sizes)
@@ -51,9 +50,9 @@ def write_dataset(
 
 
 def patient_activity(patients: DataFrame, claims: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Every patient with their `claim_count` and `invoice_count`."""
+    """Every patient with their `claim_count` and `invoice_count`. Generated ids are unique, so none is hot."""
     counts = (
-        attach_sums(claims, invoices, invoice_count=F.count("*"))
+        claims.join(invoices.groupBy("claim_id").agg(F.count("*").alias("invoice_count")), "claim_id", "left")
         .groupBy("patient_id")
         .agg(F.count("*").alias("claim_count"), F.sum("invoice_count").alias("invoice_count"))
     )

@@ -7,8 +7,9 @@ cluster and after any retry.
 from __future__ import annotations
 
 from datetime import date
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.draws import SEED, Draws
@@ -54,12 +55,43 @@ def make_claims(
     patients: DataFrame, seed: int = SEED, as_of: date = EXPORT_DATE, per_patient: tuple[int, int] = CLAIMS_PER_PATIENT
 ) -> DataFrame:
     """Claims for every row of `patients`, served in the two years up to `as_of`."""
+    return _claims(_numbered_children(patients.select("patient_id"), "patient_id", per_patient, seed), seed, as_of)
+
+
+def make_invoices(claims: DataFrame, seed: int = SEED, per_claim: tuple[int, int] = INVOICES_PER_CLAIM) -> DataFrame:
+    """Invoices for every distinct, dated claim id, following its earliest date of service."""
+    parents = (
+        claims.dropna(subset=["claim_id", "date_of_service"])
+        .groupBy("claim_id")
+        .agg(F.min("date_of_service").alias("date_of_service"))
+    )
+    return _invoices(_numbered_children(parents, "claim_id", per_claim, seed), seed)
+
+
+def make_ledger(spark: SparkSession, patient_count: int, seed: int = SEED, as_of: date = EXPORT_DATE) -> list[DataFrame]:
+    """What `make_claims` and `make_invoices` give for `make_patients`, but without sorting anything.
+
+    Here the parents are known by their numbers, from which all their values follow.
+    """
+    patient = [identifier("P", "number", 4).alias("patient_id")]
+    claim_numbers, claim_count = _children_of_range(spark, patient_count, patient, CLAIMS_PER_PATIENT, seed)
+    invoice_numbers, _ = _children_of_range(spark, claim_count, _claim_identity(seed, as_of), INVOICES_PER_CLAIM, seed)
+    return [_claims(claim_numbers, seed, as_of), _invoices(invoice_numbers, seed)]
+
+
+def _claim_identity(seed: int, as_of: date) -> list[Column]:
+    days = Draws(seed, "number").integer("days since service", *DAYS_SINCE_SERVICE)
+    return [identifier("C", "number", 6).alias("claim_id"), F.date_sub(F.lit(as_of), days).alias("date_of_service")]
+
+
+def _claims(numbered: DataFrame, seed: int, as_of: date) -> DataFrame:
     draw = Draws(seed, "number")
     charges = draw.amount("charges", *CHARGES)
-    return _numbered_children(patients.select("patient_id"), "patient_id", per_patient, seed).select(
-        identifier("C", "number", 6).alias("claim_id"),
+    claim_id, date_of_service = _claim_identity(seed, as_of)
+    return numbered.select(
+        claim_id,
         "patient_id",
-        F.date_sub(F.lit(as_of), draw.integer("days since service", *DAYS_SINCE_SERVICE)).alias("date_of_service"),
+        date_of_service,
         charges.alias("charges_amount"),
         (charges * draw.uniform("covered share", *COVERED_SHARE)).cast(MONEY).alias("benefit_amount"),
         draw.weighted_choice("claim status", vocabulary.CLAIM_STATUS_WEIGHTS).alias("claim_status"),
@@ -68,16 +100,10 @@ def make_claims(
     )
 
 
-def make_invoices(claims: DataFrame, seed: int = SEED, per_claim: tuple[int, int] = INVOICES_PER_CLAIM) -> DataFrame:
-    """Invoices for every distinct, dated claim id, following its earliest date of service."""
-    parents = (
-        claims.dropna(subset=["claim_id", "date_of_service"])
-        .groupBy("claim_id")
-        .agg(F.min("date_of_service").alias("date_of_service"))
-    )
+def _invoices(numbered: DataFrame, seed: int) -> DataFrame:
     draw = Draws(seed, "number")
     value = F.when(draw.uniform("is zero") < ZERO_VALUE_SHARE, 0).otherwise(draw.amount("value", *TRANSACTION_VALUES))
-    return _numbered_children(parents, "claim_id", per_claim, seed).select(
+    return numbered.select(
         identifier("I", "number", 7).alias("invoice_id"),
         "claim_id",
         draw.choice("bill type", BILL_TYPES).alias("type_of_bill"),
@@ -95,13 +121,42 @@ def _numbered_children(parents: DataFrame, key: str, bounds: tuple[int, int], se
     """
     if not 0 <= bounds[0] <= bounds[1]:
         raise ValueError(f"the number of records per {key} needs ascending bounds from 0 up, not {bounds}")
-    counted = parents.withColumn("children", Draws(seed, key).integer(f"children of {key}", *bounds))
-    ranged = scan(counted.where(F.col("children") > 0), [], identifier_order(key), last=running_sum("children"))
+    ranged = scan(_with_children(parents, key, bounds, seed), [], identifier_order(key), last=running_sum("children"))
     # The parents are tiny next to what they grow into, so they are spread by the size of that.
     records = ranged.agg(F.sum("children")).first()[0] or 0
-    tasks = min(records // FEWEST_RECORDS_PER_TASK + 1, shuffle_partitions(parents.sparkSession))
-    spread = ranged.repartitionByRange(tasks, "last").sortWithinPartitions("last")
-    return spread.withColumn("number", F.explode(F.sequence(F.col("last") - F.col("children") + 1, "last")))
+    return _expanded(ranged.repartitionByRange(_tasks(parents.sparkSession, records), "last").sortWithinPartitions("last"))
+
+
+def _children_of_range(
+    spark: SparkSession, count: int, parent: list[Column], bounds: tuple[int, int], seed: int
+) -> tuple[DataFrame, int]:
+    """`_numbered_children` and their count, for the `parent` columns, id first, of the numbers 1 to `count`.
+
+    Each task takes a block of numbers, and only the blocks' totals are fetched.
+    """
+    tasks = _tasks(spark, count * sum(bounds) // 2)
+    block = F.floor((F.col("number") - 1) / (count // tasks + 1)).cast("int")
+    parents = spark.range(1, count + 1, numPartitions=tasks).toDF("number")
+    parents = parents.select(*parent, F.col("number").alias("parent"), block.alias("block"))
+    counted = _with_children(parents, parents.columns[0], bounds, seed)
+    sizes = dict(counted.groupBy("block").sum("children").collect())
+    before = list(accumulate((sizes.get(number, 0) for number in range(tasks)), initial=0))
+    within = F.sum("children").over(Window.partitionBy("block").orderBy("parent"))
+    last = F.from_json(F.lit(str(before)), "array<long>")[F.col("block")] + within
+    return _expanded(counted.repartitionById(tasks, "block").withColumn("last", last)), before[-1]
+
+
+def _with_children(parents: DataFrame, key: str, bounds: tuple[int, int], seed: int) -> DataFrame:
+    counted = parents.withColumn("children", Draws(seed, key).integer(f"children of {key}", *bounds))
+    return counted.where(F.col("children") > 0)
+
+
+def _expanded(parents: DataFrame) -> DataFrame:
+    return parents.withColumn("number", F.explode(F.sequence(F.col("last") - F.col("children") + 1, "last")))
+
+
+def _tasks(spark: SparkSession, records: int) -> int:
+    return min(records // FEWEST_RECORDS_PER_TASK + 1, shuffle_partitions(spark))
 
 
 def generate_claims(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermatch import write_dataset
-from ledgermatch.plans.synthetic.records import make_claims, make_invoices, make_patients
+from ledgermatch.plans.synthetic.records import make_claims, make_invoices, make_ledger, make_patients
 from ledgermatch.sources.tables import read_tables
 from tests.support.rows import tuples
 
@@ -110,3 +110,9 @@ def test_the_stand_in_has_as_many_patients_as_the_register(result):
     assert result.rows.num_rows == len(result.sql("SELECT * FROM patients"))
     for claims, invoices in tuples(result.rows, "claim_count invoice_count"):
         assert 2 <= claims <= 20 and claims <= invoices <= 5 * claims
+
+
+def test_the_data_set_equals_the_expansion_of_its_patients(spark):
+    claims, invoices = make_ledger(spark, 2500)
+    assert tuples(claims) == tuples(make_claims(make_patients(spark, 2500)))
+    assert tuples(invoices) == tuples(make_invoices(claims))
