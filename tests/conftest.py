@@ -15,7 +15,9 @@ from ledgermatch import CLAIMS, INVOICES, read_delivery
 from ledgermatch.catalog import jobs, sql_definition
 from tests.support.example import CLAIMS_CSV, INVOICES_CSV
 from tests.support.odd_tables import OddTables, write_tables
+from tests.support.plan_guard import CROSS_JOINS_AND_PYTHON, FORBIDDEN_STEPS, guard_plans
 from tests.support.rows import final_plan, run_sql
+from tests.support.small_ledger import SMALL_LEDGER
 
 # Settings under which a few hundred rows take the paths that large data takes: every big group is
 # salted or sliced, and nothing is broadcast. The time zone is far from UTC on purpose.
@@ -43,6 +45,15 @@ class JobResult:
         return run_sql(self.data_dir, with_reconciled).to_pylist()
 
 
+class DataFolders(dict):
+    """The generated data folders by name. Any other name is a supplied folder under `TEST_DATA_DIR`."""
+
+    def __missing__(self, name: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            raise RuntimeError(f"this test reads {name}: set TEST_DATA_DIR to the folder that holds it")
+        return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
@@ -50,6 +61,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -60,7 +72,9 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    with pytest.MonkeyPatch.context() as patch:
+        guard_plans(patch)
+        yield session
 
 
 @pytest.fixture(scope="session")
@@ -83,19 +97,17 @@ def sliced_spark(session_with):
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
-    supplied = {name: os.path.join(os.environ["TEST_DATA_DIR"], name) for name in ("sf0.001", "sf0.01", "sf0.1")}
-    return supplied | {
-        "odd": write_tables(tmp_path_factory.mktemp("odd"), OddTables(seed=1).build()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
-    }
+    generated = {"odd": OddTables(seed=1).build(), "small": SMALL_LEDGER, "empty": {}}
+    return DataFolders({name: write_tables(tmp_path_factory.mktemp(name), rows) for name, rows in generated.items()})
 
 
 @pytest.fixture(scope="session")
-def job_runs(request, spark, sliced_spark, data_dirs):
+def job_runs(request, spark, session_with, data_dirs):
     """Starts every job that a selected test asks for. Small jobs mostly wait, so several run at once."""
+    usual, sliced = (session_with({FORBIDDEN_STEPS: CROSS_JOINS_AND_PYTHON} | own) for own in ({}, LARGE_DATA_SETTINGS))
 
     def run(name: str, data: str) -> JobResult:
-        rows = jobs()[name](sliced_spark if data == "odd" else spark, data_dirs[data])
+        rows = jobs()[name](sliced if data == "odd" else usual, data_dirs[data])
         return JobResult(name, data_dirs[data], rows.toArrow(), final_plan(rows))
 
     parameters = (getattr(item, "callspec", None) for item in request.session.items)

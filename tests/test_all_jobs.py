@@ -5,12 +5,14 @@ import inspect
 import pytest
 
 from ledgermatch.catalog import jobs, sql_definition, sql_names
+from ledgermatch.sources.scratch import materialize
+from tests.support.plan_guard import CROSS_JOINS_AND_PYTHON, FORBIDDEN_STEPS
 from tests.support.rows import assert_same_rows, run_sql, tuples
 
 DATA = ("sf0.001", "odd", "empty")
 ALL_RUNS = [f"{name}@{data}" for data in DATA for name in jobs()]
 RUNS_WITH_SQL = [run for run in ALL_RUNS if run.partition("@")[0] in sql_names()]
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "CollectLimit")
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow", "CollectLimit")
 
 
 @pytest.mark.parametrize("result", RUNS_WITH_SQL, indirect=True)
@@ -28,6 +30,13 @@ def test_job_runs_without_cross_joins_or_python(result):
     assert [step for step in UNSCALABLE_STEPS if step in result.plan] == []
 
 
+def test_the_guard_also_sees_plans_that_end_in_a_scratch_table(session_with):
+    numbers = session_with({FORBIDDEN_STEPS: CROSS_JOINS_AND_PYTHON}).range(3)
+    for planted in (numbers.crossJoin(numbers.toDF("other")), numbers.mapInArrow(iter, numbers.schema)):
+        with pytest.raises(AssertionError, match="does not scale"):
+            materialize(planted)
+
+
 @pytest.mark.parametrize("result", [f"{name}@odd" for name in jobs()], indirect=True)
 def test_the_dirty_data_gives_every_job_something_to_find(result):
     assert result.rows.num_rows > 0
