@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +82,11 @@ def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_texts(docs, train_masked_model(docs)).drop("text")
 
 
+def sql_definition(name: str) -> str:
+    """The DuckDB query in `<name>.sql`, for a job whose result SQL can state."""
+    return (resources.files(__package__) / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 

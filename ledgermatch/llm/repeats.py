@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from ledgermatch.llm.hashing import eight_bytes, fold_windows, window_hashes
 from ledgermatch.llm.ragged import Ragged, changes, offsets_of, ranges
-from ledgermatch.llm.tables import ROW_KEY, precedence
+from ledgermatch.llm.tables import ROW_KEY, join_by_row, precedence
 from ledgermatch.llm.tasks import SLICE_BYTES, Columns, derive_from_groups, derive_rows, group_starts
 from ledgermatch.llm.words import Words
-from ledgermatch.operators.joins import lookup, salted_join, stack
+from ledgermatch.operators.joins import salted_join, stack
 from ledgermatch.sources.scratch import materialize
 
 VARIANT = ("stem", "content")
@@ -156,7 +156,7 @@ def _fetch(texts: DataFrame, spans: DataFrame, windows: Windows) -> DataFrame:
 
     wanted = spans.repartition(*ROW_KEY).groupBy(*ROW_KEY).agg(F.collect_list(F.struct(*fields)).alias("wanted"))
     added = "stem long, content long, start int, count int, symbols binary"
-    return derive_rows(lookup(texts, wanted, ROW_KEY, "inner"), derive, added, ROW_KEY)
+    return derive_rows(join_by_row(texts, wanted, "inner"), derive, added, ROW_KEY)
 
 
 def _compare_in_tasks(spans: DataFrame, windows: Windows, keep_first: bool) -> DataFrame:

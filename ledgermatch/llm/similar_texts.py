@@ -29,6 +29,7 @@ from ledgermatch.llm.tasks import Columns, derive_from_groups, derive_rows, grou
 from ledgermatch.llm.words import Words
 from ledgermatch.operators.components import component_roots
 from ledgermatch.operators.joins import lookup, salted_join
+from ledgermatch.operators.skew import hot_key_test
 from ledgermatch.sources.scratch import materialize
 
 CELL = ("pivot", "block", "other_block")
@@ -66,7 +67,8 @@ def similar_groups(texts: DataFrame, within_row: Sequence[str], similarity: Simi
 
     members = materialize(_neighbourhoods(nodes))
     colliding = nodes.join(members.select("node").distinct(), "node").select("node", "first.*")
-    candidates = materialize(lookup(texts, colliding, key, "inner").select("node", "text").dropDuplicates(["node"]))
+    fetched = lookup(texts, colliding, key, "inner", hot_key_test(sketches, key))
+    candidates = materialize(fetched.select("node", "text").dropDuplicates(["node"]))
     roots = _components(members, candidates, similarity)
 
     rooted = materialize(_with_roots(nodes.select("node", "digest", "first"), roots))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.operators.joins import lookup
+from ledgermatch.operators.skew import hot_key_test
 from ledgermatch.sources.scratch import scratch_path, scratch_scope
 
 ROW_KEY = ("doc_id", "text_hash")
@@ -44,7 +45,13 @@ def unshield(rows: DataFrame, docs: DataFrame, *added: str) -> DataFrame:
 
 def with_results(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
     """`shield(docs)` joined with `results`, which has at most one row for each `ROW_KEY`."""
-    return lookup(_with_row_key(shield(docs)), results, ROW_KEY, how)
+    return join_by_row(_with_row_key(shield(docs)), results, how)
+
+
+def join_by_row(texts: DataFrame, results: DataFrame, how: str) -> DataFrame:
+    """A join on `ROW_KEY` that salts a flood of identical rows. Texts are measured only if an id is hot."""
+    hot_id = hot_key_test(texts, ["doc_id"])
+    return lookup(texts, results, ROW_KEY, how, None if hot_id is None else hot_key_test(texts, ROW_KEY))
 
 
 def distil(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:

@@ -16,8 +16,9 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def windows_of(symbols: Sequence, width: int) -> list[tuple]:
-    return [tuple(symbols[start : start + width]) for start in range(len(symbols) - width + 1)]
+def windows_of(symbols: Sequence, width: int) -> list[Sequence]:
+    symbols = symbols if isinstance(symbols, bytes) else tuple(symbols)
+    return [symbols[start : start + width] for start in range(len(symbols) - width + 1)]
 
 
 def shingles_of(text: str | None, width: int) -> set[tuple]:
