@@ -2,7 +2,8 @@
 
 The reader never holds a whole record. A payload becomes rows of (`record_id`, `chunk_no`, `data`),
 each with the length and the SHA-256 of the payload so far, so a record of any size passes through
-a task in constant memory and its last chunk vouches for all of it.
+a task in constant memory and its last chunk vouches for all of it. The writer likewise compresses
+a payload chunk by chunk from where it lies, without assembling the record.
 
 Tasks reach the archives through `pyarrow.fs`: a shared mount, HDFS, S3 or GCS.
 """
@@ -10,23 +11,25 @@ Tasks reach the archives through `pyarrow.fs`: a shared mount, HDFS, S3 or GCS.
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import io
 import re
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from datetime import UTC, datetime
 from itertools import count
 from typing import BinaryIO
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.fs as arrow_files
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermatch.llm.ragged import Ragged
 from ledgermatch.llm.tasks import Columns, map_batches, slices
 from ledgermatch.operators.joins import broadcast_if_small, lookup, salted_join
 from ledgermatch.session import shuffle_partitions
@@ -80,8 +83,12 @@ def write_archives(
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        rows = (row for batch in slices(batches, "payload") for row in batch.to_pylist())
-        for path in _write_members((_member(row, date) for row in rows), folder, archive_bytes):
+        members = (
+            _member(page, data, date)
+            for batch in slices(batches, "payload")
+            for page, data in zip(batch.drop_columns("payload").to_pylist(), Ragged.of_bytes(batch["payload"]).rows())
+        )
+        for path in _write_members(members, folder, archive_bytes):
             yield {"path": [path]}
 
     return write_table(map_batches(records, write, "path string"), output_dir, "manifest")
@@ -151,15 +158,15 @@ def _revisits(records: DataFrame) -> DataFrame:
     return materialize(repeated.where(F.col("page_id") != F.col("original")).distinct())
 
 
-def _member(page: Mapping, date: str) -> bytes:
-    """The compressed record of one page."""
+def _member(page: Mapping, payload: np.ndarray, date: str) -> Iterator[bytes]:
+    """The compressed record of one page, in pieces."""
 
     def record_id(page_id: int | None) -> str:
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, '/'.join([str(page_id), page['digest']])).urn}>"
 
     revisit = page["original"] is not None
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(page['payload'])}"
-    block = http.encode() + b"\r\n\r\n" + (b"" if revisit else page["payload"])
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
+    stored = payload[:0] if revisit else payload
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
         "WARC-Record-ID": record_id(page["page_id"]),
@@ -170,21 +177,25 @@ def _member(page: Mapping, date: str) -> bytes:
         "WARC-Refers-To": record_id(page["original"]) if revisit else None,
         "WARC-Profile": IDENTICAL_PAYLOAD_PROFILE if revisit else None,
         "Content-Type": "application/http; msgtype=response",
-        "Content-Length": len(block),
+        "Content-Length": len(http) + len(stored),
     }
     header = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
-    return gzip.compress(f"WARC/1.1\r\n{header}\r\n".encode() + block + b"\r\n\r\n", compresslevel=1, mtime=0)
+    gzip = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=16 + zlib.MAX_WBITS)
+    yield gzip.compress(f"WARC/1.1\r\n{header}\r\n{http}".encode())
+    for start in range(0, len(stored), CHUNK_BYTES):
+        yield gzip.compress(stored[start : start + CHUNK_BYTES])
+    yield gzip.compress(b"\r\n\r\n") + gzip.flush()
 
 
-def _write_members(members: Iterator[bytes], folder: str, archive_bytes: int) -> Iterator[str]:
+def _write_members(members: Iterator[Iterator[bytes]], folder: str, archive_bytes: int) -> Iterator[str]:
     """Fill archives of about `archive_bytes`, and name each once it is complete."""
     for first in members:
         path = f"{folder}/part-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}.warc.gz"
         files, name = _locate(path)
         with files.open_output_stream(name, compression=None, buffer_size=BATCH_BYTES) as archive:
-            written = archive.write(first)
+            written = sum(map(archive.write, first))
             while written < archive_bytes and (member := next(members, None)):
-                written += archive.write(member)
+                written += sum(map(archive.write, member))
         yield path
 
 
