@@ -3,7 +3,9 @@ WITH texts AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
     ) AS words
-    FROM (SELECT doc_id AS id, false AS is_item, text FROM documents UNION ALL SELECT item_id, true, text FROM benchmark)
+    FROM (
+        SELECT doc_id AS id, false AS is_item, text FROM documents UNION ALL SELECT item_id, true, text FROM benchmark
+    )
 ), placed AS (
     SELECT id, is_item, words, width, unnest(range(1, len(words) - width + 2)) AS place
     FROM texts, (SELECT DISTINCT least(len(words), 13) AS width FROM texts WHERE is_item AND len(words) > 0)

@@ -71,7 +71,7 @@ def find_repeated_passages(docs: DataFrame, similarity: Similarity | None = None
 
     added = f"n_words long, n_removed_words long, n_removed_paragraphs long, removed {SPANS_TYPE}, clean_text string"
     rows = with_computed(with_results(docs, removals), compute, added)
-    return unshield(rows.withColumn("clean_text", F.when(F.col("text").isNotNull(), F.col("clean_text"))), docs, *OUTCOME)
+    return unshield(rows.withColumn("clean_text", F.when(F.isnotnull("text"), F.col("clean_text"))), docs, *OUTCOME)
 
 
 def cut_repeated_passages(docs: DataFrame, similarity: Similarity | None = None) -> DataFrame:

@@ -76,7 +76,8 @@ class SuffixIndex:
         anchored_spans(keyed_texts(docs), self.windows).write.parquet(f"{self._folder}/{batch}/spans")
         with settings(self.spark, TRUST_STORED_ORDER), ExitStack() as tables:
             size, place = 1, f"{batch}/array"
-            self._store_array(_entries(self._read("spans", [batch])).repartition(self._state["buckets"], *SUFFIX), place)
+            entries = _entries(self._read("spans", [batch]))
+            self._store_array(entries.repartition(self._state["buckets"], *SUFFIX), place)
             new = tables.enter_context(self._array(place))
             older = [tables.enter_context(self._array(stored)) for _, stored in levels]
 
@@ -188,6 +189,7 @@ def _cut(docs: DataFrame, repeated: DataFrame) -> DataFrame:
         kept = texts.without(removed)
         return {"n_bytes": texts.sizes, "removed": removed.to_lists(texts), "kept_bytes": kept.to_binary()}
 
-    rows = with_computed(with_results(docs, repeated), compute, f"n_bytes long, removed {SPANS_TYPE}, kept_bytes binary")
+    added = f"n_bytes long, removed {SPANS_TYPE}, kept_bytes binary"
+    rows = with_computed(with_results(docs, repeated), compute, added)
     rows = rows.withColumn("clean_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
     return unshield(rows, docs, "n_bytes", "removed", "kept_bytes", "clean_text")

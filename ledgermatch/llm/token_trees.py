@@ -34,7 +34,7 @@ Edit = tuple[int, int, str]
 
 
 class SumTree:
-    """A segment tree in one list: node `i` is the sum of nodes `2i` and `2i + 1`, and the second half are the leaves."""
+    """A segment tree in one list: node `i` is the sum of nodes `2i` and `2i + 1`; the leaves come last."""
 
     def __init__(self, nodes: list[int]) -> None:
         self.nodes = nodes

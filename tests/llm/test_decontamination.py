@@ -23,8 +23,8 @@ from tests.support.rows import tuples
 
 BENCHMARK = "item_id long, text string"
 QUESTION = prose("question", 20)
-ITEMS = [(9, " ".join(QUESTION)), (10, " ".join(QUESTION[5:])), (3, "Short-Item 7"), (4, "?!"), (5, None), (None, "one")]
-ITEMS += [(3, "Short-Item 7"), (6, "a " * 13)]
+ITEMS = [(9, " ".join(QUESTION)), (10, " ".join(QUESTION[5:])), (3, "Short-Item 7"), (4, "?!")]
+ITEMS += [(5, None), (None, "one"), (3, "Short-Item 7"), (6, "a " * 13)]
 
 
 def words_of(text):
@@ -74,4 +74,5 @@ def test_removing_spans_or_documents(spark):
 
 def test_empty_tables(spark):
     assert find_contamination(frame(spark, []), frame(spark, ITEMS, BENCHMARK)).isEmpty()
-    assert tuples(find_contamination(frame(spark, [(1, "a b")]), frame(spark, [], BENCHMARK)), "n_words n_hit") == [(2, 0)]
+    found = find_contamination(frame(spark, [(1, "a b")]), frame(spark, [], BENCHMARK))
+    assert tuples(found, "n_words n_hit") == [(2, 0)]

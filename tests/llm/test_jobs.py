@@ -52,12 +52,14 @@ def test_every_page_reads_back(results, data_dirs):
 
 
 def test_quality_counts(results, documents):
-    assert [row[:7] for row in results[jobs.quality_verdicts]] == [(key, *counts_of(documents[key])) for key in documents]
+    expected = [(key, *counts_of(text)) for key, text in documents.items()]
+    assert [row[:7] for row in results[jobs.quality_verdicts]] == expected
 
 
 def test_repeated_bytes(results, documents):
     texts = [text.encode() for text in documents.values()]
-    for row, data, removed in zip(results[jobs.repeated_bytes], texts, repeated_positions(texts, 400, False), strict=True):
+    expected = repeated_positions(texts, 400, keep_first=False)
+    for row, data, removed in zip(results[jobs.repeated_bytes], texts, expected, strict=True):
         kept = bytes(byte for place, byte in enumerate(data) if place not in removed)
         assert row[1:] == (len(data), len(removed), len(spans_of(removed)), sha256(kept).hexdigest())
 

@@ -43,7 +43,8 @@ def test_bands_are_tuned_to_the_recall_and_reach_it():
     banding = Banding.tuned(0.8, 0.99, 64)
     assert banding.bands * banding.rows <= 64 and banding.recall(0.8) >= 0.99 and banding.recall(0.3) < 0.05
     unions = np.random.default_rng(2).integers(2**64, size=(3000, 100), dtype=np.uint64)
-    one, other = (banding.keys(Ragged(part.ravel(), offsets_of([90] * 3000))) for part in (unions[:, :90], unions[:, 10:]))
+    offsets = offsets_of([90] * 3000)
+    one, other = (banding.keys(Ragged(part.ravel(), offsets)) for part in (unions[:, :90], unions[:, 10:]))
     assert (one == other).any(axis=1).mean() >= 0.985
     with pytest.raises(ValueError, match="cannot reach"):
         Banding.tuned(0.1, 0.999, 8)

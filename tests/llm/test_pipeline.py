@@ -21,7 +21,8 @@ BENCHMARK = "item_id long, text string"
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     passage, question = prose("passage", 60), prose("question", 30)
     words = {n: prose(n, 150) for n in range(1, 5)} | {5: prose("long", 40_000)}
-    words |= {6: altered(words[1], 1, 1), 7: passage + prose(7, 90), 8: prose(8, 90) + passage, 9: prose(9, 90) + question}
+    words |= {6: altered(words[1], 1, 1), 7: passage + prose(7, 90), 8: prose(8, 90) + passage}
+    words[9] = prose(9, 90) + question
     texts = {key: " ".join(of_one) for key, of_one in words.items()}
     rows = [(key, text, None, "web", None) for key, text in [*texts.items(), (2, texts[2]), *enumerate(ODD_TEXTS, 20)]]
     frame(spark, [(1, " ".join(question))], BENCHMARK).write.parquet(str(tmp_path / "benchmark.parquet"))
@@ -40,7 +41,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 
     texts[8], tokenizer = " ".join(prose(8, 90)), load_tokenizer()
     assert all((row["text"], row["n_chars"]) == (texts[row["doc_id"]], len(row["text"])) for row in records(results[4]))
-    assert tuples(results[5], "doc_id ids") == [(key, tokenizer.encode(texts[key]).ids) for key in (1, 2, 3, 4, 5, 7, 8)]
+    encoded = [(key, tokenizer.encode(texts[key]).ids) for key in (1, 2, 3, 4, 5, 7, 8)]
+    assert tuples(results[5], "doc_id ids") == encoded
 
 
 def test_empty_tables(spark, tmp_path):

@@ -20,7 +20,8 @@ def examples(spark, pairs, **options):
         frame(spark, [(key, n, *turn) for key, pair in pairs.items() for n, turn in enumerate(pair[side])], TURNS)
         for side in (0, 1)
     )
-    return sorted(records(format_preferences(*map(with_clashing_columns, sides), **options)), key=lambda row: row["segment"])
+    formatted = format_preferences(*map(with_clashing_columns, sides), **options)
+    return sorted(records(formatted), key=lambda row: row["segment"])
 
 
 def test_the_common_turns_are_rendered_once_and_only_answers_are_trained(sliced_spark):

@@ -52,7 +52,8 @@ def test_the_probabilities_of_all_words_in_a_gap_add_up_to_one(model):
 
 def test_scores_are_sums_over_whole_texts_and_prefer_the_language(spark, model):
     words = sentence("held out").split()
-    texts = [" ".join(words), " ".join(random.Random(1).sample(words, len(words))), sentence("long", 40_000), *ODD_TEXTS]
+    shuffled = random.Random(1).sample(words, len(words))
+    texts = [" ".join(words), " ".join(shuffled), sentence("long", 40_000), *ODD_TEXTS]
     rows = numbered(texts) + [(None, "open1")] * 2
     found = records(score_texts(with_clashing_columns(frame(spark, rows)), model))
     assert len(found) == len(rows)
@@ -75,4 +76,4 @@ def test_words_beyond_the_vocabulary_are_still_counted(spark):
 def test_no_documents(spark):
     untrained = train_masked_model(frame(spark, []), steps_per_epoch=1)
     assert score_texts(frame(spark, []), untrained).isEmpty()
-    assert tuples(score_texts(frame(spark, [(1, "a b")]), untrained), "log_likelihood") == [(pytest.approx(0, abs=1e-4),)]
+    assert score_texts(frame(spark, [(1, "a b")]), untrained).first().log_likelihood == pytest.approx(0, abs=1e-4)

@@ -34,7 +34,8 @@ def test_passages_around_the_limit_and_odd_rows(spark):
     texts = [*ODD_TEXTS, "c" * 400, "d" * 401, noise(1, 450) * 2, "é" + noise(2, 450), "©" + noise(2, 450)]
     texts += [f"{edge * 30}{noise(size, size)}{edge * 30}" for size in (399, 400, 401, 900) for edge in "XY"]
     texts += [noise(3, 500)[:250], noise(3, 500)[250:], noise(3, 500)]
-    rows = numbered(texts) + [(None, noise(4, 500)), (None, noise(5, 500)), (1, noise(6, 500))] + [(99, noise(7, 400))] * 2
+    rows = numbered(texts) + [(None, noise(4, 500)), (None, noise(5, 500)), (1, noise(6, 500))]
+    rows += [(99, noise(7, 400))] * 2
     found = records(remove_repeated_bytes(with_clashing_columns(frame(spark, rows)), batches=2))
     assert_exact(found, rows, 400)
     assert_clashing_columns_intact(found)
