@@ -62,7 +62,8 @@ def monthly_movements(table: DataFrame, messages: DataFrame, feed: Feed) -> Data
     )
     replaced = winners.groupBy(feed.key).agg(F.min("month").alias("until"))
     starting = salted_join(table, replaced, [feed.key]).withColumn("month", F.lit(START))
-    turns = (F.struct(F.col(month).alias("month"), F.lit(sign).alias("sign")) for month, sign in (("month", 1), ("until", -1)))
+    signs = {"month": 1, "until": -1}
+    turns = (F.struct(F.col(when).alias("month"), F.lit(sign).alias("sign")) for when, sign in signs.items())
     rows = stack(starting, winners.where(~F.col("deletes")))
     return rows.select(*table.columns, F.inline(F.array(*turns))).dropna(subset=["month"])
 
@@ -103,7 +104,8 @@ def _closes(moves: DataFrame, months: list[date]) -> DataFrame:
     )
     entered, exited, invoiced, benefit = map(F.col, MOVES)
     net, history = entered - exited + invoiced - benefit, Window.partitionBy("insurance_company").orderBy("close_month")
-    closed = monthly.withColumns({"closing": F.sum(net).over(history), "open_accounts": F.sum("accounts").over(history)})
+    running = {"closing": F.sum(net).over(history), "open_accounts": F.sum("accounts").over(history)}
+    closed = monthly.withColumns(running)
     has_accounts = F.greatest("open_accounts", F.col("open_accounts") - F.col("accounts")) > 0
     return closed.where((F.col("close_month") != START) & has_accounts).select(
         "close_month",

@@ -4,7 +4,8 @@ WITH entries AS (
             AND date_of_service < DATE '2024-07-01' AS finished
     FROM ${reconcile_claims}
     UNION ALL
-    SELECT claim_id, false, transaction_value, payment_status = 'Paid' AND invoice_date < DATE '2024-07-01' FROM invoices
+    SELECT claim_id, false, transaction_value, payment_status = 'Paid' AND invoice_date < DATE '2024-07-01'
+    FROM invoices
 )
 SELECT claim_id,
     if(claim_id IS NOT NULL AND bool_or(is_claim) AND bool_and(coalesce(finished, false)), 'archive', 'open') AS store,

@@ -68,7 +68,9 @@ def make_invoices(claims: DataFrame, seed: int = SEED, per_claim: tuple[int, int
     return _invoices(_numbered_children(parents, "claim_id", per_claim, seed), seed)
 
 
-def make_ledger(spark: SparkSession, patient_count: int, seed: int = SEED, as_of: date = EXPORT_DATE) -> list[DataFrame]:
+def make_ledger(
+    spark: SparkSession, patient_count: int, seed: int = SEED, as_of: date = EXPORT_DATE
+) -> list[DataFrame]:
     """What `make_claims` and `make_invoices` give for `make_patients`, but without sorting anything.
 
     Here the parents are known by their numbers, from which all their values follow.
@@ -124,7 +126,8 @@ def _numbered_children(parents: DataFrame, key: str, bounds: tuple[int, int], se
     ranged = scan(_with_children(parents, key, bounds, seed), [], identifier_order(key), last=running_sum("children"))
     # The parents are tiny next to what they grow into, so they are spread by the size of that.
     records = ranged.agg(F.sum("children")).first()[0] or 0
-    return _expanded(ranged.repartitionByRange(_tasks(parents.sparkSession, records), "last").sortWithinPartitions("last"))
+    spread = ranged.repartitionByRange(_tasks(parents.sparkSession, records), "last")
+    return _expanded(spread.sortWithinPartitions("last"))
 
 
 def _children_of_range(

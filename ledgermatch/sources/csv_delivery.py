@@ -104,9 +104,8 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
     def along_files(rows: DataFrame, order: list[Column | str], **measures: Measure) -> DataFrame:
         return scan(rows, ["file_path"], order, sized_like=lines, **measures)
 
-    marked = lines.withColumns(
-        {"read": F.monotonically_increasing_id(), "opens": line.rlike(OPEN_LINE), "stays_open": continued.rlike(OPEN_LINE)}
-    )
+    states = {"opens": line.rlike(OPEN_LINE), "stays_open": continued.rlike(OPEN_LINE)}
+    marked = lines.withColumn("read", F.monotonically_increasing_id()).withColumns(states)
     flips = running_sum((opens & ~stays_open).cast("int"))
     counted = along_files(marked, ["file_block_start", "read"], place=row_number(), flips=flips)
     fixed = F.when(opens == stays_open, opens.cast("int") + F.col("flips"))

@@ -7,7 +7,6 @@ updates is folded into its base rows alone.
 
 from __future__ import annotations
 
-import copy
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -68,8 +67,7 @@ class KeyedTable:
 
     def frozen(self) -> KeyedTable:
         """A view for reading that stays as the table is now."""
-        view = copy.copy(self)
-        KeyedTable.__init__(view, self._log.frozen(self._base.name, self._updates.name), self._base.name, self._keys)
+        view = KeyedTable(self._log.frozen(self._base.name, self._updates.name), self._base.name, self._keys)
         view.is_hot = self.is_hot
         return view
 
@@ -90,7 +88,8 @@ class KeyedTable:
         return stack(untouched, updates)
 
     def _fold(self) -> None:
-        due = [bucket for bucket, parts in self._log.partitions(self._updates.name).items() if parts >= MOST_UPDATE_PARTS]
+        parts = self._log.partitions(self._updates.name)
+        due = [bucket for bucket in parts if parts[bucket] >= MOST_UPDATE_PARTS]
         if due:
             folded = self._overlaid(self._base.read(due), self._updates.read(due))
             self._log.retire(self._base.name, due)

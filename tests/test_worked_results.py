@@ -60,7 +60,12 @@ EXPECTED = {
     ],
     "duplicate_payments": [("C1", 60, day(10, 17), "I2", "I1", 7)],
     "insurer_ranking": [(1, "North", 5, 11950, 2390.0), (2, "South", 1, 0, 0.0), (3, None, 1, 0, None)],
-    "invoice_adjustment_journal": [(1, "C2", "I5", 5), (2, "C5", "I8", 9), (3, "C1", "I4", -6040), (3, "C3", "I4", 6040)],
+    "invoice_adjustment_journal": [
+        (1, "C2", "I5", 5),
+        (2, "C5", "I8", 9),
+        (3, "C1", "I4", -6040),
+        (3, "C3", "I4", 6040),
+    ],
     "invoice_totals": [("C1", 4, 6100), ("C2", 2, 40), ("C4", 1, 20), ("C10", 1, 5), ("c-003", 1, 30), (None, 1, 0)],
     "largest_variances_per_provider": [
         ("Acme", OVER, 1, "C1", 6000),
@@ -138,7 +143,11 @@ EXPECTED = {
         ("C4", 1, "I6", 20, 0, EVEN),
         ("C10", 1, "I6", 5, None, UNDER),
     ],
-    "underpayment_aging": [("North", "0-30", 1, 30, 0.6), ("North", "91+", 1, 10, 0.2), ("North", "undated", 1, 10, 0.2)],
+    "underpayment_aging": [
+        ("North", "0-30", 1, 30, 0.6),
+        ("North", "91+", 1, 10, 0.2),
+        ("North", "undated", 1, 10, 0.2),
+    ],
     "unmatched_claim_ids": [
         ("claim_only", "C3", 1, 30),
         ("claim_only", None, 1, 10),
