@@ -129,10 +129,10 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
     count = 1
     while True:
         part = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-        sizes = items.groupBy(part).agg((F.sum(size) - F.max(size)).alias("size"))
-        largest = sizes.agg(F.max("size")).first()[0] or 0
+        sizes = dict(items.groupBy(part).agg(F.sum(size) - F.max(size)).collect()) or {0: 0}
+        largest = max(sizes.values())
         if largest <= part_bytes:
-            return [items.where(part == number) for number in range(count)]
+            return [items.where(part == number) for number in sizes]
         count = count * largest // part_bytes + 1
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgermatch.llm.tasks import Columns, derive_rows, share, slices
 from ledgermatch.llm.vocabularies import byte_encoding
 from ledgermatch.operators.joins import lookup
+from ledgermatch.operators.ordered import row_number, scan
 from ledgermatch.operators.skew import hot_key_test
 
 TURNS_PER_ROW = 1024
@@ -64,8 +65,8 @@ def format_preferences(
     on with a turn of the trained role, so not if they are equal or one is missing.
 
     Turns are ordered by number, role and text, nulls first, and a repeated row counts once. A null
-    text is empty, a null role is `unknown`, and a null `conv_id` is an id like any other. No row spans
-    more than `turns_per_row` turn numbers: a longer conversation goes on in further rows, whose texts,
+    text is empty, a null role is `unknown`, and a null `conv_id` is an id like any other. No row holds
+    more than `turns_per_row` turns: a longer conversation goes on in further rows, whose texts,
     ids and masks are to be joined in the order of `segment`. Other columns are ignored.
     """
     message = F.struct(F.col("turn").cast("long"), F.col("role").cast("string"), F.col("text").cast("string"))
@@ -81,18 +82,15 @@ def format_preferences(
     trained = F.col("message.role") == template.trained_role
     fork = F.min(F.when(F.col("chosen") != F.col("rejected"), F.col("message")))
     goes_on = [F.max(F.when(F.col(side) & trained, F.col("message"))) >= fork for side in ("chosen", "rejected")]
-    forks = messages.groupBy("conv_id").agg(
-        fork.alias("fork"),
-        F.min("message.turn").alias("first_turn"),
-        F.coalesce(goes_on[0] & goes_on[1], F.lit(False)).alias("trainable"),
-    )
+    trainable = F.coalesce(goes_on[0] & goes_on[1], F.lit(False))
+    forks = messages.groupBy("conv_id").agg(fork.alias("fork"), trainable.alias("trainable"))
+    forked = lookup(messages, forks, ["conv_id"], is_hot=hot_key_test(sides, ["conv_id"]))
 
     shared = F.col("fork").isNull() | (F.col("message") < F.col("fork"))
     parts = {"prompt": shared, "chosen": ~shared & F.col("chosen"), "rejected": ~shared & F.col("rejected")}
-    segment = F.coalesce(F.floor((F.col("message.turn") - F.col("first_turn")) / turns_per_row), F.lit(0))
     examples = (
-        lookup(messages, forks, ["conv_id"], is_hot=hot_key_test(chosen, ["conv_id"]))
-        .groupBy("conv_id", segment.alias("segment"), "trainable")
+        scan(forked, ["conv_id"], ["message"], sized_like=sides, place=row_number())
+        .groupBy("conv_id", F.floor((F.col("place") - 1) / turns_per_row).alias("segment"), "trainable")
         .agg(
             *(F.sort_array(F.collect_list(F.when(of, F.col("message")))).alias(part) for part, of in parts.items()),
             F.sum(F.octet_length("message.text")).alias("size"),

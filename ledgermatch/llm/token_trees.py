@@ -20,6 +20,7 @@ from ledgermatch.llm.tables import shield, unshield
 from ledgermatch.llm.tasks import Columns, share, with_computed
 from ledgermatch.llm.vocabularies import byte_encoding
 from ledgermatch.operators.joins import lookup
+from ledgermatch.operators.skew import hot_key_test
 
 LEAF_CHARS = 256
 
@@ -102,7 +103,11 @@ def build_token_trees(docs: DataFrame, ranks_file: str | None = None, leaf_chars
 
 
 def apply_edits(
-    trees: DataFrame, edits: DataFrame, ranks_file: str | None = None, leaf_chars: int = LEAF_CHARS
+    trees: DataFrame,
+    edits: DataFrame,
+    ranks_file: str | None = None,
+    leaf_chars: int = LEAF_CHARS,
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """`trees` with `edits` applied to `text`, both trees and `n_tokens`, and with `n_edits` and `n_reencoded_chars`.
 
@@ -110,6 +115,8 @@ def apply_edits(
     was. Edits apply in the order of those three columns, clipped to the text and to what earlier ones
     have left. A null length is 0 and a null replacement is empty. A repeated edit counts once, and one
     without a start or a document not at all. Every row with the id is edited, a null text as if empty.
+
+    Hot ids are measured on `trees`, or on `sized_like` if that is cheaper to read.
     """
     count = _token_counter(trees, ranks_file)
     fields = {"text": "string", **EDITED}
@@ -140,7 +147,8 @@ def apply_edits(
     )
     valid = edits.where(F.col("doc_id").isNotNull() & F.col("start").isNotNull())
     by_document = valid.groupBy("doc_id").agg(F.sort_array(F.collect_set(edit)).alias("edits"))
-    rows = lookup(shield(trees, ("doc_id", "text", *TREES)), by_document, ["doc_id"])
+    is_hot = hot_key_test(trees if sized_like is None else sized_like, ["doc_id"])
+    rows = lookup(shield(trees, ("doc_id", "text", *TREES)), by_document, ["doc_id"], is_hot=is_hot)
     return unshield(with_computed(rows, compute, _ddl(fields)), trees, *EDITED)
 
 

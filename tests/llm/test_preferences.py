@@ -72,5 +72,11 @@ def test_a_long_conversation_goes_on_in_further_rows(sliced_spark):
         assert [value for row in segments for value in row[name]] == whole[name]
 
 
+def test_a_flood_of_turns_without_id_or_number_is_not_gathered_in_one_row(sliced_spark):
+    turns = frame(sliced_spark, [(None, None, "user", f"{n:02d}") for n in range(25)], TURNS)
+    found = records(format_preferences(turns, turns, turns_per_row=10))
+    assert sorted((row["segment"], row["prompt_turns"]) for row in found) == [(0, 10), (1, 10), (2, 5)]
+
+
 def test_no_conversations(spark):
     assert examples(spark, {}) == []
