@@ -19,6 +19,7 @@ from ledgermatch.llm.ragged import changes, offsets_of
 SLICE_BYTES = 2**18
 
 Columns = Mapping[str, Any]
+Slicer = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def share(spark: SparkSession, value: Any) -> Broadcast:
@@ -31,13 +32,17 @@ def share(spark: SparkSession, value: Any) -> Broadcast:
     return spark.sparkContext.broadcast(WithCode())
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows in slices of at most `SLICE_BYTES`, by the texts or sizes in `column`. A longer row is alone."""
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The rows in slices of at most `size` bytes, by the texts or sizes in `column`. A longer row is alone."""
     for batch in batches:
-        yield from _cut(batch, column, np.arange(len(batch) + 1))
+        yield from _cut(batch, column, np.arange(len(batch) + 1), size)
 
 
-def with_computed(rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], added: str) -> DataFrame:
+def with_computed(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], added: str, cut: Slicer = slices
+) -> DataFrame:
     """`rows` with the columns `added`, given as DDL, that `compute` makes for each slice."""
     new = StructType.fromDDL(added)
     passed = [field for field in rows.schema if field.name not in new.names]
@@ -45,7 +50,7 @@ def with_computed(rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns],
     def extend(batch: pa.RecordBatch) -> Columns:
         return {**{field.name: batch[field.name] for field in passed}, **compute(batch)}
 
-    return map_batches(rows, lambda batches: map(extend, slices(batches)), StructType(passed + new.fields))
+    return map_batches(rows, lambda batches: map(extend, cut(batches)), StructType(passed + new.fields))
 
 
 def derive_rows(
@@ -53,7 +58,7 @@ def derive_rows(
     derive: Callable[[pa.RecordBatch], tuple[np.ndarray, Columns]],
     added: str,
     carried: Sequence[str],
-    cut: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]] = slices,
+    cut: Slicer = slices,
 ) -> DataFrame:
     """Any number of new rows for each of `rows`, with its columns `carried` and the columns `added`.
 
@@ -88,7 +93,7 @@ def derive_from_groups(
         for batch in filter(len, batches):
             batch = pa.concat_batches([*unfinished, batch])
             starts = group_starts(batch, by)
-            yield from _cut(batch, measured, starts)
+            yield from _cut(batch, measured, starts, SLICE_BYTES)
             unfinished = [batch.slice(starts[-1])]
         yield from unfinished
 
@@ -114,7 +119,7 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
-def _cut(batch: pa.RecordBatch, column: str, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _cut(batch: pa.RecordBatch, column: str, bounds: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
     """The rows between the first and the last of `bounds`, in slices that end at one of them."""
     sizes = batch[column]
     if not pa.types.is_integer(sizes.type):
@@ -122,6 +127,6 @@ def _cut(batch: pa.RecordBatch, column: str, bounds: np.ndarray) -> Iterator[pa.
     sizes = offsets_of(sizes.fill_null(0).to_numpy())[bounds]
     start = 0
     while start < len(bounds) - 1:
-        end = max(start + 1, np.searchsorted(sizes, sizes[start] + SLICE_BYTES, "right") - 1)
+        end = max(start + 1, np.searchsorted(sizes, sizes[start] + size, "right") - 1)
         yield batch.slice(bounds[start], bounds[end] - bounds[start])
         start = end

@@ -1,40 +1,50 @@
 """Encoding a corpus with a word-level BPE tokenizer through a table of its distinct words, and decoding it.
 
 Such a tokenizer drops white space and encodes each word alone, so the costly merges need to run only
-once for each distinct word. Spark splits the texts, the distinct words are encoded, and their ids are
-joined back by position.
+once for each distinct word. The texts are split, the distinct words are found by a shuffle and
+encoded, and their ids are joined back by position.
 
-The most frequent words are a broadcast table of bounded size, which also keeps them from becoming hot
-keys. Only the occurrences of the other words, all of them rare, are shuffled to their entries.
+That join has two parts. The most frequent words are a broadcast table of bounded size, which also
+keeps them from becoming hot keys. The occurrences of all other words are shuffled to their entries and
+back to their documents. Joins with a broadcast table run on whole Arrow columns inside the tasks,
+because a Spark row for every word and every token would cost several times the rest of the job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import string
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from ledgermatch.llm.ragged import Ragged
+from ledgermatch.llm.ragged import Ragged, offsets_of
 from ledgermatch.llm.tables import ROW_KEY, distil, keyed_texts, most_frequent, shield, unshield, with_results
-from ledgermatch.llm.tasks import Columns, map_batches, share, slices
+from ledgermatch.llm.tasks import Columns, derive_rows, map_batches, share, slices, with_computed
 from ledgermatch.llm.vocabularies import vocabulary_file
 from ledgermatch.operators.joins import salted_join
-
-# Words lie between ASCII white space. A stop or comma after Latin letters starts a pre-token of its
-# own, and parting it from them here saves the table a copy of each word for each sign.
-WORD = r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\s.,])|\S++"
+from ledgermatch.sources.scratch import materialize
 
 # These two bound the broadcast table.
 FREQUENT_WORDS = 400_000
 LONGEST_FREQUENT_BYTES = 64
 
-GATHERED_ROWS = 100_000
+# A join builds its hash table anew for each slice, so slices are larger than elsewhere.
+_large_slices = partial(slices, size=2**22)
+
+_OTHER, _SPACE, _LETTER, _STOP = range(4)
+_KINDS = {
+    **dict.fromkeys(string.whitespace, _SPACE),
+    **dict.fromkeys(string.ascii_letters, _LETTER),
+    **dict.fromkeys(".,", _STOP),
+}
+_KIND_OF_BYTE = bytes(_KINDS.get(chr(byte), _OTHER) for byte in range(256))
 
 
 def load_tokenizer(tokenizer_file: str | None = None) -> Tokenizer:
@@ -42,23 +52,44 @@ def load_tokenizer(tokenizer_file: str | None = None) -> Tokenizer:
     tokenizer = Tokenizer.from_file(vocabulary_file(tokenizer_file, "word_bpe_49k.json"))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    whole, *apart = tokenizer.encode_batch(["One, two\n3", "One", ",", "two", "3"], add_special_tokens=False)
-    if whole.ids != [number for word in apart for number in word.ids] or tokenizer.decoder is not None:
+    whole, *apart = (_ids(tokenizer, text) for text in ("One, two\n3", "One", ",", "two", "3"))
+    if whole != sum(apart, []) or tokenizer.decoder is not None:
         raise ValueError("the tokenizer must encode each word alone, drop white space and have no decoder")
     return tokenizer
 
 
+def split_words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and the place among them where each text begins and the last ends.
+
+    Words lie between ASCII white space. A stop or comma after a letter starts a pre-token of its own,
+    and parting them here saves the table a copy of each word for each sign.
+    """
+    texts = Ragged.of_bytes(column)
+    kinds = np.frombuffer(texts.values.tobytes().translate(_KIND_OF_BYTE), np.uint8)
+    before = np.append(np.uint8(_SPACE), kinds)
+    before[texts.offsets] = _SPACE
+    inside = kinds != _SPACE
+    opens = inside & ((before[:-1] == _SPACE) | (before[:-1] == _LETTER) & (kinds == _STOP))
+    spelled = texts.values[inside]
+    words = Ragged(spelled, np.append(np.flatnonzero(opens[inside]), len(spelled)))
+    return words.to_binary(), np.searchsorted(np.flatnonzero(opens), texts.offsets)
+
+
 def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """(`word`, `occurrences`, `word_ids`) for each distinct word of `docs`."""
     shared = share(docs.sparkSession, tokenizer)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in slices(batches, "word"):
-            ids = [shared.value.encode(word, add_special_tokens=False).ids for word in batch["word"].to_pylist()]
-            yield {"word": batch["word"], "occurrences": batch["occurrences"], "word_ids": ids}
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in _large_slices(batches):
+            counts = pc.value_counts(split_words(batch["text"])[0])
+            yield {"word": counts.field("values"), "occurrences": counts.field("counts")}
 
-    counts = docs.select(F.explode(_words()).alias("word")).groupBy("word").agg(F.count("*").alias("occurrences"))
-    return map_batches(counts, encode, "word string, occurrences long, word_ids array<int>")
+    def encode(batch: pa.RecordBatch) -> Columns:
+        return {"word_ids": [_ids(shared.value, word) for word in batch["word"].to_pylist()]}
+
+    partial_counts = map_batches(docs.select(F.col("text").cast("string")), count, "word string, occurrences long")
+    distinct = partial_counts.groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
+    return with_computed(distinct, encode, "word_ids array<int>", partial(slices, column="word"))
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str | None = None, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
@@ -68,96 +99,75 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | None = None, frequent_wo
     bounds the broadcast and does not affect the result.
     """
     spark, tokenizer = docs.sparkSession, load_tokenizer(tokenizer_file)
-    table = distil(spark, lambda: word_table(docs, tokenizer))
-    is_common = most_frequent(table, frequent_words)
-    is_short = F.octet_length("word") <= LONGEST_FREQUENT_BYTES
-    frequent = F.broadcast(table.where(is_common & is_short).drop("occurrences"))
+    frequent = None
 
     def rare_ids() -> DataFrame:
-        placed = keyed_texts(docs).select(*ROW_KEY, F.posexplode(_words()).alias("position", "word"))
-        rare, entries = placed.join(frequent, "word", "left_anti"), table.where(~(is_common & is_short))
-        if entries.where(is_common).isEmpty():
-            encoded = rare.join(entries.drop("occurrences"), "word")
+        nonlocal frequent
+        table = materialize(word_table(docs, tokenizer))
+        is_common = most_frequent(table, frequent_words)
+        is_broadcast = is_common & (F.octet_length("word") <= LONGEST_FREQUENT_BYTES)
+        entries = table.where(is_broadcast).select(F.col("word").cast("binary"), "word_ids").toArrow()
+        frequent = share(spark, [column.combine_chunks() for column in entries.columns])
+
+        occurrences, rest = _rare_occurrences(keyed_texts(docs), frequent), table.where(~is_broadcast)
+        # Only a common word that is too long to broadcast can be a hot key here.
+        if rest.where(is_common).isEmpty():
+            encoded = occurrences.join(rest, "word")
         else:
-            encoded = salted_join(rare, entries.drop("occurrences"), ["word"])
+            encoded = salted_join(occurrences, rest, ["word"])
         in_order = F.sort_array(F.collect_set(F.struct("position", "word_ids")))["word_ids"]
-        return encoded.drop("word").repartition(*ROW_KEY).groupBy(*ROW_KEY).agg(in_order.alias("rare_ids"))
-
-    def assemble(rows: pa.StructArray, word_ids: pa.ListArray, bounds: np.ndarray) -> pa.Array:
-        sources = np.arange(len(word_ids))
-        gaps = word_ids.is_null().to_numpy(zero_copy_only=False)
-        gaps[bounds[:-1]] = False
-        sources[gaps] = len(word_ids) + np.arange(gaps.sum())
-        filled = pa.concat_arrays([word_ids, rows.field("rare_ids").flatten().cast(word_ids.type)]).take(sources)
-        return pa.ListArray.from_arrays(filled.offsets.take(bounds), filled.values)
-
-    rows = with_results(docs, distil(spark, rare_ids)).drop("text_hash")
-    joined = _spread(rows, _words(), "word").join(frequent, "word", "left")
-    return unshield(_gathered(joined, "word_ids", assemble, "ids array<int>", dropped="rare_ids"), docs, "ids")
+        return encoded.repartition(*ROW_KEY).groupBy(*ROW_KEY).agg(in_order.alias("ids"))
 
+    def fill_in(batch: pa.RecordBatch) -> Columns:
+        (known, known_ids), (words, bounds) = frequent.value, split_words(batch["text"])
+        entry = _places_in(known, words)
+        joined_ids = batch["ids"].flatten().cast(known_ids.type)
+        entry[entry < 0] = len(known) + np.arange(len(joined_ids))
+        word_ids = pa.concat_arrays([known_ids, joined_ids]).take(entry)
+        return {"ids": pa.ListArray.from_arrays(word_ids.offsets.take(bounds), word_ids.values)}
 
-def piece_table(spark: SparkSession, tokenizer: Tokenizer) -> DataFrame:
-    """(`id`, `piece`) for the whole vocabulary, special tokens included."""
-    pieces, ids = zip(*tokenizer.get_vocab(with_added_tokens=True).items())
-    return spark.createDataFrame(pa.table({"id": pa.array(ids, pa.int32()), "piece": pieces}))
+    rows = with_computed(with_results(docs, distil(spark, rare_ids)), fill_in, "ids array<int>", _large_slices)
+    return unshield(rows, docs, "ids")
 
 
 def decode_ids(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """`encoded` with the text `decoded` from its `ids`: their pieces joined by spaces, as the tokenizer does.
 
-    Null and unknown ids are skipped, and a null or empty list gives an empty text.
+    The ids are joined with the broadcast table of pieces. Null and unknown ids find none, and a null
+    or empty list gives an empty text.
     """
-    pieces = piece_table(encoded.sparkSession, load_tokenizer(tokenizer_file))
-    spaced = F.broadcast(pieces.withColumn("piece", F.concat(F.lit(" "), "piece")))
+    vocabulary = load_tokenizer(tokenizer_file).get_vocab(with_added_tokens=True)
+    table = pa.array(vocabulary.values()), pa.array(f" {piece}" for piece in vocabulary)
+    shared = share(encoded.sparkSession, table)
 
-    def assemble(_: pa.StructArray, pieces: pa.Array, bounds: np.ndarray) -> pa.Array:
-        data = Ragged.of_bytes(pieces)
-        return pc.binary_replace_slice(Ragged(data.values, data.offsets[bounds]).to_binary(), 0, 1, b"")
+    def decode(batch: pa.RecordBatch) -> Columns:
+        (known, pieces), ids = shared.value, batch["ids"].flatten()
+        joined = Ragged.of_bytes(pieces.take(pc.index_in(ids, known.cast(ids.type))))
+        bounds = offsets_of(batch["ids"].value_lengths().fill_null(0).to_numpy())
+        spaced = Ragged(joined.values, joined.offsets[bounds]).to_binary()
+        return {"decoded": pc.binary_replace_slice(spaced, 0, 1, b"")}
 
-    joined = _spread(shield(encoded, ["ids"]), F.col("ids"), "id").join(spaced, "id", "left")
-    return unshield(_gathered(joined, "piece", assemble, "decoded string"), encoded, "decoded")
+    rows = shield(encoded, ["ids"]).withColumn("size", 8 * F.array_size("ids").cast("long"))
+    decoded = with_computed(rows, decode, "decoded string", partial(_large_slices, column="size"))
+    return unshield(decoded, encoded, "decoded")
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.col("text").cast("string"), F.lit(WORD), 0)
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def _spread(rows: DataFrame, elements: Column, name: str) -> DataFrame:
-    """Each row as the struct `row`, followed by one row for each of its `elements`."""
-    after_row = F.concat(F.array(F.lit(None)), F.coalesce(elements, F.array()))
-    return rows.select(F.inline(F.arrays_zip(F.array(F.struct("*")), after_row)).alias("row", name))
+def _places_in(known: pa.Array, words: pa.Array) -> np.ndarray:
+    """Each word's place among the `known` ones, or -1."""
+    return np.array(pc.index_in(words, known.cast(words.type)).fill_null(-1))
 
 
-def _gathered(
-    spread: DataFrame,
-    column: str,
-    assemble: Callable[[pa.StructArray, pa.Array, np.ndarray], pa.Array],
-    added: str,
-    dropped: str = "",
-) -> DataFrame:
-    """The rows that were `_spread`, each with the column `added`, which `assemble` makes of its `column` values.
+def _rare_occurrences(texts: DataFrame, frequent: Broadcast) -> DataFrame:
+    """(`ROW_KEY`, `position`, `word`) for the words that are not in the broadcast table."""
 
-    A broadcast join leaves rows in their partition and order, so this needs no shuffle.
-    """
-    (new,) = StructType.fromDDL(added)
-    fields = [field for field in spread.schema["row"].dataType if field.name != dropped]
-
-    def whole_rows(batch: pa.RecordBatch) -> Columns:
-        starts = np.flatnonzero(batch["row"].is_valid().to_numpy(zero_copy_only=False))
-        rows = batch["row"].take(starts)
-        assembled = assemble(rows, batch[column], np.append(starts, len(batch)))
-        return {**{field.name: rows.field(field.name) for field in fields}, new.name: assembled}
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        held, count = [], 0
-        for batch in batches:
-            if count >= GATHERED_ROWS and batch["row"].null_count < len(batch):
-                next_row = pc.index(batch["row"].is_valid(), True).as_py()
-                yield whole_rows(pa.concat_batches([*held, batch.slice(0, next_row)]))
-                held, count, batch = [], 0, batch.slice(next_row)
-            held.append(batch)
-            count += len(batch)
-        if count:
-            yield whole_rows(pa.concat_batches(held))
-
-    return map_batches(spread.select("row", column), gather, StructType([*fields, new]))
+    def derive(batch: pa.RecordBatch) -> tuple[np.ndarray, Columns]:
+        words, bounds = split_words(batch["text"])
+        rare = np.flatnonzero(_places_in(frequent.value[0], words) < 0)
+        rows = np.searchsorted(bounds, rare, "right") - 1
+        return rows, {"position": rare - bounds[rows], "word": words.take(rare)}
+
+    return derive_rows(texts, derive, "position int, word string", ROW_KEY, _large_slices)
