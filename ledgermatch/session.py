@@ -10,6 +10,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+BUCKETS_SETTING = "spark.ledgermatch.storedBuckets"
+
 # Applied only where the cluster has not made its own choice. No result depends on them.
 PREFERRED_SETTINGS = {
     # Split a skewed join partition even if a later step then needs its own shuffle.
@@ -44,6 +46,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def stored_buckets(spark: SparkSession) -> int:
+    """The number of hash buckets for new stored state: that of the shuffle partitions, or of one machine's cores."""
+    context = spark.sparkContext
+    usual = shuffle_partitions(spark)
+    if context.master.partition("[")[0] == "local":
+        usual = min(usual, context.defaultParallelism)
+    return int(spark.conf.get(BUCKETS_SETTING, str(usual)))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent steps at once, so that one's last tasks do not leave the cluster idle.
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.operators.joins import largest_broadcast, lookup, measured_size
-from ledgermatch.session import shuffle_partitions
+from ledgermatch.session import stored_buckets
 from ledgermatch.sources.commit_log import PARTITION, CommitLog
 
 
@@ -31,7 +31,7 @@ class KeySet:
 class BucketedTable:
     """A table of a commit log whose rows lie in hash buckets of `keys`, sorted by them.
 
-    A log's number of buckets is that of the shuffle partitions when it first needs one.
+    A log's number of buckets is fixed by `stored_buckets` when it first needs one.
     """
 
     def __init__(self, log: CommitLog, name: str, keys: Sequence[str]) -> None:
@@ -62,5 +62,5 @@ class BucketedTable:
         return KeySet(keys.distinct(), list(map(str, buckets)), in_range, size <= largest_broadcast(self.log.spark))
 
     def _bucket(self) -> Column:
-        buckets = self.log.notes.setdefault("buckets", shuffle_partitions(self.log.spark))
+        buckets = self.log.notes.setdefault("buckets", stored_buckets(self.log.spark))
         return F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in self.keys)), F.lit(buckets))

@@ -173,7 +173,7 @@ def _listing(spark: SparkSession, path: str) -> list[DataFrame]:
     folder, visible, hidden = Folder(spark, path), [], []
     for entry, names in folder.walk():
         skipped = [name for name in names or [entry.rpartition("/")[2]] if re.match(r"\.|_[^=]*$", name)]
-        if not any(map(BOOKKEEPING.fullmatch, skipped)) and folder.is_file(entry):
+        if not any(map(BOOKKEEPING.fullmatch, skipped)):
             (hidden if skipped else visible).append((entry,))
     return [constant_table(spark, paths, "path string") for paths in (visible, hidden)]
 

@@ -60,25 +60,21 @@ class Folder:
         return sorted(name for name in listed if not name.startswith(("_", ".")))
 
     def walk(self) -> list[tuple[str, list[str]]]:
-        """Every file and empty folder at this path or glob, hidden or not, with the names that lead to it."""
-        levels = []
-        while paths := self._paths(self._files.globStatus(self._locate("*/" * len(levels)))):
-            levels.append(paths)
-        parents = {path.rpartition("/")[0] for paths in levels for path in paths}
-        leaves = ((path, depth) for depth, paths in enumerate(levels) for path in paths if path not in parents)
-        return [(path, path.rsplit("/", depth)[1:]) for path, depth in leaves]
-
-    def is_file(self, path: str) -> bool:
-        """Whether a path that `walk` gave is a file."""
-        return self._files.getFileStatus(self._to_path(path)).isFile()
+        """Every file at this path or glob, hidden or not, with the names that lead down to it."""
+        files, depth = [], 0
+        while entries := self._files.globStatus(self._locate("*/" * depth)):
+            for path, status in zip(self._paths(entries), self._texts(entries)):
+                if f"{path}; isDirectory=true" not in status:
+                    files.append((path, path.rsplit("/", depth)[1:]))
+            depth += 1
+        return files
 
     def _paths(self, entries) -> list[str]:
-        """The paths of a Hadoop listing, fetched from the JVM in one call."""
-        if not entries:
-            return []
-        jvm = self.spark._jvm
-        paths = jvm.scala.Predef.genericWrapArray(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries))
-        return paths.mkString("\0").split("\0")
+        return self._texts(self.spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries))
+
+    def _texts(self, array) -> list[str]:
+        """The elements of a JVM array as text, fetched in one call."""
+        return self.spark._jvm.scala.Predef.genericWrapArray(array).mkString("\0").split("\0") if array else []
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

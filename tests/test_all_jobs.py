@@ -32,7 +32,8 @@ def test_job_runs_without_cross_joins_or_python(result):
 
 def test_the_guard_also_sees_plans_that_end_in_a_scratch_table(session_with):
     numbers = session_with({FORBIDDEN_STEPS: CROSS_JOINS_AND_PYTHON}).range(3)
-    for planted in (numbers.crossJoin(numbers.toDF("other")), numbers.mapInArrow(lambda batches: batches, numbers.schema)):
+    in_python = numbers.mapInArrow(lambda batches: batches, numbers.schema)
+    for planted in (numbers.crossJoin(numbers.toDF("other")), in_python):
         with pytest.raises(AssertionError, match="does not scale"):
             materialize(planted)
 

@@ -118,7 +118,7 @@ def test_a_stale_message_still_loses_after_its_winner_was_folded(session_with, t
 
 
 def test_a_batch_of_one_key_reads_a_small_share_of_the_files(session_with, tmp_path):
-    spark = session_with({"spark.sql.shuffle.partitions": "20"})
+    spark = session_with({"spark.ledgermatch.storedBuckets": "20"})
     log = CommitLog(spark, tmp_path)
     stored = KeyedTable(log, "values", ["id"])
     with log.commit("start"):
