@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.llm.hashing import window_hashes
-from ledgermatch.llm.ragged import SPANS_TYPE, Spans, ranges
+from ledgermatch.llm.ragged import SPANS_TYPE, Spans, changes, ranges
 from ledgermatch.llm.tables import ROW_KEY, keyed_texts, shield, unshield, with_results
 from ledgermatch.llm.tasks import Columns, share, with_computed
 from ledgermatch.llm.words import ALPHANUMERIC, Words
@@ -79,7 +79,7 @@ def cut_contamination(docs: DataFrame, benchmark: DataFrame, **options: int) ->
 
 @dataclass(frozen=True)
 class _WindowSet:
-    """The windows of one width: their sorted hashes and first words, and a table of the hashes' leading bits."""
+    """Each item's distinct windows of one width: sorted hashes, first words, and a table of leading hash bits."""
 
     width: int
     hashes: np.ndarray
@@ -90,7 +90,8 @@ class _WindowSet:
     @staticmethod
     def of(items: Words, width: int, firsts: np.ndarray) -> _WindowSet:
         hashes = window_hashes(items.hashes.values, width)[firsts]
-        order = np.argsort(hashes)
+        order = np.argsort(hashes, kind="stable")
+        order = order[changes(hashes[order], items.starts.row_at(firsts[order]))]
         bits = len(hashes).bit_length() + 4
         occupied = np.zeros(2**bits, bool)
         occupied[hashes >> (64 - bits)] = True

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.llm.hashing import eight_bytes, fold_windows, window_hashes
-from ledgermatch.llm.ragged import Ragged, changes, offsets_of, ranges
+from ledgermatch.llm.ragged import Ragged, changes, ranges
 from ledgermatch.llm.tables import ROW_KEY, join_by_row, precedence
 from ledgermatch.llm.tasks import SLICE_BYTES, Columns, derive_from_groups, derive_rows, group_starts
 from ledgermatch.llm.words import Words
@@ -150,9 +150,9 @@ def _fetch(texts: DataFrame, spans: DataFrame, windows: Windows) -> DataFrame:
         symbols, wanted = windows.symbols(batch["text"]), batch["wanted"].flatten()
         rows = np.repeat(np.arange(len(batch)), batch["wanted"].value_lengths().to_numpy())
         starts = symbols.offsets[rows] + wanted.field("start").to_numpy()
-        sizes = wanted.field("count").to_numpy() + windows.length - 1
-        cut = Ragged(symbols.values[ranges(starts, sizes)], offsets_of(sizes))
-        return rows, {**{name: wanted.field(name) for name in fields}, "symbols": cut.to_binary()}
+        ends = starts + wanted.field("count").to_numpy() + windows.length - 1
+        cut = [symbols.values[start:end].tobytes() for start, end in zip(starts.tolist(), ends.tolist())]
+        return rows, {**{name: wanted.field(name) for name in fields}, "symbols": cut}
 
     wanted = spans.repartition(*ROW_KEY).groupBy(*ROW_KEY).agg(F.collect_list(F.struct(*fields)).alias("wanted"))
     added = "stem long, content long, start int, count int, symbols binary"

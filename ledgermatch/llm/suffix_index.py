@@ -27,7 +27,7 @@ from ledgermatch.llm.repeats import Windows, anchored_spans, repeated_ranges
 from ledgermatch.llm.tables import distil, keyed_texts, settings, unshield, with_results
 from ledgermatch.llm.tasks import Columns, with_computed
 from ledgermatch.operators.joins import salted_join, stack
-from ledgermatch.session import shuffle_partitions
+from ledgermatch.session import stored_buckets
 from ledgermatch.sources.folders import Folder
 from ledgermatch.sources.scratch import materialize, scratch_path
 
@@ -53,7 +53,7 @@ class SuffixIndex:
         self.windows = windows
         self._folder = Folder(spark, folder).qualified_path()
         self._manifests = Folder(spark, f"{self._folder}/manifests")
-        buckets = min(shuffle_partitions(spark), MOST_BUCKETS)
+        buckets = min(stored_buckets(spark), MOST_BUCKETS)
         self._state = {"length": windows.length, "buckets": buckets, "batches": [], "levels": []}
         for newest in self._manifests.names()[-1:]:
             self._state = json.loads(self._manifests.read_text(newest))

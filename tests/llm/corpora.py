@@ -17,7 +17,7 @@ ODD_TEXTS = [
     "",
     " \t\r\n\v\f",
     "one",
-    "Ünḯcode İ ΟΔΟΣ 漢字、かな。\U0001f600 nbsp line\x1c\x85\0nul",
+    "Ünï\u0301code İ ΟΔΟΣ 漢字、かな。\U0001f600\u00a0nbsp\u2028line\x1c\x85\0nul",
     "It's 2024, isn't it?!  <|endoftext|> <|ENDOFTEXT|>x<|startoftext|>., e.g.,\n\n",
     "a " * 700,
     "b" * 1500,

@@ -11,7 +11,6 @@ from ledgermatch.llm.pseudo_likelihood import score_texts, train_masked_model
 from ledgermatch.llm.window_network import Stream, WindowNetwork
 from tests.llm.brute_force import words_of
 from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_intact, frame, numbered, records, with_clashing_columns
-from tests.support.rows import tuples
 
 VOCABULARY = [f"{kind}{n}" for kind in ("open", "close") for n in range(12)]
 
