@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.llm.tables import shield, unshield
 from ledgermatch.llm.tasks import Columns, share, with_computed
-from ledgermatch.llm.vocabularies import byte_encoding
+from ledgermatch.llm.vocabularies import byte_encoding, encode_plain
 from ledgermatch.operators.joins import lookup
 from ledgermatch.operators.skew import hot_key_test
 
@@ -190,7 +190,7 @@ def _edited_regions(text: str, chars: SumTree, edits: Iterator[Edit]) -> Iterato
 
 def _token_counter(rows: DataFrame, ranks_file: str | None) -> Callable[[str], int]:
     encoding = share(rows.sparkSession, byte_encoding(ranks_file))
-    return lambda text: len(encoding.value.encode_ordinary(text))
+    return lambda text: len(encode_plain(encoding.value, text))
 
 
 def _ddl(fields: Mapping[str, str]) -> str:

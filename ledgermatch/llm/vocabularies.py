@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -12,6 +13,11 @@ import tiktoken
 # How byte-level BPE cuts text into pre-tokens: contractions, letters, digits, other signs, white space.
 PRE_TOKEN_PATTERN = r"'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
+# The pattern overflows its stack on white space of about a million characters that more text follows.
+# Such a run is a pre-token up to its last character, so a long text can be cut there without effect.
+LONGEST_UNCUT_TEXT = 100_000
+BEFORE_LAST_SPACE = re.compile(r"(?<=[^\S\x1c-\x1f])(?=[^\S\x1c-\x1f][\S\x1c-\x1f])")
+
 
 def vocabulary_file(path: str | None, default_name: str) -> str:
     """`path`, or else the file `default_name` in the folder that `TOKENIZER_DIR` names."""
@@ -24,3 +30,10 @@ def byte_encoding(ranks_file: str | None = None, markers: Sequence[str] = ()) ->
     ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
     special = {marker: number for number, marker in enumerate(markers, max(ranks.values()) + 1)}
     return tiktoken.Encoding("byte_bpe", pat_str=PRE_TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+
+def encode_plain(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text of any length, in which special tokens are ordinary text."""
+    if len(text) <= LONGEST_UNCUT_TEXT:
+        return encoding.encode_ordinary(text)
+    return [number for piece in BEFORE_LAST_SPACE.split(text) for number in encoding.encode_ordinary(piece)]

@@ -5,7 +5,7 @@ import random
 from tokenizers import Tokenizer
 
 from ledgermatch.llm.token_trees import apply_edits, build_token_trees
-from ledgermatch.llm.vocabularies import vocabulary_file
+from ledgermatch.llm.vocabularies import byte_encoding, encode_plain, vocabulary_file
 from ledgermatch.sources.scratch import materialize
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -29,7 +29,7 @@ def count(text):
 
 def test_counts_stay_exact_through_generations_of_random_edits(spark):
     draw = random.Random(5)
-    pieces = [" ", "  ", "\n", "\t", "the", "ing", "'", "s", "ll", "12", ".", ",", "é", "漢", "。", " ", "\x1c", "_"]
+    pieces = [" ", "  ", "\n", "\t", "the", "ing", "'", "s", "ll", "12", ".", ",", "é", "漢", "。", "\u00a0", "\x1c", "_"]
 
     def scrap(most):
         return "".join(draw.choices(pieces, k=draw.randint(0, most)))
@@ -56,6 +56,11 @@ def test_an_edit_in_a_very_long_text_encodes_only_its_surroundings(spark):
     assert tokens == count(text[:200_000] + "new" + text[200_003:]) and reencoded < 600
 
 
+def test_a_million_spaces_before_a_word():
+    text = " " * 1_100_000 + "word \n\x1c\u00a0\u00a0'sx\n\n"
+    assert encode_plain(byte_encoding(), text) == TOKENIZER.encode(text, add_special_tokens=False).ids
+
+
 def test_odd_edits_and_rows(spark):
     rows = [(1, "abcdef"), (1, "abcdef"), (2, None), (3, None), (None, "no id"), (4, "abc"), (5, "gone")]
     edits = [(1, 1, 3, "X"), (1, 1, 3, "X"), (1, 2, 3, "Y"), (2, 9, None, "new"), (None, 0, 1, "?"), (4, None, 1, "?")]
