@@ -30,8 +30,12 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     Returns None if there is no such key. The answer only decides how work is spread, never what
     is computed.
     """
-    shares = _shares_of_hot_keys(rows, keys)
-    return F.xxhash64(*keys).isin(list(shares)) if shares else None
+    return key_among(keys, list(shares_of_hot_keys(rows, keys)))
+
+
+def key_among(keys: Sequence[str], hashes: list[int]) -> Column | None:
+    """The `hot_key_test` for hashes that were measured earlier."""
+    return F.xxhash64(*keys).isin(hashes) if hashes else None
 
 
 def tasks_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -39,7 +43,7 @@ def tasks_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     A hot key is cut into quarter shares, since its pieces land on top of other keys and of each other.
     """
-    shares = _shares_of_hot_keys(rows, keys)
+    shares = shares_of_hot_keys(rows, keys)
     if not shares:
         return None
     key_hash, hashes = F.xxhash64(*keys), F.lit(list(shares)).cast("array<long>")
@@ -47,7 +51,7 @@ def tasks_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.when(key_hash.isin(list(shares)), tasks[key_hash]).otherwise(1)
 
 
-def _shares_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+def shares_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     """The hash of each hot key, and how many partitions' shares of `rows` it has.
 
     Rows are first counted in a fixed number of hash buckets, which shuffles next to nothing; keys

@@ -8,13 +8,12 @@ updates is folded into its base rows alone.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.operators.joins import lookup, stack, without_keys_in
-from ledgermatch.operators.skew import hot_key_test
+from ledgermatch.operators.skew import key_among, shares_of_hot_keys
 from ledgermatch.sources.bucketed_table import BucketedTable, KeySet
 from ledgermatch.sources.commit_log import CommitLog
 
@@ -30,15 +29,18 @@ class KeyedTable:
         self._base = BucketedTable(log, name, keys)
         self._updates = BucketedTable(log, f"{name}_updates", keys)
         self._keys = list(keys)
+        self._hot_note = f"hot_keys_of_{name}"
 
-    @cached_property
+    @property
     def is_hot(self) -> Column | None:
-        """The test for hot keys among the base rows, measured once."""
-        return hot_key_test(self._base.read(), self._keys)
+        """The test for hot keys among the starting rows, which were measured when they were stored."""
+        return key_among(self._keys, self._log.notes.get(self._hot_note, []))
 
     def start(self, rows: DataFrame) -> DataFrame:
         """Store the starting rows, and return them as stored."""
-        return self._base.append(rows)
+        stored = self._base.append(rows)
+        self._log.notes[self._hot_note] = list(shares_of_hot_keys(stored, self._keys))
+        return stored
 
     def upsert(self, rows: DataFrame, deleted: Column | None = None) -> DataFrame:
         """Store new rows for their keys, at most once in a commit, and return them as stored.
@@ -67,9 +69,7 @@ class KeyedTable:
 
     def frozen(self) -> KeyedTable:
         """A view for reading that stays as the table is now."""
-        view = KeyedTable(self._log.frozen(self._base.name, self._updates.name), self._base.name, self._keys)
-        view.is_hot = self.is_hot
-        return view
+        return KeyedTable(self._log.frozen(self._base.name, self._updates.name), self._base.name, self._keys)
 
     def _stored(self) -> list[BucketedTable]:
         return [self._base, self._updates] if self._log.parts(self._updates.name) else [self._base]
