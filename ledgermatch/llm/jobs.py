@@ -68,7 +68,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give the digests of its ids and of the decoded text."""
     ids_digest = F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256)
-    return decode_ids(encode_texts(_texts(spark, data_dir)).drop("text")).select(
+    return decode_ids(encode_texts(_texts(spark, data_dir))).select(
         "doc_id",
         _size("ids").alias("n_tokens"),
         ids_digest.alias("ids_sha256"),

@@ -77,6 +77,21 @@ class Ragged:
         stays = np.repeat(np.arange(len(bounds) - 1) % 2 == 0, np.diff(bounds))
         return Ragged(self.values[stays], offsets_of(self.sizes - spans.covered(len(self))))
 
+    def packed(self) -> Ragged:
+        """Numbers from 0 up as bytes of seven bits each, so that small ones take little room."""
+        sizes = 1 + np.searchsorted(128 ** np.arange(1, 9), self.values, "right")
+        digits = (np.repeat(self.values, sizes) >> 7 * ranges(np.zeros_like(sizes), sizes) & 127).astype(np.uint8)
+        bounds = offsets_of(sizes)
+        digits[bounds[1:] - 1] |= 128
+        return Ragged(digits, bounds[self.offsets])
+
+    def unpacked(self) -> Ragged:
+        """The numbers that were `packed` into these bytes."""
+        bounds = np.append(0, np.flatnonzero(self.values >= 128) + 1)
+        sizes = np.diff(bounds)
+        digits = (self.values & 127).astype(np.int64) << 7 * ranges(np.zeros_like(sizes), sizes)
+        return Ragged(np.diff(offsets_of(digits)[bounds]), np.searchsorted(bounds, self.offsets))
+
     def to_binary(self) -> pa.Array:
         """The raw bytes of each row."""
         buffers = [None, pa.py_buffer(self.offsets * self.values.itemsize), pa.py_buffer(self.values)]

@@ -18,9 +18,15 @@ ROW_KEY = ("doc_id", "text_hash")
 PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """`docs` with the `text_hash` that completes `ROW_KEY`."""
+    text = F.col("text").cast("string")
+    return docs.withColumns({"text": text, "text_hash": F.xxhash64(text)})
+
+
 def keyed_texts(docs: DataFrame, *others: str) -> DataFrame:
     """`ROW_KEY`, the text and the columns `others` of each document."""
-    return _with_row_key(docs.select("doc_id", "text", *others))
+    return with_row_key(docs.select("doc_id", "text", *others))
 
 
 def precedence(*within_row: str) -> Column:
@@ -45,22 +51,33 @@ def unshield(rows: DataFrame, docs: DataFrame, *added: str) -> DataFrame:
 
 def with_results(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
     """`shield(docs)` joined with `results`, which has at most one row for each `ROW_KEY`."""
-    return join_by_row(_with_row_key(shield(docs)), results, how)
+    return join_by_row(with_row_key(shield(docs)), results, how)
 
 
-def join_by_row(texts: DataFrame, results: DataFrame, how: str) -> DataFrame:
+def join_by_row(texts: DataFrame, results: DataFrame, how: str, sized_like: DataFrame | None = None) -> DataFrame:
     """A join on `ROW_KEY` that salts a flood of identical rows. Texts are measured only if an id is hot."""
-    hot_id = hot_key_test(texts, ["doc_id"])
-    return lookup(texts, results, ROW_KEY, how, None if hot_id is None else hot_key_test(texts, ROW_KEY))
+    measured = texts if sized_like is None else sized_like
+    hot_id = hot_key_test(measured, ["doc_id"])
+    return lookup(texts, results, ROW_KEY, how, None if hot_id is None else hot_key_test(measured, ROW_KEY))
 
 
-def distil(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Store the result of `build`, and free all scratch tables and shuffle files that it took."""
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A block whose scratch tables and shuffle files are freed. It gives a function that stores one lasting result."""
     path = scratch_path(spark)
-    with scratch_scope(spark), settings(spark, PROMPT_CLEANUP):
-        result = build()
+
+    def keep(result: DataFrame) -> DataFrame:
         result.write.parquet(path)
-    return spark.read.schema(result.schema).parquet(path)
+        return spark.read.schema(result.schema).parquet(path)
+
+    with scratch_scope(spark), settings(spark, PROMPT_CLEANUP):
+        yield keep
+
+
+def distil(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """The stored result of `build`, which runs in a `workspace` of its own."""
+    with workspace(spark) as keep:
+        return keep(build())
 
 
 @contextmanager
@@ -87,8 +104,3 @@ def most_frequent(counts: DataFrame, limit: int) -> Column:
         if taken > limit:
             return F.col("occurrences") > occurrences
     return F.lit(True)
-
-
-def _with_row_key(docs: DataFrame) -> DataFrame:
-    text = F.col("text").cast("string")
-    return docs.withColumns({"text": text, "text_hash": F.xxhash64(text)})

@@ -6,8 +6,10 @@ encoded, and their ids are joined back by position.
 
 That join has two parts. The most frequent words are a broadcast table of bounded size, which also
 keeps them from becoming hot keys. The occurrences of all other words are shuffled to their entries and
-back to their documents. Joins with a broadcast table run on whole Arrow columns inside the tasks,
-because a Spark row for every word and every token would cost several times the rest of the job.
+back to their documents, which meet them as packed numbers of frequent words and not as text.
+
+Joins with a broadcast table run on whole Arrow columns inside the tasks, because a Spark row for every
+word and every token would cost many times the rest of the job.
 """
 
 from __future__ import annotations
@@ -20,12 +22,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgermatch.llm.ragged import Ragged, offsets_of
-from ledgermatch.llm.tables import ROW_KEY, distil, keyed_texts, most_frequent, shield, unshield, with_results
+from ledgermatch.llm.tables import ROW_KEY, join_by_row, most_frequent, shield, unshield, with_row_key, workspace
 from ledgermatch.llm.tasks import Columns, derive_rows, map_batches, share, slices, with_computed
 from ledgermatch.llm.vocabularies import vocabulary_file
 from ledgermatch.operators.joins import salted_join
@@ -93,41 +95,36 @@ def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str | None = None, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
-    """`docs` with the `ids` that the tokenizer gives each whole text, with no special tokens added.
+    """`docs` with, in place of each whole `text`, the `ids` that the tokenizer gives it without special tokens.
 
     Null, empty and blank texts have no ids. Each row is encoded, repeated or not. `frequent_words`
     bounds the broadcast and does not affect the result.
     """
     spark, tokenizer = docs.sparkSession, load_tokenizer(tokenizer_file)
-    frequent = None
-
-    def rare_ids() -> DataFrame:
-        nonlocal frequent
+    keyed = with_row_key(shield(docs))
+    with workspace(spark) as keep:
         table = materialize(word_table(docs, tokenizer))
         is_common = most_frequent(table, frequent_words)
         is_broadcast = is_common & (F.octet_length("word") <= LONGEST_FREQUENT_BYTES)
-        entries = table.where(is_broadcast).select(F.col("word").cast("binary"), "word_ids").toArrow()
-        frequent = share(spark, [column.combine_chunks() for column in entries.columns])
-
-        occurrences, rest = _rare_occurrences(keyed_texts(docs), frequent), table.where(~is_broadcast)
-        # Only a common word that is too long to broadcast can be a hot key here.
-        if rest.where(is_common).isEmpty():
-            encoded = occurrences.join(rest, "word")
-        else:
-            encoded = salted_join(occurrences, rest, ["word"])
-        in_order = F.sort_array(F.collect_set(F.struct("position", "word_ids")))["word_ids"]
-        return encoded.repartition(*ROW_KEY).groupBy(*ROW_KEY).agg(in_order.alias("ids"))
+        commonest = table.where(is_broadcast).toArrow().sort_by([("occurrences", "descending")])
+        frequent = share(spark, [commonest[name].combine_chunks() for name in ("word", "word_ids")])
+        rare = keep(_rare_ids(keyed.select(*ROW_KEY, "text"), frequent, table.where(~is_broadcast), is_common))
+
+    def number(batch: pa.RecordBatch) -> Columns:
+        words, bounds = split_words(batch["text"])
+        return {"text": Ragged(_entries(frequent.value[0], words), bounds).packed().to_binary()}
 
     def fill_in(batch: pa.RecordBatch) -> Columns:
-        (known, known_ids), (words, bounds) = frequent.value, split_words(batch["text"])
-        entry = _places_in(known, words)
+        known_ids, entries = frequent.value[1], Ragged.of_bytes(batch["text"]).unpacked()
         joined_ids = batch["ids"].flatten().cast(known_ids.type)
-        entry[entry < 0] = len(known) + np.arange(len(joined_ids))
-        word_ids = pa.concat_arrays([known_ids, joined_ids]).take(entry)
-        return {"ids": pa.ListArray.from_arrays(word_ids.offsets.take(bounds), word_ids.values)}
+        places = entries.values - 1
+        places[places < 0] = len(known_ids) + np.arange(len(joined_ids))
+        word_ids = pa.concat_arrays([known_ids, joined_ids]).take(places)
+        return {"ids": pa.ListArray.from_arrays(word_ids.offsets.take(entries.offsets), word_ids.values)}
 
-    rows = with_computed(with_results(docs, distil(spark, rare_ids)), fill_in, "ids array<int>", _large_slices)
-    return unshield(rows, docs, "ids")
+    rows = join_by_row(with_computed(keyed, number, "text binary", _large_slices), rare, "left", sized_like=keyed)
+    encoded = with_computed(rows, fill_in, "ids array<int>", partial(slices, size=2**20))
+    return unshield(encoded, docs, "ids").drop("text")
 
 
 def decode_ids(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -156,18 +153,25 @@ def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def _places_in(known: pa.Array, words: pa.Array) -> np.ndarray:
-    """Each word's place among the `known` ones, or -1."""
-    return np.array(pc.index_in(words, known.cast(words.type)).fill_null(-1))
+def _entries(known: pa.Array, words: pa.Array) -> np.ndarray:
+    """Each word's number among the `known` ones, from 1, or 0 for a rare word."""
+    return pc.index_in(words, known.cast(words.type)).fill_null(-1).to_numpy() + 1
 
 
-def _rare_occurrences(texts: DataFrame, frequent: Broadcast) -> DataFrame:
-    """(`ROW_KEY`, `position`, `word`) for the words that are not in the broadcast table."""
+def _rare_ids(texts: DataFrame, frequent: Broadcast, rest: DataFrame, is_common: Column) -> DataFrame:
+    """(`ROW_KEY`, `ids`): in the order of their positions, the ids of the words in the `rest` of the table."""
 
     def derive(batch: pa.RecordBatch) -> tuple[np.ndarray, Columns]:
         words, bounds = split_words(batch["text"])
-        rare = np.flatnonzero(_places_in(frequent.value[0], words) < 0)
+        rare = np.flatnonzero(_entries(frequent.value[0], words) == 0)
         rows = np.searchsorted(bounds, rare, "right") - 1
         return rows, {"position": rare - bounds[rows], "word": words.take(rare)}
 
-    return derive_rows(texts, derive, "position int, word string", ROW_KEY, _large_slices)
+    occurrences = derive_rows(texts, derive, "position int, word string", ROW_KEY, _large_slices)
+    # Only a common word that is too long to broadcast can be a hot key here.
+    if rest.where(is_common).isEmpty():
+        encoded = occurrences.join(rest, "word")
+    else:
+        encoded = salted_join(occurrences, rest, ["word"])
+    in_order = F.sort_array(F.collect_set(F.struct("position", "word_ids")))["word_ids"]
+    return encoded.repartition(*ROW_KEY).groupBy(*ROW_KEY).agg(in_order.alias("ids"))
