@@ -41,7 +41,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's token ids, their number, and the text that they decode to."""
-    encoded = encode_texts(docs.select("doc_id", "text")).drop("text")
+    encoded = encode_texts(docs.select("doc_id", "text"))
     return decode_ids(encoded).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
 
 
