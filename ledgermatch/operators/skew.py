@@ -64,7 +64,7 @@ def shares_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]
         return {}
     key_hash = F.xxhash64(*keys)
     bucket = F.pmod(key_hash, F.lit(BUCKETS))
-    sizes = dict(rows.groupBy(bucket).count().collect())
+    sizes = dict(rows.groupBy(bucket).count().coalesce(_summing_tasks(spark)).collect())
     share = max(small, sum(sizes.values()) // shuffle_partitions(spark))
     usual = median(sizes.get(number, 0) for number in range(BUCKETS))
     swollen = [number for number, size in sizes.items() if size > max(share, usual + share / 2)]
@@ -72,3 +72,8 @@ def shares_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]
         return {}
     hot = rows.where(bucket.isin(swollen)).groupBy(key_hash).count().where(F.col("count") > share).collect()
     return {key: count / share for key, count in hot}
+
+
+def _summing_tasks(spark: SparkSession) -> int:
+    """Each task sends only its bucket counts, so a small share of the usual tasks can add them up."""
+    return math.ceil(shuffle_partitions(spark) / 32)
