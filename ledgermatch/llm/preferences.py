@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.llm.tasks import Columns, derive_rows, share, slices
-from ledgermatch.llm.vocabularies import byte_encoding
-from ledgermatch.operators.joins import lookup
+from ledgermatch.llm.vocabularies import byte_encoding, encode_plain
+from ledgermatch.operators.joins import lookup, stack
 from ledgermatch.operators.ordered import row_number, scan
 from ledgermatch.operators.skew import hot_key_test
+from ledgermatch.sources.scratch import materialize
 
 TURNS_PER_ROW = 1024
 
@@ -42,8 +43,8 @@ class ChatTemplate:
         texts, ids, mask = [], [], []
         for turn in turns:
             role, text = turn["role"] or self.missing_role, turn["text"] or ""
-            header = [opening, *encoding.encode_ordinary(role), line_feed]
-            body = [*encoding.encode_ordinary(text), closing]
+            header = [opening, *encode_plain(encoding, role), line_feed]
+            body = [*encode_plain(encoding, text), closing]
             texts.append(f"{self.opening}{role}\n{text}{self.closing}\n")
             ids += [*header, *body, line_feed]
             mask += [False] * len(header) + [role == self.trained_role] * len(body) + [False]
@@ -69,34 +70,55 @@ def format_preferences(
     more than `turns_per_row` turns: a longer conversation goes on in further rows, whose texts,
     ids and masks are to be joined in the order of `segment`. Other columns are ignored.
     """
-    message = F.struct(F.col("turn").cast("long"), F.col("role").cast("string"), F.col("text").cast("string"))
-    message = message.cast("struct<turn:long, role:string, text:string>")
+    message = F.struct("turn", "role", "text", F.col("role") == template.trained_role)
+    message = message.cast("struct<turn:long, role:string, text:string, trained:boolean>")
     sides = chosen.select("conv_id", message.alias("message"), F.lit(True).alias("chosen")).union(
         rejected.select("conv_id", message, F.lit(False))
     )
-    messages = sides.groupBy("conv_id", "message").agg(
+    is_hot = hot_key_test(sides, ["conv_id"])
+    usual = _messages((sides if is_hot is None else sides.where(~is_hot)).repartition("conv_id"))
+    conversation = Window.partitionBy("conv_id")
+    place = F.row_number().over(conversation.orderBy("message"))
+    numbered = [usual.withColumns({**_fork(lambda value: value.over(conversation)), "place": place})]
+    if is_hot is not None:
+        numbered.append(_numbered_in_slices(sides.where(is_hot), is_hot))
+    examples = stack(*(_segments(messages, turns_per_row) for messages in numbered))
+    return _rendered(examples, byte_encoding(ranks_file, (template.opening, template.closing)), template)
+
+
+def _messages(sides: DataFrame) -> DataFrame:
+    """Each distinct message of a conversation, with the sides that have it."""
+    return sides.groupBy("conv_id", "message").agg(
         F.max("chosen").alias("chosen"), F.max(~F.col("chosen")).alias("rejected")
     )
 
-    # Both sides are sorted alike, so they part at the smallest message that only one of them has.
-    trained = F.col("message.role") == template.trained_role
-    fork = F.min(F.when(F.col("chosen") != F.col("rejected"), F.col("message")))
-    goes_on = [F.max(F.when(F.col(side) & trained, F.col("message"))) >= fork for side in ("chosen", "rejected")]
-    trainable = F.coalesce(goes_on[0] & goes_on[1], F.lit(False))
-    forks = messages.groupBy("conv_id").agg(fork.alias("fork"), trainable.alias("trainable"))
-    forked = lookup(messages, forks, ["conv_id"], is_hot=hot_key_test(sides, ["conv_id"]))
 
+def _fork(per_conversation: Callable[[Column], Column]) -> dict[str, Column]:
+    """Both sides are sorted alike, so they part at the smallest message that only one of them has."""
+    message, alone = F.col("message"), F.col("chosen") != F.col("rejected")
+    fork = per_conversation(F.min(F.when(alone, message)))
+    chosen_goes_on, rejected_goes_on = (
+        per_conversation(F.max(F.when(F.col(side) & message["trained"], message))) >= fork
+        for side in ("chosen", "rejected")
+    )
+    return {"fork": fork, "trainable": F.coalesce(chosen_goes_on & rejected_goes_on, F.lit(False))}
+
+
+def _numbered_in_slices(sides: DataFrame, is_hot: Column) -> DataFrame:
+    """The messages with their `_fork` and `place`, for conversations that are too long for one task."""
+    messages = materialize(_messages(sides))
+    forks = messages.groupBy("conv_id").agg(*(value.alias(name) for name, value in _fork(lambda value: value).items()))
+    forked = lookup(messages, forks, ["conv_id"], is_hot=is_hot)
+    return scan(forked, ["conv_id"], ["message"], sized_like=messages, place=row_number())
+
+
+def _segments(messages: DataFrame, turns_per_row: int) -> DataFrame:
     shared = F.col("fork").isNull() | (F.col("message") < F.col("fork"))
     parts = {"prompt": shared, "chosen": ~shared & F.col("chosen"), "rejected": ~shared & F.col("rejected")}
-    examples = (
-        scan(forked, ["conv_id"], ["message"], sized_like=sides, place=row_number())
-        .groupBy("conv_id", F.floor((F.col("place") - 1) / turns_per_row).alias("segment"), "trainable")
-        .agg(
-            *(F.sort_array(F.collect_list(F.when(of, F.col("message")))).alias(part) for part, of in parts.items()),
-            F.sum(F.octet_length("message.text")).alias("size"),
-        )
+    return messages.groupBy("conv_id", F.floor((F.col("place") - 1) / turns_per_row).alias("segment"), "trainable").agg(
+        *(F.sort_array(F.collect_list(F.when(of, F.col("message")))).alias(part) for part, of in parts.items()),
+        F.sum(F.octet_length("message.text")).alias("size"),
     )
-    return _rendered(examples, byte_encoding(ranks_file, (template.opening, template.closing)), template)
 
 
 def _rendered(examples: DataFrame, encoding: tiktoken.Encoding, template: ChatTemplate) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from itertools import compress
 
+import pytest
+
 from ledgermatch.llm.preferences import format_preferences
 from ledgermatch.llm.vocabularies import byte_encoding
 from tests.llm.corpora import ODD_TEXTS, frame, records, with_clashing_columns
@@ -24,7 +26,8 @@ def examples(spark, pairs, **options):
     return sorted(records(formatted), key=lambda row: row["segment"])
 
 
-def test_the_common_turns_are_rendered_once_and_only_answers_are_trained(sliced_spark):
+@pytest.mark.parametrize("session", ["spark", "sliced_spark"])
+def test_the_common_turns_are_rendered_once_and_only_answers_are_trained(request, session):
     start = [("system", "Be brief."), ("user", "Hi"), ("assistant", "Hello"), ("user", "2 + 2?")]
     good, bad = [("assistant", "4"), ("user", "Sure?"), ("assistant", "Yes")], [("assistant", "5"), ("user", "Sure?")]
     splits = {
@@ -35,7 +38,7 @@ def test_the_common_turns_are_rendered_once_and_only_answers_are_trained(sliced_
         None: ([], good, bad, True),
     }
     pairs = {key: (prompt + one, prompt + other) for key, (prompt, one, other, _) in splits.items()}
-    found = {row["conv_id"]: row for row in examples(sliced_spark, pairs)}
+    found = {row["conv_id"]: row for row in examples(request.getfixturevalue(session), pairs)}
     assert found.keys() == splits.keys()
     for key, (*parts, trainable) in splits.items():
         row = found[key]
