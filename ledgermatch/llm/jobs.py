@@ -14,7 +14,7 @@ from ledgermatch.llm.pseudo_likelihood import score_texts, train_masked_model
 from ledgermatch.llm.quality import judge_quality
 from ledgermatch.llm.suffix_index import remove_repeated_bytes
 from ledgermatch.llm.warc import read_chunks, record_index, write_archives
-from ledgermatch.llm.word_bpe import decode_ids, encode_texts
+from ledgermatch.llm.word_bpe import encode_texts
 from ledgermatch.sources.scratch import output_folder
 from ledgermatch.sources.tables import read_table
 
@@ -68,7 +68,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give the digests of its ids and of the decoded text."""
     ids_digest = F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256)
-    return decode_ids(encode_texts(_texts(spark, data_dir))).select(
+    return encode_texts(_texts(spark, data_dir), round_trip=True).select(
         "doc_id",
         _size("ids").alias("n_tokens"),
         ids_digest.alias("ids_sha256"),

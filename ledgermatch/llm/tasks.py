@@ -115,6 +115,8 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in transform(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        # A worker outlives its task, and would otherwise keep this memory from the stages that follow.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

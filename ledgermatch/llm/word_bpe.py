@@ -15,14 +15,14 @@ word and every token would cost many times the rest of the job.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -94,11 +94,14 @@ def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return with_computed(distinct, encode, "word_ids array<int>", partial(slices, column="word"))
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str | None = None, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, tokenizer_file: str | None = None, frequent_words: int = FREQUENT_WORDS, round_trip: bool = False
+) -> DataFrame:
     """`docs` with, in place of each whole `text`, the `ids` that the tokenizer gives it without special tokens.
 
     Null, empty and blank texts have no ids. Each row is encoded, repeated or not. `frequent_words`
-    bounds the broadcast and does not affect the result.
+    bounds the broadcast and does not affect the result. `round_trip` adds what `decode_ids` would,
+    without a second Python worker for each task.
     """
     spark, tokenizer = docs.sparkSession, load_tokenizer(tokenizer_file)
     keyed = with_row_key(shield(docs))
@@ -110,6 +113,9 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | None = None, frequent_wo
         frequent = share(spark, [commonest[name].combine_chunks() for name in ("word", "word_ids")])
         rare = keep(_rare_ids(keyed.select(*ROW_KEY, "text"), frequent, table.where(~is_broadcast), is_common))
 
+    decode = _decoder(spark, tokenizer) if round_trip else None
+    added = {"ids": "array<int>", "decoded": "string"} if round_trip else {"ids": "array<int>"}
+
     def number(batch: pa.RecordBatch) -> Columns:
         words, bounds = split_words(batch["text"])
         return {"text": Ragged(_entries(frequent.value[0], words), bounds).packed().to_binary()}
@@ -120,11 +126,12 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | None = None, frequent_wo
         places = entries.values - 1
         places[places < 0] = len(known_ids) + np.arange(len(joined_ids))
         word_ids = pa.concat_arrays([known_ids, joined_ids]).take(places)
-        return {"ids": pa.ListArray.from_arrays(word_ids.offsets.take(entries.offsets), word_ids.values)}
+        ids = pa.ListArray.from_arrays(word_ids.offsets.take(entries.offsets), word_ids.values)
+        return {"ids": ids, "decoded": decode(ids)} if decode else {"ids": ids}
 
     rows = join_by_row(with_computed(keyed, number, "text binary", _large_slices), rare, "left", sized_like=keyed)
-    encoded = with_computed(rows, fill_in, "ids array<int>", partial(slices, size=2**20))
-    return unshield(encoded, docs, "ids").drop("text")
+    encoded = with_computed(rows, fill_in, ", ".join(map(" ".join, added.items())))
+    return unshield(encoded, docs, *added).drop("text")
 
 
 def decode_ids(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -133,20 +140,25 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFra
     The ids are joined with the broadcast table of pieces. Null and unknown ids find none, and a null
     or empty list gives an empty text.
     """
-    vocabulary = load_tokenizer(tokenizer_file).get_vocab(with_added_tokens=True)
-    table = pa.array(vocabulary.values()), pa.array(f" {piece}" for piece in vocabulary)
-    shared = share(encoded.sparkSession, table)
+    decode = _decoder(encoded.sparkSession, load_tokenizer(tokenizer_file))
+    rows = shield(encoded, ["ids"]).withColumn("size", F.array_size("ids"))
+    by_ids = partial(slices, column="size")
+    decoded = with_computed(rows, lambda batch: {"decoded": decode(batch["ids"])}, "decoded string", by_ids)
+    return unshield(decoded, encoded, "decoded")
+
 
-    def decode(batch: pa.RecordBatch) -> Columns:
-        (known, pieces), ids = shared.value, batch["ids"].flatten()
+def _decoder(spark: SparkSession, tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
+    """The join of a column of id lists with the table of pieces."""
+    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+    table = share(spark, (pa.array(vocabulary.values()), pa.array(f" {piece}" for piece in vocabulary)))
+
+    def decode(lists: pa.Array) -> pa.Array:
+        (known, pieces), ids = table.value, lists.flatten()
         joined = Ragged.of_bytes(pieces.take(pc.index_in(ids, known.cast(ids.type))))
-        bounds = offsets_of(batch["ids"].value_lengths().fill_null(0).to_numpy())
-        spaced = Ragged(joined.values, joined.offsets[bounds]).to_binary()
-        return {"decoded": pc.binary_replace_slice(spaced, 0, 1, b"")}
+        bounds = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        return pc.binary_replace_slice(Ragged(joined.values, joined.offsets[bounds]).to_binary(), 0, 1, b"")
 
-    rows = shield(encoded, ["ids"]).withColumn("size", 8 * F.array_size("ids").cast("long"))
-    decoded = with_computed(rows, decode, "decoded string", partial(_large_slices, column="size"))
-    return unshield(decoded, encoded, "decoded")
+    return decode
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
