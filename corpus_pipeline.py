@@ -15,7 +15,7 @@ from ledgermatch.llm.near_duplicates import drop_near_duplicates
 from ledgermatch.llm.paragraphs import cut_repeated_passages
 from ledgermatch.llm.quality import filter_quality
 from ledgermatch.llm.tables import distil
-from ledgermatch.llm.word_bpe import decode_ids, encode_texts
+from ledgermatch.llm.word_bpe import encode_texts
 from ledgermatch.sources.tables import read_table
 
 
@@ -41,8 +41,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's token ids, their number, and the text that they decode to."""
-    encoded = encode_texts(docs.select("doc_id", "text"))
-    return decode_ids(encoded).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
+    encoded = encode_texts(docs.select("doc_id", "text"), round_trip=True)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
 
 
 STAGES = [
