@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.llm.hashing import window_hashes
-from ledgermatch.llm.ragged import SPANS_TYPE, Spans, changes, ranges
+from ledgermatch.llm.ragged import SPANS_TYPE, Ragged, Spans, changes, ranges
 from ledgermatch.llm.tables import ROW_KEY, keyed_texts, shield, unshield, with_results
 from ledgermatch.llm.tasks import Columns, share, with_computed
 from ledgermatch.llm.words import ALPHANUMERIC, Words
@@ -79,11 +79,15 @@ def cut_contamination(docs: DataFrame, benchmark: DataFrame, **options: int) ->
 
 @dataclass(frozen=True)
 class _WindowSet:
-    """Each item's distinct windows of one width: sorted hashes, first words, and a table of leading hash bits."""
+    """The distinct windows of one width: sorted hashes, first words, items, and a table of leading hash bits.
+
+    An instruction that opens thousands of items is one entry, so each of its occurrences is verified once.
+    """
 
     width: int
     hashes: np.ndarray
     firsts: np.ndarray
+    holders: Ragged
     occupied: np.ndarray
     shift: int
 
@@ -91,27 +95,42 @@ class _WindowSet:
     def of(items: Words, width: int, firsts: np.ndarray) -> _WindowSet:
         hashes = window_hashes(items.hashes.values, width)[firsts]
         order = np.argsort(hashes, kind="stable")
-        order = order[changes(hashes[order], items.starts.row_at(firsts[order]))]
-        bits = len(hashes).bit_length() + 4
+        hashes, firsts = hashes[order], firsts[order]
+
+        # Windows with one hash are told apart by their words, and numbered by the first that is spelled alike.
+        opens, numbers, seen = changes(hashes), np.arange(len(hashes)), {}
+        recurring = np.flatnonzero(~(opens & np.roll(opens, -1)))
+        numbers[recurring] = list(map(seen.setdefault, _spelled(items, firsts[recurring], width), recurring.tolist()))
+
+        rows, order = items.starts.row_at(firsts), np.argsort(numbers, kind="stable")
+        order = order[changes(numbers[order], rows[order])]
+        starts = np.flatnonzero(changes(numbers[order]))
+        holders, distinct = Ragged(rows[order], np.append(starts, len(order))), order[starts]
+        bits = len(distinct).bit_length() + 4
         occupied = np.zeros(2**bits, bool)
         occupied[hashes >> (64 - bits)] = True
-        return _WindowSet(width, hashes[order], firsts[order], occupied, 64 - bits)
+        return _WindowSet(width, hashes[distinct], firsts[distinct], holders, occupied, 64 - bits)
 
     def hits(self, words: Words, items: Words) -> tuple[Spans, np.ndarray]:
-        """Each verified occurrence of a window in `words`, and the row of its item."""
+        """Each verified occurrence of a window in `words`, and the number of that window."""
         hashes = window_hashes(words.hashes.values, self.width)
         places = np.flatnonzero(self.occupied[hashes >> self.shift])
         places = places[words.starts.row_at(places) == words.starts.row_at(places + self.width - 1)]
         low, high = (np.searchsorted(self.hashes, hashes[places], side) for side in ("left", "right"))
-        places, firsts = np.repeat(places, high - low), self.firsts[ranges(low, high - low)]
-        pairs = zip(self._spelled(words, places), self._spelled(items, firsts))
+        places, windows = np.repeat(places, high - low), ranges(low, high - low)
+        pairs = zip(_spelled(words, places, self.width), _spelled(items, self.firsts[windows], self.width))
         equal = np.fromiter((found == wanted for found, wanted in pairs), bool)
         places = places[equal]
-        return Spans(words.starts.row_at(places), places, places + self.width), items.starts.row_at(firsts[equal])
+        return Spans(words.starts.row_at(places), places, places + self.width), windows[equal]
+
+    def items_with(self, window: int) -> np.ndarray:
+        """The rows of the items that hold a window."""
+        return self.holders.values[self.holders.offsets[window] : self.holders.offsets[window + 1]]
+
 
-    def _spelled(self, words: Words, firsts: np.ndarray) -> Iterator[list[bytes]]:
-        bounds = zip(words.starts.values[firsts].tolist(), words.ends[firsts + self.width - 1].tolist())
-        return (words.folded[start:end].split() for start, end in bounds)
+def _spelled(words: Words, firsts: np.ndarray, width: int) -> Iterator[bytes]:
+    bounds = zip(words.starts.values[firsts].tolist(), words.ends[firsts + width - 1].tolist())
+    return (b" ".join(words.folded[start:end].split()) for start, end in bounds)
 
 
 def _window_sets(items: Words, window_words: int) -> list[_WindowSet]:
@@ -141,7 +160,7 @@ def _scan(rows: DataFrame, part: DataFrame, window_words: int) -> DataFrame:
     """`rows` with the hits of one part of the benchmark, joined to any hits that they carry."""
     table = part.toArrow()
     part_words = Words.of(table["text"].combine_chunks(), ALPHANUMERIC)
-    prepared = part_words, table["item_id"].to_pylist(), _window_sets(part_words, window_words)
+    prepared = part_words, np.array(table["item_id"].to_pylist(), object), _window_sets(part_words, window_words)
     shared = share(rows.sparkSession, prepared)
     carries_hits = "hit_spans" in rows.columns
 
@@ -154,10 +173,10 @@ def _scan(rows: DataFrame, part: DataFrame, window_words: int) -> DataFrame:
         else:
             spans, found = Spans(*np.zeros((3, 0), np.int64)), [set() for _ in range(len(batch))]
         for window_set in window_sets:
-            hits, item_rows = window_set.hits(words, items)
+            hits, windows = window_set.hits(words, items)
             spans += hits
-            for row, item in zip(hits.rows.tolist(), item_rows.tolist()):
-                found[row].add(ids[item])
+            for row, window in set(zip(hits.rows.tolist(), windows.tolist())):
+                found[row].update(ids[window_set.items_with(window)])
         spans = spans.merged()
         return {
             "n_words": words.starts.sizes,

@@ -63,6 +63,24 @@ def test_a_hash_collision_is_not_a_hit(monkeypatch):
     assert window_set.hits(words, items)[0].starts.tolist() == [4]
 
 
+def test_windows_with_one_hash_keep_their_own_items(monkeypatch):
+    monkeypatch.setattr(decontamination, "window_hashes", lambda values, width: np.zeros_like(values[width - 1 :]))
+    items = Words.of(pa.array(["red fox", "red hen", "Red, fox"]), ALPHANUMERIC)
+    (window_set,) = decontamination._window_sets(items, 13)
+    _, windows = window_set.hits(Words.of(pa.array(["a red hen, a RED fox"]), ALPHANUMERIC), items)
+    assert [window_set.items_with(window).tolist() for window in windows] == [[1], [0, 2]]
+
+
+def test_an_instruction_that_all_items_share_is_verified_once_for_each_occurrence(spark):
+    instruction = " ".join(QUESTION[:13])
+    items, text = [(number, f"{instruction} q{number}") for number in range(3000)], f"{instruction} stop " * 3000
+    item_words, words = (Words.of(pa.array(texts), ALPHANUMERIC) for texts in (dict(items).values(), [text]))
+    (window_set,) = decontamination._window_sets(item_words, 13)
+    assert len(window_set.hits(words, item_words)[1]) == 3000
+    (found,) = records(find_contamination(frame(spark, [(1, text)]), frame(spark, items, BENCHMARK)))
+    assert (found["n_hit"], found["item_ids"]) == (13 * 3000, sorted(map(str, range(3000))))
+
+
 def test_removing_spans_or_documents(spark):
     padding = " ".join(prose(3, 100))
     rows = [(1, "Before short item 7.\nAfter"), (2, f"Short item 7\n{padding}"), (3, None)]
