@@ -183,7 +183,7 @@ def _counts(docs: DataFrame) -> DataFrame:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Each window is written as "first second third position", so that sorting brings equal ones together."""
+    """Each window whose hash recurs is written as "first second third position", so equal ones sort together."""
 
     def covered(windows: Column) -> Column:
         def same_as_previous(place: Column) -> Column:
@@ -195,13 +195,29 @@ def _words_in_repeated_windows(words: Column) -> Column:
 
         repeats = F.filter(F.sequence(F.lit(1), F.size(windows) - 1), same_as_previous)
         both = F.transform(repeats, lambda place: F.concat(positions(place - 1), positions(place)))
-        return F.size(F.array_distinct(F.flatten(both)))
+        return F.when(F.size(windows) > 1, F.size(F.array_distinct(F.flatten(both)))).otherwise(0)
 
-    starts = F.sequence(F.lit(0), F.size(words) - 3)
+    starts = _starts_of_recurring_hashes(words)
     written = F.transform(starts, lambda at: F.concat_ws(" ", words[at], words[at + 1], words[at + 2], at))
     return F.when(F.size(words) > 3, _once(F.sort_array(written), covered)).otherwise(0)
 
 
+def _starts_of_recurring_hashes(words: Column) -> Column:
+    """Most windows occur once, and sorting numbers shows that far more cheaply than sorting their words."""
+
+    def hash_and_start(at: Column) -> Column:
+        return F.shiftleft(F.hash(words[at], words[at + 1], words[at + 2]).cast("long"), 32).bitwiseOR(at)
+
+    def recurring(keys: Column) -> Column:
+        def same_hash(key: Column, place: Column) -> Column:
+            return F.shiftright(key.bitwiseXOR(F.get(keys, place)), 32) == 0
+
+        return F.filter(keys, lambda key, place: same_hash(key, place - 1) | same_hash(key, place + 1))
+
+    keys = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), hash_and_start))
+    return F.transform(_once(keys, recurring), lambda key: key.bitwiseAND(2**32 - 1).cast("int"))
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` computed once even if a lambda in `use` refers to it for every element."""
     return F.transform(F.array(value), use)[0]

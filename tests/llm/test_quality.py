@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgermatch.llm.quality import COUNTS, filter_quality, judge_quality, merge_sketches, quality_sketches, quartiles
 from ledgermatch.sources.tables import read_tables
@@ -76,3 +77,12 @@ def test_verdicts_follow_the_quality_labels(spark, data_dirs):
 
 def test_no_documents(spark):
     assert filter_quality(frame(spark, [], DOCUMENTS)).isEmpty()
+
+
+def test_windows_that_only_share_a_hash_are_not_repeats(spark):
+    count = 300_000
+    hashes = spark.range(count - 2).select(F.hash(*((F.col("id") + step).cast("string") for step in range(3))))
+    assert hashes.distinct().count() < count - 2
+    rows = [(1, " ".join(map(str, range(count))), "en", "web")]
+    docs = frame(spark, rows, "doc_id long, text string, lang string, source string")
+    assert judge_quality(docs).first().n_repeat_words == 0
