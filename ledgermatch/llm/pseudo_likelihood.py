@@ -2,7 +2,8 @@
 
 Each word in turn is hidden and predicted from both sides by a `WindowNetwork`, and a document's score
 is the sum of these log-probabilities. The network predicts a word's cell. The commonest words have a
-cell each; the others share one, and divide it by their counts in the corpus.
+cell each; the others share one, and divide it by their counts in the corpus. The counts of frequent
+words are broadcast with the network, and those of all others are joined to the documents that hold them.
 
 The network is trained on every word of the corpus. In each step all tasks train a copy on a share of
 their documents, and the copies are averaged in a shuffle, weighted by the words that they saw.
@@ -20,12 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.llm.ragged import Ragged
-from ledgermatch.llm.tables import distil, most_frequent, shield, unshield
-from ledgermatch.llm.tasks import Columns, map_batches, share, slices, with_computed
+from ledgermatch.llm.ragged import Ragged, changes
+from ledgermatch.llm.tables import ROW_KEY, distil, keyed_texts, most_frequent, unshield, with_results
+from ledgermatch.llm.tasks import Columns, derive_rows, map_batches, share, slices
 from ledgermatch.llm.window_network import Stream, WindowNetwork
 from ledgermatch.llm.words import Words
+from ledgermatch.operators.joins import salted_join, stack
+from ledgermatch.sources.scratch import materialize
 
+# This bounds the broadcast. Words beyond it keep their counts in a table.
 VOCABULARY_WORDS = 2**18
 AVERAGING_STEPS = 4
 LEARNING_RATE = 0.01
@@ -37,10 +41,13 @@ SCORES = ("n_words", "log_likelihood", "mean_log_likelihood", "pseudo_perplexity
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained network and its vocabulary; it can be pickled.
+    """A trained network and its vocabulary.
 
-    `words` are the hashes of the known words, commonest first, with their `counts`. All other words
-    share `other_count` occurrences evenly, as `other_words` kinds.
+    `words` are the hashes of the frequent words, commonest first, with their `counts`. The table
+    `rare_counts` has (`word`, `occurrences`) for all the rest. With one occurrence that is set aside for
+    an unseen word, those are `other_words` kinds and `other_count` occurrences.
+
+    The table lasts as long as the application. To keep a model, write the table and pickle `in_memory()`.
     """
 
     network: WindowNetwork
@@ -49,6 +56,11 @@ class MaskedModel:
     other_words: int
     other_count: int
     weights: np.ndarray | None = None
+    rare_counts: DataFrame | None = None
+
+    def in_memory(self) -> MaskedModel:
+        """The model without `rare_counts`, which is of bounded size."""
+        return replace(self, rare_counts=None)
 
     def cell_counts(self) -> np.ndarray:
         """The occurrences in each of the network's cells."""
@@ -62,15 +74,28 @@ class MaskedModel:
         for start in range(0, len(stream) - 2 * reach, BATCH_TOKENS):
             yield stream[start : start + BATCH_TOKENS + 2 * reach]
 
-    def ranks(self, texts: pa.Array) -> Ragged:
+    def ranks(self, hashes: Ragged) -> Ragged:
         """Each word's place in `words`, or the place after the last for any other word."""
-        hashes = Words.of(texts).hashes
         ranks = self._index.get_indexer(hashes.values.view(np.int64))
         return Ragged(np.where(ranks < 0, len(self.words), ranks), hashes.offsets)
 
     def log_probabilities(self, texts: pa.Array) -> Ragged:
-        """The log-probability of each word of each text, given its neighbours."""
-        ranks, reach = self.ranks(texts), self.network.reach
+        """The log-probability of each word of each text, given its neighbours.
+
+        This is for a few texts, on the machine that holds the session; `score_texts` takes a table.
+        """
+        hashes = Words.of(texts).hashes
+        ranks = self.ranks(hashes)
+        scores, is_rare = self.rank_log_probabilities(ranks), ranks.values == len(self.words)
+        if is_rare.any() and self.other_words > 1:
+            rare = hashes.values.view(np.int64)[is_rare].tolist()
+            counts = dict(self.rare_counts.where(F.col("word").isin(set(rare))).collect())
+            scores.values[is_rare] += np.log([counts.get(word, 1) for word in rare])
+        return scores
+
+    def rank_log_probabilities(self, ranks: Ragged) -> Ragged:
+        """The same from `ranks` alone, so that a rare word still lacks the logarithm of its count."""
+        reach = self.network.reach
         of_cells = [
             self.network.log_probabilities(self.weights, batch)[batch.is_word[reach:-reach]]
             for batch in self.batches(ranks)
@@ -94,7 +119,7 @@ class MaskedModel:
 
     @cached_property
     def _log_shares(self) -> np.ndarray:
-        counts = np.append(self.counts, self.other_count / self.other_words)
+        counts = np.append(self.counts, 1)
         return np.log(counts / self.cell_counts()[self._cells[:-1]])
 
 
@@ -123,26 +148,54 @@ def train_masked_model(
     for step in range(steps):
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps_per_epoch)) == step % steps_per_epoch)
         weights = _averaged_training(part, replace(model, weights=weights), LEARNING_RATE * (1 - step / steps))
-    return replace(model, weights=weights)
+    return replace(model, weights=weights, rare_counts=counts.where(~known))
 
 
 def score_texts(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """`docs` with the `SCORES` of each whole text, in natural logarithms.
 
-    Each row is scored alone. A null, empty or blank text has no words, a `log_likelihood` of 0, and
-    null for its mean and its perplexity.
+    Each row is scored alone, and a word that the model never saw counts as seen once. A null, empty or
+    blank text has no words, a `log_likelihood` of 0, and null for its mean and its perplexity.
     """
-    shared = share(docs.sparkSession, model)
-
-    def compute(batch: pa.RecordBatch) -> Columns:
-        scores = shared.value.log_probabilities(batch["text"])
-        return {"n_words": scores.sizes, "log_likelihood": np.bincount(scores.owners(), scores.values, len(scores))}
-
     mean = F.try_divide("log_likelihood", "n_words")
-    scored = with_computed(shield(docs), compute, "n_words long, log_likelihood double")
+    scored = with_results(docs, distil(docs.sparkSession, lambda: _log_likelihoods(keyed_texts(docs), model)))
     return unshield(scored.withColumns({"mean_log_likelihood": mean, "pseudo_perplexity": F.exp(-mean)}), docs, *SCORES)
 
 
+def _log_likelihoods(texts: DataFrame, model: MaskedModel) -> DataFrame:
+    """(`ROW_KEY`, `n_words`, `log_likelihood`): what the tasks can score, plus the rare words' log-counts."""
+    shared = share(texts.sparkSession, model.in_memory())
+
+    def score(batch: pa.RecordBatch) -> tuple[np.ndarray, Columns]:
+        hashes = Words.of(batch["text"]).hashes
+        ranks = shared.value.ranks(hashes)
+        scores = shared.value.rank_log_probabilities(ranks)
+        return np.arange(len(batch)), {
+            "n_words": scores.sizes,
+            "term": np.bincount(scores.owners(), scores.values, len(scores)),
+            "rare": _tallies(hashes, np.flatnonzero(ranks.values == len(shared.value.words))),
+        }
+
+    added = "n_words long, term double, rare array<struct<word:long, times:long>>"
+    scored = materialize(derive_rows(texts, score, added, ROW_KEY))
+    # The logarithm of a count of 1 adds nothing.
+    recurring = model.rare_counts.where(F.col("occurrences") > 1)
+    counted = salted_join(scored.select(*ROW_KEY, F.inline("rare")), recurring, ["word"], "inner")
+    of_rare = counted.select(*ROW_KEY, (F.col("times") * F.log("occurrences")).alias("term"))
+    # Each copy of a repeated row brings all of its terms, and `n_words` once.
+    of_one_copy = (F.sum("term") / F.count("n_words")).alias("log_likelihood")
+    return stack(scored.drop("rare"), of_rare).groupBy(*ROW_KEY).agg(F.max("n_words").alias("n_words"), of_one_copy)
+
+
+def _tallies(hashes: Ragged, places: np.ndarray) -> pa.Array:
+    """For each text, a list of (`word`, `times`) over those of its words that are at `places`."""
+    rows, words = hashes.row_at(places), hashes.values[places].view(np.int64)
+    words = words[np.lexsort((words, rows))]
+    starts = np.flatnonzero(changes(rows, words))
+    tallies = pa.StructArray.from_arrays([words[starts], np.diff(starts, append=len(words))], ["word", "times"])
+    return pa.ListArray.from_arrays(np.searchsorted(rows[starts], np.arange(len(hashes) + 1)), tallies)
+
+
 def _folded(count: int, places: int) -> np.ndarray:
     """A place for each of `count` ranks: the first three quarters are single, and the rest are shared in turn."""
     ranks, single = np.arange(count), 3 * places // 4
@@ -174,7 +227,8 @@ def _averaged_training(texts: DataFrame, model: MaskedModel, rate: float) -> np.
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         start = shared.value
-        streams = (stream for batch in slices(batches) for stream in start.batches(start.ranks(batch["text"])))
+        ranked = (start.ranks(Words.of(batch["text"]).hashes) for batch in slices(batches))
+        streams = (stream for ranks in ranked for stream in start.batches(ranks))
         weights, words = start.network.train(start.weights, streams, rate)
         if words:
             yield {"place": np.arange(len(weights)), "weight": weights, "words": np.full(len(weights), words)}

@@ -72,6 +72,25 @@ def test_words_beyond_the_vocabulary_are_still_counted(spark):
     assert (small.counts.tolist(), small.other_words - 1, small.other_count - 1) == ([3, 2], 2, 2)
 
 
+def test_words_beyond_the_broadcast_are_scored_by_their_own_counts(sliced_spark):
+    counts = {"common": 20, "often": 7, "twice": 2, "once": 1}
+    corpus = frame(sliced_spark, numbered([f"{word} " * count for word, count in counts.items()]))
+    small = train_masked_model(corpus, steps_per_epoch=1, vocabulary_words=1)
+    texts = [*counts, "unseen", "often twice common OFTEN", "once once common once"]
+    rows = numbered(texts) + [(2, "often"), (2, "twice"), (None, "often"), (None, "often"), (None, None)]
+    found = records(score_texts(frame(sliced_spark, rows), small))
+    assert len(found) == len(rows)
+
+    # The network cannot tell rare words apart, so their probabilities differ by their counts alone.
+    chance = {row["text"]: math.exp(row["log_likelihood"]) for row in found}
+    assert [chance[word] / chance["once"] for word in ("often", "twice", "unseen")] == pytest.approx([7, 2, 1], 1e-4)
+    assert chance["often twice common OFTEN"] / chance["once once common once"] == pytest.approx(7 * 2 * 7, 1e-4)
+    assert sum(chance[word] for word in [*counts, "unseen"]) == pytest.approx(1, abs=1e-4)
+    for row in found:
+        alone = small.log_probabilities(pa.array([row["text"]], pa.string())).values
+        assert (row["n_words"], row["log_likelihood"]) == (len(alone), pytest.approx(alone.sum(), abs=1e-4))
+
+
 def test_no_documents(spark):
     untrained = train_masked_model(frame(spark, []), steps_per_epoch=1)
     assert score_texts(frame(spark, []), untrained).isEmpty()
