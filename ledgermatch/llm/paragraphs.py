@@ -1,14 +1,17 @@
 """Removing passages that a corpus repeats, so that only their first occurrence stays.
 
-Paragraphs, which are the lines of a text, are banded by MinHash. Colliding ones are verified on their
-exact Jaccard similarity and clustered into components, of which only the first paragraph stays.
+Paragraphs, which are the lines of a text, are banded by MinHash however short they are. Colliding ones
+are verified on their exact Jaccard similarity and clustered into components, in which all but the first
+paragraph are copies. Copies go where one of them, or several in a row, are as long as a passage.
 
-A passage that was pasted into the middle of a longer paragraph, or that runs over several short
-ones, leaves no two paragraphs similar. Such passages are found word for word by `repeats.py`.
+A passage that was pasted into the middle of a longer paragraph, or whose lines were broken
+differently, leaves no two paragraphs similar. Such passages are found word for word by `repeats.py`.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,17 +37,17 @@ OUTCOME = ("n_words", "n_removed_words", "n_removed_paragraphs", "removed", "cle
 
 
 def paragraph_similarity(shingle_words: int = 5, percent: int = 80, passage_words: int = PASSAGE_WORDS) -> Similarity:
-    """Paragraphs of `passage_words` or more are copies at a Jaccard similarity of `percent` or more."""
+    """Paragraphs are copies at a Jaccard similarity of `percent` or more, and go in runs of `passage_words` or more."""
     return Similarity(shingle_words, percent, Banding.tuned(percent / 100, RECALL, SIGNATURE_VALUES), passage_words)
 
 
 def find_repeated_passages(docs: DataFrame, similarity: Similarity | None = None) -> DataFrame:
     """`docs` with the `OUTCOME`: the `removed` word ranges, their counts, and the `clean_text` without them.
 
-    Removed are each paragraph that is not the first of its component, and each run of as many words
-    as a passage needs that occurred before, in the same document or one with a smaller id. Words lie
-    between white space and are compared without regard to ASCII case. Shorter repeats, such as
-    headings and stock phrases, stay.
+    A passage has at least `similarity.fewest_words`. It is removed if it consists of paragraphs that are
+    not the first of their components, or if it occurred word for word before, in the same document or
+    one with a smaller id. Words lie between white space and are compared without regard to ASCII case.
+    Shorter repeats, such as lone headings and stock phrases, stay.
 
     A text that loses nothing, null and empty ones included, is its own `clean_text`. The rows of a
     repeated document are not repeats of each other.
@@ -59,12 +62,13 @@ def find_repeated_passages(docs: DataFrame, similarity: Similarity | None = None
     def compute(batch: pa.RecordBatch) -> Columns:
         words, lines = Words.of(batch["text"]), batch["lines"]
         line_counts = lines.value_lengths().fill_null(0).to_numpy()
-        of_lines = words.line_spans(np.repeat(np.arange(len(batch)), line_counts), lines.flatten().to_numpy())
+        copies = words.line_spans(np.repeat(np.arange(len(batch)), line_counts), lines.flatten().to_numpy())
+        of_lines = _in_long_runs(copies, similarity.fewest_words)
         removed = (of_lines + Spans.of_lists(batch["ranges"], words.starts)).merged()
         return {
             "n_words": words.starts.sizes,
             "n_removed_words": removed.covered(len(batch)),
-            "n_removed_paragraphs": line_counts,
+            "n_removed_paragraphs": np.bincount(of_lines.rows, minlength=len(batch)),
             "removed": removed.to_lists(words.starts),
             "clean_text": words.texts_without(removed),
         }
@@ -84,11 +88,19 @@ def cut_repeated_passages(docs: DataFrame, similarity: Similarity | None = None)
 def _later_paragraphs(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """(`ROW_KEY`, `lines`): the numbers of the lines that are not the first of their component."""
     lines = texts.select(*ROW_KEY, F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    long_enough = lines.where(F.octet_length("text") >= 2 * similarity.fewest_words - 1)
-    later = similar_groups(long_enough, ["line"], similarity).where(F.col("first") != precedence("line"))
+    groups = similar_groups(lines.where(F.col("text") != ""), ["line"], replace(similarity, fewest_words=1))
+    later = groups.where(F.col("first") != precedence("line"))
     return later.groupBy(*ROW_KEY).agg(F.collect_set("line").alias("lines"))
 
 
+def _in_long_runs(paragraphs: Spans, fewest_words: int) -> Spans:
+    """Those of `paragraphs` that lie in a run of `fewest_words` or more. A blank line does not end a run."""
+    runs = paragraphs.merged()
+    run_words = (runs.ends - runs.starts)[np.searchsorted(runs.starts, paragraphs.starts, "right") - 1]
+    long = run_words >= fewest_words
+    return Spans(paragraphs.rows[long], paragraphs.starts[long], paragraphs.ends[long])
+
+
 def _later_passages(texts: DataFrame, windows: Windows) -> DataFrame:
     spans = materialize(anchored_spans(texts, windows).drop("head", "anchor"))
     stems = spans.groupBy("stem").agg(F.count("*").alias("occurrences")).where(F.col("occurrences") > 1).select("stem")

@@ -52,6 +52,27 @@ def test_removals_equal_brute_force(sliced_spark):
         assert removed or clean == text
 
 
+def test_an_edited_passage_of_short_paragraphs_goes_and_lone_copies_stay(sliced_spark):
+    heading, opening, middle, closing = line("heading", 1), line("opening", 12), line("middle", 24), line("closing", 13)
+
+    def edited(last_word):
+        return f"{middle.rsplit(' ', 1)[0]} {last_word}"
+
+    texts = [
+        f"{heading}\n{opening}\n{middle}\n{closing}",
+        f"before\n{heading}\n\n{opening}\n \n{edited('fifty')}\n{closing}\nafter\n{heading}",
+        f"{opening}\n{edited('forty-nine')}\n{closing}",
+        f"{heading}\n{opening}\n{line('between', 3)}\n{edited('parted')}\n{closing}",
+    ]
+    found = find_repeated_passages(frame(sliced_spark, numbered(texts)))
+    assert tuples(found, "doc_id n_removed_words n_removed_paragraphs clean_text") == [
+        (1, 0, 0, texts[0]),
+        (2, 50, 4, f"before\nafter\n{heading}"),
+        (3, 0, 0, texts[2]),
+        (4, 0, 0, texts[3]),
+    ]
+
+
 def test_a_passage_in_very_many_surroundings_is_compared_window_by_window(sliced_spark):
     texts = [prose(n % 7, 8) + prose("common", 12) + prose(n % 5, 8) for n in range(30)]
     docs = keyed_texts(frame(sliced_spark, numbered([" ".join(words) for words in texts]) * 2))
