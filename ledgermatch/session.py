@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -12,6 +13,9 @@ from pyspark.sql import SparkSession
 
 BUCKETS_SETTING = "spark.ledgermatch.storedBuckets"
 
+# Rows of this many bytes can go through several sorts in one task without spilling.
+TASK_BYTES = 32 * 2**20
+
 # Applied only where the cluster has not made its own choice. No result depends on them.
 PREFERRED_SETTINGS = {
     # Split a skewed join partition even if a later step then needs its own shuffle.
@@ -46,6 +50,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def sorting_tasks(spark: SparkSession, size: int) -> int:
+    """The number of tasks that sort `size` bytes of rows in memory, and keep all cores busy.
+
+    Adaptive execution goes by compressed bytes, and never makes more tasks than there are shuffle partitions.
+    """
+    return max(min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism), math.ceil(size / TASK_BYTES))
+
+
 def stored_buckets(spark: SparkSession) -> int:
     """The number of hash buckets for new stored state: that of the shuffle partitions, or of one machine's cores."""
     context = spark.sparkContext

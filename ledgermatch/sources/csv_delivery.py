@@ -11,8 +11,8 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from ledgermatch.operators.joins import measured_lookup, stack
-from ledgermatch.operators.ordered import Measure, last_known, row_number, running_sum, scan
-from ledgermatch.sources.csv_rules import OPEN_LINE, WELL_FORMED_LINE, describe_headers, parse_lines
+from ledgermatch.sources.csv_records import join_quoted_lines
+from ledgermatch.sources.csv_rules import describe_headers, parse_lines
 from ledgermatch.sources.folders import ALL_FILES, Folder
 from ledgermatch.sources.scratch import materialize
 from ledgermatch.sources.tables import constant_table
@@ -66,7 +66,7 @@ def read_delivery(spark: SparkSession, path: str, schema: StructType, multi_line
     """
     lines = text_lines(spark.read, path)
     if multi_line:
-        lines = materialize(join_quoted_lines(lines))
+        lines = join_quoted_lines(lines)
     files = materialize(describe_headers(list_files(lines), schema))
     delivery = _screen(lines, files, schema)
 
@@ -89,37 +89,6 @@ def text_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     )
 
 
-def join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """`text_lines` with the lines of each record joined, and with its `place` in its file.
-
-    Whether a line ends inside quotes either is fixed by the line itself, or repeats or flips the state
-    before it. So the state follows from the last fixed one and a running count of flips, and no file
-    has to be read by a single task. The lines after a quote that is never properly closed stay apart,
-    so that they are judged one by one.
-    """
-    line = F.col("line_text")
-    continued = F.concat(F.lit('"'), line)
-    opens, stays_open = F.col("opens"), F.col("stays_open")
-
-    def along_files(rows: DataFrame, order: list[Column | str], **measures: Measure) -> DataFrame:
-        return scan(rows, ["file_path"], order, sized_like=lines, **measures)
-
-    states = {"opens": line.rlike(OPEN_LINE), "stays_open": continued.rlike(OPEN_LINE)}
-    marked = lines.withColumn("read", F.monotonically_increasing_id()).withColumns(states)
-    flips = running_sum((opens & ~stays_open).cast("int"))
-    counted = along_files(marked, ["file_block_start", "read"], place=row_number(), flips=flips)
-    fixed = F.when(opens == stays_open, opens.cast("int") + F.col("flips"))
-    stated = along_files(counted, ["place"], fixed=last_known(fixed))
-    ends_outside = (F.coalesce("fixed", F.lit(0)) + F.col("flips")) % 2 == 0
-    closes = F.regexp_replace(continued, r"\r\z", "").rlike(WELL_FORMED_LINE)
-    proper_end = F.when(ends_outside & closes, F.col("place")).when(ends_outside, 0)
-    ended = along_files(stated, [F.desc("place")], end=last_known(proper_end))
-    in_order = F.sort_array(F.collect_list(F.struct("place", line)))["line_text"]
-    return ended.groupBy("file_path", F.greatest("end", "place").alias("place")).agg(
-        F.min("file_block_start").alias("file_block_start"), F.array_join(in_order, "\n").alias("line_text")
-    )
-
-
 def list_files(lines: DataFrame) -> DataFrame:
     """`file_path`, `header`, `file_name` and `part` of every file that `lines` come from."""
     path = F.col("file_path")

@@ -15,7 +15,7 @@ from ledgermatch.catalog import jobs, sql_definition
 from ledgermatch.plans.intake.csv_export import export_tables_csv
 from ledgermatch.plans.intake.csv_load import load_csv
 from ledgermatch.schemas import MONEY, layout, with_money_type
-from ledgermatch.sources import csv_delivery
+from ledgermatch.sources import csv_delivery, csv_records
 from ledgermatch.sources.csv_tables import write_csv
 from ledgermatch.sources.line_archive import restore_files
 from ledgermatch.sources.scratch import materialize
@@ -23,6 +23,7 @@ from ledgermatch.sources.tables import constant_table, read_table
 from tests.support.example import CLAIMS_CSV, INVOICES_CSV
 from tests.support.odd_tables import write_tables
 from tests.support.rows import assert_same_rows, joined_parts, ordered, run_sql, tuples
+from tests.support.shuffles import shuffled_rows
 
 SCHEMA = layout(name=StringType(), amount=MONEY, day=DateType())
 HEADER = "name,amount,day"
@@ -128,6 +129,34 @@ def test_broken_records_do_not_affect_their_neighbours(spark, sliced_spark, tmp_
     assert tuples(delivery.rejected) == ordered(("f", raw + line_ending[:-1], why) for raw, why in bad.items())
 
 
+@pytest.mark.parametrize("name", ['"on\nthree\nlines"', "unquoted"])
+def test_the_lines_of_a_large_file_are_shuffled_once(spark, tmp_path, name):
+    records = [f"{name},{n}," for n in range(12_000)]
+    path, amounts = deliver(tmp_path, f=[HEADER, *records]), []
+
+    def load():
+        amounts.extend(tuples(read_delivery(spark, path, SCHEMA, multi_line=True).accepted, "amount"))
+
+    assert 0 < shuffled_rows(spark, load) < 1.1 * len("\n".join(records).splitlines())
+    assert amounts == [(n,) for n in range(len(records))]
+
+
+@pytest.mark.parametrize("stretch_bits", [0, 2, 12])
+def test_records_reach_across_stretches_and_blocks(session_with, tmp_path, monkeypatch, stretch_bits):
+    monkeypatch.setattr(csv_records, "STRETCH_BITS", stretch_bits)
+    names = ["\n", "a\n", "\n\nb", 'c,"\n"\n,', "long\n" * 100, "d\n,", "one line"]
+    good = {'"' + name.replace('"', '""') + '",1,': name for name in names} | {"plain,2,": "plain"}
+    # The quote that ends the last of these lines is stray, so the three are not one record.
+    unclosed = ['"unclosed,1,', "between,3,", 'st"ray,1,']
+    records = [record for shift in range(5) for record in (*good, *["plain,2,"] * shift, *unclosed)]
+    path = deliver(tmp_path, **{file: [HEADER, *records, *unclosed[:2]] for file in "fg"})
+    delivery = read_delivery(session_with({"spark.sql.files.maxPartitionBytes": "300"}), path, SCHEMA, multi_line=True)
+    accepted = [*good.values()] * 5 + ["plain"] * 10 + ["between"] * 6
+    rejected = [unclosed[0]] * 6 + [unclosed[2]] * 5
+    assert tuples(delivery.accepted, "file_name name") == ordered((file, name) for file in "fg" for name in accepted)
+    assert tuples(delivery.rejected, "file_name line_text") == ordered((file, raw) for file in "fg" for raw in rejected)
+
+
 def test_files_that_are_empty_or_hidden_are_reported(spark, tmp_path):
     path = deliver(tmp_path, **{"a b": [HEADER, "a,1,"], "_b.csv": [HEADER, "b,2,"], "void": [], "_SUCCESS": []})
     delivery = read_delivery(spark, path, SCHEMA)
