@@ -9,18 +9,20 @@ and undated ones only weigh less. The heaviest offer wins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.money import or_zero
 from ledgermatch.functions.text import identifier_number
-from ledgermatch.operators.joins import lookup, salted_join, stack, with_keys_in
+from ledgermatch.operators.joins import lookup, probably_in, salted_join, stack
 from ledgermatch.operators.reconcile import distinct_claims
 from ledgermatch.operators.skew import hot_key_test
 from ledgermatch.plans.reconciliation.claims import net_invoices
 from ledgermatch.schemas import MONEY
+from ledgermatch.session import sorting_tasks
 from ledgermatch.sources.scratch import materialize
 from ledgermatch.sources.tables import read_tables
 
@@ -30,6 +32,13 @@ BILLING_PERIOD_DAYS = 365
 INVOICE_COLUMNS = ("invoice_id", "claim_id", "transaction_value", "invoice_date")
 FITS = ("open_balance", "repeated_amount", "reversed_amount")
 
+# Weights are added as decimals, so that the winner does not depend on the order of the rows.
+# With one digit to spare, the sum of two keeps all its decimal places.
+EXACT_WEIGHT = "decimal(37,20)"
+
+# What an offer takes in a sort.
+OFFER_ROW_BYTES = 128
+
 
 @dataclass(frozen=True)
 class BillingHabits:
@@ -70,8 +79,8 @@ def propose_claims(claims: DataFrame, invoices: DataFrame, billing_period_days:
     habits = _learn_habits(keyed, accounts, booked, billing_period_days)
     by_amount = _best_offers(unkeyed, _offers(accounts, booked, habits), invoices, habits)
 
-    number = identifier_number("claim_id")
-    numbered = salted_join(unkeyed.withColumn("number", number), _by_number(accounts), ["number"])
+    mistyped, known = (rows.withColumn("number", identifier_number("claim_id")) for rows in (unkeyed, accounts))
+    numbered = salted_join(mistyped, _by_number(probably_in(known, mistyped, "number")), ["number"])
     amount_and_date = ["transaction_value", "invoice_date"]
     proposed = lookup(numbered, by_amount, amount_and_date, is_hot=hot_key_test(unkeyed, amount_and_date))
     return proposed.withColumn("proposal", F.coalesce("by_number", "by_amount")).select(*INVOICE_COLUMNS, "proposal.*")
@@ -85,8 +94,7 @@ def _by_number(accounts: DataFrame) -> DataFrame:
         F.lit("claim_number").alias("evidence"),
         (F.max(activity) / F.sum(activity)).alias("confidence"),
     )
-    by_number = accounts.groupBy(identifier_number("claim_id").alias("number")).agg(proposal.alias("by_number"))
-    return by_number.dropna(subset=["number"])
+    return accounts.groupBy("number").agg(proposal.alias("by_number")).dropna(subset=["number"])
 
 
 def _booked_amounts(keyed: DataFrame) -> DataFrame:
@@ -153,41 +161,25 @@ def _offers(accounts: DataFrame, booked: DataFrame, habits: BillingHabits) -> Da
 def _best_offers(unkeyed: DataFrame, offers: DataFrame, invoices: DataFrame, habits: BillingHabits) -> DataFrame:
     """The winning offer for each amount and date that occurs among the `unkeyed` invoices.
 
-    Claims that offer one amount on one day compete on equal terms, so only the best of them and
-    their joint weight go on. An invoice thus meets at most one row per day of the billing period,
-    however common its amount is, and one each for the earlier, later and undated claims.
+    Offers and invoices are shuffled once, by amount. Each date is then weighed against its amount's
+    calendar within one row, so the pairs of invoices and offers are never shuffled or sorted. The
+    offers of a very common amount are reduced to days by many tasks before they meet.
     """
-    period = len(habits.lag_shares)
-    # Weights are added as decimals, so that the winner does not depend on the order of the rows.
-    exact = "decimal(38,20)"
-    per_day = materialize(
-        with_keys_in(offers, unkeyed, ["transaction_value"])
-        .groupBy("transaction_value", "served_on", "claim_id")
-        .agg(
-            F.sum(F.col("weight").cast(exact)).alias("weight"),
-            F.max_by("evidence", F.struct("weight", "evidence")).alias("evidence"),
-        )
-        .groupBy("transaction_value", "served_on")
-        .agg(F.max(F.struct("weight", "claim_id", "evidence")).alias("best"), F.sum("weight").alias("day_weight"))
-    )
-    wanted = unkeyed.select("transaction_value", "invoice_date").dropna(subset=["transaction_value"]).distinct()
-    own_period = F.floor(F.unix_date("invoice_date") / period)
-    in_period = lookup(
-        wanted.withColumn("period_no", F.explode(F.array(own_period, own_period - 1))),
-        per_day.withColumn("period_no", F.floor(F.unix_date("served_on") / period)),
-        ["transaction_value", "period_no"],
-        "inner",
-    ).withColumn("timing", F.get(F.lit(habits.lag_shares), F.datediff("invoice_date", "served_on")))
-    timing = F.col("timing")
-    winners = (
-        stack(in_period, _outside_period(wanted, per_day, habits))
-        .dropna(subset=["best", "timing"])
-        .groupBy("transaction_value", "invoice_date")
-        .agg(
-            F.max(F.col("best").withField("weight", F.col("best.weight") * timing)).alias("best"),
-            F.sum((F.col("day_weight") * timing).cast(exact)).alias("offered"),
-        )
-    )
+    wanted = unkeyed.select("transaction_value", "invoice_date").dropna(subset=["transaction_value"])
+    rows = stack(probably_in(offers, wanted, "transaction_value"), wanted)
+    tasks = sorting_tasks(rows.sparkSession, rows.count() * OFFER_ROW_BYTES)
+    is_hot = hot_key_test(rows, ["transaction_value"])
+    usual, *common = [rows] if is_hot is None else [rows.where(~is_hot), rows.where(is_hot)]
+    calendars = stack(*map(_calendars, (usual.repartition(tasks, "transaction_value"), *common)))
+
+    timed = F.col("timed")
+    bids = F.transform(timed, lambda day: day["best"].withField("weight", day["best"]["weight"] * day["timing"]))
+    offered = _exact_sum(F.transform(timed, lambda day: day["day_weight"] * day["timing"]))
+    winners = materialize(
+        calendars.select("transaction_value", "days", F.inline("wanted"))
+        .withColumn("timed", _timed_offers(habits))
+        .select("transaction_value", "invoice_date", F.array_max(bids).alias("best"), offered.alias("offered"))
+    ).dropna(subset=["best"])
     by_chance = F.col("count") * (habits.fit_shares["none"] * habits.claims_per_day_and_invoice)
     proposal = F.struct(
         F.col("best.claim_id").alias("proposed_claim_id"),
@@ -199,32 +191,69 @@ def _best_offers(unkeyed: DataFrame, offers: DataFrame, invoices: DataFrame, hab
     )
 
 
-def _outside_period(wanted: DataFrame, per_day: DataFrame, habits: BillingHabits) -> DataFrame:
-    """For each `wanted` amount and date: the best early, late and undated offer, with their joint weights.
+def _calendars(rows: DataFrame) -> DataFrame:
+    """For each amount the `days` on which it is offered, and the `wanted` dates of the rows without a claim.
 
-    An amount's offers and invoices are put on one timeline, which has at most two rows for each day.
+    Claims that offer one amount on one day compete on equal terms, so only the best of them and
+    their joint weight go on. Both lists thus have at most one entry for each day, however common
+    the amount is.
     """
-    timeline = stack(per_day, wanted).withColumn("day", F.unix_date(F.coalesce("served_on", "invoice_date")))
-    amount, day = Window.partitionBy("transaction_value"), F.col("day")
-    long_before = amount.orderBy(day).rangeBetween(Window.unboundedPreceding, -len(habits.lag_shares))
-    afterwards = amount.orderBy(day.desc()).rangeBetween(Window.unboundedPreceding, -1)
-    dated, undated = day.isNotNull(), day.isNull()
-    kinds = (
-        (dated, dated, long_before, habits.late_share),
-        (dated, dated, afterwards, habits.early_share),
-        (dated, undated, amount, habits.undated_share),
-        (undated, F.lit(True), amount, habits.undated_share),
-    )
-    offers = (
-        F.struct(
-            F.max(F.when(of_offer, F.col("best"))).over(window).alias("best"),
-            F.sum(F.when(of_offer, F.col("day_weight"))).over(window).alias("day_weight"),
-            F.when(of_invoice, share).alias("timing"),
+    day, is_offer = ["transaction_value", "is_offer", "served_on", "invoice_date"], F.col("is_offer")
+    return (
+        rows.withColumn("is_offer", F.isnotnull("claim_id"))
+        .groupBy(*day, "claim_id")
+        .agg(
+            F.sum(F.col("weight").cast(EXACT_WEIGHT)).alias("weight"),
+            F.max_by("evidence", F.struct("weight", "evidence")).alias("evidence"),
+        )
+        .groupBy(*day)
+        .agg(
+            F.max(F.struct("weight", "claim_id", "evidence")).alias("best"),
+            F.sum("weight").cast(EXACT_WEIGHT).alias("day_weight"),
+        )
+        .groupBy("transaction_value")
+        .agg(
+            F.collect_list(F.when(is_offer, F.struct("served_on", "best", "day_weight"))).alias("days"),
+            F.collect_list(F.when(~is_offer, F.struct("invoice_date"))).alias("wanted"),
         )
-        for of_invoice, of_offer, window, share in kinds
     )
-    invoices = timeline.withColumn("offers", F.array(*offers)).where(F.isnull("best"))
-    return invoices.select("transaction_value", "invoice_date", F.inline("offers"))
+
+
+def _timed_offers(habits: BillingHabits) -> Column:
+    """The `days` as seen from `invoice_date`, each with the `timing` by which its weights count.
+
+    The days of the billing period stay apart. The late, the early and the undated offers are each
+    pooled into the best of them and their joint weight.
+    """
+    period, shares = len(habits.lag_shares), F.lit(habits.lag_shares)
+
+    def lag(day: Column) -> Column:
+        return F.datediff("invoice_date", day["served_on"])
+
+    def timed(best: Column, day_weight: Column, timing: Column) -> Column:
+        return F.struct(best.alias("best"), day_weight.alias("day_weight"), timing.alias("timing"))
+
+    def pooled(belongs: Callable[[Column], Column], share: float) -> Column:
+        days = F.filter("days", belongs)
+        return timed(F.array_max(days["best"]), _exact_sum(days["day_weight"]), F.lit(share))
+
+    in_period = F.filter("days", lambda day: lag(day).between(0, period - 1))
+    outside = F.array(
+        pooled(lambda day: lag(day) >= period, habits.late_share),
+        pooled(lambda day: lag(day) < 0, habits.early_share),
+        pooled(lambda day: lag(day).isNull(), habits.undated_share),
+    )
+    return F.concat(
+        F.transform(in_period, lambda day: timed(day["best"], day["day_weight"], F.get(shares, lag(day)))),
+        F.filter(outside, lambda pool: pool["best"].isNotNull()),
+    )
+
+
+def _exact_sum(weights: Column) -> Column:
+    def add(total: Column, weight: Column) -> Column:
+        return (total + weight.cast(EXACT_WEIGHT)).cast(EXACT_WEIGHT)
+
+    return F.aggregate(weights, F.lit(0).cast(EXACT_WEIGHT), add)
 
 
 def assign_unkeyed_invoices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,21 @@
 The people and providers named here are made up for the tests.
 """
 
+from datetime import date, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgermatch import CLAIMS, INVOICES, PATIENTS
-from ledgermatch.plans.identity.invoices import propose_claims
+from ledgermatch.plans.identity.invoices import BillingHabits, _best_offers, propose_claims
 from ledgermatch.plans.identity.patients import group_patients
 from ledgermatch.plans.identity.providers import list_aliases
-from ledgermatch.sources.tables import read_tables
-from tests.support.rows import table, tuples
+from ledgermatch.sources.tables import constant_table, read_tables
+from tests.support.rows import assert_same_rows, ordered, table, tuples
+from tests.support.shuffles import shuffled_rows
+
+OFFERS = "claim_id string, served_on date, transaction_value decimal(18,2), weight double, evidence string"
+HABITS = BillingHabits({"none": 0.25}, [0.1, 0.4, 0.2], 0.01, 0.02, 0.03, claims_per_day_and_invoice=2.0)
 
 
 def test_patients_are_grouped_through_chains_of_small_differences(spark):
@@ -103,6 +109,39 @@ def test_no_lag_rules_a_claim_out(spark):
     assert tuples(proposals, "transaction_value proposed_claim_id") == expected
 
 
+def day(number):
+    return None if number is None else date(2024, 1, 1) + timedelta(number)
+
+
+def test_each_offer_is_shuffled_once(spark):
+    offered = [(f"C{n}", day(n // 20), n % 20, 0.5, "open_balance") for n in range(4000)]
+    offers = constant_table(spark, offered, OFFERS)
+    unkeyed = table(spark, INVOICES, "transaction_value invoice_date", *((value, day(100)) for value in range(20)))
+    assert 0 < shuffled_rows(spark, lambda: tuples(_best_offers(unkeyed, offers, unkeyed, HABITS))) < 1.2 * len(offered)
+
+
+def test_common_and_rare_amounts_are_weighed_against_every_offer(sliced_spark):
+    days = [None, *range(9)]
+    offered = [(f"C{n:03}", days[n % 10], 0 if n < 200 else n % 13, (1 + n % 7) / 8) for n in range(300)]
+    wanted = [(value, on) for value in (0, 1, 2, 3, 99) for on in (None, -1, 0, 4, 11, 20)]
+    rows = [(claim, day(served), value, weight, "open_balance") for claim, served, value, weight in offered]
+    unkeyed = table(sliced_spark, INVOICES, "transaction_value invoice_date", *((each, day(on)) for each, on in wanted))
+
+    def timing(served, invoiced):
+        if served is None or invoiced is None:
+            return HABITS.undated_share
+        outside = HABITS.early_share if invoiced < served else HABITS.late_share
+        return dict(enumerate(HABITS.lag_shares)).get(invoiced - served, outside)
+
+    expected, by_chance = [], 6 * 0.25 * 2.0
+    for value, on in wanted:
+        if bids := [(weight * timing(served, on), claim) for claim, served, own, weight in offered if own == value]:
+            weight, claim = max(bids)
+            expected.append((value, day(on), claim, weight / (sum(bid for bid, _ in bids) + by_chance)))
+    best = _best_offers(unkeyed, constant_table(sliced_spark, rows, OFFERS), unkeyed, HABITS).select("*", "by_amount.*")
+    assert_same_rows(tuples(best, "transaction_value invoice_date proposed_claim_id confidence"), ordered(expected))
+
+
 @pytest.mark.parametrize("result", ["assign_unkeyed_invoices@odd"], indirect=True)
 def test_every_stray_invoice_is_listed_once(result):
     stray = result.sql(
