@@ -30,10 +30,13 @@ def removed_words(texts):
     for place, text in enumerate(texts):
         lines = (text or "").split("\n")
         bounds = [0, *accumulate(len(words_of(paragraph)) for paragraph in lines)]
-        sets |= {(place, a, b): shingles_of(each, 5) for each, a, b in zip(lines, bounds, bounds[1:]) if b - a >= 50}
+        sets |= {(place, a, b): shingles_of(each, 5) for each, a, b in zip(lines, bounds, bounds[1:]) if b > a}
+    copied = [set() for _ in texts]
     for key, first in components(sets, 80).items():
         if key != first:
-            removed[key[0]].update(range(*key[1:]))
+            copied[key[0]].update(range(*key[1:]))
+    for gone, words in zip(removed, copied):
+        gone.update(*(range(run["start"], run["end"]) for run in spans_of(words) if run["end"] - run["start"] >= 50))
     return removed
 
 
