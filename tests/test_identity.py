@@ -12,6 +12,7 @@ from ledgermatch import CLAIMS, INVOICES, PATIENTS
 from ledgermatch.plans.identity.invoices import BillingHabits, _best_offers, propose_claims
 from ledgermatch.plans.identity.patients import group_patients
 from ledgermatch.plans.identity.providers import list_aliases
+from ledgermatch.sources.scratch import materialize
 from ledgermatch.sources.tables import constant_table, read_tables
 from tests.support.rows import assert_same_rows, ordered, table, tuples
 from tests.support.shuffles import shuffled_rows
@@ -115,7 +116,7 @@ def day(number):
 
 def test_each_offer_is_shuffled_once(spark):
     offered = [(f"C{n}", day(n // 20), n % 20, 0.5, "open_balance") for n in range(4000)]
-    offers = constant_table(spark, offered, OFFERS)
+    offers = materialize(constant_table(spark, offered, OFFERS))
     unkeyed = table(spark, INVOICES, "transaction_value invoice_date", *((value, day(100)) for value in range(20)))
     assert 0 < shuffled_rows(spark, lambda: tuples(_best_offers(unkeyed, offers, unkeyed, HABITS))) < 1.2 * len(offered)
 
