@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.llm.decontamination import find_contamination
 from ledgermatch.llm.near_duplicates import document_similarity, near_duplicate_groups
-from ledgermatch.llm.paragraphs import find_repeated_passages
+from ledgermatch.llm.paragraphs import PASSAGE_WORDS, find_repeated_passages
 from ledgermatch.llm.pseudo_likelihood import score_texts, train_masked_model
 from ledgermatch.llm.quality import judge_quality
 from ledgermatch.llm.suffix_index import remove_repeated_bytes
@@ -31,13 +31,19 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what is left of every document without the 400-byte strings that the corpus repeats."""
-    return remove_repeated_bytes(_texts(spark, data_dir)).select(
+    """Show what is left of every document without the 400-byte strings that the corpus repeats.
+
+    The last three columns show what is left if its repeated passages of 50 words or more go as well.
+    """
+    return remove_repeated_bytes(_texts(spark, data_dir), passage_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
         _size("removed").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "n_passage_words",
+        (F.col("n_bytes") - F.length("unique_bytes")).alias("n_removed_with_passages"),
+        F.sha2("unique_bytes", 256).alias("unique_sha256"),
     )
 
 

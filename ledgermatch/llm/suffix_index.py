@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from ledgermatch.functions.money import or_zero
 from ledgermatch.llm.ragged import SPANS_TYPE, Ragged, Spans
 from ledgermatch.llm.repeats import Windows, anchored_spans, repeated_ranges
-from ledgermatch.llm.tables import distil, keyed_texts, settings, unshield, with_results
+from ledgermatch.llm.tables import ROW_KEY, distil, keyed_texts, settings, unshield, with_results
 from ledgermatch.llm.tasks import Columns, with_computed
+from ledgermatch.llm.words import Words
 from ledgermatch.operators.joins import salted_join, stack
 from ledgermatch.session import stored_buckets
 from ledgermatch.sources.folders import Folder
@@ -100,7 +101,7 @@ class SuffixIndex:
         return _cut(docs, distil(self.spark, lambda: self.repeated_ranges(docs)))
 
     def repeated_ranges(self, docs: DataFrame) -> DataFrame:
-        """The matches of all batches, extended to the exact byte `ranges` that repeat in each of `docs`."""
+        """The matches of all batches, extended to the exact `ranges` of bytes or words that repeat in `docs`."""
         batches = self._state["batches"]
         stems = self._matches(batches).select("stem").distinct()
         spans = materialize(salted_join(self._read("spans", batches).drop("head", "anchor"), stems, ["stem"], "inner"))
@@ -139,7 +140,9 @@ class SuffixIndex:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def remove_repeated_bytes(docs: DataFrame, windows: Windows = Windows(REPEAT_BYTES), batches: int = 4) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, windows: Windows = Windows(REPEAT_BYTES), batches: int = 4, passage_words: int | None = None
+) -> DataFrame:
     """`docs` with `n_bytes`, the `removed` byte ranges, the `kept_bytes` and those as `clean_text`.
 
     A byte goes if it lies in a string of `windows.length` bytes that also starts anywhere else, in the
@@ -147,8 +150,24 @@ def remove_repeated_bytes(docs: DataFrame, windows: Windows = Windows(REPEAT_BYT
     short texts lose nothing, and a repeated row is a repeat like any other. A cut may split a
     character, whose rest `clean_text` shows as U+FFFD.
 
+    That rule misses a passage whose words are short, or whose lines were broken differently. With
+    `passage_words`, a second index finds every run of that many words that also starts anywhere else,
+    whatever its white space and ASCII case. The columns above stay the same, and three follow:
+    `n_passage_words`, the byte ranges of these `passages`, and the `unique_bytes` that both rules leave.
+
     All documents are indexed, in `batches` parts; their number does not affect the result.
     """
+    strings = _indexed_ranges(docs, windows, batches)
+    if passage_words is None:
+        return _cut(docs, strings)
+    passages = _indexed_ranges(docs, Windows(passage_words, of_words=True), batches)
+    both = stack(strings, passages.withColumnRenamed("ranges", "word_ranges"))
+    either = (F.first(name, ignorenulls=True).alias(name) for name in ("ranges", "word_ranges"))
+    return _cut(docs, both.groupBy(*ROW_KEY).agg(*either))
+
+
+def _indexed_ranges(docs: DataFrame, windows: Windows, batches: int) -> DataFrame:
+    """The stored `repeated_ranges` of an index of all `docs`, whose own files are freed at once."""
     spark = docs.sparkSession
 
     def build() -> DataFrame:
@@ -157,7 +176,7 @@ def remove_repeated_bytes(docs: DataFrame, windows: Windows = Windows(REPEAT_BYT
             index.add(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == number))
         return index.repeated_ranges(docs)
 
-    return _cut(docs, distil(spark, build))
+    return distil(spark, build)
 
 
 def _entries(spans: DataFrame) -> DataFrame:
@@ -183,13 +202,31 @@ def _merge_scan(new: DataFrame, level: DataFrame) -> DataFrame:
 
 
 def _cut(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    with_passages = "word_ranges" in repeated.columns
+
     def compute(batch: pa.RecordBatch) -> Columns:
         texts = Ragged.of_bytes(batch["text"])
         removed = Spans.of_lists(batch["ranges"], texts).merged()
         kept = texts.without(removed)
-        return {"n_bytes": texts.sizes, "removed": removed.to_lists(texts), "kept_bytes": kept.to_binary()}
+        columns = {"n_bytes": texts.sizes, "removed": removed.to_lists(texts), "kept_bytes": kept.to_binary()}
+        return {**columns, **_cut_passages(batch, removed)} if with_passages else columns
 
-    added = f"n_bytes long, removed {SPANS_TYPE}, kept_bytes binary"
+    added, further = f"n_bytes long, removed {SPANS_TYPE}, kept_bytes binary", ()
+    if with_passages:
+        added += f", n_passage_words long, passages {SPANS_TYPE}, unique_bytes binary"
+        further = ("n_passage_words", "passages", "unique_bytes")
     rows = with_computed(with_results(docs, repeated), compute, added)
     rows = rows.withColumn("clean_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
-    return unshield(rows, docs, "n_bytes", "removed", "kept_bytes", "clean_text")
+    return unshield(rows, docs, "n_bytes", "removed", "kept_bytes", "clean_text", *further)
+
+
+def _cut_passages(batch: pa.RecordBatch, removed: Spans) -> Columns:
+    """A passage reaches from the first byte of its first word to the last byte of its last."""
+    words = Words.of(batch["text"])
+    runs = Spans.of_lists(batch["word_ranges"], words.starts).merged()
+    passages = Spans(runs.rows, words.starts.values[runs.starts], words.ends[runs.ends - 1])
+    return {
+        "n_passage_words": runs.covered(len(batch)),
+        "passages": passages.to_lists(words.texts),
+        "unique_bytes": words.texts.without((removed + passages).merged()).to_binary(),
+    }

@@ -52,3 +52,17 @@ def repeated_positions(sequences: Sequence[Sequence], width: int, keep_first: bo
 def spans_of(positions: set[int]) -> list[dict]:
     runs = [[place for _, place in run] for _, run in groupby(enumerate(sorted(positions)), lambda at: at[1] - at[0])]
     return [{"start": run[0], "end": run[-1] + 1} for run in runs]
+
+
+def repeated_passages(texts: Sequence[bytes], width: int) -> list[tuple[int, set[int]]]:
+    """For each text, how many words lie in a window of words that also occurs elsewhere, and the bytes they span."""
+    words = [list(re.finditer(rb"[^\x20\x09-\x0D]+", text.lower())) for text in texts]
+    spelled, found = [[word[0] for word in of_one] for of_one in words], []
+    for of_one, repeated in zip(words, repeated_positions(spelled, width, keep_first=False)):
+        runs = (range(of_one[run["start"]].start(), of_one[run["end"] - 1].end()) for run in spans_of(repeated))
+        found.append((len(repeated), set().union(*runs)))
+    return found
+
+
+def bytes_without(data: bytes, positions: set[int]) -> bytes:
+    return bytes(byte for place, byte in enumerate(data) if place not in positions)

@@ -7,7 +7,8 @@ import pytest
 
 from ledgermatch.llm import jobs
 from ledgermatch.llm.word_bpe import load_tokenizer
-from tests.llm.brute_force import repeated_positions, spans_of, words_of
+from tests.llm.brute_force import bytes_without, repeated_passages, repeated_positions, spans_of, words_of
+from tests.llm.corpora import frame, numbered
 from tests.llm.test_paragraphs import removed_words
 from tests.llm.test_quality import counts_of
 from tests.support.plan_guard import CROSS_JOINS_AND_PYTHON, CROSS_JOINS_AND_ROW_UDFS, FORBIDDEN_STEPS
@@ -58,10 +59,25 @@ def test_quality_counts(results, documents):
 
 def test_repeated_bytes(results, documents):
     texts = [text.encode() for text in documents.values()]
-    expected = repeated_positions(texts, 400, keep_first=False)
-    for row, data, removed in zip(results[jobs.repeated_bytes], texts, expected, strict=True):
+    expected = repeated_positions(texts, 400, keep_first=False), repeated_passages(texts, 50)
+    for row, data, removed, (words, passages) in zip(results[jobs.repeated_bytes], texts, *expected, strict=True):
         kept = bytes(byte for place, byte in enumerate(data) if place not in removed)
-        assert row[1:] == (len(data), len(removed), len(spans_of(removed)), sha256(kept).hexdigest())
+        unique = bytes_without(data, removed | passages)
+        with_passages = words, len(removed | passages), sha256(unique).hexdigest()
+        assert row[1:] == (len(data), len(removed), len(spans_of(removed)), sha256(kept).hexdigest(), *with_passages)
+
+
+def test_a_shared_passage_of_short_words_is_cut_apart_from_the_byte_rule(spark, tmp_path):
+    passage = " ".join(f"w{number}" for number in range(51))
+    texts = [f"one {passage} two", f"three {passage} four", " ".join(reversed(passage.split()))]
+    frame(spark, numbered(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.repeated_bytes(spark, str(tmp_path))
+    whole = [sha256(text.encode()).hexdigest() for text in texts]
+    assert tuples(found) == [
+        (1, 201, 0, 0, whole[0], 51, 193, sha256(b"one  two").hexdigest()),
+        (2, 204, 0, 0, whole[1], 51, 193, sha256(b"three  four").hexdigest()),
+        (3, 193, 0, 0, whole[2], 0, 0, whole[2]),
+    ]
 
 
 def test_deduplicated_passages(results, documents):

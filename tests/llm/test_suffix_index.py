@@ -6,7 +6,7 @@ import pytest
 
 from ledgermatch.llm.repeats import Windows
 from ledgermatch.llm.suffix_index import TRUST_STORED_ORDER, SuffixIndex, _merge_scan, remove_repeated_bytes
-from tests.llm.brute_force import repeated_positions, spans_of
+from tests.llm.brute_force import bytes_without, repeated_passages, repeated_positions, spans_of
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_clashing_columns_intact,
@@ -41,6 +41,25 @@ def test_passages_around_the_limit_and_odd_rows(spark):
     assert_clashing_columns_intact(found)
 
 
+def test_word_passages_around_the_limit_and_odd_rows(spark):
+    texts = [*ODD_TEXTS, "e " * 50, "f " * 51, " ".join(prose("twice", 50) * 2)]
+    texts += [" ".join([edge, *prose(size, size), edge]) for size in (49, 50, 51, 200) for edge in "XY"]
+    texts += [" ".join(prose("rewrapped", 55)), "\r\n".join(prose("rewrapped", 55)).replace("a", "A")]
+    texts += [" ".join(prose("split", 60)[part]) for part in (slice(30), slice(30, None), slice(None))]
+    rows = numbered(texts) + [(None, " ".join(prose(51, 51))), (None, "g"), (1, " ".join(prose("alone", 60)))]
+    rows += [(99, " ".join(prose("row", 50)))] * 2
+    found = records(remove_repeated_bytes(with_clashing_columns(frame(spark, rows)), batches=2, passage_words=50))
+    assert_exact(found, rows, 400)
+    assert_clashing_columns_intact(found)
+
+    texts = [(row["text"] or "").encode() for row in found]
+    expected = repeated_positions(texts, 400, keep_first=False), repeated_passages(texts, 50)
+    for row, data, removed, (words, passages) in zip(found, texts, *expected, strict=True):
+        assert (row["n_passage_words"], row["passages"]) == (words, spans_of(passages))
+        assert row["unique_bytes"] == bytes_without(data, removed | passages)
+    assert len({(bool(row["removed"]), bool(row["passages"])) for row in found}) == 4
+
+
 @pytest.mark.parametrize(("length", "most_variants"), [(12, 40), (30, 2)])
 def test_texts_full_of_overlapping_repeats(sliced_spark, length, most_variants):
     draw = random.Random(length)
